@@ -1,0 +1,12 @@
+"""Keeping every core busy on inputs that are small in bytes but costly per row."""
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Repartition a scan that has fewer splits than there are cores, by `keys` if given.
+
+    A large input already has enough splits and is returned as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, *keys)

@@ -1,0 +1,119 @@
+"""Paths on whatever file system Spark is configured to reach."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, with the handful of operations that publishing results needs."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._conf = spark._jsc.hadoopConfiguration()
+        self._path = self._hadoop("fs.Path")(path)
+        self._fs = self._path.getFileSystem(self._conf)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self}/{name}")
+
+    @property
+    def parent(self) -> Location:
+        return Location(self._spark, self._fs.makeQualified(self._path).getParent().toString())
+
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names of the visible entries of this folder; none if it does not exist."""
+        if not self.is_folder():
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def new_folder(self, prefix: str) -> OwnFolder:
+        """Make a uniquely named folder inside this one."""
+        return OwnFolder(self, prefix)
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create this file, which must not exist yet."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def concatenate(self, parts: Sequence[Location]) -> None:
+        """Create this file from `parts`, non-empty files in the same folder, in order.
+
+        HDFS only relinks the parts' blocks. Other file systems copy them through a small buffer.
+        """
+        # The local file system concatenates only underneath its checksum layer.
+        fs = self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
+        can_concat = fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+        target = fs.create(self._path, False)
+        try:
+            if not can_concat:
+                for part in parts:
+                    part._copy_into(target)
+        finally:
+            target.close()
+        if can_concat and parts:
+            fs.concat(self._path, self._array("fs.Path", [part._path for part in parts]))
+
+    def move_to(self, target: Location, *, replace: bool = False) -> None:
+        """Rename this path in one step. An existing target is an error unless `replace` is set."""
+        option = self._hadoop("fs.Options$Rename").valueOf("OVERWRITE" if replace else "NONE")
+        context = self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
+        context.rename(self._path, target._path, self._array("fs.Options$Rename", [option]))
+
+    def _copy_into(self, target) -> None:
+        stream = self._fs.open(self._path)
+        try:
+            stream.transferTo(target)
+        finally:
+            stream.close()
+
+    def _hadoop(self, class_name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")
+
+    def _array(self, class_name: str, items: Sequence):
+        array = self._spark.sparkContext._gateway.new_array(self._hadoop(class_name), len(items))
+        for index, item in enumerate(items):
+            array[index] = item
+        return array
+
+
+class OwnFolder(Location):
+    """A folder that this run made under a new name: the only kind of path it may remove."""
+
+    def __init__(self, parent: Location, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(parent._spark, f"{parent}/{self.name}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

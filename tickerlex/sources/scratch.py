@@ -1,0 +1,51 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
+
+import functools
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickerlex.sources.filesystem import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names.
+
+    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickerlex-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in shared storage that lasts until the application exits."""
+    return f"{_run_folder(shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a scratch table and return a scan of that table.
+
+    This cuts the lineage and lets several branches share the work. It also replaces the planner's
+    size estimate with a measured size, so Spark broadcasts the result only if it really is small
+    and can split skewed partitions of a join with it otherwise.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@functools.cache
+def _run_folder(shared: str) -> str:
+    folder = Location(SparkSession.active(), shared).new_folder("scratch")
+    folder.remove_at_exit()
+    return str(folder)
