@@ -21,6 +21,18 @@ def count_terms_by(tokens: DataFrame, key: str = "stock_code") -> DataFrame:
     return tokens.groupBy("term", key).agg(F.expr("count(*) AS freq"))
 
 
+def count_records_by(headlines: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Count rows of `terms` arrays per value of `key`, in one pass.
+
+    Returns (key, `term`, `n_records`) for the rows holding each word and (key, `n_total`) for all.
+    """
+    # The null added to every row's words counts the row itself.
+    words = headlines.selectExpr(key, "explode(array_union(terms, array(string(NULL)))) AS term")
+    counts = materialize(words.groupBy(key, "term").agg(F.expr("count(*) AS n_records")))
+    totals = counts.where("term IS NULL").selectExpr(key, "n_records AS n_total")
+    return counts.where("term IS NOT NULL"), materialize(totals)
+
+
 def min_frequency(counts: DataFrame, k: int = DEFAULT_MIN_FREQUENCY) -> DataFrame:
     """Keep the words seen at least `k` times. Apply it to totals, never to partial counts."""
     return counts.where(f"freq >= {k:d}")

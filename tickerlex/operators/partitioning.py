@@ -10,3 +10,9 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, *keys)
+
+
+def fan_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into a fixed number of partitions, which Spark will not merge by size."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *keys)

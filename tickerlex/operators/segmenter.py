@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerlex.functions.text import is_han, word_runs
 from tickerlex.operators.lattice import NOT_A_WORD
 from tickerlex.operators.lexicon import MAX_BROADCAST_CHARS, Lexicon, Method, StopWords
+from tickerlex.sources.tables import read_word_list
 
 
 class Segmenter:
@@ -70,7 +71,7 @@ def segment(df: DataFrame, col: str, dictionary: DataFrame | None = None) -> Dat
     Without a dictionary each Han character is a token.
     """
     if dictionary is None:
-        dictionary = df.sparkSession.range(0).selectExpr("'' AS term")
+        dictionary = read_word_list(df.sparkSession, None)
     return positions(Segmenter(dictionary).tokens(df, col, "_tokens"), "_tokens").drop(col)
 
 

@@ -68,10 +68,8 @@ class Location:
 
         HDFS only relinks the parts' blocks. Other file systems copy them through a small buffer.
         """
-        # The local file system concatenates only underneath its checksum layer.
-        fs = self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
-        can_concat = fs.hasPathCapability(self._path, "fs.capability.paths.concat")
-        target = fs.create(self._path, False)
+        can_concat = self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+        target = self._fs.create(self._path, False)
         try:
             if not can_concat:
                 for part in parts:
@@ -79,7 +77,7 @@ class Location:
         finally:
             target.close()
         if can_concat and parts:
-            fs.concat(self._path, self._array("fs.Path", [part._path for part in parts]))
+            self._fs.concat(self._path, self._array("fs.Path", [part._path for part in parts]))
 
     def move_to(self, target: Location, *, replace: bool = False) -> None:
         """Rename this path in one step. An existing target is an error unless `replace` is set."""

@@ -98,7 +98,9 @@ class Store:
         if narrow:
             rows = narrow(rows)
         keys_may_repeat = len({part.partition for part in parts}) < len(parts)
-        return table.merge(rows) if table.merge and keys_may_repeat else rows
+        if table.merge and keys_may_repeat:
+            rows = table.merge(rows)
+        return rows.select(*table.columns)
 
     def commit(
         self,
@@ -114,15 +116,19 @@ class Store:
         for table, rows in (add or {}).items():
             parts[table.name] = self._add(table, rows)
         version, all_notes = self._version + 1, {**self.notes, **(notes or {})}
-        draft = self._manifests / f"_{uuid.uuid4().hex}"
-        draft.write_text(json.dumps({"version": version, "parts": parts, "notes": all_notes}))
-        draft.move_to(self._manifests / f"{version:012d}.json")
+        self._write_manifest({"version": version, "parts": parts, "notes": all_notes})
         self._version, self._parts, self.notes = version, parts, all_notes
         self._remove_superseded()
 
+    def _write_manifest(self, manifest: dict) -> None:
+        """The rename fails if another writer has taken this version in the meantime."""
+        draft = self._manifests / f"_{uuid.uuid4().hex}"
+        draft.write_text(json.dumps(manifest))
+        draft.move_to(self._manifests / f"{manifest['version']:012d}.json")
+
     def _add(self, table: Table, rows: DataFrame) -> list[Part]:
         """Rewrite the small, recent parts that `rows` touch together with those rows."""
-        touched = [None]
+        rows, touched = rows.select(*table.columns), [None]
         if table.partition_by:
             rows = materialize(rows)
             touched = [row[0] for row in rows.select(table.partition_by).distinct().collect()]

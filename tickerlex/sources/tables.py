@@ -26,3 +26,12 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_word_list(spark: SparkSession, path: str | None) -> DataFrame:
+    """A `term` column from a `.parquet` table or from text with a word per line; empty for None."""
+    if path is None:
+        return spark.range(0).selectExpr("'' AS term")
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).select("term")
+    return spark.read.text(path).selectExpr("make_valid_utf8(value) AS term")
