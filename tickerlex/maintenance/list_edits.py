@@ -43,11 +43,14 @@ def apply_edits(store: Store, records: DataFrame, edits: DataFrame) -> DataFrame
     old_lists = {table: store.read(table) for table in (DICTIONARY, STOP_LIST)}
     new_lists = {table: _edited(terms, edits, table.name) for table, terms in old_lists.items()}
 
-    affected = find_substrings(records.select("stock_code", "title"), "title", edits, "edited")
-    recut = Segmenter(*old_lists.values()).terms(affected.where("size(edited) > 0"), "title", "old")
-    recut = Segmenter(*new_lists.values()).terms(recut, "title", "new").where("old <> new")
-    signed = recut.selectExpr("stock_code", "stack(2, new, 1L, old, -1L) AS (terms, freq)")
-    change = materialize(net_counts(occurrences(signed)))
+    titles = find_substrings(records.select("stock_code", "title"), "title", edits, "edited")
+    affected = materialize(titles.where("size(edited) > 0").drop("edited"))
+
+    def signed_words(lists: dict[Table, DataFrame], sign: int) -> DataFrame:
+        headlines = Segmenter(lists[DICTIONARY], lists[STOP_LIST]).terms(affected, "title")
+        return occurrences(headlines).selectExpr(*PAIR, f"{sign}L AS freq")
+
+    change = materialize(net_counts(signed_words(new_lists, 1).union(signed_words(old_lists, -1))))
 
     old_counts = store.read(STOCK_COUNTS, lambda rows: rows.join(change, PAIR, "left_semi"))
     store.commit(replace=new_lists, add={STOCK_COUNTS: change})

@@ -65,8 +65,9 @@ def with_totals(df: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
 
 
 def grand_total(df: DataFrame, aggregate: str) -> Column:
-    """A SQL aggregate over all of `df`, usable as a constant in another DataFrame."""
-    return df.selectExpr(aggregate).scalar()
+    """Compute a SQL aggregate over all of `df` now, as a constant for another DataFrame."""
+    total = df.selectExpr(aggregate)
+    return F.lit(total.first()[0]).cast(total.schema[0].dataType)
 
 
 def side_by_side(keys: Sequence[str], **counts: DataFrame) -> DataFrame:

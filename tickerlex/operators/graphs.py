@@ -1,6 +1,6 @@
 """Iterative algorithms over undirected edges (`a`, `b`).
 
-Every iteration is stored in shared scratch space, so a lost executor costs one step at most.
+Iterations are stored in shared scratch space, so a lost executor costs only the latest steps.
 """
 
 from pyspark.sql import DataFrame
@@ -9,16 +9,26 @@ from pyspark.sql import functions as F
 from tickerlex.operators.counts import with_totals
 from tickerlex.sources.scratch import materialize
 
+# A node's id and score take 16 bytes.
+MAX_BROADCAST_NODES = 2_000_000
+_BROADCASTS_PER_CUT = 5
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge once from either end, as (`node`, `neighbour`) plus its other columns."""
     return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "* EXCEPT (a, b)")
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    edges: DataFrame,
+    iterations: int,
+    damping: float = 0.85,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+) -> DataFrame:
     """(`node`, `n_neighbours`, `strength`, `score`) from distinct edges with a `weight`.
 
     Scores start at 1. In each iteration a node shares its score among its neighbours by weight.
+    Up to `max_broadcast_nodes`, the scores go to the edges and the edges are never shuffled.
     """
     links = both_directions(materialize(edges))
     nodes = materialize(
@@ -31,13 +41,16 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         .join(nodes.selectExpr("node AS neighbour", "id AS target"), "neighbour", "left")
         .selectExpr("id", "target", "weight / strength AS share")
     )
+    is_small = nodes.count() <= max_broadcast_nodes
     scores = nodes.selectExpr("id", "1D AS score")
-    for _ in range(iterations):
-        scores = materialize(
-            shares.join(scores, "id", "left")
+    for iteration in range(1, iterations + 1):
+        scores = (
+            shares.join(F.broadcast(scores) if is_small else scores, "id", "left")
             .groupBy(F.expr("target AS id"))
             .agg(F.expr(f"1 - {damping}D + {damping}D * sum(score * share) AS score"))
         )
+        if not is_small or iteration % _BROADCASTS_PER_CUT == 0:
+            scores = materialize(scores)
     return nodes.join(scores, "id").drop("id")
 
 

@@ -57,10 +57,11 @@ def matches_in(runs: str, costs: str) -> str:
             SELECT run, unnest(string_split(run, '')) AS initial,
                 unnest(range(1, length(run) + 1)) AS p
             FROM {runs}
+        ), proposed AS MATERIALIZED (
+            SELECT run, p, substr(run, p, size) AS term
+            FROM places JOIN sizes USING (initial) WHERE length(term) = size
         )
-        SELECT run, p, term, cost
-        FROM places JOIN sizes USING (initial)
-        JOIN listed ON term = substr(run, p, size) AND length(term) = size
+        SELECT run, p, term, cost FROM proposed JOIN listed USING (term)
     )"""
 
 

@@ -1,10 +1,10 @@
 """Text files as tables of lines, and ordered tables as text files."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlex.functions.text import BYTE_ORDER_MARK
-from tickerlex.operators.ranking import running_totals
 from tickerlex.sources.filesystem import Location
 
 REPLACEMENT_CHARACTER = "\ufffd"
@@ -56,11 +56,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("split").agg(
         F.expr("count(*) AS n_lines"), F.expr("min(row_in_task) AS first_row")
     )
-    shifts = running_totals(splits, ["split"], {"last_line": "n_lines"}).selectExpr(
-        "split", "last_line - n_lines + 1 - first_row AS shift"
-    )
-    return lines.join(shifts, "split", "left").selectExpr(
-        "row_in_task + shift AS line_no", "line_text"
+    # One row per split, which is no more than Spark itself keeps in order to schedule the scan.
+    splits = splits.toArrow().sort_by("split")
+    splits = splits.append_column("last_line", pc.cumulative_sum(splits["n_lines"]))
+    return lines.join(spark.createDataFrame(splits), "split", "left").selectExpr(
+        "last_line - n_lines + 1 + row_in_task - first_row AS line_no", "line_text"
     )
 
 

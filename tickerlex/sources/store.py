@@ -21,7 +21,7 @@ from tickerlex.sources.scratch import materialize, scratch_path
 
 Transform = Callable[[DataFrame], DataFrame]
 
-SMALL_PART_BYTES = 128 * 2**20
+SMALL_PART_BYTES = 2 * 2**20
 READABLE_VERSIONS = 10
 
 
@@ -68,6 +68,10 @@ class Store:
         self._parts: dict[str, list[Part]] = {}
         self._own_folders: list[OwnFolder] = []
         self._recently_used: deque[set[str]] = deque(maxlen=READABLE_VERSIONS)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the last commit, whoever made it."""
         if names := self._manifests.names():
             manifest = json.loads((self._manifests / names[-1]).read_text())
             self._version, self.notes = manifest["version"], manifest["notes"]

@@ -39,6 +39,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow `stream` from the saved progress. `trigger` is as for `DataStreamWriter.trigger`."""
+        self.store.refresh()
         writer = stream.writeStream.option("checkpointLocation", f"{self.store.path}/progress")
         if trigger:
             writer = writer.trigger(**trigger)

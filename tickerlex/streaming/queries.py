@@ -59,12 +59,12 @@ def stream_stock_news_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_revised_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts per word and stock once all lines and all their revisions have arrived."""
     corpus = Corpus(spark, data_dir)
-    lines = Replay(corpus.lines, "news_lines")
-    revisions = Replay(corpus.table("line_revisions"), "line_revisions")
+    lines = Replay(corpus.table("news_lines"), "news_lines", "fetched_at")
+    revisions = Replay(corpus.table("line_revisions"), "line_revisions", "revised_at")
     job = RevisedCountsStream(scratch_store(spark), corpus.segmenter)
     return replay(job, line_versions(lines.stream, revisions.stream), lines, revisions)
 
 
 def _replay_lines(corpus: Corpus, job: StreamJob) -> DataFrame:
-    lines = Replay(corpus.lines, "news_lines")
+    lines = Replay(corpus.table("news_lines"), "news_lines", "fetched_at")
     return replay(job, lines.stream, lines)

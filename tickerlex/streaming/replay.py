@@ -1,8 +1,8 @@
 """Feeding stored tables to a streaming job, to backfill it or to rehearse it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tickerlex.operators.partitioning import spread
 from tickerlex.sources.filesystem import Location
 from tickerlex.sources.scratch import scratch_path
 from tickerlex.streaming.job import StreamJob, read_stream
@@ -13,14 +13,17 @@ DELIVERIES = 3
 class Replay:
     """The rows of an input table, divided into deliveries of files that arrive on `stream`.
 
-    Rows are assigned by a hash of all their values, so they arrive out of order in time.
+    Each delivery covers an equal stretch of the time column `arrival`.
     """
 
-    def __init__(self, rows: DataFrame, table: str, deliveries: int = DELIVERIES):
+    def __init__(self, rows: DataFrame, table: str, arrival: str, deliveries: int = DELIVERIES):
         spark = rows.sparkSession
         self._waiting = Location(spark, scratch_path(spark, "deliveries"))
         self._inbox = Location(spark, scratch_path(spark, "inbox"))
-        numbered = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries:d})"))
+        second = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {arrival})"
+        first, last = rows.selectExpr(f"nvl(min({second}), 0)", f"nvl(max({second}), 0)").first()
+        number = f"width_bucket({second}, {first}, {last + 1}, {deliveries:d})"
+        numbered = spread(rows, "line_id").selectExpr("*", f"lpad({number}, 9, '0') AS delivery")
         numbered.write.parquet(str(self._waiting), partitionBy="delivery")
         self._inbox.make_folder()
         self.stream = read_stream(spark, str(self._inbox), table)
