@@ -32,7 +32,9 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root, tmp_path_factory) -> str:
     """The medium-sized tables with the odd rows of `samples` added."""
-    return samples.write_tables(tmp_path_factory.mktemp("tables"), samples.ODD_ROWS, data_root / "sf0.01")
+    return samples.write_tables(
+        tmp_path_factory.mktemp("tables"), samples.ODD_ROWS, data_root / "sf0.01"
+    )
 
 
 @pytest.fixture(scope="session")

@@ -43,7 +43,9 @@ def brute_force(run, costs, method):
 @settings(deadline=None, max_examples=300, database=None)
 @given(
     costs=st.dictionaries(st.text("一丁龥", min_size=1, max_size=4), st.integers(0, 5), max_size=12),
-    runs=st.lists(st.text("一丁龥", min_size=1, max_size=9) | st.sampled_from(["a", "b52"]), max_size=5),
+    runs=st.lists(
+        st.text("一丁龥", min_size=1, max_size=9) | st.sampled_from(["a", "b52"]), max_size=5
+    ),
     method=st.sampled_from(METHODS),
 )
 def test_lattice_agrees_with_brute_force(costs, runs, method):
@@ -63,12 +65,17 @@ def test_lattice_agrees_with_brute_force(costs, runs, method):
 @pytest.mark.parametrize("max_broadcast_chars", [10_000, 0], ids=["broadcast", "join"])
 def test_both_ways_of_matching_agree_with_brute_force(spark, max_broadcast_chars):
     chance = random.Random(1)
-    costs = {"".join(chance.choices("一丁龥", k=chance.randint(1, 4))): chance.randint(0, 5) for _ in range(25)}
+    costs = {
+        "".join(chance.choices("一丁龥", k=chance.randint(1, 4))): chance.randint(0, 5)
+        for _ in range(25)
+    }
     stop_words = ["丁", "ab", "龥一"]
-    texts = ["".join(chance.choices("一丁龥一丁龥ab，", k=chance.randint(0, 11))) for _ in range(300)]
+    texts = ["".join(chance.choices("一丁龥一丁龥ab，😀", k=chance.randint(0, 11))) for _ in range(300)]
     texts += [None, "，", texts[0]]
     segmenter = Segmenter(
-        frame(spark, "term string, cost int", [*costs.items(), *costs.items(), (None, 1), ("a一", 0)]),
+        frame(
+            spark, "term string, cost int", [*costs.items(), *costs.items(), (None, 1), ("a一", 0)]
+        ),
         word_list(spark, [*stop_words, "", None]),
         single_cost=SINGLE_COST,
         max_broadcast_chars=max_broadcast_chars,
@@ -86,7 +93,9 @@ def test_both_ways_of_matching_agree_with_brute_force(spark, max_broadcast_chars
 
 
 def test_a_list_is_broadcast_only_within_its_bound(spark):
-    entries = frame(spark, "term string, cost int, stop boolean", [("高速", 1, False), ("公路", 1, False)])
+    entries = frame(
+        spark, "term string, cost int, stop boolean", [("高速", 1, False), ("公路", 1, False)]
+    )
     assert Lexicon(entries, max_broadcast_chars=4).is_broadcast
     assert not Lexicon(entries, max_broadcast_chars=3).is_broadcast
 

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from tests.support import frame, rows
 from tickerlex.operators.counts import net_counts
 from tickerlex.sources import scratch
+from tickerlex.sources.filesystem import Location
 from tickerlex.sources.store import READABLE_VERSIONS, Store, Table
 
 COUNTS = Table("counts", "term string, freq bigint", net_counts)
@@ -23,7 +24,9 @@ def test_a_table_never_written_is_empty(store):
     assert rows(store.read(COUNTS)) == []
 
 
-@pytest.mark.parametrize("small_part_bytes", [0, 2**20], ids=["merged on reading", "merged on writing"])
+@pytest.mark.parametrize(
+    "small_part_bytes", [0, 2**20], ids=["merged on reading", "merged on writing"]
+)
 def test_added_rows_are_merged_by_key(spark, tmp_path, small_part_bytes):
     store = Store(spark, str(tmp_path), small_part_bytes)
     store.commit(add={COUNTS: counts(spark, a=1, b=2)})
@@ -36,7 +39,9 @@ def test_added_rows_are_merged_by_key(spark, tmp_path, small_part_bytes):
 
 def test_small_changes_leave_a_large_part_alone_and_do_not_pile_up(spark, tmp_path):
     store = Store(spark, str(tmp_path), small_part_bytes=0)
-    store.commit(replace={COUNTS: spark.range(20_000).selectExpr("md5(string(id)) AS term", "1L AS freq")})
+    store.commit(
+        replace={COUNTS: spark.range(20_000).selectExpr("md5(string(id)) AS term", "1L AS freq")}
+    )
     (base,) = store.folders(COUNTS)
     for _ in range(6):
         store.commit(add={COUNTS: counts(spark, a=1)})
@@ -80,7 +85,7 @@ def test_only_a_writers_own_superseded_folders_are_removed(spark, store):
     assert Path(own).exists()
     for _ in range(READABLE_VERSIONS):
         successor.commit()
-    assert Path(inherited).exists()
+    assert successor.unused_folders() == [inherited]
     assert not Path(own).exists()
     assert rows(successor.read(LOG)) == [("a", 3)]
 
@@ -91,6 +96,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_frees_only_its_own_scratch_space(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = Location(spark, scratch.materialize(outside).inputFiles()[0]).parent
+        assert inside.is_folder()
+    assert not inside.is_folder()
+    assert outside.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tickerlex.operators.counts import count_terms, grand_total, min_frequency
 from tickerlex.operators.graphs import page_rank
 from tickerlex.operators.itemsets import frequent_itemsets
-from tickerlex.operators.pairs import frequent_pairs, with_item_counts
-from tickerlex.operators.ranking import number_rows
+from tickerlex.operators.pairs import frequent_pairs, with_item_values
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.sources.scratch import materialize
 
@@ -16,10 +15,12 @@ def term_cooccurrence(headlines: DataFrame, min_records: int = 5) -> DataFrame:
     """The word pairs in at least `min_records` records; `lift` compares that with chance."""
     baskets = _distinct_baskets(headlines.selectExpr("sort_array(array_distinct(terms)) AS items"))
     counts = materialize(
-        baskets.selectExpr("explode(items) AS item", "weight").groupBy("item").agg(F.expr("sum(weight) AS n"))
+        baskets.selectExpr("explode(items) AS item", "weight")
+        .groupBy("item")
+        .agg(F.sum("weight").alias("n"))
     )
     return (
-        with_item_counts(frequent_pairs(baskets, min_records), counts)
+        with_item_values(frequent_pairs(baskets, min_records), counts, "n")
         .withColumn("n_records", grand_total(baskets, "sum(weight)"))
         .selectExpr(
             "item_a AS term_a",
@@ -45,7 +46,7 @@ def frequent_phrases(
         .selectExpr("stock_code", f"explode(array({', '.join(phrases)})) AS phrase")
         .where("phrase IS NOT NULL")
         .groupBy("phrase")
-        .agg(F.expr("count(*) AS freq"), F.expr("count(DISTINCT stock_code) AS n_stocks"))
+        .agg(F.count("*").alias("freq"), F.count_distinct("stock_code").alias("n_stocks"))
     )
     return min_frequency(counts, min_freq).selectExpr(
         "phrase", "size(split(phrase, ' ')) AS n_words", "freq", "n_stocks"
@@ -55,18 +56,22 @@ def frequent_phrases(
 def frequent_term_sets(
     articles: DataFrame, max_terms: int = 4, min_articles: int = 5, one_in: int = 2000
 ) -> DataFrame:
-    """The sets of 2 to `max_terms` words in at least `min_articles` and one in `one_in` articles."""
+    """The sets of 2 to `max_terms` words found in `min_articles` and in one in `one_in` of all."""
     articles = materialize(
-        articles.selectExpr("monotonically_increasing_id() AS article", "array_distinct(terms) AS terms")
+        articles.selectExpr(
+            "monotonically_increasing_id() AS article", "array_distinct(terms) AS terms"
+        )
     )
     n_articles = articles.count()
     min_count = max(min_articles, -(-n_articles // one_in))
     words = occurrences(articles)
-    # At most `one_in` times the mean title length words are this frequent, however large the corpus.
-    numbered = number_rows(min_frequency(count_terms(words), min_count), ["freq", "term"])
-    items = materialize(numbered.selectExpr("term", "int(rank_no) AS item"))
+    # However large the corpus, this leaves at most `one_in` times the mean title length in words.
+    rarest_first = min_frequency(count_terms(words), min_count).orderBy("freq", "term")
+    items = materialize(rarest_first.selectExpr("term", "monotonically_increasing_id() AS item"))
     baskets = _distinct_baskets(
-        words.join(items, "term").groupBy("article").agg(F.expr("sort_array(collect_list(item)) AS items"))
+        words.join(items, "term")
+        .groupBy("article")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     return (
         frequent_itemsets(baskets, min_count, max_terms)
@@ -90,11 +95,13 @@ def term_textrank(headlines: DataFrame, iterations: int = 20) -> DataFrame:
         .selectExpr("term", "get(terms, index + 1) AS next")
         .where("term <> next")
         .groupBy(F.expr("least(term, next) AS a"), F.expr("greatest(term, next) AS b"))
-        .agg(F.expr("count(*) AS weight"))
+        .agg(F.count("*").alias("weight"))
     )
     return page_rank(edges, iterations).withColumnRenamed("node", "term")
 
 
 def _distinct_baskets(baskets: DataFrame) -> DataFrame:
     """Store each non-empty `items` array once, with its number of copies as its `weight`."""
-    return materialize(baskets.where("size(items) > 0").groupBy("items").agg(F.expr("count(*) AS weight")))
+    return materialize(
+        baskets.where("size(items) > 0").groupBy("items").agg(F.count("*").alias("weight"))
+    )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.functions.times import month_label
 from tickerlex.operators.counts import (
     count_records_by,
     count_terms_by,
@@ -12,7 +11,7 @@ from tickerlex.operators.counts import (
     with_totals,
 )
 from tickerlex.operators.ranking import top_k
-from tickerlex.operators.records import with_sector
+from tickerlex.operators.records import with_news_month, with_sector
 from tickerlex.operators.segmenter import flagged_occurrences, occurrences
 from tickerlex.sources.scratch import materialize
 
@@ -21,23 +20,31 @@ def term_directory(headlines: DataFrame) -> DataFrame:
     """One row per word: how often and how widely it occurs, when, and for which stock most."""
     headlines = materialize(headlines.select("stock_code", "url", "published_at", "terms"))
     per_stock = flagged_occurrences(headlines).groupBy("term", "stock_code").agg(
-        F.expr("count(*) AS freq"),
-        F.expr("count_if(first_in_row) AS n_records"),
-        F.expr("min(published_at) AS first_at"),
-        F.expr("max(published_at) AS last_at"),
+        F.count("*").alias("freq"),
+        F.count_if("first_in_row").alias("n_records"),
+        F.min("published_at").alias("first_at"),
+        F.max("published_at").alias("last_at"),
     )
     per_term = per_stock.groupBy("term").agg(
-        F.expr("sum(freq) AS freq"),
-        F.expr("sum(n_records) AS n_records"),
-        F.expr("count(*) AS n_stocks"),
+        F.sum("freq").alias("freq"),
+        F.sum("n_records").alias("n_records"),
+        F.count("*").alias("n_stocks"),
         F.expr("min(struct(-freq, stock_code)).stock_code AS top_stock"),
-        F.expr("max(freq) AS top_freq"),
-        F.expr("min(first_at) AS first_published_at"),
-        F.expr("max(last_at) AS last_published_at"),
+        F.max("freq").alias("top_freq"),
+        F.min("first_at").alias("first_published_at"),
+        F.max("last_at").alias("last_published_at"),
     )
-    urls = occurrences(headlines).groupBy("term").agg(F.expr("count(DISTINCT url) AS n_urls"))
+    urls = occurrences(headlines).groupBy("term").agg(F.count_distinct("url").alias("n_urls"))
     return per_term.join(urls, "term").select(
-        "term", "freq", "n_records", "n_stocks", "n_urls", "top_stock", "top_freq", "first_published_at", "last_published_at"
+        "term",
+        "freq",
+        "n_records",
+        "n_stocks",
+        "n_urls",
+        "top_stock",
+        "top_freq",
+        "first_published_at",
+        "last_published_at",
     )
 
 
@@ -49,12 +56,17 @@ def tf_idf(headlines: DataFrame) -> DataFrame:
     counts = materialize(count_terms_by(occurrences(headlines)))
     terms = materialize(
         counts.groupBy("term")
-        .agg(F.expr("count(*) AS n_stocks"))
+        .agg(F.count("*").alias("n_stocks"))
         .withColumn("all_stocks", grand_total(counts, "count(DISTINCT stock_code)"))
         .withColumn("term_id", F.monotonically_increasing_id())
     )
     return counts.join(terms, "term", "left").selectExpr(
-        "stock_code", "term", "term_id", "freq", "n_stocks", "freq * ln(all_stocks / n_stocks) AS score"
+        "stock_code",
+        "term",
+        "term_id",
+        "freq",
+        "n_stocks",
+        "freq * ln(all_stocks / n_stocks) AS score",
     )
 
 
@@ -64,11 +76,17 @@ def stock_keywords(headlines: DataFrame, k: int = 10) -> DataFrame:
     return best.select("stock_code", "rank_no", "term", "freq", "n_stocks", "score")
 
 
-def sector_month_top_terms(headlines: DataFrame, listed_stocks: DataFrame, k: int = 10) -> DataFrame:
+def sector_month_top_terms(
+    headlines: DataFrame, listed_stocks: DataFrame, k: int = 10
+) -> DataFrame:
     """The `k` most frequent words per sector and month, per sector, per month and in total."""
-    labelled = with_sector(headlines, listed_stocks).withColumn("news_month", month_label("published_at"))
+    labelled = with_sector(with_news_month(headlines), listed_stocks)
     # The four grains are rolled up from the finest counts, not from four copies of the occurrences.
-    finest = occurrences(labelled).groupBy("sector", "news_month", "term").agg(F.expr("count(*) AS n"))
+    finest = (
+        occurrences(labelled)
+        .groupBy("sector", "news_month", "term")
+        .agg(F.count("*").alias("n"))
+    )
     grains = finest.selectExpr(
         "term",
         "n",
@@ -80,8 +98,8 @@ def sector_month_top_terms(headlines: DataFrame, listed_stocks: DataFrame, k: in
         ) AS (grain, sector, news_month)""",
     )
     group = ["grain", "sector", "news_month"]
-    counts = materialize(grains.groupBy(*group, "term").agg(F.expr("sum(n) AS freq")))
-    totals = counts.groupBy(*group).agg(F.expr("sum(freq) AS group_freq"))
+    counts = materialize(grains.groupBy(*group, "term").agg(F.sum("n").alias("freq")))
+    totals = counts.groupBy(*group).agg(F.sum("freq").alias("group_freq"))
     return (
         top_k(counts, k, group, frequency_order())
         .join(totals, group)
@@ -95,7 +113,7 @@ def sector_distinctive_terms(
     """The `k` words most over-represented in each sector's records, by the chi-square statistic."""
     sectors = listed_stocks.where("sector IS NOT NULL").select("stock_code", "sector")
     holding, all_records = count_records_by(headlines.join(sectors, "stock_code"), "sector")
-    # In a 2x2 table, ad - bc equals this excess. It is a decimal because the products overflow a bigint.
+    # This is ad - bc of the 2x2 table, in decimals because the products can overflow a bigint.
     excess = "cast(n_records AS decimal(18)) * n_all - cast(n_total AS decimal(18)) * n_term"
     margins = "double(n_term) * (n_all - n_term) * n_total * (n_all - n_total)"
     candidates = (

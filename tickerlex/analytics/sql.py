@@ -97,7 +97,8 @@ MONTHLY_RANK_CHANGES_SQL = f"""
     SELECT strftime(now.first_day, '%Y-%m') AS news_month, now.rank_no, now.term, now.freq,
         was.rank_no AS previous_rank, coalesce(was.freq, 0) AS previous_freq
     FROM ranked AS now
-    LEFT JOIN ranked AS was ON was.term = now.term AND was.first_day + INTERVAL 1 MONTH = now.first_day
+    LEFT JOIN ranked AS was
+        ON was.term = now.term AND was.first_day + INTERVAL 1 MONTH = now.first_day
     WHERE now.rank_no <= 100
 """
 
@@ -131,7 +132,8 @@ TERM_COOCCURRENCE_SQL = f"""
 """
 
 FREQUENT_PHRASES_SQL = f"""
-    WITH RECURSIVE placed_terms AS MATERIALIZED (SELECT line_id, stock_code, pos, term FROM {TERMS}),
+    WITH RECURSIVE
+    placed_terms AS MATERIALIZED (SELECT line_id, stock_code, pos, term FROM {TERMS}),
     phrases(line_id, stock_code, pos, phrase, n_words) AS (
         SELECT *, 1 FROM placed_terms
         UNION ALL
@@ -163,7 +165,8 @@ TERM_TEXTRANK_SQL = f"""
         SELECT term, lead(term) OVER (PARTITION BY line_id ORDER BY pos) AS neighbour
         FROM {TERMS} QUALIFY term <> neighbour
     ), links AS MATERIALIZED (
-        SELECT term, neighbour, count(*) AS weight, sum(count(*)) OVER (PARTITION BY term) AS strength
+        SELECT term, neighbour, count(*) AS weight,
+            sum(count(*)) OVER (PARTITION BY term) AS strength
         FROM (SELECT * FROM steps UNION ALL SELECT neighbour, term FROM steps)
         GROUP BY term, neighbour
     ), scores(term, iteration, score) AS (

@@ -7,7 +7,7 @@ from tickerlex.analytics.keywords import tf_idf
 from tickerlex.operators.counts import with_totals
 from tickerlex.operators.graphs import both_directions, connected_components
 from tickerlex.operators.lexicon import find_substrings
-from tickerlex.operators.pairs import frequent_member_pairs, with_item_counts
+from tickerlex.operators.pairs import frequent_member_pairs, with_item_values
 from tickerlex.operators.vectors import nearest_neighbours, unit_length
 from tickerlex.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ def company_mentions(records: DataFrame, listed_stocks: DataFrame) -> DataFrame:
         .join(names, "term")
         .where("mentioned_code <> stock_code")
         .groupBy("stock_code", "mentioned_code")
-        .agg(F.expr("count(*) AS n_records"), F.expr("count(DISTINCT url) AS n_urls"))
+        .agg(F.count("*").alias("n_records"), F.count_distinct("url").alias("n_urls"))
     )
 
 
@@ -39,7 +39,7 @@ def stock_groups(records: DataFrame, min_shared: int = 2, one_in: int = 50) -> D
         .selectExpr("stock_a AS a", "stock_b AS b")
     )
     groups = with_totals(connected_components(links), ["component"], "count(*) AS size")
-    degrees = both_directions(links).groupBy("node").agg(F.expr("count(*) AS degree"))
+    degrees = both_directions(links).groupBy("node").agg(F.count("*").alias("degree"))
     return (
         stocks.selectExpr("item AS node")
         .join(groups, "node", "left")
@@ -61,18 +61,18 @@ def listed_word_weights(headlines: DataFrame, listed_stocks: DataFrame) -> DataF
 
 def similar_stocks(headlines: DataFrame, listed_stocks: DataFrame, k: int = 5) -> DataFrame:
     """The `k` listed stocks closest to each one by the cosine of their word weights."""
-    vectors = unit_length(listed_word_weights(headlines, listed_stocks))
-    return nearest_neighbours(vectors, k).withColumnsRenamed({"id": "stock_code", "peer": "peer_code"})
+    peers = nearest_neighbours(unit_length(listed_word_weights(headlines, listed_stocks)), k)
+    return peers.withColumnsRenamed({"id": "stock_code", "peer": "peer_code"})
 
 
 def _listings(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct (URL, stock) listings as baskets and items, and each stock's number of them."""
     listings = materialize(records.selectExpr("url AS basket", "stock_code AS item").distinct())
-    return listings, materialize(listings.groupBy("item").agg(F.expr("count(*) AS n")))
+    return listings, materialize(listings.groupBy("item").agg(F.count("*").alias("n")))
 
 
 def _overlaps(listings: DataFrame, stocks: DataFrame, min_shared: int) -> DataFrame:
-    return with_item_counts(frequent_member_pairs(listings, min_shared), stocks).selectExpr(
+    return with_item_values(frequent_member_pairs(listings, min_shared), stocks, "n").selectExpr(
         "item_a AS stock_a",
         "item_b AS stock_b",
         "n_shared",

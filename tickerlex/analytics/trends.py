@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.functions.times import month_label
-from tickerlex.operators.counts import count_records_by, count_terms_by, frequency_order, side_by_side
+from tickerlex.operators.counts import (
+    count_records_by,
+    count_terms_by,
+    frequency_order,
+    side_by_side,
+)
 from tickerlex.operators.ranking import number_rows, running_totals, top_k
 from tickerlex.operators.segmenter import occurrences
 from tickerlex.sources.scratch import materialize
@@ -13,13 +18,14 @@ from tickerlex.sources.scratch import materialize
 def trending_terms(
     headlines: DataFrame, days: int = 7, min_records: int = 5, min_lift: int = 3
 ) -> DataFrame:
-    """The words whose share of a day's records is `min_lift` times their share in the `days` before."""
+    """The words whose share of a day's records is `min_lift` times that of the `days` before."""
     dated = headlines.where("published_at IS NOT NULL")
-    holding, totals = count_records_by(dated.selectExpr("unix_date(date(published_at)) AS day", "terms"), "day")
+    by_day = dated.selectExpr("unix_date(date(published_at)) AS day", "terms")
+    holding, totals = count_records_by(by_day, "day")
     totals_before = (
         totals.selectExpr(f"explode(sequence(day + 1, day + {days:d})) AS day", "n_total")
         .groupBy("day")
-        .agg(F.expr("sum(n_total) AS n_total_before"))
+        .agg(F.sum("n_total").alias("n_total_before"))
     )
     calendar = materialize(totals.join(totals_before, "day", "left").fillna(0))
     # A word has one row per day here, so the calendar bounds its window.
@@ -70,11 +76,12 @@ def monthly_rank_changes(headlines: DataFrame, k: int = 100) -> DataFrame:
 
 def vocabulary_growth(headlines: DataFrame) -> DataFrame:
     """Per day of fetching: the words seen, the new words and postings, and their running totals."""
-    words = occurrences(materialize(headlines.selectExpr("date(fetched_at) AS fetch_day", "stock_code", "terms")))
+    by_day = headlines.selectExpr("date(fetched_at) AS fetch_day", "stock_code", "terms")
+    words = occurrences(materialize(by_day))
     daily = materialize(count_terms_by(words, "fetch_day"))
 
     def first_seen(df: DataFrame, *keys: str) -> DataFrame:
-        return df.groupBy(*keys).agg(F.expr("min(fetch_day) AS fetch_day"), F.expr("1L AS freq"))
+        return df.groupBy(*keys).agg(F.min("fetch_day").alias("fetch_day"), F.expr("1L AS freq"))
 
     days = side_by_side(
         ["fetch_day"],
@@ -83,4 +90,6 @@ def vocabulary_growth(headlines: DataFrame) -> DataFrame:
         n_new_terms=first_seen(daily, "term"),
         n_new_postings=first_seen(words, "term", "stock_code"),
     )
-    return running_totals(days, ["fetch_day"], {"total_terms": "n_new_terms", "total_postings": "n_new_postings"})
+    return running_totals(
+        days, ["fetch_day"], {"total_terms": "n_new_terms", "total_postings": "n_new_postings"}
+    )

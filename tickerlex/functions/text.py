@@ -13,7 +13,7 @@ DELIMITER = "  "
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# Java tests listed ASCII characters against one bit set, several times faster than a chain of ranges.
+# Java tests listed ASCII characters against one bit set, much faster than a chain of ranges.
 _NOISE = f"[^{re.escape(KEPT_ASCII)}{HAN}]"
 
 
@@ -64,7 +64,9 @@ def script_runs(text: Column | str) -> Column:
 
 def lower_case_words(text: Column | str) -> Column:
     """The words of space-delimited text: its maximal runs of letters after lower-casing."""
-    return _find_all(F.lower(text), r"\p{L}+")
+    # Without a collation, `lower` follows the machine's locale: a Turkish one maps I to ı.
+    lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return _find_all(lowered, r"\p{L}+")
 
 
 def _find_all(text: Column | str, pattern: str) -> Column:

@@ -57,7 +57,7 @@ def publish_posting_pages(
 
 
 def load_index_file(path: str, store: Store) -> None:
-    """Load a saved index into LOADED_POSTINGS, flagging lines whose count is not their list's length.
+    """Load a saved index into LOADED_POSTINGS, flagging lists that do not match their count.
 
     That happens where a URL was blank or held a space, which the text format cannot express.
     """

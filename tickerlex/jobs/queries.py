@@ -49,7 +49,8 @@ def word_count_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the index as text, load it as a table and report each line's consistency."""
-    corpus, store, path = Corpus(spark, data_dir), scratch_store(spark), scratch_path(spark, "index")
+    corpus, store = Corpus(spark, data_dir), scratch_store(spark)
+    path = scratch_path(spark, "index")
     result_files.write_postings(inverted_index(corpus.lines, corpus.segmenter), path)
     publish.load_index_file(path, store)
     return store.read(publish.LOADED_POSTINGS).drop("urls")
@@ -78,7 +79,9 @@ def paged_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _word_count_file(corpus: Corpus, scope: Scope) -> DataFrame:
     spark, output = corpus.spark, scratch_path(corpus.spark, "word-counts")
-    run_word_count(spark, DEFAULT_MIN_FREQUENCY, corpus.export_lines(), output, corpus.segmenter, scope)
+    run_word_count(
+        spark, DEFAULT_MIN_FREQUENCY, corpus.export_lines(), output, corpus.segmenter, scope
+    )
     return result_files.parse_word_counts(read_numbered_lines(spark, output))
 
 

@@ -17,7 +17,9 @@ DICTIONARY = Table("dictionary", "term string")
 STOP_LIST = Table("stop", "term string")
 
 
-def build_counts(store: Store, records: DataFrame, dictionary: DataFrame, stopwords: DataFrame) -> None:
+def build_counts(
+    store: Store, records: DataFrame, dictionary: DataFrame, stopwords: DataFrame
+) -> None:
     """Store the count of every word and stock together with the word lists that produced it."""
     headlines = Segmenter(dictionary, stopwords).terms(records, "title")
     counts = count_terms_by(occurrences(headlines))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.functions.times import month_label
+from tickerlex.operators.records import with_news_month
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.plans.inverted_index import cut_headlines
 from tickerlex.sources.store import Store, Table
@@ -12,7 +12,9 @@ _KEY = ["news_month", "term", "stock_code"]
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_KEY).agg(F.expr("sum(freq) AS freq"), F.expr("sum(n_batches) AS n_batches"))
+    return counts.groupBy(*_KEY).agg(
+        F.sum("freq").alias("freq"), F.sum("n_batches").alias("n_batches")
+    )
 
 
 MONTHLY_COUNTS = Table(
@@ -32,9 +34,9 @@ def load_batch(store: Store, name: str, lines: DataFrame, segmenter: Segmenter)
     finished = store.notes.get("finished_batches", [])
     if name in finished:
         return False
-    headlines = cut_headlines(lines, segmenter).withColumn("news_month", month_label("published_at"))
+    headlines = with_news_month(cut_headlines(lines, segmenter))
     counts = occurrences(headlines).groupBy(*_KEY).agg(
-        F.expr("count(*) AS freq"), F.expr("1L AS n_batches")
+        F.count("*").alias("freq"), F.expr("1L AS n_batches")
     )
     store.commit(add={MONTHLY_COUNTS: counts}, notes={"finished_batches": [*finished, name]})
     return True

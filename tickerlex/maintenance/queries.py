@@ -1,4 +1,4 @@
-"""Build a stored result from a folder of tables, apply the pending changes and report their effect."""
+"""Build a stored result from a folder of tables, apply the pending changes and report on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -22,14 +22,20 @@ from tickerlex.sources.store import Store, Table, Transform
 def original_versions(lines: DataFrame) -> DataFrame:
     """The lines as they were fetched."""
     return lines.selectExpr(
-        "line_id", "cast(NULL AS timestamp_ntz) AS revised_at", "bigint(NULL) AS revision_id", "raw_line"
+        "line_id",
+        "cast(NULL AS timestamp_ntz) AS revised_at",
+        "bigint(NULL) AS revision_id",
+        "raw_line",
     )
 
 
 def revised_versions(revisions: DataFrame) -> DataFrame:
     """The versions that 'put' and 'delete' revisions make. Other kinds are ignored."""
     return revisions.where("change_kind IN ('put', 'delete')").selectExpr(
-        "line_id", "revised_at", "revision_id", "if(change_kind = 'put', raw_line, NULL) AS raw_line"
+        "line_id",
+        "revised_at",
+        "revision_id",
+        "if(change_kind = 'put', raw_line, NULL) AS raw_line",
     )
 
 
@@ -72,7 +78,7 @@ class RevisableCount:
         self.store.commit(replace={self.table: counts, APPLIED_VERSIONS: no_versions})
 
     def revise(self, lines: DataFrame, revisions: DataFrame) -> DataFrame:
-        """Apply `revisions` to the count built from `lines`; returns the signed change in `freq`."""
+        """Apply `revisions` to the count built from `lines`. Returns the signed changes."""
         changes = self.changes(revised_versions(revisions), original_versions(lines))
         changes[self.table] = materialize(changes[self.table])
         self.store.commit(add=changes)
@@ -99,7 +105,10 @@ class RevisableCount:
             )
         )
         signed = winners.selectExpr("stack(2, raw_line, 1L, old_line, -1L) AS (raw_line, freq)")
-        return {self.table: self._count(signed), APPLIED_VERSIONS: winners.select(*incoming.columns)}
+        return {
+            self.table: self._count(signed),
+            APPLIED_VERSIONS: winners.select(*incoming.columns),
+        }
 
     def _count(self, signed_lines: DataFrame) -> DataFrame:
         tokens = self.tokenize(signed_lines.where("raw_line IS NOT NULL"))
@@ -119,12 +128,12 @@ def revisable_index(
 
 
 def changed_postings(store: Store, change: DataFrame) -> DataFrame:
-    """The postings that the signed `change`, just applied to INDEX_ENTRIES, inserted, updated or deleted."""
+    """The postings that `change`, just applied to INDEX_ENTRIES, inserted, updated or deleted."""
     touched = materialize(change.select(*PAIR).distinct())
     entries = store.read(INDEX_ENTRIES, lambda rows: rows.join(touched, PAIR, "left_semi"))
     postings = side_by_side([*PAIR, "url"], new=entries, added=change).groupBy(*PAIR).agg(
         F.expr("sum(new - added) AS old_freq"),
-        F.expr("sum(new) AS new_freq"),
+        F.sum("new").alias("new_freq"),
         F.array_join(url_list("new - added"), " ").alias("old_urls"),
         F.array_join(url_list("new"), " ").alias("urls"),
     )

@@ -14,7 +14,8 @@ from tickerlex.plans.sql import (
 REVISED_LINES = """(
     WITH winners AS (
         SELECT * FROM line_revisions WHERE change_kind IN ('put', 'delete')
-        QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY revised_at DESC, revision_id DESC) = 1
+        QUALIFY
+            row_number() OVER (PARTITION BY line_id ORDER BY revised_at DESC, revision_id DESC) = 1
     )
     SELECT line_id, raw_line FROM news_lines ANTI JOIN winners USING (line_id)
     UNION ALL

@@ -1 +1 @@
-"""Models learned from the headlines: topics, tone, word boundaries, sectors, themes and synonyms."""
+"""Learned models of topics, tone, word boundaries, sectors, themes and synonyms."""

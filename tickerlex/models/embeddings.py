@@ -14,14 +14,14 @@ from tickerlex.operators.vectors import nearest_neighbours, unit_length
 from tickerlex.sources.scratch import materialize
 
 VECTOR_SIZE = 48
-# Dense vectors are short, so a task can take many more of them than of sparse ones.
-_BLOCK_SIZE = 2048
+# Dense vectors are short, so a task can take more of them than of sparse ones.
+_BLOCK_SIZE = 1024
 
 
 def word_vectors(headlines: DataFrame, min_freq: int = 5, one_in: int = 100_000) -> DataFrame:
     """Skip-gram vectors as (`id`, `feature`, `weight`) rows, `id` being the word.
 
-    A word needs `min_freq` occurrences and one in `one_in` of all occurrences. At most `one_in` words
+    A word needs `min_freq` occurrences and one in `one_in` of them all. At most `one_in` words
     can have that, which bounds the model that is broadcast during training.
     """
     spark = headlines.sparkSession
@@ -41,11 +41,12 @@ def word_vectors(headlines: DataFrame, min_freq: int = 5, one_in: int = 100_000)
         seed=SEED,
     ).fit(sentences)
     return model.getVectors().select(
-        F.expr("word AS id"), F.posexplode(vector_to_array("vector")).alias("feature", "weight")
+        F.col("word").alias("id"),
+        F.posexplode(vector_to_array("vector")).alias("feature", "weight"),
     )
 
 
 def word_neighbours(headlines: DataFrame, k: int = 5) -> DataFrame:
-    """(`term`, `rank_no`, `neighbour`, `cosine`): the `k` words used most like each frequent word."""
+    """(`term`, `rank_no`, `neighbour`, `cosine`): the `k` words closest to each frequent word."""
     neighbours = nearest_neighbours(unit_length(word_vectors(headlines)), k, _BLOCK_SIZE)
     return neighbours.withColumnsRenamed({"id": "term", "peer": "neighbour"})

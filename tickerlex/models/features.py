@@ -8,7 +8,9 @@ SEED = 7
 
 
 def sparse_vectors(entries: DataFrame, size: int) -> DataFrame:
-    """(`id`, `features`) from distinct (`id`, `feature`, `weight`) rows with features below `size`."""
+    """(`id`, `features`) from distinct (`id`, `feature`, `weight`) rows, with feature < `size`."""
     assemble = F.udf(lambda indices, values: SparseVector(size, indices, values), VectorUDT())
-    packed = entries.groupBy("id").agg(F.expr("sort_array(collect_list(struct(feature, weight))) AS entries"))
+    packed = entries.groupBy("id").agg(
+        F.expr("sort_array(collect_list(struct(feature, weight))) AS entries")
+    )
     return packed.select("id", assemble("entries.feature", "entries.weight").alias("features"))

@@ -14,10 +14,14 @@ from tickerlex.sources.store import Table
 
 MAX_ITERATIONS = 25
 
-DAILY_TONE = Table("daily_tone", "stock_code string, news_day date, n_records bigint, mean_tone double")
+DAILY_TONE = Table(
+    "daily_tone", "stock_code string, news_day date, n_records bigint, mean_tone double"
+)
 
 
-def with_known_label(headlines: DataFrame, labels: DataFrame, label: str, test_from: str) -> DataFrame:
+def with_known_label(
+    headlines: DataFrame, labels: DataFrame, label: str, test_from: str
+) -> DataFrame:
     """Add `known`, the line's `label` if all its readers agree, and the row's `data_split`.
 
     Labelled lines fetched before the date `test_from` are 'train', later ones 'test'.
@@ -45,8 +49,10 @@ class HeadlineClassifier:
 
     @classmethod
     def train(cls, labelled: DataFrame, path: str) -> HeadlineClassifier:
-        """Fit the 'train' rows of `with_known_label`, save the model at the new `path` and load it."""
-        examples = materialize(_with_words(labelled.where("data_split = 'train'")).select("words", "known"))
+        """Fit the 'train' rows of `with_known_label`, save the model at `path` and load it."""
+        examples = materialize(
+            _with_words(labelled.where("data_split = 'train'")).select("words", "known")
+        )
         n_examples = examples.count()
         if n_examples == 0:
             return cls(None)
@@ -55,14 +61,17 @@ class HeadlineClassifier:
             CountVectorizer(inputCol="words", outputCol="features", binary=True),
             # This penalty is a unit Gaussian prior on each weight, whatever the number of examples.
             LogisticRegression(
-                family="multinomial", regParam=1 / n_examples, standardization=False, maxIter=MAX_ITERATIONS
+                family="multinomial",
+                regParam=1 / n_examples,
+                standardization=False,
+                maxIter=MAX_ITERATIONS,
             ),
         ]
         Pipeline(stages=stages).fit(examples).save(path)
         return cls.load(path)
 
     def predict(self, headlines: DataFrame) -> DataFrame:
-        """Add the likeliest class, `predicted`, and the map `chances` of all classes' probabilities."""
+        """Add the likeliest class, `predicted`, and `chances`, a map from class to probability."""
         if self._model is None:
             return headlines.selectExpr(
                 "*", "string(NULL) AS predicted", "cast(map() AS map<string, double>) AS chances"
@@ -88,7 +97,7 @@ def tone_scores(headlines: DataFrame, classifier: HeadlineClassifier) -> DataFra
 def daily_tone(scores: DataFrame) -> DataFrame:
     """The rows of DAILY_TONE: the mean score of each stock's dated headlines per day."""
     return scores.where("news_day IS NOT NULL").groupBy("stock_code", "news_day").agg(
-        F.expr("count(*) AS n_records"), F.expr("avg(tone_score) AS mean_tone")
+        F.count("*").alias("n_records"), F.avg("tone_score").alias("mean_tone")
     )
 
 

@@ -1,6 +1,7 @@
-"""Train each model on a folder of tables and return its predictions, held-out rows marked 'test'."""
+"""Train each model on a folder of tables and return its predictions. 'test' rows are held out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlex.models import embeddings, stock_profiles, themes, word_boundaries
 from tickerlex.models.headline_classifier import (
@@ -50,7 +51,8 @@ def headline_tone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_segmenter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable hand-cut title as the learned segmenter cuts it."""
     corpus, model = Corpus(spark, data_dir), scratch_store(spark)
-    samples = usable_samples(corpus.table("hand_cut_titles")).selectExpr("*", f"{SAMPLE_SPLIT} AS data_split")
+    samples = usable_samples(corpus.table("hand_cut_titles"))
+    samples = samples.withColumn("data_split", F.expr(SAMPLE_SPLIT))
     word_boundaries.train_segmenter(samples.where("data_split = 'train'"), corpus.dictionary, model)
     return word_boundaries.cut_with_model(samples.drop("words"), "han_text", model).selectExpr(
         "sample_id", "data_split", "han_text", "array_join(cut, ' ') AS predicted_cut"
@@ -83,6 +85,11 @@ def term_embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_on_label(corpus: Corpus, label: str) -> tuple[DataFrame, HeadlineClassifier]:
-    headlines = corpus.headlines.select("line_id", "fetched_at", "stock_code", "published_at", "terms")
-    labelled = materialize(with_known_label(headlines, corpus.table("headline_labels"), label, TEST_LINES_FROM))
-    return labelled, HeadlineClassifier.train(labelled, scratch_path(corpus.spark, f"{label}-model"))
+    headlines = corpus.headlines.select(
+        "line_id", "fetched_at", "stock_code", "published_at", "terms"
+    )
+    labelled = materialize(
+        with_known_label(headlines, corpus.table("headline_labels"), label, TEST_LINES_FROM)
+    )
+    model_path = scratch_path(corpus.spark, f"{label}-model")
+    return labelled, HeadlineClassifier.train(labelled, model_path)

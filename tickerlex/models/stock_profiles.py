@@ -12,7 +12,7 @@ from tickerlex.operators.vectors import unit_length
 from tickerlex.sources.scratch import materialize
 
 # K-means holds its centres in memory, so words are hashed into this many dimensions for it.
-CLUSTERING_DIMENSIONS = 2**16
+CLUSTERING_DIMENSIONS = 2**15
 
 
 def predict_sectors(headlines: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -23,10 +23,15 @@ def predict_sectors(headlines: DataFrame, stocks: DataFrame) -> DataFrame:
     """
     weights = listed_word_weights(headlines, stocks)
     vectors = unit_length(weights)
-    examples = stocks.where("data_split = 'train'").selectExpr("stock_code AS id", "known_sector AS sector")
-    profiles = unit_length(
-        vectors.join(examples, "id").groupBy(F.expr("sector AS id"), "feature").agg(F.expr("sum(weight) AS weight"))
-    ).selectExpr("id AS sector", "feature", "weight AS sector_weight")
+    examples = stocks.where("data_split = 'train'").selectExpr(
+        "stock_code AS id", "known_sector AS sector"
+    )
+    sums = vectors.join(examples, "id").groupBy("sector", "feature").agg(
+        F.sum("weight").alias("weight")
+    )
+    profiles = unit_length(sums.withColumnRenamed("sector", "id")).selectExpr(
+        "id AS sector", "feature", "weight AS sector_weight"
+    )
     cosines = vectors.join(materialize(profiles), "feature").groupBy("id", "sector").agg(
         F.expr("round(sum(weight * sector_weight), 9) AS cosine")
     )
@@ -36,7 +41,7 @@ def predict_sectors(headlines: DataFrame, stocks: DataFrame) -> DataFrame:
     sizes = examples.join(with_words, "id").groupBy("sector").count()
     commonest = grand_total(top_k(sizes, 1, [], [F.desc("count"), "sector"]), "min(sector)")
     predictions = with_words.join(closest, "id", "left").select(
-        F.expr("id AS stock_code"), F.coalesce("sector", commonest).alias("predicted_sector")
+        F.col("id").alias("stock_code"), F.coalesce("sector", commonest).alias("predicted_sector")
     )
     return stocks.join(predictions, "stock_code")
 
@@ -49,16 +54,16 @@ def cluster_stocks(headlines: DataFrame, listed_stocks: DataFrame, k: int = 20)
     """
     weights = listed_word_weights(headlines, listed_stocks)
     vectors = unit_length(weights)
-    hashed = vectors.groupBy("id", F.expr(f"pmod(hash(feature), {CLUSTERING_DIMENSIONS}) AS feature")).agg(
-        F.expr("sum(weight) AS weight")
-    )
+    slot = F.expr(f"pmod(hash(feature), {CLUSTERING_DIMENSIONS}) AS feature")
+    hashed = vectors.groupBy("id", slot).agg(F.sum("weight").alias("weight"))
     points = materialize(sparse_vectors(hashed, CLUSTERING_DIMENSIONS))
     if points.isEmpty():
         clusters = points.selectExpr("id", "0 AS cluster_id")
     else:
-        model = KMeans(k=k, distanceMeasure="cosine", predictionCol="cluster_id", seed=SEED).fit(points)
+        k_means = KMeans(k=k, distanceMeasure="cosine", maxIter=10, seed=SEED)
+        model = k_means.setPredictionCol("cluster_id").fit(points)
         clusters = materialize(model.transform(points).select("id", "cluster_id"))
-    n_terms = weights.groupBy("id").agg(F.expr("count(*) AS n_terms"))
+    n_terms = weights.groupBy("id").agg(F.count("*").alias("n_terms"))
     return _distances_to_means(vectors, clusters).join(n_terms, "id").selectExpr(
         "id AS stock_code", "n_terms", "cluster_id", "sq_distance"
     )
@@ -67,10 +72,10 @@ def cluster_stocks(headlines: DataFrame, listed_stocks: DataFrame, k: int = 20)
 def _distances_to_means(vectors: DataFrame, clusters: DataFrame) -> DataFrame:
     """For a unit vector x, |x - m|^2 = 1 - 2 x.m + |m|^2, which needs only the words that x has."""
     members = vectors.join(clusters, "id", "left")
-    sizes = clusters.groupBy("cluster_id").agg(F.expr("count(*) AS size"))
+    sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("size"))
     means = materialize(
         members.groupBy("cluster_id", "feature")
-        .agg(F.expr("sum(weight) AS total"))
+        .agg(F.sum("weight").alias("total"))
         .join(materialize(sizes), "cluster_id", "left")
         .selectExpr("cluster_id", "feature", "total / size AS mean")
     )

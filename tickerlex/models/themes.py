@@ -1,6 +1,6 @@
 """Themes in the headlines, from a non-negative factorisation of the stock-by-word matrix.
 
-A headline is too short to show a mix of themes, so the words are pooled per stock. Alternating least
+A headline is too short to show a mix of themes, so words are pooled per stock. Alternating least
 squares keeps both factors distributed, so no single process has to hold the vocabulary.
 """
 
@@ -25,7 +25,7 @@ def theme_mixes(
 ) -> DataFrame:
     """One row per stock and theme in its mix. A stock's shares add up to 1.
 
-    `leading_terms` holds the theme's strongest words. Words of fewer than `min_stocks` stocks tie no
+    `leading_terms` are the theme's strongest words. Words of fewer than `min_stocks` stocks tie no
     stocks together, and neither do words of all stocks, so a stock with no others has no rows.
     """
     spark = headlines.sparkSession
@@ -43,14 +43,16 @@ def theme_mixes(
         .join(terms, "term", "left")
         .selectExpr("user", "item", f"{_WEIGHT_PER_STOCK} * weight / total AS rating")
     )
-    als = ALS(rank=n_themes, implicitPrefs=True, nonnegative=True, regParam=0.01, maxIter=8, seed=SEED)
+    als = ALS(
+        rank=n_themes, implicitPrefs=True, nonnegative=True, regParam=0.01, maxIter=8, seed=SEED
+    )
     model = als.setNumBlocks(spark.sparkContext.defaultParallelism).fit(ratings)
 
     words = materialize(_loadings(model.itemFactors, "item").join(terms, "item"))
-    masses = words.groupBy("theme_id").agg(F.expr("sum(loading) AS mass"))
-    leading = top_k(words, n_leading, ["theme_id"], [F.desc("loading"), "term"]).groupBy("theme_id").agg(
-        F.expr("array_join(sort_array(collect_list(struct(rank_no, term))).term, ' ') AS leading_terms")
-    )
+    masses = words.groupBy("theme_id").agg(F.sum("loading").alias("mass"))
+    strongest = top_k(words, n_leading, ["theme_id"], [F.desc("loading"), "term"])
+    in_order = F.expr("sort_array(collect_list(struct(rank_no, term))).term")
+    leading = strongest.groupBy("theme_id").agg(F.array_join(in_order, " ").alias("leading_terms"))
     share = "loading * mass / sum(loading * mass) OVER (PARTITION BY stock_code)"
     return (
         _loadings(model.userFactors, "user")
@@ -66,4 +68,5 @@ def _numbered(weights: DataFrame, col: str, number: str) -> DataFrame:
 
 
 def _loadings(factors: DataFrame, number: str) -> DataFrame:
-    return factors.selectExpr(f"id AS {number}", "posexplode(features) AS (theme_id, loading)").where("loading > 0")
+    rows = factors.selectExpr(f"id AS {number}", "posexplode(features) AS (theme_id, loading)")
+    return rows.where("loading > 0")

@@ -30,7 +30,7 @@ def cut_with_model(df: DataFrame, text: str, model: Store) -> DataFrame:
     segmenter = likelihood_segmenter(model.read(BASE_DICTIONARY), counts)
     # One string of at most the 20,902 Han characters.
     loners = grand_total(counts.where("length(term) = 1"), "array_join(collect_list(term), '')")
-    spaced = "transform(cut, w -> if(length(w) = 1 AND NOT contains(loners, w), w, ' ' || w || ' '))"
+    spaced = "transform(cut, w -> if(length(w) > 1 OR contains(loners, w), ' ' || w || ' ', w))"
     return (
         segmenter.cut(df, han_runs(text), {"cut": "cheapest"})
         .withColumn("loners", loners)

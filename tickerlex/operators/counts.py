@@ -13,12 +13,12 @@ DEFAULT_MIN_FREQUENCY = 100
 
 def count_terms(tokens: DataFrame) -> DataFrame:
     """(`term`, `freq`): the occurrences of each word."""
-    return tokens.groupBy("term").agg(F.expr("count(*) AS freq"))
+    return tokens.groupBy("term").agg(F.count("*").alias("freq"))
 
 
 def count_terms_by(tokens: DataFrame, key: str = "stock_code") -> DataFrame:
     """(`term`, key, `freq`): the occurrences of each word under each value of `key`."""
-    return tokens.groupBy("term", key).agg(F.expr("count(*) AS freq"))
+    return tokens.groupBy("term", key).agg(F.count("*").alias("freq"))
 
 
 def count_records_by(headlines: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -28,7 +28,7 @@ def count_records_by(headlines: DataFrame, key: str) -> tuple[DataFrame, DataFra
     """
     # The null added to every row's words counts the row itself.
     words = headlines.selectExpr(key, "explode(array_union(terms, array(string(NULL)))) AS term")
-    counts = materialize(words.groupBy(key, "term").agg(F.expr("count(*) AS n_records")))
+    counts = materialize(words.groupBy(key, "term").agg(F.count("*").alias("n_records")))
     totals = counts.where("term IS NULL").selectExpr(key, "n_records AS n_total")
     return counts.where("term IS NOT NULL"), materialize(totals)
 
@@ -75,10 +75,8 @@ def side_by_side(keys: Sequence[str], **counts: DataFrame) -> DataFrame:
 
     A key that a count lacks has 0 there.
     """
-    stacked = functools.reduce(
-        DataFrame.unionByName,
-        (df.selectExpr(*keys, "freq", f"{side} AS side") for side, df in enumerate(counts.values())),
-    )
+    sides = [df.selectExpr(*keys, "freq", f"{n} AS side") for n, df in enumerate(counts.values())]
+    stacked = functools.reduce(DataFrame.unionByName, sides)
     return stacked.groupBy(*keys).agg(
         *(F.expr(f"sum(if(side = {side}, freq, 0)) AS {name}") for side, name in enumerate(counts))
     )

@@ -33,7 +33,7 @@ def page_rank(
     links = both_directions(materialize(edges))
     nodes = materialize(
         links.groupBy("node")
-        .agg(F.expr("count(*) AS n_neighbours"), F.expr("sum(weight) AS strength"))
+        .agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength"))
         .withColumn("id", F.monotonically_increasing_id())
     )
     shares = materialize(
@@ -46,7 +46,7 @@ def page_rank(
     for iteration in range(1, iterations + 1):
         scores = (
             shares.join(F.broadcast(scores) if is_small else scores, "id", "left")
-            .groupBy(F.expr("target AS id"))
+            .groupBy(F.col("target").alias("id"))
             .agg(F.expr(f"1 - {damping}D + {damping}D * sum(score * share) AS score"))
         )
         if not is_small or iteration % _BROADCASTS_PER_CUT == 0:
@@ -70,7 +70,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the lowest node around it."""
     links = with_totals(both_directions(edges), ["node"], "min(neighbour) AS lowest")
-    return links.where("neighbour > node").selectExpr("neighbour AS a", "least(node, lowest) AS b").distinct()
+    return (
+        links.where("neighbour > node")
+        .selectExpr("neighbour AS a", "least(node, lowest) AS b")
+        .distinct()
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -20,25 +20,19 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> Data
     `baskets` is a cheap scan of sorted, distinct `items` arrays, each counting `weight` times. The
     work is least when the items sort rarest first: a set then has few frequent extensions.
     """
-    pairs = frequent_pairs(baskets, min_count)
-    levels = [materialize(pairs.selectExpr("array(item_a) AS prefix", "item_b AS item", "n_shared AS n_baskets"))]
-    # One row per basket and set inside it; `tail` holds the basket's items that may extend the set.
-    rows = spread(baskets).selectExpr("items AS tail", "weight", "explode(items) AS item").selectExpr(
-        "array(item) AS prefix", "tail", "weight"
+    pairs = frequent_pairs(baskets, min_count).selectExpr(
+        "array(item_a) AS prefix", "item_b AS item", "n_shared AS n_baskets"
     )
+    levels = [materialize(pairs)]
+    # One row per basket and set inside it; `tail` holds the basket's items that may extend the set.
+    singles = spread(baskets).selectExpr("*", "explode(items) AS item")
+    rows = singles.selectExpr("array(item) AS prefix", "items AS tail", "weight")
     for _ in range(3, max_size + 1):
-        extensions = materialize(
-            levels[-1].groupBy(F.expr("prefix AS known")).agg(F.expr("collect_list(item) AS extensions"))
-        )
-        grown = (
-            _narrow_tails(rows, extensions, "prefix")
-            .where("size(tail) > 1")
-            .selectExpr("*", "explode(tail) AS item")
-            .selectExpr("array_append(prefix, item) AS prefix", "tail", "weight")
-        )
-        rows = _narrow_tails(grown, extensions, "slice(prefix, 2, size(prefix))")
-        counts = rows.selectExpr("*", "explode(tail) AS item").groupBy("prefix", "item").agg(
-            F.expr("sum(weight) AS n_baskets")
+        rows = _grow_prefixes(rows, levels[-1])
+        counts = (
+            rows.selectExpr("*", "explode(tail) AS item")
+            .groupBy("prefix", "item")
+            .agg(F.sum("weight").alias("n_baskets"))
         )
         levels.append(materialize(counts.where(f"n_baskets >= {min_count:d}")))
     return functools.reduce(DataFrame.unionByName, levels).selectExpr(
@@ -46,8 +40,22 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> Data
     )
 
 
+def _grow_prefixes(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Lengthen each prefix by every item of its tail that makes it one of the `frequent` sets."""
+    extensions = materialize(
+        frequent.groupBy(F.col("prefix").alias("known")).agg(F.collect_list("item").alias("next"))
+    )
+    grown = (
+        _narrow_tails(rows, extensions, "prefix")
+        .where("size(tail) > 1")
+        .selectExpr("*", "explode(tail) AS item")
+        .selectExpr("array_append(prefix, item) AS prefix", "tail", "weight")
+    )
+    return _narrow_tails(grown, extensions, "slice(prefix, 2, size(prefix))")
+
+
 def _narrow_tails(rows: DataFrame, extensions: DataFrame, subset: str) -> DataFrame:
     """Keep in each `tail` the items that are frequent together with a `subset` of the prefix."""
     return rows.join(extensions, F.expr(f"known = {subset}")).selectExpr(
-        "prefix", "array_intersect(tail, extensions) AS tail", "weight"
+        "prefix", "array_intersect(tail, next) AS tail", "weight"
     )

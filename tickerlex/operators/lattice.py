@@ -66,7 +66,8 @@ def build_trie(entries: pa.Table) -> Trie:
         char = terms.chars[terms.bounds[entry] + len(trie)]
         node, edges = pd.factorize(node << _CODE_POINT_BITS | char)
         ends = lengths[entry] == len(trie) + 1
-        node_cost, node_stop = np.full(len(edges), NOT_A_WORD, cost.dtype), np.zeros(len(edges), bool)
+        node_cost = np.full(len(edges), NOT_A_WORD, cost.dtype)
+        node_stop = np.zeros(len(edges), bool)
         np.maximum.at(node_cost, node[ends], cost[entry[ends]])
         node_stop[node[ends & stop[entry]]] = True
         trie.append((pd.Index(edges), node_cost, node_stop))

@@ -22,7 +22,7 @@ MAX_BROADCAST_CHARS = 5_000_000
 class Lexicon:
     """Entries (`term`, `cost`, `stop`) ready to be matched against runs of text.
 
-    The entries are measured first. Up to `max_broadcast_chars` they are broadcast as a trie, and the
+    The entries are measured first. Up to `max_broadcast_chars` they are broadcast as a trie, and
     text is matched where it lies, without a shuffle. A larger list stays distributed and is joined
     with the text's substrings. Both ways give the same words.
     """
@@ -36,7 +36,9 @@ class Lexicon:
             self._trie = entries.sparkSession.sparkContext.broadcast(trie)
         else:
             self._entries = materialize(
-                entries.groupBy("term").agg(F.expr("max(cost) AS cost"), F.expr("any(stop) AS stop"))
+                entries.groupBy("term").agg(
+                    F.max("cost").alias("cost"), F.bool_or("stop").alias("stop")
+                )
             )
 
     def pick(

@@ -6,7 +6,7 @@ all the pairs of such a basket:
 
 - Items that are in too few baskets to qualify are removed from the large baskets.
 - The largest baskets, the hubs, are counted by intersecting one bit mask per item. An item proposes
-  no partners from its largest hubs while their weight stays under the minimum, since a qualifying
+  no partners from its largest hubs while their weight stays under what it needs, since a qualifying
   pair must also meet elsewhere (prefix filtering, Chaudhuri et al., ICDE 2006).
 - What is left of a large basket is divided into tiles of bounded size, spread over the cluster.
 """
@@ -31,82 +31,106 @@ def frequent_pairs(baskets: DataFrame, min_shared: int, tile_size: int = TILE_SI
 
     `baskets` is a cheap scan of sorted, distinct `items` arrays, each counting `weight` times.
     """
-    large = baskets.where(f"size(items) > {tile_size:d}")
     small = spread(baskets).where(f"size(items) <= {tile_size:d}")
-    if large.isEmpty():
-        return _count(_pairs_in_rows(small)).where(f"n_shared >= {min_shared:d}")
-    members = materialize(
-        large.withColumn("basket", F.monotonically_increasing_id()).selectExpr(
-            "basket", "weight", "explode(items) AS item"
-        )
+    large = (
+        baskets.where(f"size(items) > {tile_size:d}")
+        .withColumn("basket", F.monotonically_increasing_id())
+        .selectExpr("basket", "weight", "explode(items) AS item")
     )
-    everywhere = baskets.selectExpr("explode(items) AS item", "weight")
-    return _with_large_baskets(small, members, everywhere, min_shared, tile_size)
+    needs = _needs(baskets.selectExpr("explode(items) AS item", "weight"), min_shared)
+    return _count_pairs(small, materialize(large), needs, min_shared, tile_size)
 
 
 def frequent_member_pairs(
-    members: DataFrame, min_shared: int, tile_size: int = TILE_SIZE
+    members: DataFrame, min_shared: int, min_share: float = 0, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """`frequent_pairs` for a cheap scan of distinct (`basket`, `item`) rows, baskets of any size."""
-    sized = with_totals(members, ["basket"], "count(*) AS size").where("size > 1")
-    sized = materialize(sized.selectExpr("basket", "item", "size", "1L AS weight"))
+    """`frequent_pairs` for a cheap scan of distinct (`basket`, `item`) rows, baskets of any size.
+
+    A caller that has no use for pairs sharing less than `min_share` of either item's baskets lets
+    more hubs go unexpanded by saying so. Such pairs may then be missing.
+    """
+    members = members.withColumn("weight", F.lit(1).cast("bigint"))
+    sized = materialize(with_totals(members, ["basket"], "count(*) AS size").where("size > 1"))
     small = (
         sized.where(f"size <= {tile_size:d}")
         .groupBy("basket", "weight")
-        .agg(F.expr("sort_array(collect_list(item)) AS items"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     large = sized.where(f"size > {tile_size:d}").drop("size")
-    if large.isEmpty():
-        return _count(_pairs_in_rows(small)).where(f"n_shared >= {min_shared:d}")
-    return _with_large_baskets(small, large, sized, min_shared, tile_size)
+    return _count_pairs(small, large, _needs(members, min_shared, min_share), min_shared, tile_size)
 
 
-def with_item_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add `n_a` and `n_b` to pairs from (`item`, `n`) counts."""
+def with_item_values(pairs: DataFrame, items: DataFrame, col: str) -> DataFrame:
+    """Add a column of a table with one row per `item` to pairs, as `<col>_a` and `<col>_b`."""
     for side in "ab":
-        pairs = pairs.join(counts.selectExpr(f"item AS item_{side}", f"n AS n_{side}"), f"item_{side}", "left")
+        values = items.selectExpr(f"item AS item_{side}", f"{col} AS {col}_{side}")
+        pairs = pairs.join(values, f"item_{side}", "left")
     return pairs
 
 
-def _with_large_baskets(
-    small: DataFrame, members: DataFrame, everywhere: DataFrame, min_shared: int, tile_size: int
-) -> DataFrame:
-    """Count pairs over `small` baskets and the (`basket`, `weight`, `item`) `members` of large ones."""
-    eligible = everywhere.groupBy("item").agg(F.expr("sum(weight) AS n")).where(f"n >= {min_shared:d}")
-    members = materialize(members.join(eligible, "item", "left_semi"))
-    sizes = materialize(members.groupBy("basket", "weight").agg(F.expr("count(*) AS size")))
-    hubs = materialize(
-        top_k(sizes.where(f"weight < {min_shared}"), MAX_HUBS, [], [F.desc("size"), "basket"])
-        .selectExpr("basket", "weight", "shiftleft(1L, rank_no - 1) AS bit")
+def _needs(members: DataFrame, min_shared: int, min_share: float = 0) -> DataFrame:
+    """The items that can be in a wanted pair, and the weight that they `need` to share for it."""
+    return (
+        members.groupBy("item")
+        .agg(F.sum("weight").alias("total"))
+        .where(f"total >= {min_shared:d}")
+        .selectExpr("item", f"greatest({min_shared}, ceil({min_share} * total)) AS need")
     )
-    members = members.join(sizes, ["basket", "weight"], "left").join(hubs, ["basket", "weight"], "left")
-    in_hubs = members.where("bit IS NOT NULL")
-    # Pairs met in a hub are only proposed, with weight 0: the masks count every hub afterwards.
+
+
+def _count_pairs(
+    small: DataFrame, large: DataFrame, needs: DataFrame, min_shared: int, tile_size: int
+) -> DataFrame:
+    """Count over the `items` of small baskets and the (`basket`, `item`) rows of large ones."""
+    if large.isEmpty():
+        counts = _sum_weights(_pairs_in_rows(small))
+    else:
+        members = materialize(large.join(needs, "item"))
+        baskets = _sizes_and_hub_bits(members)
+        members = members.join(baskets, ["basket", "weight"], "left")
+        tiled = _pairs_in_tiles(_members_to_pair(members), tile_size)
+        counts = _add_shared_hubs(
+            _sum_weights(_pairs_in_rows(small).union(tiled)), members, baskets
+        )
+    return counts.where(f"n_shared >= {min_shared:d}")
+
+
+def _sizes_and_hub_bits(members: DataFrame) -> DataFrame:
+    """Each basket's `size` and, for a hub, its `bit`. Larger hubs have lower bits."""
+    sizes = members.groupBy("basket", "weight").agg(F.count("*").alias("size"))
+    hubs = top_k(sizes, MAX_HUBS, [], [F.desc("size"), "basket"])
+    bits = hubs.selectExpr("basket", "shiftleft(1L, rank_no - 1) AS bit")
+    return materialize(sizes.join(bits, "basket", "left"))
+
+
+def _members_to_pair(members: DataFrame) -> DataFrame:
+    """Leave each item out of its largest hubs. Its other hubs propose pairs but add no weight."""
     proposing = (
-        in_hubs.selectExpr("*", "sum(weight) OVER (PARTITION BY item ORDER BY bit) AS passed")
-        .where(f"passed >= {min_shared}")
+        members.where("bit IS NOT NULL")
+        .selectExpr("*", "sum(weight) OVER (PARTITION BY item ORDER BY bit) AS passed")
+        .where("passed >= need")
         .selectExpr("basket", "size", "item", "0L AS weight")
     )
-    counting = members.where("bit IS NULL").select(*proposing.columns)
-    pairs = _count(_pairs_in_rows(small).union(_pairs_in_tiles(counting.union(proposing), tile_size)))
+    return proposing.union(members.where("bit IS NULL").select(*proposing.columns))
 
-    masks = materialize(in_hubs.groupBy("item").agg(F.expr("bit_or(bit) AS n")))
+
+def _add_shared_hubs(counts: DataFrame, members: DataFrame, baskets: DataFrame) -> DataFrame:
+    masks = members.where("bit IS NOT NULL").groupBy("item").agg(F.bit_or("bit").alias("mask"))
     bits_by_weight = defaultdict(int)
-    for hub in hubs.select("weight", "bit").collect():
+    for hub in baskets.where("bit IS NOT NULL").select("weight", "bit").take(MAX_HUBS):
         bits_by_weight[hub.weight] |= hub.bit
-    shared_hubs = [
-        f"{weight} * coalesce(bit_count(n_a & n_b & {bits}L), 0)"
+    in_hubs = (
+        f"{weight}L * coalesce(bit_count(mask_a & mask_b & {bits}L), 0)"
         for weight, bits in bits_by_weight.items()
-    ]
-    return (
-        with_item_counts(pairs, masks)
-        .selectExpr("item_a", "item_b", f"{' + '.join(['n_shared', *shared_hubs])} AS n_shared")
-        .where(f"n_shared >= {min_shared}")
+    )
+    return with_item_values(counts, materialize(masks), "mask").selectExpr(
+        "item_a", "item_b", " + ".join(["n_shared", *in_hubs]) + " AS n_shared"
     )
 
 
 def _pairs_in_rows(baskets: DataFrame) -> DataFrame:
-    return baskets.selectExpr("items", "weight", "posexplode(items) AS (index, item_a)").selectExpr(
+    firsts = baskets.selectExpr("items", "weight", "posexplode(items) AS (index, item_a)")
+    return firsts.selectExpr(
         "item_a", "explode(slice(items, index + 2, size(items))) AS item_b", "weight"
     )
 
@@ -116,18 +140,14 @@ def _pairs_in_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     blocks = (
         members.selectExpr("*", f"int(ceil(size / {tile_size})) AS n_blocks")
         .groupBy("basket", "weight", "n_blocks", F.expr("pmod(hash(item), n_blocks) AS block"))
-        .agg(F.expr("collect_list(item) AS items"))
-    )
-    left = blocks.selectExpr(
-        "basket", "weight", "items AS lefts", "block AS low", "explode(sequence(block, n_blocks - 1)) AS high"
-    )
-    right = blocks.selectExpr(
-        "basket", "weight", "items AS rights", "explode(sequence(0, block)) AS low", "block AS high"
+        .agg(F.collect_list("item").alias("items"))
     )
+    left = blocks.selectExpr("*", "block AS low", "explode(sequence(block, n_blocks - 1)) AS high")
+    right = blocks.selectExpr("*", "explode(sequence(0, block)) AS low", "block AS high")
     tile = ["basket", "weight", "low", "high"]
     return (
-        fan_out(left, *tile)
-        .join(fan_out(right, *tile).hint("shuffle_merge"), tile)
+        fan_out(left.selectExpr(*tile, "items AS lefts"), *tile)
+        .join(fan_out(right.selectExpr(*tile, "items AS rights"), *tile).hint("merge"), tile)
         .selectExpr("*", "explode(lefts) AS a")
         .selectExpr("*", "explode(rights) AS b")
         .where("low < high OR a < b")
@@ -135,5 +155,5 @@ def _pairs_in_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item_a", "item_b").agg(F.expr("sum(weight) AS n_shared"))
+def _sum_weights(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item_a", "item_b").agg(F.sum("weight").alias("n_shared"))

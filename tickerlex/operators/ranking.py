@@ -46,7 +46,11 @@ def running_totals(
     offsets = sliced.groupBy(*slice_key).agg(
         *(F.sum(F.sum(col)).over(earlier_slices).alias(f"_{name}") for name, col in totals.items())
     )
-    so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = (
+        Window.partitionBy(*slice_key)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     return sliced.join(offsets, slice_key, "left").select(
         *df.columns,
         *(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.functions import text
-from tickerlex.functions.times import parse_minute
+from tickerlex.functions.times import month_label, parse_minute
 from tickerlex.operators.ranking import first_per_key
 
 Cleaning = Literal["line", "title"]
@@ -113,6 +113,11 @@ def latest_articles(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["url"], [F.desc("fetched_at"), F.desc("line_id")])
 
 
+def with_news_month(records: DataFrame) -> DataFrame:
+    """Add `news_month`: the month of publication as `yyyy-MM`, or 'undated'."""
+    return records.withColumn("news_month", month_label("published_at"))
+
+
 def with_sector(df: DataFrame, listed_stocks: DataFrame) -> DataFrame:
     """Add the `sector` of each row's `stock_code`, or 'unknown' if it has none or is unlisted."""
     sectors = listed_stocks.select("stock_code", "sector")

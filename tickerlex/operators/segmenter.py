@@ -61,7 +61,7 @@ class Segmenter:
     def terms(
         self, df: DataFrame, text: Column | str, output: str = "terms", keep_gaps: bool = False
     ) -> DataFrame:
-        """Add the array of a text's non-stop tokens; `keep_gaps` leaves a null for each stop word."""
+        """Add the array of a text's non-stop tokens. `keep_gaps` leaves nulls for stop words."""
         return self.cut(df, word_runs(text), {output: "forward"}, "blank" if keep_gaps else "drop")
 
 
@@ -81,7 +81,7 @@ def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 
 def positions(df: DataFrame, words: str = "terms") -> DataFrame:
-    """Replace an array of words with one row per non-null word: its `pos`, from 1, and the `term`."""
+    """Replace an array of words with a row per non-null word: `pos`, from 1, and `term`."""
     return (
         df.select("*", F.posexplode(words).alias("pos", "term"))
         .drop(words)

@@ -42,13 +42,13 @@ def nearest_neighbours(
     two blocks of vectors, one bounded slice of the features after another, and lets only the `k`
     best peers of each vector leave the task. Ties go to the lowest `peer`.
     """
-    sizes = vectors.groupBy("id").agg(F.expr("count(*) AS n_entries"))
+    sizes = vectors.groupBy("id").agg(F.count("*").alias("n_entries"))
     ids = materialize(
         number_rows(sizes, ["id"]).selectExpr(
             "id", "n_entries", "rank_no - 1 AS row", f"(rank_no - 1) div {block_size:d} AS block"
         )
     )
-    blocks = ids.groupBy("block").agg(F.expr("sum(n_entries) AS n"))
+    blocks = ids.groupBy("block").agg(F.sum("n_entries").alias("n"))
     n_blocks, fullest = blocks.selectExpr("count(*)", "coalesce(max(n), 1)").first()
     n_slices = math.ceil(fullest / entries_per_slice)
     copies = (
@@ -56,14 +56,18 @@ def nearest_neighbours(
         .groupBy("block", F.expr(f"pmod(hash(feature), {n_slices}) AS slice"))
         .agg(F.expr("collect_list(struct(row, feature, weight)) AS entries"))
         .selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS other")
-        .selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "slice", "entries")
+        .selectExpr(
+            "least(block, other) AS low", "greatest(block, other) AS high", "slice", "entries"
+        )
     )
     candidates = (
         fan_out(copies, "low", "high")
         .groupBy("low", "high", "slice")
         .agg(F.expr("flatten(collect_list(entries)) AS entries"))
         .groupBy("low", "high")
-        .applyInArrow(_best_in_tile(k, block_size), "row long, peer_row long, cosine double, level double")
+        .applyInArrow(
+            _best_in_tile(k, block_size), "row long, peer_row long, cosine double, level double"
+        )
     )
     return (
         top_k(candidates, k, ["row"], [F.desc("level"), "peer_row"])

@@ -1 +1 @@
-"""The word count and the inverted index as lazy plans, and the corpus that all queries start from."""
+"""The word count and the inverted index, and the corpus that all queries start from."""

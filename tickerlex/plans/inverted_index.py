@@ -31,9 +31,9 @@ def inverted_index(lines: DataFrame, segmenter: Segmenter, clean: Cleaning = "li
 def stock_term_counts(headlines: DataFrame) -> DataFrame:
     """The occurrences, records and distinct URLs of each word and stock, without the lists."""
     return flagged_occurrences(headlines).groupBy("term", "stock_code").agg(
-        F.expr("count(*) AS freq"),
-        F.expr("count_if(first_in_row) AS n_records"),
-        F.expr("count(DISTINCT url) AS n_urls"),
+        F.count("*").alias("freq"),
+        F.count_if("first_in_row").alias("n_records"),
+        F.count_distinct("url").alias("n_urls"),
     )
 
 

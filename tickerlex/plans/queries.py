@@ -56,7 +56,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked word count of the space-delimited documents."""
-    return count_plans.document_word_count(spread(read_table(spark, data_dir, "documents"), "doc_id"))
+    documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
+    return count_plans.document_word_count(documents)
 
 
 def page_title_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def fields_of(lines: str, intact: bool = False) -> str:
     line = "replace(ltrim(raw_line, chr(65279)), chr(9), '  ')"
     return f"""(
         WITH split AS (
-            SELECT *, string_split({line if intact else denoised(line)}, '  ') AS pieces FROM {lines}
+            SELECT *, string_split({line if intact else denoised(line)}, '  ') AS pieces
+            FROM {lines}
         ), trimmed AS (
             SELECT * EXCLUDE (pieces),
                 pieces[:list_max(list_transform(pieces, lambda x, i: if(x = '', 0, i)))] AS fields
@@ -112,7 +113,8 @@ def tokens_of(rows: str, text: str = "title", dictionary: str = "dict_terms") ->
                 regexp_extract_all({text}, '{WORD_RUN}') AS runs
             FROM {rows}
         ), placed AS (
-            SELECT source_row, unnest(runs) AS run, generate_subscripts(runs, 1) AS run_no FROM source
+            SELECT source_row, unnest(runs) AS run, generate_subscripts(runs, 1) AS run_no
+            FROM source
         ), joined AS (
             SELECT source_row, flatten(list(coalesce(words, [run]) ORDER BY run_no)) AS tokens
             FROM placed LEFT JOIN {cut_runs(han_runs, unit_costs(dictionary))} USING (run)

@@ -35,7 +35,8 @@ def line_words(lines: DataFrame, segmenter: Segmenter, scope: Scope = "line") ->
     if scope not in ("line", "title"):
         raise ValueError(f"scope must be 'line' or 'title', not {scope!r}")
     if scope == "title":
-        return occurrences(segmenter.terms(keep_valid_records(read_fields(lines)), han_only("title")))
+        titled = keep_valid_records(read_fields(lines))
+        return occurrences(segmenter.terms(titled, han_only("title")))
     return occurrences(segmenter.terms(lines, han_only("raw_line")))
 
 
@@ -49,7 +50,7 @@ def word_count(
 def article_word_count(articles: DataFrame, k: int = DEFAULT_MIN_FREQUENCY) -> DataFrame:
     """(`term`, `freq`, `n_articles`) over one row of `terms` per article."""
     counts = flagged_occurrences(articles).groupBy("term").agg(
-        F.expr("count(*) AS freq"), F.expr("count_if(first_in_row) AS n_articles")
+        F.count("*").alias("freq"), F.count_if("first_in_row").alias("n_articles")
     )
     return min_frequency(counts, k)
 
@@ -62,14 +63,15 @@ def document_word_count(
     """(`rank_no`, `freq`, `term`) for the lower-cased words of a `text` column."""
     words = documents.select(F.explode(lower_case_words("text")).alias("term"))
     counts = count_terms(words.where(~F.col("term").isin(*stop_words)))
-    return number_rows(min_frequency(counts, k), frequency_order()).select("rank_no", "freq", "term")
+    ranked = number_rows(min_frequency(counts, k), frequency_order())
+    return ranked.select("rank_no", "freq", "term")
 
 
 def threshold_sweep(counts: DataFrame) -> DataFrame:
-    """For each count `k` that occurs, how many words and occurrences a minimum of `k` would keep."""
+    """For each count `k` that occurs, the words and occurrences that a minimum of `k` keeps."""
     histogram = materialize(
-        counts.groupBy(F.expr("freq AS k")).agg(
-            F.expr("count(*) AS n_terms"), F.expr("sum(freq) AS n_occurrences")
+        counts.groupBy(F.col("freq").alias("k")).agg(
+            F.count("*").alias("n_terms"), F.sum("freq").alias("n_occurrences")
         )
     )
     total = grand_total(histogram, "sum(n_occurrences)")

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.functions.text import han_only, han_runs, is_han
-from tickerlex.operators.counts import DEFAULT_MIN_FREQUENCY, min_frequency, net_counts, side_by_side
+from tickerlex.operators.counts import (
+    DEFAULT_MIN_FREQUENCY,
+    min_frequency,
+    net_counts,
+    side_by_side,
+)
 from tickerlex.operators.partitioning import spread
 from tickerlex.operators.segmenter import Segmenter, occurrences, remove_stopwords
 from tickerlex.sources.scratch import materialize
@@ -26,19 +31,19 @@ def ambiguous_runs(records: DataFrame, segmenter: Segmenter) -> DataFrame:
             F.expr("array_join(forward, ' ') AS forward_cut"),
             F.expr("array_join(backward, ' ') AS backward_cut"),
         )
-        .agg(F.expr("count(*) AS freq"))
+        .agg(F.count("*").alias("freq"))
     )
 
 
 def fewest_words_count(
     lines: DataFrame, segmenter: Segmenter, k: int = DEFAULT_MIN_FREQUENCY
 ) -> DataFrame:
-    """The word count under the cut with the fewest words, beside the forward cut's `greedy_freq`."""
+    """The word count under the fewest-words cut, beside the forward cut's `greedy_freq`."""
     methods = {"fewest": "cheapest", "greedy": "forward"}
     cuts = segmenter.cut(lines, han_runs(han_only("raw_line")), methods, stop_words="drop")
     words = occurrences(cuts.selectExpr("stack(2, fewest, false, greedy, true) AS (terms, greedy)"))
     counts = words.groupBy("term").agg(
-        F.expr("count_if(NOT greedy) AS freq"), F.expr("count_if(greedy) AS greedy_freq")
+        F.expr("count_if(NOT greedy) AS freq"), F.count_if("greedy").alias("greedy_freq")
     )
     return min_frequency(counts, k)
 
@@ -63,7 +68,7 @@ def reestimated_count(
     Each iteration cuts the distinct Han runs with the counts of the one before.
     """
     runs = records.select(F.explode(han_runs("title")).alias("run"))
-    runs = spread(materialize(runs.groupBy("run").agg(F.expr("count(*) AS freq"))), "run")
+    runs = spread(materialize(runs.groupBy("run").agg(F.count("*").alias("freq"))), "run")
 
     def count(segmenter: Segmenter, method: str) -> DataFrame:
         words = occurrences(segmenter.cut(runs, F.array("run"), {"terms": method}))

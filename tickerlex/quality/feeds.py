@@ -36,9 +36,9 @@ _DAMAGE = """
 def feed_quality_report(lines: DataFrame) -> DataFrame:
     """Account for every line of every feed: its layout, or the reason that the index drops it."""
     outcomes = read_fields(lines).groupBy("feed", F.expr(f"{_OUTCOME} AS outcome")).agg(
-        F.expr("count(*) AS n_lines"),
-        F.expr("count(DISTINCT raw_line) AS n_distinct_lines"),
-        F.expr("min(line_id) AS first_line_id"),
+        F.count("*").alias("n_lines"),
+        F.count_distinct("raw_line").alias("n_distinct_lines"),
+        F.min("line_id").alias("first_line_id"),
     )
     # A feed has at most seven rows left by now.
     return outcomes.selectExpr("*", "n_lines / sum(n_lines) OVER (PARTITION BY feed) AS feed_share")
@@ -55,10 +55,10 @@ def cleaning_damage(lines: DataFrame) -> DataFrame:
 def deleted_characters(lines: DataFrame) -> DataFrame:
     """For each code point that cleaning deletes: its occurrences, lines and feeds."""
     deleted = lines.select("feed", noise_characters(tabs_to_delimiters("raw_line")).alias("noise"))
-    return flagged_occurrences(deleted, "noise").groupBy(F.expr("ascii(term) AS code_point")).agg(
-        F.expr("count(*) AS freq"),
-        F.expr("count_if(first_in_row) AS n_lines"),
-        F.expr("count(DISTINCT feed) AS n_feeds"),
+    return flagged_occurrences(deleted, "noise").groupBy(F.ascii("term").alias("code_point")).agg(
+        F.count("*").alias("freq"),
+        F.count_if("first_in_row").alias("n_lines"),
+        F.count_distinct("feed").alias("n_feeds"),
     )
 
 

@@ -59,7 +59,8 @@ FEED_QUALITY_REPORT_SQL = f"""
         FROM {FIELDS}
     )
     SELECT feed, outcome, count(*) AS n_lines, count(DISTINCT raw_line) AS n_distinct_lines,
-        min(line_id) AS first_line_id, count(*) / sum(count(*)) OVER (PARTITION BY feed) AS feed_share
+        min(line_id) AS first_line_id,
+        count(*) / sum(count(*)) OVER (PARTITION BY feed) AS feed_share
     FROM outcomes GROUP BY feed, outcome
 """
 
@@ -118,7 +119,8 @@ DICTIONARY_COVERAGE_SQL = f"""
 
 NEW_WORD_CANDIDATES_SQL = f"""
     WITH pieces AS MATERIALIZED (
-        SELECT line_id, stock_code, title, unnest(runs) AS run, generate_subscripts(runs, 1) AS run_no
+        SELECT line_id, stock_code, title, unnest(runs) AS run,
+            generate_subscripts(runs, 1) AS run_no
         FROM (SELECT *, regexp_extract_all(title, '[一-龥]+|[^一-龥]+') AS runs FROM {RECORDS})
     ), han_pieces AS (SELECT run FROM pieces WHERE run SIMILAR TO '[一-龥]+'),
     cut AS (

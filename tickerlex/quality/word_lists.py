@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.functions.text import han_runs, is_han, is_han_character, script_runs
-from tickerlex.functions.times import month_label
 from tickerlex.operators.counts import count_terms_by, grand_total, side_by_side, with_totals
 from tickerlex.operators.ranking import top_k
-from tickerlex.operators.records import with_sector
+from tickerlex.operators.records import with_news_month, with_sector
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.sources.scratch import materialize
 
@@ -19,7 +18,7 @@ def dictionary_usage(records: DataFrame, dictionary: DataFrame, stopwords: DataF
     """
     cut = Segmenter(dictionary).cut(records, han_runs("title"), {"cut": "forward", "found": "all"})
     seen = occurrences(cut.selectExpr("stack(2, cut, 1L, found, 0L) AS (terms, freq)"))
-    usage = seen.groupBy("term").agg(F.expr("sum(freq) AS freq"))
+    usage = seen.groupBy("term").agg(F.sum("freq").alias("freq"))
     listed = side_by_side(
         ["term"],
         n_entries=dictionary.selectExpr("term", "1L AS freq"),
@@ -47,8 +46,12 @@ def dictionary_coverage(
 ) -> DataFrame:
     """The share of Han headline text that the word lists know, by sector and month."""
     cut = Segmenter(dictionary).cut(records, han_runs("title"), {"terms": "forward"})
-    cut = with_sector(cut, listed_stocks).withColumn("news_month", month_label("published_at"))
-    counts = occurrences(cut).groupBy("sector", "news_month", "term").agg(F.expr("count(*) AS freq"))
+    cut = with_sector(with_news_month(cut), listed_stocks)
+    counts = (
+        occurrences(cut)
+        .groupBy("sector", "news_month", "term")
+        .agg(F.count("*").alias("freq"))
+    )
     stopped = stopwords.selectExpr("term", "true AS stopped").distinct()
     known = _known_characters(dictionary, stopwords).selectExpr("term", "true AS known")
     return (
@@ -56,7 +59,7 @@ def dictionary_coverage(
         .join(known, "term", "left")
         .groupBy("sector", "news_month")
         .agg(
-            F.expr("sum(freq) AS n_tokens"),
+            F.sum("freq").alias("n_tokens"),
             F.expr("sum(freq * length(term)) AS n_chars"),
             F.expr("sum(if(stopped, freq, 0)) AS n_stopped"),
             F.expr("sum(if(length(term) = 1 AND known IS NULL, freq, 0)) AS n_unknown"),
@@ -87,7 +90,9 @@ def new_word_candidates(
         .join(_known_characters(dictionary, stopwords), "term", "left_anti")
     )
     stretches = (
-        unknown.selectExpr("*", "pos - row_number() OVER (PARTITION BY line_id ORDER BY pos) AS stretch")
+        unknown.selectExpr(
+            "*", "pos - row_number() OVER (PARTITION BY line_id ORDER BY pos) AS stretch"
+        )
         .groupBy("line_id", "stretch", "stock_code", "title_key")
         .agg(F.expr("sort_array(collect_list(struct(pos, term, before, after))) AS chars"))
         .where("size(chars) >= 2")
@@ -95,9 +100,9 @@ def new_word_candidates(
     return (
         stretches.groupBy(F.expr("array_join(chars.term, '') AS candidate"))
         .agg(
-            F.expr("count(*) AS freq"),
-            F.expr("count(DISTINCT title_key) AS n_titles"),
-            F.expr("count(DISTINCT stock_code) AS n_stocks"),
+            F.count("*").alias("freq"),
+            F.count_distinct("title_key").alias("n_titles"),
+            F.count_distinct("stock_code").alias("n_stocks"),
             F.expr("count(DISTINCT chars[0].before) AS n_left"),
             F.expr("count(DISTINCT element_at(chars, -1).after) AS n_right"),
         )
@@ -111,7 +116,7 @@ def stop_word_candidates(headlines: DataFrame, k: int = 100, min_freq: int = 100
     `evenness` is the overlap between a word's distribution over stocks and that of all the text.
     """
     counts = materialize(count_terms_by(occurrences(headlines)))
-    stocks = materialize(counts.groupBy("stock_code").agg(F.expr("sum(freq) AS stock_freq")))
+    stocks = materialize(counts.groupBy("stock_code").agg(F.sum("freq").alias("stock_freq")))
     evenness = (
         with_totals(counts, ["term"], "sum(freq) AS term_freq")
         .where(f"term_freq >= {min_freq:d}")
@@ -119,8 +124,8 @@ def stop_word_candidates(headlines: DataFrame, k: int = 100, min_freq: int = 100
         .withColumn("all_freq", grand_total(stocks, "sum(stock_freq)"))
         .groupBy("term")
         .agg(
-            F.expr("sum(freq) AS freq"),
-            F.expr("count(*) AS n_stocks"),
+            F.sum("freq").alias("freq"),
+            F.count("*").alias("n_stocks"),
             F.expr("sum(least(freq / term_freq, stock_freq / all_freq)) AS evenness"),
         )
     )

@@ -25,5 +25,5 @@ def all_matches_index(records: DataFrame, segmenter: Segmenter) -> DataFrame:
         flagged_occurrences(found)
         .where("length(term) >= 2")
         .groupBy("term", "stock_code")
-        .agg(F.expr("count(*) AS freq"), F.expr("count_if(first_in_row) AS n_records"))
+        .agg(F.count("*").alias("freq"), F.count_if("first_in_row").alias("n_records"))
     )

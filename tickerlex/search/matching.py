@@ -13,12 +13,15 @@ from tickerlex.sources.scratch import materialize
 
 def prepare_searches(searches: DataFrame, segmenter: Segmenter) -> DataFrame:
     """Cut saved searches once into the form that `match_all_words` takes."""
-    cut = segmenter.terms(segmenter.terms(searches, "search_text", "wanted"), "exclude_text", "excluded")
-    return materialize(_anchored(cut, "wanted").select("search_id", "only_stock", "anchor", "wanted", "excluded"))
+    cut = segmenter.terms(searches, "search_text", "wanted")
+    cut = segmenter.terms(cut, "exclude_text", "excluded")
+    return materialize(
+        _anchored(cut, "wanted").select("search_id", "only_stock", "anchor", "wanted", "excluded")
+    )
 
 
 def match_all_words(headlines: DataFrame, prepared: DataFrame) -> DataFrame:
-    """One row per search and headline with all wanted words, no excluded word and the right stock."""
+    """A row per search and headline with all wanted words, no excluded one and the right stock."""
     return (
         headlines.selectExpr("*", "explode(array_distinct(terms)) AS anchor")
         .join(prepared, "anchor")
@@ -35,7 +38,11 @@ def match_phrases(records: DataFrame, searches: DataFrame, segmenter: Segmenter)
     """
     phrases = materialize(
         _anchored(segmenter.tokens(searches, "search_text", "phrase"), "phrase").selectExpr(
-            "search_id", "only_stock", "anchor", "phrase", "int(array_position(phrase, anchor)) - 1 AS lead"
+            "search_id",
+            "only_stock",
+            "anchor",
+            "phrase",
+            "int(array_position(phrase, anchor)) - 1 AS lead",
         )
     )
     return (
@@ -46,7 +53,7 @@ def match_phrases(records: DataFrame, searches: DataFrame, segmenter: Segmenter)
         .where("only_stock IS NULL OR only_stock = stock_code")
         .where("pos >= 1 AND slice(tokens, greatest(pos, 1), size(phrase)) = phrase")
         .groupBy("search_id", "line_id")
-        .agg(F.expr("count(*) AS n_hits"), F.expr("min(pos) AS first_pos"))
+        .agg(F.count("*").alias("n_hits"), F.min("pos").alias("first_pos"))
     )
 
 

@@ -23,7 +23,7 @@ def top_stocks(headlines: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame
     """The `k` stocks whose headlines have the most of each search's `terms`, the most often."""
     counts = count_terms_by(occurrences(headlines).join(terms, "term", "left_semi"))
     matches = counts.join(terms, "term").groupBy("search_id", "stock_code").agg(
-        F.expr("count(*) AS n_matched"), F.expr("sum(freq) AS freq")
+        F.count("*").alias("n_matched"), F.sum("freq").alias("freq")
     )
     best = top_k(matches, k, ["search_id"], [F.desc("n_matched"), F.desc("freq"), "stock_code"])
     return best.select("search_id", "rank_no", "stock_code", "n_matched", "freq")
@@ -36,7 +36,7 @@ def top_articles(articles: DataFrame, terms: DataFrame, k: int = 10) -> DataFram
         occurrences(articles)
         .join(terms, "term", "left_semi")
         .groupBy("term", "url", "length")
-        .agg(F.expr("count(*) AS freq"))
+        .agg(F.count("*").alias("freq"))
     )
     rarity = "ln(1 + (n_articles - n_holding + 0.5D) / (n_holding + 0.5D))"
     norm = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / mean_length)"
@@ -44,10 +44,12 @@ def top_articles(articles: DataFrame, terms: DataFrame, k: int = 10) -> DataFram
         with_totals(postings, ["term"], "count(*) AS n_holding")
         .withColumn("n_articles", grand_total(articles, "count(*)"))
         .withColumn("mean_length", grand_total(articles, "avg(length)"))
-        .selectExpr("term", "url", f"{rarity} * ({BM25_K1}D + 1) * freq / (freq + {norm}) AS weight")
+        .selectExpr(
+            "term", "url", f"{rarity} * ({BM25_K1}D + 1) * freq / (freq + {norm}) AS weight"
+        )
         .join(terms, "term")
         .groupBy("search_id", "url")
-        .agg(F.expr("sum(weight) AS score"))
+        .agg(F.sum("weight").alias("score"))
     )
     best = top_k(scores, k, ["search_id"], [F.round("score", 6).desc(), "url"])
     return best.select("search_id", "rank_no", "url", "score")

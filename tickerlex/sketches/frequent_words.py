@@ -19,10 +19,17 @@ def frequent_words(tokens: DataFrame, one_in: int = 1000) -> DataFrame:
     sketch = (
         tokens.withColumn("group", F.expr(f"spark_partition_id() % {_MERGE_GROUPS}"))
         .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n_total")
+        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # An ungrouped aggregate would also run on empty partitions, where combining fails.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("n").alias("n_total"),
+        )
     )
     return (
-        sketch.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (term, est_freq)", "n_total")
+        sketch.selectExpr(
+            f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (term, est_freq)", "n_total"
+        )
         .where(f"est_freq >= 0.9D * n_total / {one_in}")
     )

@@ -32,7 +32,7 @@ FREQUENCY_SKETCHES = Table(
 def frequency_sketches(headlines: DataFrame) -> DataFrame:
     """The rows of FREQUENCY_SKETCHES for these headlines. Counters at zero are left out."""
     words = occurrences(headlines.withColumn("fetch_month", month_label("fetched_at")))
-    return _with_counters(words).groupBy("fetch_month", "counter").agg(F.expr("count(*) AS freq"))
+    return _with_counters(words).groupBy("fetch_month", "counter").agg(F.count("*").alias("freq"))
 
 
 def estimate_frequencies(sketches: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def searched_pairs(searches: DataFrame, segmenter: Segmenter) -> DataFrame:
     pages = materialize(
         number_rows(stocks, ["stock_code"])
         .groupBy(F.expr(f"rank_no div {_STOCKS_PER_PAGE} AS page"))
-        .agg(F.expr("collect_list(stock_code) AS stock_codes"))
+        .agg(F.collect_list("stock_code").alias("stock_codes"))
     )
     return (
         search_terms(searches, segmenter)
@@ -69,6 +69,7 @@ def searched_pairs(searches: DataFrame, segmenter: Segmenter) -> DataFrame:
 
 def _with_counters(pairs: DataFrame) -> DataFrame:
     counters = (
-        f"int({row * WIDTH} + pmod(xxhash64({row}, term, stock_code), {WIDTH}))" for row in range(DEPTH)
+        f"int({row * WIDTH} + pmod(xxhash64({row}, term, stock_code), {WIDTH}))"
+        for row in range(DEPTH)
     )
     return pairs.selectExpr("*", f"explode(array({', '.join(counters)})) AS counter")

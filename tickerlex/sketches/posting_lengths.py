@@ -17,8 +17,8 @@ def length_quantiles(
     """Per sector, quantiles of the `freq` of its (`term`, `stock_code`) counts."""
     fractions = ", ".join(f"{permille:d} / 1000" for permille in permilles)
     sectors = with_sector(counts, listed_stocks).groupBy("sector").agg(
-        F.expr("count(*) AS n_postings"),
-        F.expr("max(freq) AS max_length"),
+        F.count("*").alias("n_postings"),
+        F.max("freq").alias("max_length"),
         F.expr(f"percentile_approx(freq, array({fractions}), {ACCURACY}) AS lengths"),
     )
     return (

@@ -1,43 +1,44 @@
-"""Words that point to largely the same articles, found with MinHash (Broder, 1997).
+"""Words that point to largely the same articles.
 
-Two words agree in a band of two minimum hashes with probability J^2, where J is the Jaccard
-similarity of their URL sets. Requiring 4 of 48 bands proposes 99.9% of the pairs at J = 0.5 and
-0.1% of those at J = 0.1. Only the proposed pairs are then compared on their URLs.
+A word's articles are summarised by a theta sketch (Dasgupta et al., ICDT 2016): those whose hash
+falls below a threshold, chosen to keep about `sketch_size` of them. All words use the same hash, so
+two sketches overlap in proportion to the two sets. A smaller set is kept whole and is exact.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.operators.pairs import frequent_member_pairs, with_item_counts
+from tickerlex.operators.pairs import frequent_member_pairs, with_item_values
 from tickerlex.sources.scratch import materialize
 
-BANDS = 48
-MIN_AGREEING_BANDS = 4
+# Gives a standard error near 0.02 for a similarity of one half.
+SKETCH_SIZE = 2048
 MIN_SIMILARITY = 0.5
+# An estimate has to reach only this, which leaves several standard errors of room for a true half.
+MIN_ESTIMATE = 0.4
 
 
-def related_terms(headlines: DataFrame, min_urls: int = 5) -> DataFrame:
-    """Nearly all pairs of words, each on `min_urls` URLs or more, with a similarity of 0.5 or more."""
-    uses = materialize(headlines.selectExpr("xxhash64(url) AS article", "explode(terms) AS item").distinct())
-    minima = [f"min(xxhash64({seed}, article))" for seed in range(2 * BANDS)]
-    bands = [f"xxhash64({first}, {second})" for first, second in zip(minima[::2], minima[1::2])]
-    signatures = materialize(
-        uses.groupBy("item")
-        .agg(F.expr("count(*) AS n"), F.expr(f"array({', '.join(bands)}) AS bands"))
-        .where(f"n >= {min_urls:d}")
-    )
-    buckets = signatures.selectExpr("explode(bands) AS basket", "item")
-    candidates = materialize(
-        with_item_counts(frequent_member_pairs(buckets, MIN_AGREEING_BANDS), signatures)
-        .where(f"least(n_a, n_b) >= {MIN_SIMILARITY} * greatest(n_a, n_b)")
-        .selectExpr("*", "if(n_a <= n_b, item_a, item_b) AS rarer", "if(n_a <= n_b, item_b, item_a) AS other")
+def related_terms(
+    headlines: DataFrame, min_urls: int = 5, sketch_size: int = SKETCH_SIZE
+) -> DataFrame:
+    """The pairs of words, each on `min_urls` URLs or more, that share half of all their URLs.
+
+    `n_a` and `n_b` are the exact numbers of URLs and `est_jaccard` the estimated similarity.
+    """
+    uses = headlines.selectExpr("xxhash64(url) AS basket", "explode(terms) AS item")
+    uses = materialize(uses.distinct())
+    words = materialize(
+        uses.groupBy("item").agg(F.count("*").alias("n")).where(f"n >= {min_urls:d}")
     )
-    # The rarer word's articles are looked up under the other word, so a hot article joins nothing twice.
-    probes = uses.withColumnRenamed("item", "rarer").join(candidates, "rarer")
-    others = uses.withColumnRenamed("item", "other").join(candidates, "other", "left_semi")
+    below_threshold = f"basket / pow(2, 64) + 0.5 <= {sketch_size:d} / n"
+    sketches = uses.join(words, "item").where(below_threshold).drop("n")
+    # Two sets of n with a similarity of one half share two thirds of n.
+    min_shared = -(-2 * min_urls // 3)
+    pairs = with_item_values(frequent_member_pairs(sketches, min_shared, MIN_ESTIMATE), words, "n")
     return (
-        probes.join(others, ["other", "article"], "left_semi")
-        .groupBy(F.expr("item_a AS term_a"), F.expr("item_b AS term_b"), "n_a", "n_b")
-        .agg(F.expr("count(*) / (n_a + n_b - count(*)) AS est_jaccard"))
-        .where(f"est_jaccard >= {MIN_SIMILARITY}")
+        pairs.selectExpr("*", f"greatest(greatest(n_a, n_b) / {sketch_size}, 1) AS scale")
+        .selectExpr("*", "least(n_shared * scale, n_a, n_b) AS n_both")
+        .selectExpr("*", "n_both / (n_a + n_b - n_both) AS est_jaccard")
+        .where(f"est_jaccard >= if(scale = 1, {MIN_SIMILARITY}, {MIN_ESTIMATE})")
+        .selectExpr("item_a AS term_a", "item_b AS term_b", "n_a", "n_b", "est_jaccard")
     )

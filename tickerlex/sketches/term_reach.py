@@ -14,7 +14,7 @@ LOG2_REGISTERS = 13
 
 def _unite(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("term", "fetch_month").agg(
-        F.expr("sum(freq) AS freq"), F.expr("hll_union_agg(urls) AS urls")
+        F.sum("freq").alias("freq"), F.hll_union_agg("urls").alias("urls")
     )
 
 
@@ -30,14 +30,16 @@ def reach_sketches(headlines: DataFrame) -> DataFrame:
     """The rows of REACH_SKETCHES for these headlines."""
     words = occurrences(headlines.withColumn("fetch_month", month_label("fetched_at")))
     return words.groupBy("term", "fetch_month").agg(
-        F.expr("count(*) AS freq"), F.expr(f"hll_sketch_agg(url, {LOG2_REGISTERS}) AS urls")
+        F.count("*").alias("freq"), F.expr(f"hll_sketch_agg(url, {LOG2_REGISTERS}) AS urls")
     )
 
 
 def estimate_reach(sketches: DataFrame, min_freq: int = DEFAULT_MIN_FREQUENCY) -> DataFrame:
     """`est_urls` of each frequent word per month and, from the union of those, for month 'all'."""
     monthly = (
-        with_totals(sketches, ["term"], "sum(freq) AS total").where(f"total >= {min_freq:d}").drop("total")
+        with_totals(sketches, ["term"], "sum(freq) AS total")
+        .where(f"total >= {min_freq:d}")
+        .drop("total")
     )
     overall = _unite(monthly.withColumn("fetch_month", F.lit("all")))
     return monthly.unionByName(overall).selectExpr(

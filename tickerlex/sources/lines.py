@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 
 from tickerlex.functions.text import BYTE_ORDER_MARK
 from tickerlex.sources.filesystem import Location
+from tickerlex.sources.scratch import materialize
 
 REPLACEMENT_CHARACTER = "\ufffd"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a UTF-8 text file, or a folder of them, as one `raw_line` per row.
+    """Read a UTF-8 text file, or all files below a folder, as one `raw_line` per row.
 
     Lines end at LF, CR LF or CR. Hidden files are skipped and invalid bytes become U+FFFD.
     """
-    return spark.read.text(path).selectExpr("make_valid_utf8(value) AS raw_line")
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.selectExpr("make_valid_utf8(value) AS raw_line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -45,22 +47,22 @@ def split_files(files: DataFrame) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read one text file as (`line_no`, `line_text`), in parallel.
 
-    A first pass counts the lines of each split, which tells the second where each split starts.
+    The lines are stored with their split and a number that is consecutive within it. How a file is
+    split depends on the executors alive at the time, so it cannot simply be read twice.
     """
-    lines = spark.read.text(path).selectExpr(
-        "value AS line_text",
-        "_metadata.file_block_start AS split",
-        # The low 33 bits of this id number the rows of a task from 0.
-        "monotonically_increasing_id() % shiftleft(1L, 33) AS row_in_task",
-    )
-    splits = lines.groupBy("split").agg(
-        F.expr("count(*) AS n_lines"), F.expr("min(row_in_task) AS first_row")
+    lines = materialize(
+        spark.read.text(path).selectExpr(
+            "value AS line_text",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS id",
+        )
     )
+    splits = lines.groupBy("split").agg(F.count("*").alias("n_lines"), F.max("id").alias("last_id"))
     # One row per split, which is no more than Spark itself keeps in order to schedule the scan.
     splits = splits.toArrow().sort_by("split")
     splits = splits.append_column("last_line", pc.cumulative_sum(splits["n_lines"]))
     return lines.join(spark.createDataFrame(splits), "split", "left").selectExpr(
-        "last_line - n_lines + 1 + row_in_task - first_row AS line_no", "line_text"
+        "last_line - (last_id - id) AS line_no", "line_text"
     )
 
 

@@ -1,8 +1,10 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
-import functools
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,9 @@ from tickerlex.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names.
@@ -27,8 +32,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in shared storage that lasts until the application exits."""
-    return f"{_run_folder(shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """A new path in shared storage, which lasts until the scope ends or the application exits."""
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block at its end, as a long-lived job must."""
+    folder = Location(spark, _current_folder(spark)).new_folder("scope")
+    token = _scope_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -44,8 +61,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-@functools.cache
-def _run_folder(shared: str) -> str:
-    folder = Location(SparkSession.active(), shared).new_folder("scratch")
-    folder.remove_at_exit()
-    return str(folder)
+def _current_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _run_folders:
+        folder = Location(spark, shared).new_folder("scratch")
+        folder.remove_at_exit()
+        _run_folders[shared] = str(folder)
+    return _scope_folder.get() or _run_folders[shared]

@@ -83,6 +83,11 @@ class Store:
         """The folders that hold the table's current files, oldest first."""
         return [self._folder(part) for part in self._parts.get(table.name, [])]
 
+    def unused_folders(self) -> list[str]:
+        """What earlier runs left superseded or unfinished. Clearing it is up to the owner."""
+        names = Location(self.spark, f"{self.path}/data").names()
+        return [f"{self.path}/data/{name}" for name in names if name not in self._used_names()]
+
     def read(
         self,
         table: Table,
@@ -176,9 +181,12 @@ class Store:
         folder = f"{self.path}/data/{part.folder}"
         return folder if part.partition is None else f"{folder}/partition={part.partition}"
 
+    def _used_names(self) -> set[str]:
+        return {part.folder for parts in self._parts.values() for part in parts}
+
     def _remove_superseded(self) -> None:
         """Remove folders written through this object once no recent version lists them."""
-        self._recently_used.append({p.folder for parts in self._parts.values() for p in parts})
+        self._recently_used.append(self._used_names())
         in_use = set().union(*self._recently_used)
         for folder in self._own_folders:
             if folder.name not in in_use:

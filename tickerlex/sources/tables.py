@@ -15,7 +15,9 @@ SCHEMAS = {
         "edit_id bigint, list_name string, change_kind string, term string, edited_at timestamp_ntz"
     ),
     "listed_stocks": "stock_code string, company_name string, sector string",
-    "saved_searches": "search_id bigint, search_text string, exclude_text string, stock_code string",
+    "saved_searches": (
+        "search_id bigint, search_text string, exclude_text string, stock_code string"
+    ),
     "headline_labels": "line_id bigint, topic string, tone string",
     "hand_cut_titles": "sample_id bigint, words array<string>",
     "documents": "doc_id bigint, text string",

@@ -25,7 +25,9 @@ BURSTS = Table(
     functools.partial(net_counts, count="sign"),
 )
 BURST_TERMS = Table(
-    "burst_terms", "stock_code string, burst_start timestamp_ntz, term string, freq bigint", net_counts
+    "burst_terms",
+    "stock_code string, burst_start timestamp_ntz, term string, freq bigint",
+    net_counts,
 )
 
 
@@ -48,26 +50,17 @@ class BurstStream(StreamJob):
             .selectExpr("stock_code", "published_at AS burst_start", "terms", "1L AS freq")
         )
         pieces = materialize(_fuse(self._new_and_nearby(headlines)))
-        replaced = pieces.where("NOT is_new")
-
-        old_terms = self.store.read(BURST_TERMS, lambda rows: rows.join(replaced, _BURST, "left_semi"))
-        terms = materialize(
-            net_counts(
-                net_counts(occurrences(headlines))
-                .unionByName(old_terms)
-                .join(pieces.select(*_BURST, "fused_start").distinct(), _BURST)
-                .selectExpr("stock_code", "fused_start AS burst_start", "term", "freq")
-            )
-        )
-        leaders = first_per_key(terms, _BURST, frequency_order()).selectExpr(*_BURST, "term AS top_term")
-        fused = (
-            pieces.groupBy("stock_code", F.expr("fused_start AS burst_start"))
-            .agg(F.expr("max(burst_end) AS burst_end"), F.expr("sum(n_records) AS n_records"))
-            .join(leaders, _BURST, "left")
+        old_bursts = pieces.where("NOT is_new")
+        old_terms = self.store.read(
+            BURST_TERMS, lambda rows: rows.join(old_bursts, _BURST, "left_semi")
         )
+        piece_terms = net_counts(occurrences(headlines)).unionByName(old_terms)
+        terms = materialize(_fused_terms(pieces, piece_terms))
+        bursts = _fused_bursts(pieces, terms)
+        withdrawn = old_bursts.selectExpr(*bursts.columns, "-1L AS sign")
         return {
-            BURSTS: fused.selectExpr("*", "1L AS sign").union(replaced.selectExpr(*fused.columns, "-1L")),
-            BURST_TERMS: terms.unionByName(old_terms.withColumn("freq", F.expr("-freq"))),
+            BURSTS: bursts.selectExpr("*", "1L AS sign").union(withdrawn),
+            BURST_TERMS: terms.unionByName(old_terms.withColumn("freq", F.negative("freq"))),
         }
 
     def result(self) -> DataFrame:
@@ -75,9 +68,10 @@ class BurstStream(StreamJob):
 
     def _new_and_nearby(self, headlines: DataFrame) -> DataFrame:
         """The batch's minutes, and the stored bursts within reach of each stock's span of them."""
-        minutes = headlines.groupBy(*_BURST).agg(F.expr("count(*) AS n_records"))
-        spans = headlines.groupBy(F.expr("stock_code AS code")).agg(
-            F.expr(f"min(burst_start) - {MAX_GAP} AS since"), F.expr(f"max(burst_start) + {MAX_GAP} AS until")
+        minutes = headlines.groupBy(*_BURST).agg(F.count("*").alias("n_records"))
+        spans = headlines.groupBy(F.col("stock_code").alias("code")).agg(
+            F.expr(f"min(burst_start) - {MAX_GAP} AS since"),
+            F.expr(f"max(burst_start) + {MAX_GAP} AS until"),
         )
         within_reach = F.expr("stock_code = code AND burst_end >= since AND burst_start <= until")
         nearby = self.store.read(BURSTS, lambda rows: rows.join(spans, within_reach, "left_semi"))
@@ -89,14 +83,35 @@ class BurstStream(StreamJob):
 def _fuse(pieces: DataFrame) -> DataFrame:
     """Give each piece the `fused_start` of its burst, keeping the bursts that gained a new piece.
 
-    Records were reduced to minutes beforehand, so the calendar bounds even the hottest stock's window.
+    Records were reduced to minutes beforehand, so the calendar bounds even a hot stock's window.
     """
-    in_order = "PARTITION BY stock_code ORDER BY burst_start, is_new ROWS BETWEEN UNBOUNDED PRECEDING"
+    in_order = (
+        "PARTITION BY stock_code ORDER BY burst_start, is_new ROWS BETWEEN UNBOUNDED PRECEDING"
+    )
     continues = f"burst_start <= max(burst_end) OVER ({in_order} AND 1 PRECEDING) + {MAX_GAP}"
     return (
         pieces.selectExpr("*", f"if({continues}, NULL, burst_start) AS opening")
-        .selectExpr("* EXCEPT (opening)", f"max(opening) OVER ({in_order} AND CURRENT ROW) AS fused_start")
+        .selectExpr(
+            "* EXCEPT (opening)", f"max(opening) OVER ({in_order} AND CURRENT ROW) AS fused_start"
+        )
         .selectExpr("*", "any(is_new) OVER (PARTITION BY stock_code, fused_start) AS changed")
         .where("changed")
         .drop("changed")
     )
+
+
+def _fused_terms(pieces: DataFrame, piece_terms: DataFrame) -> DataFrame:
+    """Add up the word counts of the pieces under the bursts that they now belong to."""
+    # A new minute and a stored burst can start at the same time.
+    moves = pieces.select(*_BURST, "fused_start").distinct()
+    moved = piece_terms.join(moves, _BURST)
+    return net_counts(moved.selectExpr("stock_code", "fused_start AS burst_start", "term", "freq"))
+
+
+def _fused_bursts(pieces: DataFrame, terms: DataFrame) -> DataFrame:
+    leaders = first_per_key(terms, _BURST, frequency_order())
+    return (
+        pieces.groupBy("stock_code", F.col("fused_start").alias("burst_start"))
+        .agg(F.max("burst_end").alias("burst_end"), F.sum("n_records").alias("n_records"))
+        .join(leaders.selectExpr(*_BURST, "term AS top_term"), _BURST, "left")
+    )

@@ -12,8 +12,8 @@ from tickerlex.streaming.job import StreamJob
 def _keep_latest(deliveries: DataFrame) -> DataFrame:
     merged = deliveries.groupBy("stock_code", "url").agg(
         F.expr("max(struct(fetched_at, line_id, title, published_at)) AS latest"),
-        F.expr("min(first_fetched_at) AS first_fetched_at"),
-        F.expr("sum(n_deliveries) AS n_deliveries"),
+        F.min("first_fetched_at").alias("first_fetched_at"),
+        F.sum("n_deliveries").alias("n_deliveries"),
     )
     return merged.select("stock_code", "url", "latest.*", "first_fetched_at", "n_deliveries")
 
@@ -30,7 +30,9 @@ class IngestStream(StreamJob):
     """Upserts the latest record of each stock and URL, and appends invalid lines to QUARANTINE."""
 
     def changes(self, batch: DataFrame) -> dict[Table, DataFrame]:
-        records = parse_news(batch).selectExpr("*", "fetched_at AS first_fetched_at", "1L AS n_deliveries")
+        records = parse_news(batch).selectExpr(
+            "*", "fetched_at AS first_fetched_at", "1L AS n_deliveries"
+        )
         return {CURRENT_NEWS: records, QUARANTINE: invalid_lines(batch)}
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerlex.sources.scratch import scratch_scope
 from tickerlex.sources.store import Store, Table
 from tickerlex.sources.tables import SCHEMAS
 
@@ -38,7 +39,7 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Follow `stream` from the saved progress. `trigger` is as for `DataStreamWriter.trigger`."""
+        """Follow `stream` from the saved progress. `trigger` goes to `DataStreamWriter.trigger`."""
         self.store.refresh()
         writer = stream.writeStream.option("checkpointLocation", f"{self.store.path}/progress")
         if trigger:
@@ -58,4 +59,5 @@ class StreamJob(ABC):
                 " its saved progress is missing or outdated"
             )
         if batch_id > last_id:
-            self.store.commit(add=self.changes(batch), notes={"batch_id": batch_id})
+            with scratch_scope(self.store.spark):
+                self.store.commit(add=self.changes(batch), notes={"batch_id": batch_id})

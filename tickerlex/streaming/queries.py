@@ -10,7 +10,12 @@ from tickerlex.streaming.bursts import BurstStream
 from tickerlex.streaming.ingest import IngestStream
 from tickerlex.streaming.job import StreamJob
 from tickerlex.streaming.replay import Replay, replay
-from tickerlex.streaming.totals import IndexStream, RevisedCountsStream, WordCountStream, line_versions
+from tickerlex.streaming.totals import (
+    IndexStream,
+    RevisedCountsStream,
+    WordCountStream,
+    line_versions,
+)
 from tickerlex.streaming.windows import HourlyCountStream, TopTermsStream
 
 

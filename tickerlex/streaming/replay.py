@@ -37,7 +37,7 @@ class Replay:
 
 
 def replay(job: StreamJob, stream: DataFrame, *sources: Replay) -> DataFrame:
-    """Run `job` to the end of `sources`, restarting it from its saved progress for each delivery."""
+    """Run `job` to the end of `sources`, restarting it from saved progress for each delivery."""
     while sum(source.deliver() for source in sources):
         job.catch_up(stream)
     return job.result()

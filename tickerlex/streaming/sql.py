@@ -28,7 +28,8 @@ STREAM_HOURLY_TERM_COUNTS_SQL = f"""
 STREAM_SLIDING_TOP_TERMS_SQL = f"""
     WITH windowed AS (
         SELECT term,
-            time_bucket(INTERVAL 6 HOURS, fetched_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+            time_bucket(INTERVAL 6 HOURS, fetched_at) - to_hours(unnest([0, 6, 12, 18]))
+                AS window_start
         FROM {TERMS}
     ), counts AS (SELECT window_start, term, count(*) AS freq FROM windowed GROUP BY ALL)
     SELECT window_start, (row_number() OVER best)::INT AS rank_no, term, freq
@@ -50,9 +51,12 @@ STREAM_STOCK_NEWS_BURSTS_SQL = f"""
         SELECT stock_code, published_at, title,
             count(*) FILTER (opens) OVER (PARTITION BY stock_code ORDER BY published_at) AS burst
         FROM gaps
-    ), counts AS (SELECT stock_code, burst, term, count(*) AS n FROM {terms_of("numbered")} GROUP BY ALL),
+    ), counts AS (
+        SELECT stock_code, burst, term, count(*) AS n FROM {terms_of("numbered")} GROUP BY ALL
+    ),
     leaders AS (
-        SELECT stock_code, burst, first(term ORDER BY n DESC, term) AS top_term FROM counts GROUP BY ALL
+        SELECT stock_code, burst, first(term ORDER BY n DESC, term) AS top_term
+        FROM counts GROUP BY ALL
     )
     SELECT stock_code, min(published_at) AS burst_start, max(published_at) AS burst_end,
         count(*) AS n_records, top_term

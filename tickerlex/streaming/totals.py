@@ -21,7 +21,7 @@ from tickerlex.streaming.job import StreamJob
 
 def _add_up_words(words: DataFrame) -> DataFrame:
     return words.groupBy("term").agg(
-        F.expr("sum(freq) AS freq"), F.expr("max(last_fetched_at) AS last_fetched_at")
+        F.sum("freq").alias("freq"), F.max("last_fetched_at").alias("last_fetched_at")
     )
 
 
@@ -40,14 +40,15 @@ class WordCountStream(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[Table, DataFrame]:
         words = line_words(batch, self.segmenter)
-        return {RUNNING_WORD_COUNTS: words.selectExpr("term", "1L AS freq", "fetched_at AS last_fetched_at")}
+        ones = words.selectExpr("term", "1L AS freq", "fetched_at AS last_fetched_at")
+        return {RUNNING_WORD_COUNTS: ones}
 
     def result(self) -> DataFrame:
         return min_frequency(self.store.read(RUNNING_WORD_COUNTS), self.k)
 
 
 class IndexStream(StreamJob):
-    """Keeps the flat index of the arriving headlines. URL lists are only put together on reading."""
+    """Keeps the flat index of the arriving headlines. URL lists are assembled only on reading."""
 
     def __init__(self, store: Store, segmenter: Segmenter):
         super().__init__(store)
@@ -59,7 +60,7 @@ class IndexStream(StreamJob):
 
     def result(self) -> DataFrame:
         entries = self.store.read(INDEX_ENTRIES)
-        return entries.groupBy(*PAIR).agg(F.expr("sum(freq) AS freq"), url_list().alias("urls"))
+        return entries.groupBy(*PAIR).agg(F.sum("freq").alias("freq"), url_list().alias("urls"))
 
 
 class RevisedCountsStream(StreamJob):

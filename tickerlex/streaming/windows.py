@@ -22,21 +22,25 @@ BOARD_SIZE = 10
 
 def _add_up_hours(counts: DataFrame) -> DataFrame:
     return counts.groupBy("hour_start", "term").agg(
-        F.expr("sum(freq) AS freq"), F.expr("sum(late_freq) AS late_freq")
+        F.sum("freq").alias("freq"), F.sum("late_freq").alias("late_freq")
     )
 
 
 def _rank_again(entries: DataFrame) -> DataFrame:
     """Counts only grow, so a word's highest entry is its current one."""
-    current = entries.groupBy("window_start", "term").agg(F.expr("max(freq) AS freq"))
+    current = entries.groupBy("window_start", "term").agg(F.max("freq").alias("freq"))
     return top_k(current, BOARD_SIZE, ["window_start"], frequency_order())
 
 
 HOURLY_COUNTS = Table(
-    "hourly_counts", "hour_start timestamp_ntz, term string, freq bigint, late_freq bigint", _add_up_hours
+    "hourly_counts",
+    "hour_start timestamp_ntz, term string, freq bigint, late_freq bigint",
+    _add_up_hours,
 )
 SLOT_COUNTS = Table("slot_counts", "term string, slot_start timestamp_ntz, freq bigint", net_counts)
-BOARD = Table("board", "window_start timestamp_ntz, rank_no int, term string, freq bigint", _rank_again)
+BOARD = Table(
+    "board", "window_start timestamp_ntz, rank_no int, term string, freq bigint", _rank_again
+)
 
 
 class HourlyCountStream(StreamJob):
@@ -72,22 +76,23 @@ class TopTermsStream(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[Table, DataFrame]:
         slotted = batch.withColumn("slot_start", floor_hours("fetched_at", SLOT_HOURS))
-        new = materialize(count_terms_by(occurrences(cut_headlines(slotted, self.segmenter)), "slot_start"))
+        words = occurrences(cut_headlines(slotted, self.segmenter))
+        new = materialize(count_terms_by(words, "slot_start"))
         span = new.selectExpr("string(min(slot_start))", "string(max(slot_start))").first()
         if span[0] is None:
             return {}
         first, last = (f"TIMESTAMP_NTZ '{time}'" for time in span)
         reach = f"INTERVAL {WINDOW_HOURS - SLOT_HOURS} HOURS"
-        stored = self.store.read(
-            SLOT_COUNTS, lambda rows: rows.where(f"slot_start BETWEEN {first} - {reach} AND {last} + {reach}")
-        )
+        nearby = f"slot_start BETWEEN {first} - {reach} AND {last} + {reach}"
         starts = f"sequence(slot_start - {reach}, slot_start, INTERVAL {SLOT_HOURS} HOURS)"
         windows = net_counts(
-            stored.unionByName(new)
+            self.store.read(SLOT_COUNTS, lambda rows: rows.where(nearby))
+            .unionByName(new)
             .selectExpr(f"explode({starts}) AS window_start", "term", "freq")
             .where(f"window_start BETWEEN {first} - {reach} AND {last}")
         )
-        return {SLOT_COUNTS: new, BOARD: top_k(windows, BOARD_SIZE, ["window_start"], frequency_order())}
+        leaders = top_k(windows, BOARD_SIZE, ["window_start"], frequency_order())
+        return {SLOT_COUNTS: new, BOARD: leaders}
 
     def result(self) -> DataFrame:
         return self.store.read(BOARD)
