@@ -51,7 +51,7 @@ def headline_tone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_segmenter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable hand-cut title as the learned segmenter cuts it."""
     corpus, model = Corpus(spark, data_dir), scratch_store(spark)
-    samples = usable_samples(corpus.table("hand_cut_titles"))
+    samples = usable_samples(corpus.hand_cut_titles)
     samples = samples.withColumn("data_split", F.expr(SAMPLE_SPLIT))
     word_boundaries.train_segmenter(samples.where("data_split = 'train'"), corpus.dictionary, model)
     return word_boundaries.cut_with_model(samples.drop("words"), "han_text", model).selectExpr(

@@ -17,11 +17,11 @@ from tickerlex.sources.scratch import materialize
 THEME_MIX_SCHEMA = "stock_code string, theme_id int, share double, leading_terms string"
 
 # Each stock's word weights are scaled to this sum, so that a stock with much news counts no more.
-_WEIGHT_PER_STOCK = 300
+_WEIGHT_PER_STOCK = 100
 
 
 def theme_mixes(
-    headlines: DataFrame, n_themes: int = 20, n_leading: int = 10, min_stocks: int = 3
+    headlines: DataFrame, n_themes: int = 20, n_leading: int = 10, min_stocks: int = 5
 ) -> DataFrame:
     """One row per stock and theme in its mix. A stock's shares add up to 1.
 
@@ -44,7 +44,7 @@ def theme_mixes(
         .selectExpr("user", "item", f"{_WEIGHT_PER_STOCK} * weight / total AS rating")
     )
     als = ALS(
-        rank=n_themes, implicitPrefs=True, nonnegative=True, regParam=0.01, maxIter=8, seed=SEED
+        rank=n_themes, implicitPrefs=True, nonnegative=True, regParam=0.01, maxIter=9, seed=SEED
     )
     model = als.setNumBlocks(spark.sparkContext.defaultParallelism).fit(ratings)
 

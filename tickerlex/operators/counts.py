@@ -66,8 +66,9 @@ def with_totals(df: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
 
 def grand_total(df: DataFrame, aggregate: str) -> Column:
     """Compute a SQL aggregate over all of `df` now, as a constant for another DataFrame."""
-    total = df.selectExpr(aggregate)
-    return F.lit(total.first()[0]).cast(total.schema[0].dataType)
+    total = df.selectExpr(f"{aggregate} AS total")
+    # As text, a wall-clock time makes the trip through Python without meeting a time zone.
+    return F.lit(total.selectExpr("string(total)").first()[0]).cast(total.schema[0].dataType)
 
 
 def side_by_side(keys: Sequence[str], **counts: DataFrame) -> DataFrame:

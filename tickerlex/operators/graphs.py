@@ -40,6 +40,8 @@ def page_rank(
         links.join(nodes, "node", "left")
         .join(nodes.selectExpr("node AS neighbour", "id AS target"), "neighbour", "left")
         .selectExpr("id", "target", "weight / strength AS share")
+        # A task then holds few targets, so each iteration shuffles about one partial sum per node.
+        .orderBy("target", "id")
     )
     is_small = nodes.count() <= max_broadcast_nodes
     scores = nodes.selectExpr("id", "1D AS score")

@@ -55,6 +55,10 @@ class Corpus:
         """Like `headlines`, with only the latest record of each URL."""
         return self.segmenter.terms(latest_articles(self.records), "title")
 
+    @cached_property
+    def hand_cut_titles(self) -> DataFrame:
+        return spread(self.table("hand_cut_titles"), "sample_id")
+
     def export_lines(self) -> str:
         """Write the lines as a scratch folder of text files and return its path."""
         path = scratch_path(self.spark, "lines")

@@ -27,7 +27,7 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_news_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the delivered files, whatever their line ends or invalid bytes."""
-    return split_files(read_table(spark, data_dir, "news_files"))
+    return split_files(spread(read_table(spark, data_dir, "news_files"), "file_id"))
 
 
 def segment_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +62,5 @@ def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_title_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverted index of web page titles, keyed by host instead of stock."""
-    return join_urls(index_plans.page_title_index(read_table(spark, data_dir, "pages")))
+    pages = spread(read_table(spark, data_dir, "pages"), "page_id")
+    return join_urls(index_plans.page_title_index(pages))

@@ -74,4 +74,4 @@ def word_count_reestimated(spark: SparkSession, data_dir: str) -> DataFrame:
 def segmenter_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the three dictionary cuts on the hand-cut titles."""
     corpus = Corpus(spark, data_dir)
-    return cuts.segmenter_accuracy(corpus.table("hand_cut_titles"), Segmenter(corpus.dictionary))
+    return cuts.segmenter_accuracy(corpus.hand_cut_titles, Segmenter(corpus.dictionary))

@@ -37,10 +37,11 @@ def frequency_sketches(headlines: DataFrame) -> DataFrame:
 
 def estimate_frequencies(sketches: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add `est_freq` over all months of `sketches` to distinct (`term`, `stock_code`) lookups."""
-    combined = materialize(net_counts(sketches.select("counter", "freq")))
+    probes = materialize(_with_counters(lookups))
+    probed = sketches.join(probes, "counter", "left_semi")
+    combined = materialize(net_counts(probed.select("counter", "freq")))
     return (
-        _with_counters(lookups)
-        .join(combined, "counter", "left")
+        probes.join(combined, "counter", "left")
         .groupBy("term", "stock_code")
         .agg(F.expr("min(coalesce(freq, 0)) AS est_freq"))
     )

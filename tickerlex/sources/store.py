@@ -21,7 +21,9 @@ from tickerlex.sources.scratch import materialize, scratch_path
 
 Transform = Callable[[DataFrame], DataFrame]
 
-SMALL_PART_BYTES = 2 * 2**20
+# A part this small is always rewritten along with new rows.
+SMALL_PART_BYTES = 256 * 2**10
+# A reader may fall this many commits behind before files vanish under it.
 READABLE_VERSIONS = 10
 
 
@@ -31,13 +33,15 @@ class Table:
 
     `merge` reduces rows with equal keys to one, or to none, and must give the same result however
     the rows are grouped. A table without it is append-only. `partition_by` names a string column
-    with few, path-safe values, such as a month.
+    with few, path-safe values, such as a month. Each file is ordered by `sort_by`, so that a range
+    filter on that column skips most of its pages.
     """
 
     name: str
     schema: str
     merge: Transform | None = None
     partition_by: str | None = None
+    sort_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -164,6 +168,8 @@ class Store:
         folder = Location(self.spark, f"{self.path}/data").new_folder(table.name)
         self._own_folders.append(folder)
         rows = rows.to(StructType.fromDDL(table.schema))
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(table.sort_by)
         if not table.partition_by:
             rows.write.parquet(str(folder), mode="append")
             return [Part(folder.name, None, folder.size())]

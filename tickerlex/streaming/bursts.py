@@ -5,7 +5,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.operators.counts import frequency_order, net_counts
+from tickerlex.operators.counts import frequency_order, grand_total, net_counts
 from tickerlex.operators.ranking import first_per_key
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.plans.inverted_index import cut_headlines
@@ -23,11 +23,13 @@ BURSTS = Table(
     "stock_code string, burst_start timestamp_ntz, burst_end timestamp_ntz, n_records bigint,"
     " top_term string, sign bigint",
     functools.partial(net_counts, count="sign"),
+    sort_by="burst_end",
 )
 BURST_TERMS = Table(
     "burst_terms",
     "stock_code string, burst_start timestamp_ntz, term string, freq bigint",
     net_counts,
+    sort_by="burst_start",
 )
 
 
@@ -51,9 +53,7 @@ class BurstStream(StreamJob):
         )
         pieces = materialize(_fuse(self._new_and_nearby(headlines)))
         old_bursts = pieces.where("NOT is_new")
-        old_terms = self.store.read(
-            BURST_TERMS, lambda rows: rows.join(old_bursts, _BURST, "left_semi")
-        )
+        old_terms = self._terms_of(old_bursts)
         piece_terms = net_counts(occurrences(headlines)).unionByName(old_terms)
         terms = materialize(_fused_terms(pieces, piece_terms))
         bursts = _fused_bursts(pieces, terms)
@@ -69,16 +69,27 @@ class BurstStream(StreamJob):
     def _new_and_nearby(self, headlines: DataFrame) -> DataFrame:
         """The batch's minutes, and the stored bursts within reach of each stock's span of them."""
         minutes = headlines.groupBy(*_BURST).agg(F.count("*").alias("n_records"))
-        spans = headlines.groupBy(F.col("stock_code").alias("code")).agg(
-            F.expr(f"min(burst_start) - {MAX_GAP} AS since"),
-            F.expr(f"max(burst_start) + {MAX_GAP} AS until"),
+        spans = materialize(
+            headlines.groupBy(F.col("stock_code").alias("code")).agg(
+                F.expr(f"min(burst_start) - {MAX_GAP} AS since"),
+                F.expr(f"max(burst_start) + {MAX_GAP} AS until"),
+            )
         )
         within_reach = F.expr("stock_code = code AND burst_end >= since AND burst_start <= until")
-        nearby = self.store.read(BURSTS, lambda rows: rows.join(spans, within_reach, "left_semi"))
+        recent = F.col("burst_end") >= grand_total(spans, "min(since)")
+        nearby = self.store.read(
+            BURSTS, lambda rows: rows.where(recent).join(spans, within_reach, "left_semi")
+        )
         return minutes.selectExpr("*", "burst_start AS burst_end", "true AS is_new").unionByName(
             nearby.selectExpr("* EXCEPT (sign)", "false AS is_new"), allowMissingColumns=True
         )
 
+    def _terms_of(self, bursts: DataFrame) -> DataFrame:
+        recent = F.col("burst_start") >= grand_total(bursts, "min(burst_start)")
+        return self.store.read(
+            BURST_TERMS, lambda rows: rows.where(recent).join(bursts, _BURST, "left_semi")
+        )
+
 
 def _fuse(pieces: DataFrame) -> DataFrame:
     """Give each piece the `fused_start` of its burst, keeping the bursts that gained a new piece.

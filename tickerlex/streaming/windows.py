@@ -37,7 +37,12 @@ HOURLY_COUNTS = Table(
     "hour_start timestamp_ntz, term string, freq bigint, late_freq bigint",
     _add_up_hours,
 )
-SLOT_COUNTS = Table("slot_counts", "term string, slot_start timestamp_ntz, freq bigint", net_counts)
+SLOT_COUNTS = Table(
+    "slot_counts",
+    "term string, slot_start timestamp_ntz, freq bigint",
+    net_counts,
+    sort_by="slot_start",
+)
 BOARD = Table(
     "board", "window_start timestamp_ntz, rank_no int, term string, freq bigint", _rank_again
 )
