@@ -115,9 +115,12 @@ def test_forward_cut_of_mixed_text(spark, segmenter):
     assert dict(rows(segmenter.tokens(df, "text"))) == cases
 
 
-def test_a_long_text_is_cut_whole(spark, segmenter):
-    df = spark.range(1).selectExpr("repeat('高速公路的业绩', 20000) AS text")
-    assert segmenter.terms(df, "text").first().terms == ["高速公路", "业绩"] * 20_000
+@pytest.mark.parametrize("max_broadcast_chars", [10_000, 0], ids=["broadcast", "join"])
+def test_long_texts_are_cut_whole(spark, dictionary, stopwords, max_broadcast_chars):
+    segmenter = Segmenter(dictionary, stopwords, max_broadcast_chars=max_broadcast_chars)
+    df = spark.range(0, 100_000, 20_000, 1).selectExpr("id", "repeat('高速公路的业绩', id) AS text")
+    cut = sorted(rows(segmenter.terms(df, "text").drop("text")))
+    assert cut == [(n, ["高速公路", "业绩"] * n) for n in range(0, 100_000, 20_000)]
 
 
 def test_without_a_dictionary_each_han_character_is_a_token(spark):

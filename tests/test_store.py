@@ -105,6 +105,16 @@ def test_a_scope_frees_only_its_own_scratch_space(spark):
     assert outside.count() == 3
 
 
+def test_a_single_machine_gets_a_folder_if_none_is_named(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    folder = scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert Path(folder).parent == tmp_path
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -7,6 +7,7 @@ from tickerlex.operators.counts import count_terms, grand_total, min_frequency
 from tickerlex.operators.graphs import page_rank
 from tickerlex.operators.itemsets import frequent_itemsets
 from tickerlex.operators.pairs import frequent_pairs, with_item_values
+from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.sources.scratch import materialize
 
@@ -69,7 +70,7 @@ def frequent_term_sets(
     rarest_first = min_frequency(count_terms(words), min_count).orderBy("freq", "term")
     items = materialize(rarest_first.selectExpr("term", "monotonically_increasing_id() AS item"))
     baskets = _distinct_baskets(
-        words.join(items, "term")
+        words.join(broadcast_if_small(items), "term")
         .groupBy("article")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )

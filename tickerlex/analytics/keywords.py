@@ -10,6 +10,7 @@ from tickerlex.operators.counts import (
     grand_total,
     with_totals,
 )
+from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.ranking import top_k
 from tickerlex.operators.records import with_news_month, with_sector
 from tickerlex.operators.segmenter import flagged_occurrences, occurrences
@@ -112,7 +113,8 @@ def sector_distinctive_terms(
 ) -> DataFrame:
     """The `k` words most over-represented in each sector's records, by the chi-square statistic."""
     sectors = listed_stocks.where("sector IS NOT NULL").select("stock_code", "sector")
-    holding, all_records = count_records_by(headlines.join(sectors, "stock_code"), "sector")
+    classed = headlines.join(broadcast_if_small(sectors), "stock_code")
+    holding, all_records = count_records_by(classed, "sector")
     # This is ad - bc of the 2x2 table, in decimals because the products can overflow a bigint.
     excess = "cast(n_records AS decimal(18)) * n_all - cast(n_total AS decimal(18)) * n_term"
     margins = "double(n_term) * (n_all - n_term) * n_total * (n_all - n_total)"

@@ -8,6 +8,7 @@ from tickerlex.operators.counts import with_totals
 from tickerlex.operators.graphs import both_directions, connected_components
 from tickerlex.operators.lexicon import find_substrings
 from tickerlex.operators.pairs import frequent_member_pairs, with_item_values
+from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.vectors import nearest_neighbours, unit_length
 from tickerlex.sources.scratch import materialize
 
@@ -18,7 +19,7 @@ def company_mentions(records: DataFrame, listed_stocks: DataFrame) -> DataFrame:
     return (
         find_substrings(records, "title", names, "names")
         .selectExpr("stock_code", "url", "explode(array_distinct(names)) AS term")
-        .join(names, "term")
+        .join(broadcast_if_small(names), "term")
         .where("mentioned_code <> stock_code")
         .groupBy("stock_code", "mentioned_code")
         .agg(F.count("*").alias("n_records"), F.count_distinct("url").alias("n_urls"))
@@ -55,7 +56,8 @@ def stock_groups(records: DataFrame, min_shared: int = 2, one_in: int = 50) -> D
 
 def listed_word_weights(headlines: DataFrame, listed_stocks: DataFrame) -> DataFrame:
     """The `tf_idf` vectors of the listed stocks as (`id`, `feature`, `weight`), zeros included."""
-    weights = tf_idf(headlines.join(listed_stocks, "stock_code", "left_semi"))
+    codes = broadcast_if_small(listed_stocks.select("stock_code"))
+    weights = tf_idf(headlines.join(codes, "stock_code", "left_semi"))
     return weights.selectExpr("stock_code AS id", "term_id AS feature", "score AS weight")
 
 

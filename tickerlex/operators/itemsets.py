@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.operators.pairs import frequent_pairs
-from tickerlex.operators.partitioning import spread
+from tickerlex.operators.partitioning import broadcast_if_small, spread
 from tickerlex.sources.scratch import materialize
 
 
@@ -45,6 +45,7 @@ def _grow_prefixes(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     extensions = materialize(
         frequent.groupBy(F.col("prefix").alias("known")).agg(F.collect_list("item").alias("next"))
     )
+    extensions = broadcast_if_small(extensions)
     grown = (
         _narrow_tails(rows, extensions, "prefix")
         .where("size(tail) > 1")

@@ -1,15 +1,17 @@
 """Matching a word list of any size against text."""
 
-from collections.abc import Callable, Mapping
-from typing import Literal, get_args
+from collections.abc import Mapping
+from typing import Literal, NamedTuple, get_args
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.operators import lattice
+from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.sources.scratch import materialize
 
 Method = Literal["forward", "backward", "cheapest", "all"]
@@ -18,6 +20,9 @@ StopWords = Literal["keep", "drop", "blank"]
 # A character takes at most 13 bytes in the trie, so the broadcast stays under 70 MB.
 MAX_BROADCAST_CHARS = 5_000_000
 
+# Matching needs about 50 times the text's size, so a batch of long texts is taken in parts.
+_MAX_BYTES_AT_ONCE = 2**20
+
 
 class Lexicon:
     """Entries (`term`, `cost`, `stop`) ready to be matched against runs of text.
@@ -31,15 +36,12 @@ class Lexicon:
         entries = entries.where("term <> ''").selectExpr("term", "int(cost) AS cost", "stop")
         n_chars = entries.selectExpr("coalesce(sum(length(term)), 0)").first()[0]
         self.is_broadcast = n_chars <= max_broadcast_chars
+        self._trie = self._table = None
         if self.is_broadcast:
             trie = lattice.build_trie(entries.toArrow())
             self._trie = entries.sparkSession.sparkContext.broadcast(trie)
         else:
-            self._entries = materialize(
-                entries.groupBy("term").agg(
-                    F.max("cost").alias("cost"), F.bool_or("stop").alias("stop")
-                )
-            )
+            self._table = _EntryTable(entries)
 
     def pick(
         self,
@@ -57,18 +59,14 @@ class Lexicon:
             raise ValueError(f"unknown methods: {sorted(unknown)}")
         if stop_words not in get_args(StopWords):
             raise ValueError(f"stop_words must be one of {get_args(StopWords)}")
-        pick_batch = _batch_picker(dict(outputs), stop_words, single_cost)
+        picker = _Picker(dict(outputs), stop_words, single_cost, self._trie)
         if self.is_broadcast:
-            trie = self._trie
             source, arguments = df, [runs]
-
-            def pick_words(rows: pa.Array) -> pa.Array:
-                return pick_batch(rows, lambda text, _: lattice.look_up(trie.value, text))
         else:
-            source, arguments = self._join_matches(df, runs), ["_runs", "_matches"]
+            source, arguments = self._table.join_matches(df, runs), ["_runs", "_matches"]
 
-            def pick_words(rows: pa.Array, joined: pa.Array) -> pa.Array:
-                return pick_batch(rows, lambda text, starts: _place_matches(joined, text, starts))
+        def pick_words(*columns: pa.Array) -> pa.Array:
+            return picker.pick(*columns)
 
         schema = ", ".join(f"`{name}` array<string>" for name in outputs)
         # The flag keeps Catalyst from copying the call into the filters that it infers downstream.
@@ -76,22 +74,37 @@ class Lexicon:
         carried = [name for name in df.columns if name not in outputs]
         return source.withColumn("_words", udf(*arguments)).select(*carried, "_words.*")
 
-    def _join_matches(self, df: DataFrame, runs: Column) -> DataFrame:
+
+def find_substrings(df: DataFrame, col: str, terms: DataFrame, output: str) -> DataFrame:
+    """Add `output`: every occurrence of one of `terms` inside a text column, overlaps included."""
+    lexicon = Lexicon(terms.selectExpr("term", "0 AS cost", "false AS stop"))
+    return lexicon.pick(df, F.when(F.length(col) > 0, F.array(col)), {output: "all"})
+
+
+class _EntryTable:
+    """Entries too many to broadcast, matched by a join."""
+
+    def __init__(self, entries: DataFrame):
+        cost, stop = F.max("cost").alias("cost"), F.bool_or("stop").alias("stop")
+        self._entries = materialize(entries.groupBy("term").agg(cost, stop))
+        lengths = self._entries.groupBy(F.expr("left(term, 1) AS initial")).agg(
+            F.collect_set(F.length("term")).alias("lengths")
+        )
+        self._lengths = broadcast_if_small(materialize(lengths))
+        self._longest = self._lengths.selectExpr("nvl(max(array_max(lengths)), 1)").first()[0]
+
+    def join_matches(self, df: DataFrame, runs: Column) -> DataFrame:
         """Add `_runs` and `_matches`, the entries found in the row's runs laid end to end.
 
         Each position proposes one substring per length that entries with its character have. The
         match list of a row grows with that row's text only.
         """
         rows = materialize(df.withColumns({"_runs": runs, "_row": F.monotonically_increasing_id()}))
-        lengths = self._entries.groupBy(F.expr("left(term, 1) AS initial")).agg(
-            F.expr("collect_set(length(term)) AS lengths")
-        )
-        longest = self._entries.selectExpr("coalesce(max(length(term)), 1)").first()[0]
         matches = (
             rows.selectExpr("_row", "split(array_join(_runs, ''), '') AS chars")
-            .selectExpr("_row", "chars", "posexplode(chars) AS (start, initial)")
-            .withColumn("ahead", F.expr(f"array_join(slice(chars, start + 1, {longest}), '')"))
-            .join(materialize(lengths), "initial")
+            .selectExpr("*", "posexplode(chars) AS (start, initial)")
+            .selectExpr("*", f"array_join(slice(chars, start + 1, {self._longest}), '') AS ahead")
+            .join(self._lengths, "initial")
             .selectExpr("_row", "start", "ahead", "explode(lengths) AS length")
             .where("length <= length(ahead)")
             .selectExpr("_row", "start", "length", "left(ahead, length) AS term")
@@ -102,33 +115,45 @@ class Lexicon:
         return rows.join(matches, "_row", "left")
 
 
-def find_substrings(df: DataFrame, col: str, terms: DataFrame, output: str) -> DataFrame:
-    """Add `output`: every occurrence of one of `terms` inside a text column, overlaps included."""
-    lexicon = Lexicon(terms.selectExpr("term", "0 AS cost", "false AS stop"))
-    return lexicon.pick(df, F.when(F.length(col) > 0, F.array(col)), {output: "all"})
-
+class _Picker(NamedTuple):
+    """Turns a batch of run arrays into word arrays, inside a task."""
 
-def _batch_picker(outputs: dict[str, Method], stop_words: StopWords, single_cost: int) -> Callable:
-    """A function from a batch of run arrays, and a way to find its matches, to its word arrays."""
+    outputs: dict[str, Method]
+    stop_words: StopWords
+    single_cost: int
+    trie: Broadcast | None
 
-    def pick_batch(rows: pa.Array, find_matches: Callable) -> pa.Array:
+    def pick(self, rows: pa.Array, joined: pa.Array | None = None) -> pa.Array:
+        """Takes the matches from `joined` if there is no trie."""
+        if len(rows) > 1 and rows.nbytes > _MAX_BYTES_AT_ONCE:
+            inputs, middle = [rows] if joined is None else [rows, joined], len(rows) // 2
+            first = self.pick(*(column[:middle] for column in inputs))
+            second = self.pick(*(column[middle:] for column in inputs))
+            return pa.concat_arrays([first, second])
         text = lattice.Runs(rows.flatten())
         row_starts = text.bounds[np.append(0, np.cumsum(_sizes(rows)))]
-        matches = find_matches(text, row_starts)
+        if self.trie is None:
+            matches = _place_matches(joined, text, row_starts)
+        else:
+            matches = lattice.look_up(self.trie.value, text)
         columns = []
-        for method in outputs.values():
-            start, length = lattice.pick_words(text, matches, method, single_cost)
-            if stop_words == "drop":
-                kept = ~lattice.is_stop_word(matches, start, length)
-                start, length = start[kept], length[kept]
-            words = text.substrings(start, length)
-            if stop_words == "blank":
-                words = pc.if_else(lattice.is_stop_word(matches, start, length), None, words)
+        for method in self.outputs.values():
+            start, words = self._words(text, matches, method)
             offsets = np.searchsorted(start, row_starts).astype(np.int32)
             columns.append(pa.ListArray.from_arrays(offsets, words))
-        return pa.StructArray.from_arrays(columns, list(outputs))
-
-    return pick_batch
+        return pa.StructArray.from_arrays(columns, list(self.outputs))
+
+    def _words(
+        self, text: lattice.Runs, matches: lattice.Matches, method: Method
+    ) -> tuple[np.ndarray, pa.Array]:
+        start, length = lattice.pick_words(text, matches, method, self.single_cost)
+        words = text.substrings(start, length)
+        if self.stop_words == "keep":
+            return start, words
+        stopped = lattice.is_stop_word(matches, start, length)
+        if self.stop_words == "blank":
+            return start, pc.if_else(stopped, None, words)
+        return start[~stopped], words.filter(~stopped)
 
 
 def _place_matches(joined: pa.Array, text: lattice.Runs, row_starts: np.ndarray) -> lattice.Matches:

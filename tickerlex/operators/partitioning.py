@@ -1,6 +1,19 @@
-"""Keeping every core busy on inputs that are small in bytes but costly per row."""
+"""Deciding where rows go: to every executor, or evenly over the cores."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a lookup table now, uncompressed, and mark it for broadcasting if it is small.
+
+    The rows joined with it then stay where they are, however hot their key. A larger table is left
+    to a shuffle join, whose skewed partitions adaptive execution splits.
+    """
+    size = df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerlex.functions import text
 from tickerlex.functions.times import month_label, parse_minute
+from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.ranking import first_per_key
 
 Cleaning = Literal["line", "title"]
@@ -120,5 +121,5 @@ def with_news_month(records: DataFrame) -> DataFrame:
 
 def with_sector(df: DataFrame, listed_stocks: DataFrame) -> DataFrame:
     """Add the `sector` of each row's `stock_code`, or 'unknown' if it has none or is unlisted."""
-    sectors = listed_stocks.select("stock_code", "sector")
+    sectors = broadcast_if_small(listed_stocks.select("stock_code", "sector"))
     return df.join(sectors, "stock_code", "left").fillna("unknown", ["sector"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerlex.functions.text import is_han, word_runs
 from tickerlex.operators.lattice import NOT_A_WORD
 from tickerlex.operators.lexicon import MAX_BROADCAST_CHARS, Lexicon, Method, StopWords
+from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.sources.tables import read_word_list
 
 
@@ -77,7 +78,8 @@ def segment(df: DataFrame, col: str, dictionary: DataFrame | None = None) -> Dat
 
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Drop the rows whose `term` is on the stop list."""
-    return tokens.join(stopwords.select("term"), "term", "left_anti").select(*tokens.columns)
+    stop_list = broadcast_if_small(stopwords.select("term"))
+    return tokens.join(stop_list, "term", "left_anti").select(*tokens.columns)
 
 
 def positions(df: DataFrame, words: str = "terms") -> DataFrame:

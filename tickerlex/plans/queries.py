@@ -20,7 +20,10 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count and the URLs of every headline word and stock, in index order."""
+    """The count and the URLs of every headline word and stock, in index order.
+
+    A list too long for one row continues in the next ones, which repeat its word, count and stock.
+    """
     corpus = Corpus(spark, data_dir)
     return join_urls(index_plans.inverted_index(corpus.lines, corpus.segmenter)).drop("opens_list")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerlex.functions.text import han_runs, is_han, is_han_character, script_runs
 from tickerlex.operators.counts import count_terms_by, grand_total, side_by_side, with_totals
+from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.ranking import top_k
 from tickerlex.operators.records import with_news_month, with_sector
 from tickerlex.operators.segmenter import Segmenter, occurrences
@@ -136,4 +137,4 @@ def stop_word_candidates(headlines: DataFrame, k: int = 100, min_freq: int = 100
 def _known_characters(dictionary: DataFrame, stopwords: DataFrame) -> DataFrame:
     """The single Han characters on either list. Any longer Han token is a dictionary word."""
     entries = dictionary.select("term").union(stopwords.select("term"))
-    return entries.where(is_han_character("term")).distinct()
+    return broadcast_if_small(entries.where(is_han_character("term")).distinct())

@@ -1,12 +1,13 @@
-"""Indexes for looking words up by their beginning or inside longer words."""
+"""Indexes for looking words up by their beginning, inside longer words or despite a typo."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.functions.text import han_runs
 from tickerlex.operators.counts import frequency_order
-from tickerlex.operators.ranking import top_k
+from tickerlex.operators.ranking import first_per_key, top_k
 from tickerlex.operators.segmenter import Segmenter, flagged_occurrences
+from tickerlex.sources.scratch import materialize
 
 
 def prefix_suggestions(counts: DataFrame, k: int = 5) -> DataFrame:
@@ -18,6 +19,31 @@ def prefix_suggestions(counts: DataFrame, k: int = 5) -> DataFrame:
     return best.select("prefix", "rank_no", "term", "freq")
 
 
+def spelling_suggestions(counts: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each searched `term` that was never counted, the most frequent word one edit away.
+
+    Words meet on patterns with '?' for one character. Each pattern is reduced to its best word
+    first, so a searched word is never compared with all the words that resemble it. A single
+    character resembles every other and gets no suggestion.
+    """
+    counts = materialize(counts)
+    missing = terms.where("length(term) > 1").join(counts, "term", "left_anti")
+    replaced, inserted, deleted = (
+        f"transform(sequence(1, {last}), i -> overlay(term PLACING '{text}' FROM i FOR {width}))"
+        for last, text, width in [
+            ("length(term)", "?", 1),
+            ("length(term) + 1", "?", 0),
+            ("length(term)", "", 1),
+        ]
+    )
+    known = counts.selectExpr("*", f"explode(array_append({replaced}, term)) AS pattern")
+    best = first_per_key(known, ["pattern"], frequency_order())
+    near = missing.selectExpr("*", f"explode({replaced} || {inserted} || {deleted}) AS pattern")
+    options = near.join(best.withColumnRenamed("term", "suggestion"), "pattern").drop("pattern")
+    chosen = first_per_key(options, terms.columns, [F.desc("freq"), "suggestion"])
+    return chosen.select(*terms.columns, "suggestion", "freq")
+
+
 def all_matches_index(records: DataFrame, segmenter: Segmenter) -> DataFrame:
     """Per stock, every non-stop word of two or more characters anywhere in a title."""
     found = segmenter.cut(records, han_runs("title"), {"terms": "all"}, stop_words="drop")

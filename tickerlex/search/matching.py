@@ -7,6 +7,7 @@ of it is checked on the joined row. The anchor is the longest word, as long word
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.segmenter import Segmenter
 from tickerlex.sources.scratch import materialize
 
@@ -15,9 +16,8 @@ def prepare_searches(searches: DataFrame, segmenter: Segmenter) -> DataFrame:
     """Cut saved searches once into the form that `match_all_words` takes."""
     cut = segmenter.terms(searches, "search_text", "wanted")
     cut = segmenter.terms(cut, "exclude_text", "excluded")
-    return materialize(
-        _anchored(cut, "wanted").select("search_id", "only_stock", "anchor", "wanted", "excluded")
-    )
+    columns = "search_id", "only_stock", "anchor", "wanted", "excluded"
+    return broadcast_if_small(materialize(_anchored(cut, "wanted").select(*columns)))
 
 
 def match_all_words(headlines: DataFrame, prepared: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def match_phrases(records: DataFrame, searches: DataFrame, segmenter: Segmenter)
     return (
         segmenter.tokens(records, "title")
         .selectExpr("line_id", "stock_code", "tokens", "posexplode(tokens) AS (index, anchor)")
-        .join(phrases, "anchor")
+        .join(broadcast_if_small(phrases), "anchor")
         .selectExpr("*", "index - lead + 1 AS pos")
         .where("only_stock IS NULL OR only_stock = stock_code")
         .where("pos >= 1 AND slice(tokens, greatest(pos, 1), size(phrase)) = phrase")

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlex.jobs.publish import TERM_POSITIONS, publish_term_positions
 from tickerlex.operators.counts import count_terms
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.plans.corpus import Corpus
-from tickerlex.search import lookups, matching, scoring
+from tickerlex.search import lookups, matching, proximity, scoring
+from tickerlex.sources.store import scratch_store
 
 
 def search_top_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,24 @@ def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_phrases(corpus.records, searches, Segmenter(corpus.dictionary))
 
 
+def search_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each search, every headline with at most two other tokens among its words.
+
+    It is answered from the stored positional index, which is published first.
+    """
+    corpus, store = Corpus(spark, data_dir), scratch_store(spark)
+    publish_term_positions(corpus.lines, corpus.segmenter, store)
+    terms = scoring.search_terms(corpus.table("saved_searches"), corpus.segmenter)
+    return proximity.match_nearby(store.read(TERM_POSITIONS), terms)
+
+
+def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each searched word that no headline has, the likeliest word that was meant."""
+    corpus = Corpus(spark, data_dir)
+    terms = scoring.search_terms(corpus.table("saved_searches"), corpus.segmenter)
+    return lookups.spelling_suggestions(count_terms(occurrences(corpus.headlines)), terms)
+
+
 def prefix_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-ahead table: five completions for every beginning of a headline word."""
     return lookups.prefix_suggestions(count_terms(occurrences(Corpus(spark, data_dir).headlines)))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.operators.counts import count_terms_by, grand_total, with_totals
+from tickerlex.operators.counts import count_terms_by, grand_total
+from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.ranking import top_k
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.sources.scratch import materialize
@@ -21,6 +22,7 @@ def search_terms(searches: DataFrame, segmenter: Segmenter) -> DataFrame:
 
 def top_stocks(headlines: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
     """The `k` stocks whose headlines have the most of each search's `terms`, the most often."""
+    terms = broadcast_if_small(terms)
     counts = count_terms_by(occurrences(headlines).join(terms, "term", "left_semi"))
     matches = counts.join(terms, "term").groupBy("search_id", "stock_code").agg(
         F.count("*").alias("n_matched"), F.sum("freq").alias("freq")
@@ -31,6 +33,7 @@ def top_stocks(headlines: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame
 
 def top_articles(articles: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
     """The `k` articles with the highest BM25 `score` for each search's `terms`."""
+    terms = broadcast_if_small(terms)
     articles = materialize(articles.selectExpr("url", "terms", "size(terms) AS length"))
     postings = materialize(
         occurrences(articles)
@@ -38,10 +41,11 @@ def top_articles(articles: DataFrame, terms: DataFrame, k: int = 10) -> DataFram
         .groupBy("term", "url", "length")
         .agg(F.count("*").alias("freq"))
     )
+    holding = materialize(postings.groupBy("term").agg(F.count("*").alias("n_holding")))
     rarity = "ln(1 + (n_articles - n_holding + 0.5D) / (n_holding + 0.5D))"
     norm = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / mean_length)"
     scores = (
-        with_totals(postings, ["term"], "count(*) AS n_holding")
+        postings.join(broadcast_if_small(holding), "term")
         .withColumn("n_articles", grand_total(articles, "count(*)"))
         .withColumn("mean_length", grand_total(articles, "avg(length)"))
         .selectExpr(

@@ -43,6 +43,36 @@ SEARCH_PHRASE_SQL = f"""
     SELECT search_id, line_id, count(*) AS n_hits, min(hit) AS first_pos FROM hits GROUP BY ALL
 """
 
+SEARCH_NEARBY_SQL = f"""
+    WITH wanted AS (SELECT *, count(*) OVER (PARTITION BY search_id) AS n_terms FROM {WANTED}),
+    hits AS MATERIALIZED (SELECT wanted.*, line_id, pos FROM {TERMS} JOIN wanted USING (term)),
+    following_hits AS (
+        SELECT search_id, line_id, a.n_terms, a.pos, b.term, min(b.pos) AS next_pos
+        FROM hits AS a JOIN hits AS b USING (search_id, line_id) WHERE b.pos >= a.pos GROUP BY ALL
+    ), stretches AS (
+        SELECT search_id, line_id, max(next_pos) - pos + 1 - n_terms AS n_others
+        FROM following_hits GROUP BY search_id, line_id, n_terms, pos HAVING count(*) = n_terms
+    )
+    SELECT search_id, line_id, min(n_others)::INT AS n_between
+    FROM stretches GROUP BY ALL HAVING n_between <= 2
+"""
+
+# DuckDB's own edit distance counts bytes, so edits are spelled out by character here.
+SEARCH_SPELLING_SUGGESTIONS_SQL = f"""
+    WITH counts AS MATERIALIZED (SELECT term AS word, count(*) AS freq FROM {TERMS} GROUP BY term),
+    missing AS MATERIALIZED (
+        SELECT * FROM {WANTED} WHERE length(term) > 1 AND term NOT IN (SELECT word FROM counts)
+    )
+    SELECT search_id, term, word AS suggestion, freq
+    FROM missing JOIN counts ON abs(length(term) - length(word)) <= 1 AND list_bool_or([
+        left(term, i) = left(word, i)
+        AND substr(term, i + 1 + (length(term) >= length(word))::INT)
+            = substr(word, i + 1 + (length(word) >= length(term))::INT)
+        FOR i IN range(length(term) + 1)
+    ])
+    QUALIFY row_number() OVER (PARTITION BY search_id, term ORDER BY freq DESC, word) = 1
+"""
+
 SEARCH_TOP_STOCKS_SQL = f"""
     WITH matched AS (
         SELECT search_id, stock_code, count(*) AS n_matched, sum(freq)::BIGINT AS freq

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.operators.pairs import frequent_member_pairs, with_item_values
+from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.sources.scratch import materialize
 
 # Gives a standard error near 0.02 for a similarity of one half.
@@ -31,7 +32,7 @@ def related_terms(
         uses.groupBy("item").agg(F.count("*").alias("n")).where(f"n >= {min_urls:d}")
     )
     below_threshold = f"basket / pow(2, 64) + 0.5 <= {sketch_size:d} / n"
-    sketches = uses.join(words, "item").where(below_threshold).drop("n")
+    sketches = uses.join(broadcast_if_small(words), "item").where(below_threshold).drop("n")
     # Two sets of n with a similarity of one half share two thirds of n.
     min_shared = -(-2 * min_urls // 3)
     pairs = with_item_values(frequent_member_pairs(sketches, min_shared, MIN_ESTIMATE), words, "n")

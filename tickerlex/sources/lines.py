@@ -1,10 +1,13 @@
 """Text files as tables of lines, and ordered tables as text files."""
 
+import re
+
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlex.functions.text import BYTE_ORDER_MARK
+from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.sources.filesystem import Location
 from tickerlex.sources.scratch import materialize
 
@@ -61,7 +64,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     # One row per split, which is no more than Spark itself keeps in order to schedule the scan.
     splits = splits.toArrow().sort_by("split")
     splits = splits.append_column("last_line", pc.cumulative_sum(splits["n_lines"]))
-    return lines.join(spark.createDataFrame(splits), "split", "left").selectExpr(
+    return lines.join(broadcast_if_small(spark.createDataFrame(splits)), "split").selectExpr(
         "last_line - (last_id - id) AS line_no", "line_text"
     )
 
@@ -79,7 +82,8 @@ def publish_text(pieces: DataFrame, path: str, separator: str = "\n", ending: st
     staging = target.parent.new_folder("_staging")
     try:
         pieces.write.mode("append").text(str(staging), compression="none", lineSep=separator)
-        parts = [part for name in staging.names() if (part := staging / name).size() > 0]
+        names = sorted(staging.names(), key=_numbers_in)
+        parts = [part for name in names if (part := staging / name).size() > 0]
         if parts and ending:
             parts.append(staging / "ending")
             parts[-1].write_text(ending)
@@ -88,3 +92,8 @@ def publish_text(pieces: DataFrame, path: str, separator: str = "\n", ending: st
         whole.move_to(target, replace=True)
     finally:
         staging.remove()
+
+
+def _numbers_in(name: str) -> list[int]:
+    """Orders part files even beyond the five digits that Spark pads their numbers to."""
+    return [int(digits) for digits in re.findall(r"\d+", name)]
