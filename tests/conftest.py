@@ -5,7 +5,7 @@ import pytest
 
 from tests import samples
 from tickerlex.operators.segmenter import Segmenter
-from tickerlex.session import build_session
+from tickerlex.runtime.session import build_session
 from tickerlex.sources.store import Store
 
 

@@ -7,8 +7,8 @@ from pyspark.errors import PySparkException
 
 from tests.support import frame, rows
 from tickerlex.operators.counts import net_counts
-from tickerlex.sources import scratch
-from tickerlex.sources.filesystem import Location
+from tickerlex.runtime import scratch
+from tickerlex.runtime.filesystem import Location
 from tickerlex.sources.store import READABLE_VERSIONS, Store, Table
 
 COUNTS = Table("counts", "term string, freq bigint", net_counts)

@@ -7,9 +7,9 @@ from tickerlex.operators.counts import count_terms, grand_total, min_frequency
 from tickerlex.operators.graphs import page_rank
 from tickerlex.operators.itemsets import frequent_itemsets
 from tickerlex.operators.pairs import frequent_pairs, with_item_values
-from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.segmenter import Segmenter, occurrences
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.partitioning import broadcast_if_small
+from tickerlex.runtime.scratch import materialize
 
 
 def term_cooccurrence(headlines: DataFrame, min_records: int = 5) -> DataFrame:

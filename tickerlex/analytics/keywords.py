@@ -10,11 +10,11 @@ from tickerlex.operators.counts import (
     grand_total,
     with_totals,
 )
-from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.ranking import top_k
 from tickerlex.operators.records import with_news_month, with_sector
 from tickerlex.operators.segmenter import flagged_occurrences, occurrences
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.partitioning import broadcast_if_small
+from tickerlex.runtime.scratch import materialize
 
 
 def term_directory(headlines: DataFrame) -> DataFrame:

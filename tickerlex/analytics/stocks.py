@@ -8,9 +8,9 @@ from tickerlex.operators.counts import with_totals
 from tickerlex.operators.graphs import both_directions, connected_components
 from tickerlex.operators.lexicon import find_substrings
 from tickerlex.operators.pairs import frequent_member_pairs, with_item_values
-from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.vectors import nearest_neighbours, unit_length
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.partitioning import broadcast_if_small
+from tickerlex.runtime.scratch import materialize
 
 
 def company_mentions(records: DataFrame, listed_stocks: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tickerlex.operators.counts import (
 )
 from tickerlex.operators.ranking import number_rows, running_totals, top_k
 from tickerlex.operators.segmenter import occurrences
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.scratch import materialize
 
 
 def trending_terms(

@@ -7,8 +7,8 @@ from tickerlex.operators.postings import join_urls, posting_order, posting_pages
 from tickerlex.operators.records import invalid_lines, parse_news
 from tickerlex.operators.segmenter import Segmenter, positions
 from tickerlex.plans.inverted_index import stored_headlines
+from tickerlex.runtime.scratch import materialize
 from tickerlex.sources.result_files import read_postings
-from tickerlex.sources.scratch import materialize
 from tickerlex.sources.store import Store, Table
 from tickerlex.sources.tables import SCHEMAS
 

@@ -10,9 +10,9 @@ from tickerlex.operators.records import Cleaning
 from tickerlex.plans.corpus import Corpus
 from tickerlex.plans.inverted_index import inverted_index
 from tickerlex.plans.word_count import Scope, line_words
+from tickerlex.runtime.scratch import scratch_path
 from tickerlex.sources import result_files
 from tickerlex.sources.lines import read_numbered_lines
-from tickerlex.sources.scratch import scratch_path
 from tickerlex.sources.store import scratch_store
 
 

@@ -9,7 +9,7 @@ from tickerlex.operators.lexicon import find_substrings
 from tickerlex.operators.postings import PAIR
 from tickerlex.operators.ranking import first_per_key
 from tickerlex.operators.segmenter import Segmenter, occurrences
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.scratch import materialize
 from tickerlex.sources.store import Store, Table
 
 # Each table is named like the `list_name` of the edits that apply to it.

@@ -15,7 +15,8 @@ from tickerlex.operators.ranking import first_per_key
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.plans.inverted_index import cut_headlines
 from tickerlex.plans.word_count import line_words
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.partitioning import broadcast_if_small
+from tickerlex.runtime.scratch import materialize
 from tickerlex.sources.store import Store, Table, Transform
 
 
@@ -89,9 +90,10 @@ class RevisableCount:
     ) -> dict[Table, DataFrame]:
         """What to add to the store for `versions`, given the versions `counted` by `build`."""
         incoming = materialize(latest_versions(versions))
+        ids = broadcast_if_small(incoming.select("line_id"))
 
         def same_lines(others: DataFrame) -> DataFrame:
-            return others.join(incoming, "line_id", "left_semi")
+            return others.join(ids, "line_id", "left_semi")
 
         current = self.store.read(APPLIED_VERSIONS, same_lines)
         if counted is not None:
@@ -129,7 +131,7 @@ def revisable_index(
 
 def changed_postings(store: Store, change: DataFrame) -> DataFrame:
     """The postings that `change`, just applied to INDEX_ENTRIES, inserted, updated or deleted."""
-    touched = materialize(change.select(*PAIR).distinct())
+    touched = broadcast_if_small(materialize(change.select(*PAIR).distinct()))
     entries = store.read(INDEX_ENTRIES, lambda rows: rows.join(touched, PAIR, "left_semi"))
     postings = side_by_side([*PAIR, "url"], new=entries, added=change).groupBy(*PAIR).agg(
         F.expr("sum(new - added) AS old_freq"),

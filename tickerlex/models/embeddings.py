@@ -11,7 +11,7 @@ from tickerlex.models.features import SEED
 from tickerlex.operators.counts import count_terms
 from tickerlex.operators.segmenter import occurrences
 from tickerlex.operators.vectors import nearest_neighbours, unit_length
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.scratch import materialize
 
 VECTOR_SIZE = 48
 # Dense vectors are short, so a task can take more of them than of sparse ones.

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.scratch import materialize
 from tickerlex.sources.store import Table
 
 MAX_ITERATIONS = 25

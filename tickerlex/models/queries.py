@@ -13,7 +13,7 @@ from tickerlex.models.headline_classifier import (
 )
 from tickerlex.plans.corpus import Corpus
 from tickerlex.quality.cuts import usable_samples
-from tickerlex.sources.scratch import materialize, scratch_path
+from tickerlex.runtime.scratch import materialize, scratch_path
 from tickerlex.sources.store import scratch_store
 
 # What is held out from training: the latest lines, and a fifth of the samples and of the stocks.

@@ -9,7 +9,7 @@ from tickerlex.models.features import SEED, sparse_vectors
 from tickerlex.operators.counts import grand_total
 from tickerlex.operators.ranking import first_per_key, top_k
 from tickerlex.operators.vectors import unit_length
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.scratch import materialize
 
 # K-means holds its centres in memory, so words are hashed into this many dimensions for it.
 CLUSTERING_DIMENSIONS = 2**15

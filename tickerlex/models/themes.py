@@ -12,7 +12,7 @@ from tickerlex.analytics.keywords import tf_idf
 from tickerlex.models.features import SEED
 from tickerlex.operators.counts import with_totals
 from tickerlex.operators.ranking import number_rows, top_k
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.scratch import materialize
 
 THEME_MIX_SCHEMA = "stock_code string, theme_id int, share double, leading_terms string"
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerlex.functions.text import han_runs
 from tickerlex.operators.counts import count_terms, grand_total
-from tickerlex.operators.segmenter import occurrences
-from tickerlex.quality.cuts import likelihood_segmenter
+from tickerlex.operators.segmenter import likelihood_segmenter, occurrences
 from tickerlex.sources.store import Store, Table
 
 SAMPLE_COUNTS = Table("sample_counts", "term string, freq bigint")

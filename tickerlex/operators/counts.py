@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.scratch import materialize
 
 DEFAULT_MIN_FREQUENCY = 100
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.operators.counts import with_totals
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.scratch import materialize
 
 # A node's id and score take 16 bytes.
 MAX_BROADCAST_NODES = 2_000_000

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.operators.pairs import frequent_pairs
-from tickerlex.operators.partitioning import broadcast_if_small, spread
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.partitioning import broadcast_if_small, spread
+from tickerlex.runtime.scratch import materialize
 
 
 def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:

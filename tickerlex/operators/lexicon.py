@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.operators import lattice
-from tickerlex.operators.partitioning import broadcast_if_small
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.partitioning import broadcast_if_small
+from tickerlex.runtime.scratch import materialize
 
 Method = Literal["forward", "backward", "cheapest", "all"]
 StopWords = Literal["keep", "drop", "blank"]

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.operators.counts import with_totals
-from tickerlex.operators.partitioning import fan_out, spread
 from tickerlex.operators.ranking import top_k
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.partitioning import fan_out, spread
+from tickerlex.runtime.scratch import materialize
 
 TILE_SIZE = 128
 # One bit each in a bigint. Further large baskets are tiled in full.

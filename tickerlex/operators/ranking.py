@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.scratch import materialize
 
 Order = Sequence[Column | str]
 

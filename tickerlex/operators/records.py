@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tickerlex.functions import text
 from tickerlex.functions.times import month_label, parse_minute
-from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.ranking import first_per_key
+from tickerlex.runtime.partitioning import broadcast_if_small
 
 Cleaning = Literal["line", "title"]
 

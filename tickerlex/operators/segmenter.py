@@ -1,15 +1,19 @@
 """Cutting unspaced text into words with a dictionary, and removing stop words."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.functions.text import is_han, word_runs
+from tickerlex.operators.counts import side_by_side
 from tickerlex.operators.lattice import NOT_A_WORD
 from tickerlex.operators.lexicon import MAX_BROADCAST_CHARS, Lexicon, Method, StopWords
-from tickerlex.operators.partitioning import broadcast_if_small
-from tickerlex.sources.tables import read_word_list
+from tickerlex.runtime.partitioning import broadcast_if_small
+
+# Word costs are negative log probabilities in thousandths, so that sums are exact integers.
+COST_SCALE = 1000
 
 
 class Segmenter:
@@ -66,13 +70,25 @@ class Segmenter:
         return self.cut(df, word_runs(text), {output: "forward"}, "blank" if keep_gaps else "drop")
 
 
+def likelihood_segmenter(dictionary: DataFrame, counts: DataFrame) -> Segmenter:
+    """A segmenter whose `cheapest` cut is the likeliest one under (`term`, `freq`) counts.
+
+    It knows the counted words and the dictionary's. Every count is raised by one, so that unseen
+    words and characters stay possible.
+    """
+    total = counts.selectExpr("coalesce(sum(freq), 0) + 1").first()[0]
+    words = side_by_side(["term"], freq=counts, unseen=dictionary.selectExpr("term", "0L AS freq"))
+    costs = words.selectExpr("term", f"round({COST_SCALE} * ln({total} / (freq + 1))) AS cost")
+    return Segmenter(costs, single_cost=round(COST_SCALE * math.log(total)))
+
+
 def segment(df: DataFrame, col: str, dictionary: DataFrame | None = None) -> DataFrame:
     """Replace a text column with one row per token: its `pos`, from 1, and the `term`.
 
     Without a dictionary each Han character is a token.
     """
     if dictionary is None:
-        dictionary = read_word_list(df.sparkSession, None)
+        dictionary = df.sparkSession.range(0).selectExpr("'' AS term")
     return positions(Segmenter(dictionary).tokens(df, col, "_tokens"), "_tokens").drop(col)
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.operators.counts import with_totals
-from tickerlex.operators.partitioning import fan_out
 from tickerlex.operators.ranking import number_rows, top_k
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.partitioning import fan_out
+from tickerlex.runtime.scratch import materialize
 
 BLOCK_SIZE = 512
 ENTRIES_PER_SLICE = 500_000

@@ -4,12 +4,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlex.operators.partitioning import spread
 from tickerlex.operators.records import latest_articles, parse_news
 from tickerlex.operators.segmenter import Segmenter
 from tickerlex.plans.inverted_index import cut_headlines
+from tickerlex.runtime.partitioning import spread
+from tickerlex.runtime.scratch import scratch_path
 from tickerlex.sources.lines import write_lines
-from tickerlex.sources.scratch import scratch_path
 from tickerlex.sources.tables import read_table
 
 

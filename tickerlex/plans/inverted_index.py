@@ -7,7 +7,7 @@ from tickerlex.functions.text import lower_case_words
 from tickerlex.operators.postings import collect_postings, posting_pieces
 from tickerlex.operators.records import Cleaning, parse_news
 from tickerlex.operators.segmenter import Segmenter, flagged_occurrences, occurrences
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.scratch import materialize
 
 
 def cut_headlines(lines: DataFrame, segmenter: Segmenter, clean: Cleaning = "line") -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlex.operators.counts import count_terms
-from tickerlex.operators.partitioning import spread
 from tickerlex.operators.postings import join_urls
 from tickerlex.operators.segmenter import segment
 from tickerlex.plans import inverted_index as index_plans
 from tickerlex.plans import word_count as count_plans
 from tickerlex.plans.corpus import Corpus
+from tickerlex.runtime.partitioning import spread
 from tickerlex.sources.lines import split_files
 from tickerlex.sources.tables import read_table
 

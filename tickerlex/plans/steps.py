@@ -6,8 +6,8 @@ from tickerlex.operators import counts, postings, records, segmenter
 from tickerlex.plans.corpus import Corpus
 from tickerlex.plans.inverted_index import inverted_index
 from tickerlex.plans.word_count import line_words, word_count
+from tickerlex.runtime.scratch import scratch_path
 from tickerlex.sources import lines, result_files
-from tickerlex.sources.scratch import scratch_path
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tickerlex.operators.counts import (
 from tickerlex.operators.ranking import number_rows, running_totals
 from tickerlex.operators.records import keep_valid_records, read_fields
 from tickerlex.operators.segmenter import Segmenter, flagged_occurrences, occurrences
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.scratch import materialize
 
 Scope = Literal["line", "title"]
 

@@ -1,7 +1,5 @@
 """Other ways to cut the same text, and how they compare with the forward cut."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +10,15 @@ from tickerlex.operators.counts import (
     net_counts,
     side_by_side,
 )
-from tickerlex.operators.partitioning import spread
-from tickerlex.operators.segmenter import Segmenter, occurrences, remove_stopwords
-from tickerlex.sources.scratch import materialize
-
-# Word costs are negative log probabilities in thousandths, so that sums are exact integers.
-COST_SCALE = 1000
+from tickerlex.operators.lexicon import Method
+from tickerlex.operators.segmenter import (
+    Segmenter,
+    likelihood_segmenter,
+    occurrences,
+    remove_stopwords,
+)
+from tickerlex.runtime.partitioning import spread
+from tickerlex.runtime.scratch import materialize
 
 
 def ambiguous_runs(records: DataFrame, segmenter: Segmenter) -> DataFrame:
@@ -48,18 +49,6 @@ def fewest_words_count(
     return min_frequency(counts, k)
 
 
-def likelihood_segmenter(dictionary: DataFrame, counts: DataFrame) -> Segmenter:
-    """A segmenter whose `cheapest` cut is the likeliest one under (`term`, `freq`) counts.
-
-    It knows the counted words and the dictionary's. Every count is raised by one, so that unseen
-    words and characters stay possible.
-    """
-    total = counts.selectExpr("coalesce(sum(freq), 0) + 1").first()[0]
-    words = side_by_side(["term"], freq=counts, unseen=dictionary.selectExpr("term", "0L AS freq"))
-    costs = words.selectExpr("term", f"round({COST_SCALE} * ln({total} / (freq + 1))) AS cost")
-    return Segmenter(costs, single_cost=round(COST_SCALE * math.log(total)))
-
-
 def reestimated_count(
     records: DataFrame, dictionary: DataFrame, stopwords: DataFrame, iterations: int = 3
 ) -> DataFrame:
@@ -70,7 +59,7 @@ def reestimated_count(
     runs = records.select(F.explode(han_runs("title")).alias("run"))
     runs = spread(materialize(runs.groupBy("run").agg(F.count("*").alias("freq"))), "run")
 
-    def count(segmenter: Segmenter, method: str) -> DataFrame:
+    def count(segmenter: Segmenter, method: Method) -> DataFrame:
         words = occurrences(segmenter.cut(runs, F.array("run"), {"terms": method}))
         return materialize(net_counts(words.select("term", "freq")))
 

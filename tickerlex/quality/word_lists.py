@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tickerlex.functions.text import han_runs, is_han, is_han_character, script_runs
 from tickerlex.operators.counts import count_terms_by, grand_total, side_by_side, with_totals
-from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.ranking import top_k
 from tickerlex.operators.records import with_news_month, with_sector
 from tickerlex.operators.segmenter import Segmenter, occurrences
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.partitioning import broadcast_if_small
+from tickerlex.runtime.scratch import materialize
 
 
 def dictionary_usage(records: DataFrame, dictionary: DataFrame, stopwords: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlex.sources.filesystem import Location
+from tickerlex.runtime.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

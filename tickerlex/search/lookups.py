@@ -7,7 +7,7 @@ from tickerlex.functions.text import han_runs
 from tickerlex.operators.counts import frequency_order
 from tickerlex.operators.ranking import first_per_key, top_k
 from tickerlex.operators.segmenter import Segmenter, flagged_occurrences
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.scratch import materialize
 
 
 def prefix_suggestions(counts: DataFrame, k: int = 5) -> DataFrame:

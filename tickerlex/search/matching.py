@@ -7,9 +7,9 @@ of it is checked on the joined row. The anchor is the longest word, as long word
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.segmenter import Segmenter
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.partitioning import broadcast_if_small
+from tickerlex.runtime.scratch import materialize
 
 
 def prepare_searches(searches: DataFrame, segmenter: Segmenter) -> DataFrame:

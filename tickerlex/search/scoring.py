@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.operators.counts import count_terms_by, grand_total
-from tickerlex.operators.partitioning import broadcast_if_small
 from tickerlex.operators.ranking import top_k
 from tickerlex.operators.segmenter import Segmenter, occurrences
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.partitioning import broadcast_if_small
+from tickerlex.runtime.scratch import materialize
 
 # The usual BM25 parameters: saturation of the term frequency, and the weight of the title's length.
 BM25_K1 = 1.2

@@ -12,8 +12,8 @@ from tickerlex.functions.times import month_label
 from tickerlex.operators.counts import net_counts
 from tickerlex.operators.ranking import number_rows
 from tickerlex.operators.segmenter import Segmenter, occurrences
+from tickerlex.runtime.scratch import materialize
 from tickerlex.search.scoring import search_terms
-from tickerlex.sources.scratch import materialize
 from tickerlex.sources.store import Table
 
 DEPTH = 3

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.operators.pairs import frequent_member_pairs, with_item_values
-from tickerlex.operators.partitioning import broadcast_if_small
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.partitioning import broadcast_if_small
+from tickerlex.runtime.scratch import materialize
 
 # Gives a standard error near 0.02 for a similarity of one half.
 SKETCH_SIZE = 2048

@@ -1 +1 @@
-"""Reading and writing: input tables, text files, stored results and scratch space."""
+"""Reading and writing: input tables, text files and stored results."""

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlex.functions.text import BYTE_ORDER_MARK
-from tickerlex.operators.partitioning import broadcast_if_small
-from tickerlex.sources.filesystem import Location
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.filesystem import Location
+from tickerlex.runtime.partitioning import broadcast_if_small
+from tickerlex.runtime.scratch import materialize
 
 REPLACEMENT_CHARACTER = "\ufffd"
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerlex.sources.filesystem import Location, OwnFolder
-from tickerlex.sources.scratch import materialize, scratch_path
+from tickerlex.runtime.filesystem import Location, OwnFolder
+from tickerlex.runtime.scratch import materialize, scratch_path
 
 Transform = Callable[[DataFrame], DataFrame]
 

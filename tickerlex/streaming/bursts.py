@@ -9,7 +9,8 @@ from tickerlex.operators.counts import frequency_order, grand_total, net_counts
 from tickerlex.operators.ranking import first_per_key
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.plans.inverted_index import cut_headlines
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.partitioning import broadcast_if_small
+from tickerlex.runtime.scratch import materialize
 from tickerlex.sources.store import Store, Table
 from tickerlex.streaming.job import StreamJob
 
@@ -77,6 +78,7 @@ class BurstStream(StreamJob):
         )
         within_reach = F.expr("stock_code = code AND burst_end >= since AND burst_start <= until")
         recent = F.col("burst_end") >= grand_total(spans, "min(since)")
+        spans = broadcast_if_small(spans)
         nearby = self.store.read(
             BURSTS, lambda rows: rows.where(recent).join(spans, within_reach, "left_semi")
         )

@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerlex.sources.scratch import scratch_scope
+from tickerlex.runtime.scratch import scratch_scope
 from tickerlex.sources.store import Store, Table
 from tickerlex.sources.tables import SCHEMAS
 

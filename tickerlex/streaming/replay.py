@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tickerlex.operators.partitioning import spread
-from tickerlex.sources.filesystem import Location
-from tickerlex.sources.scratch import scratch_path
+from tickerlex.runtime.filesystem import Location
+from tickerlex.runtime.partitioning import spread
+from tickerlex.runtime.scratch import scratch_path
 from tickerlex.streaming.job import StreamJob, read_stream
 
 DELIVERIES = 3

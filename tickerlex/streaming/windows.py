@@ -8,7 +8,7 @@ from tickerlex.operators.counts import count_terms_by, frequency_order, net_coun
 from tickerlex.operators.ranking import top_k
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.plans.inverted_index import cut_headlines
-from tickerlex.sources.scratch import materialize
+from tickerlex.runtime.scratch import materialize
 from tickerlex.sources.store import Store, Table
 from tickerlex.streaming.job import StreamJob
 
