@@ -7,7 +7,7 @@ from tickerlex.operators.postings import join_urls, posting_order, posting_pages
 from tickerlex.operators.records import invalid_lines, parse_news
 from tickerlex.operators.segmenter import Segmenter, positions
 from tickerlex.plans.inverted_index import stored_headlines
-from tickerlex.runtime.scratch import materialize
+from tickerlex.runtime.scratch import materialize, scratch_scope
 from tickerlex.sources.result_files import read_postings
 from tickerlex.sources.store import Store, Table
 from tickerlex.sources.tables import SCHEMAS
@@ -44,22 +44,25 @@ def publish_term_positions(lines: DataFrame, segmenter: Segmenter, store: Store)
     lets a hot term span many files.
     """
     records = parse_news(lines).select("stock_code", "line_id", "url", "title")
-    cut = materialize(segmenter.terms(records, "title", keep_gaps=True).drop("title"))
-    store.commit(replace={TERM_POSITIONS: positions(cut).orderBy("term", "line_id", "pos")})
+    with scratch_scope(store.spark):
+        cut = materialize(segmenter.terms(records, "title", keep_gaps=True).drop("title"))
+        store.commit(replace={TERM_POSITIONS: positions(cut).orderBy("term", "line_id", "pos")})
 
 
 def publish_posting_pages(
     lines: DataFrame, segmenter: Segmenter, store: Store, page_size: int = 100
 ) -> None:
     """Write POSTING_PAGES as one folder of files that, in name order, are in index order."""
-    pages = join_urls(posting_pages(stored_headlines(lines, segmenter), page_size))
-    store.commit(replace={POSTING_PAGES: pages.orderBy(*posting_order(), "page_no")})
+    with scratch_scope(store.spark):
+        pages = join_urls(posting_pages(stored_headlines(lines, segmenter), page_size))
+        store.commit(replace={POSTING_PAGES: pages.orderBy(*posting_order(), "page_no")})
 
 
 def load_index_file(path: str, store: Store) -> None:
     """Load a saved index into LOADED_POSTINGS, flagging lists that do not match their count.
 
-    That happens where a URL was blank or held a space, which the text format cannot express.
+    That happens where a URL was blank or held a space, which the text format cannot express, and
+    on the lines that continue a long list in an index written as parts.
     """
     postings = (
         read_postings(store.spark, path)

@@ -25,8 +25,8 @@ def theme_mixes(
 ) -> DataFrame:
     """One row per stock and theme in its mix. A stock's shares add up to 1.
 
-    `leading_terms` are the theme's strongest words. Words of fewer than `min_stocks` stocks tie no
-    stocks together, and neither do words of all stocks, so a stock with no others has no rows.
+    `leading_terms` are the theme's strongest words. Only words used by at least `min_stocks`
+    stocks, but not by all, can show a theme. A stock without any such word has no rows.
     """
     spark = headlines.sparkSession
     weights = materialize(

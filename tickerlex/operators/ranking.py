@@ -13,8 +13,8 @@ Order = Sequence[Column | str]
 def top_k(df: DataFrame, k: int, within: Sequence[str], order: Order) -> DataFrame:
     """The first `k` rows of each group, or of all rows, numbered from 1 in `rank_no`.
 
-    Spark applies a filter on a row number inside each map task as well, so a group reaches its
-    reducer with at most `k` rows per task.
+    For a `k` of up to 1,000, Spark applies the filter on the row number inside each map task as
+    well, so a group reaches its reducer with at most `k` rows per task.
     """
     if not within:
         df = df.orderBy(*order).limit(k)

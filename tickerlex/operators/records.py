@@ -27,7 +27,7 @@ def keep_han(df: DataFrame, col: str) -> DataFrame:
 
 def drop_byte_order_marks(df: DataFrame, col: str) -> DataFrame:
     """Remove the byte-order marks at the start of a column."""
-    return df.withColumn(col, F.ltrim(col, F.lit(text.BYTE_ORDER_MARK)))
+    return df.withColumn(col, F.expr(f"trim(LEADING '{text.BYTE_ORDER_MARK}' FROM `{col}`)"))
 
 
 def normalize_delimiters(df: DataFrame, col: str) -> DataFrame:
@@ -43,8 +43,8 @@ def strip_noise(df: DataFrame, col: str) -> DataFrame:
 def split_fields(df: DataFrame, col: str) -> DataFrame:
     """Add `fields` and `n_fields`: a line split at two spaces, without trailing empty fields."""
     # A line holds no line break, so one can stand in for the delimiter and be trimmed off the end.
-    marked = F.replace(col, F.lit(text.DELIMITER), F.lit("\n"))
-    fields = F.split(F.rtrim(marked, F.lit("\n")), "\n")
+    marked = rf"replace(`{col}`, '{text.DELIMITER}', '\n')"
+    fields = F.split(F.expr(rf"trim(TRAILING '\n' FROM {marked})"), "\n")
     # Filters cannot move below a generator. Without one, each filter on the fields would be pushed
     # down with its own copy of the cleaning and splitting.
     return (

@@ -27,9 +27,7 @@ def frequent_words(tokens: DataFrame, one_in: int = 1000) -> DataFrame:
             F.sum("n").alias("n_total"),
         )
     )
-    return (
-        sketch.selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (term, est_freq)", "n_total"
-        )
-        .where(f"est_freq >= 0.9D * n_total / {one_in}")
+    leaders = sketch.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (term, est_freq)", "n_total"
     )
+    return leaders.where(f"est_freq >= 0.9D * n_total / {one_in}")
