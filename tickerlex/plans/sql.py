@@ -4,6 +4,8 @@ The functions return subqueries that the `sql` modules of all packages are built
 code with the Spark operators: text is cut by recursion over a join with the dictionary.
 """
 
+from tickerlex.operators.postings import MAX_LIST_LENGTH
+
 NOISE = "[^a-zA-Z0-9一-龥 -/:]"
 WORD_RUN = r"[一-龥]+|(?:[^\P{L}一-龥]|\p{Nd})+"
 MONTH_OF_PUBLICATION = "coalesce(strftime(published_at, '%Y-%m'), 'undated')"
@@ -212,7 +214,18 @@ SORT_POSTINGS_SQL = f"SELECT * FROM {STOCK_COUNTS} ORDER BY term DESC, freq DESC
 
 COLLECT_POSTINGS_SQL = f"SELECT * FROM {postings_of(TERMS)}"
 
-INVERTED_INDEX_SQL = f"{COLLECT_POSTINGS_SQL} ORDER BY term DESC, freq DESC, stock_code"
+INVERTED_INDEX_SQL = f"""
+    WITH placed AS (
+        SELECT term, stock_code, url, count(*) OVER (PARTITION BY term, stock_code) AS freq,
+            (row_number() OVER (PARTITION BY term, stock_code, url) - 1) // {MAX_LIST_LENGTH}
+                AS lot,
+            if(freq > {MAX_LIST_LENGTH}, url, '') AS piece
+        FROM {TERMS}
+    )
+    SELECT term, freq, stock_code, string_agg(url, ' ' ORDER BY url) AS urls
+    FROM placed GROUP BY term, freq, stock_code, piece, lot
+    ORDER BY term DESC, freq DESC, stock_code, piece, lot
+"""
 
 WRITE_WORD_COUNTS_SQL = f"""
     SELECT line_no, freq || chr(9) || term AS line_text FROM ({ranked_words(WORD_COUNTS)})
