@@ -5,14 +5,30 @@ Vocabulary files are taken from `tokenizer_dir`, by default the folder that TOKE
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlex.llm import bpe, line_dedup, packing, token_counts
+from tickerlex.llm import bm25_search, bpe, line_dedup, near_dedup, packing, token_counts
+from tickerlex.llm.neighbours import nearest_neighbours
+from tickerlex.llm.quality import QualityModel, fit_quality
+from tickerlex.llm.shingles import Similarity
+from tickerlex.llm.toxicity import ToxicityModel, fit_toxicity
+from tickerlex.llm.url_filter import Rule, judge_urls
 from tickerlex.runtime.partitioning import spread
 
 CONTEXT_LENGTH = 4096
 END_OF_DOCUMENT = 2
+DECISION_SCORE = 0.7
+URL_RULES = [
+    Rule("net", "/", "block"),
+    Rule("example.net", "/en/", "allow"),
+    Rule("example.com", "/de/", "block"),
+    Rule("org", "/fr/", "allow"),
+]
+
+# The documents whose labels each classifier never sees, so that it can be measured on them.
+_TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+_QUALITY_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +45,42 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, linking those that share 85% of their three-word shingles."""
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    return near_dedup.near_duplicates(read_documents(spark, data_dir), similarity)
+
+
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that ten or more sources share."""
     cleaned = line_dedup.remove_boilerplate(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found for each vector whose id is divisible by 20."""
+    vectors = _read(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for every page, by `URL_RULES` or else by its path template.
+
+    A page takes the labels of the document whose id is the last number in its URL's path. It is
+    bad if that document is of low quality or toxic, and unlabelled if there is no such document.
+    """
+    labels = (
+        _read(spark, data_dir, "labels")
+        .groupBy("doc_id")
+        .agg(F.expr("any(quality = 0 OR toxic = 1) AS is_bad"))
+    )
+    last_number = F.regexp_extract("url", r"^[^/]*//[^/?#]*/[^?#]*(?<![0-9])([0-9]+)", 1)
+    pages = _read(spark, data_dir, "pages").select(
+        "page_id", "url", last_number.try_cast("long").alias("doc_id")
+    )
+    return judge_urls(pages.join(labels, "doc_id", "left"), URL_RULES)
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -44,6 +90,17 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LENGTH)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic."""
+    score = toxicity_model(spark, data_dir).score()
+    return _predictions(read_documents(spark, data_dir), score, _TOXICITY_HELD_OUT)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    labels = _training_labels(spark, data_dir, "toxic", _TOXICITY_HELD_OUT)
+    return fit_toxicity(_read(spark, data_dir, "documents"), labels)
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -57,6 +114,24 @@ def bpe_round_trip(
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches for the whole text of each document with an id divisible by 50."""
+    docs = read_documents(spark, data_dir)
+    index = bm25_search.build_index(docs)
+    return bm25_search.search(index, docs.where("doc_id % 50 = 0"), k=10, query_id="doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected share of good text in every document."""
+    score = quality_model(spark, data_dir).score()
+    return _predictions(read_documents(spark, data_dir), score, _QUALITY_HELD_OUT)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    labels = _training_labels(spark, data_dir, "quality", _QUALITY_HELD_OUT)
+    return fit_quality(_read(spark, data_dir, "documents"), labels)
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(_read(spark, data_dir, "documents"), "doc_id")
 
@@ -67,3 +142,13 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, label: str, held_out: str) -> DataFrame:
+    labels = _read(spark, data_dir, "labels").where(f"NOT ({held_out})")
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
+def _predictions(docs: DataFrame, score: Column, held_out: str) -> DataFrame:
+    scored = docs.select("doc_id", F.expr(held_out).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))

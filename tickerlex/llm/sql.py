@@ -19,3 +19,28 @@ GROUP BY doc_id
 UNION ALL
 SELECT doc_id, text, 0, 0 FROM documents WHERE text IS NULL
 """
+
+# Only the part of the URL verdicts that rules decide; `verdict` is null where templates do.
+URL_RULE_VERDICTS_SQL = """
+WITH rules (rule_host, rule_path, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+        ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+),
+addresses AS (
+    SELECT page_id, split_part(split_part(
+        if(contains(url, '://'), url[instr(url, '://') + 3:], ''), '#', 1), '?', 1) AS address
+    FROM pages
+),
+parsed AS (
+    SELECT
+        page_id,
+        translate(split_part(address, '/', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        address[length(host) + 1:] AS path
+    FROM addresses
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+FROM parsed LEFT JOIN rules
+    ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
