@@ -5,6 +5,7 @@ import pytest
 
 from tests import samples
 from tickerlex.operators.segmenter import Segmenter
+from tickerlex.runtime.filesystem import Location
 from tickerlex.runtime.session import build_session
 from tickerlex.sources.store import Store
 
@@ -26,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -37,6 +40,18 @@ def data_dir(data_root, tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture
+def tables(data_root, tmp_path_factory):
+    """Make a folder of tables that hold only the given rows, besides the sample word lists."""
+
+    def write(**rows) -> str:
+        lists = {"dict_terms": zip(samples.DICTIONARY), "stop_terms": zip(samples.STOP_WORDS)}
+        folder = tmp_path_factory.mktemp("tables")
+        return samples.write_tables(folder, lists | rows, data_root / "sf0.001", keep_base=False)
+
+    return write
+
+
 @pytest.fixture(scope="session")
 def dictionary(spark):
     return samples.word_list(spark, samples.DICTIONARY)
@@ -85,6 +100,25 @@ def many_partitions(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture(params=["mounted", "relinking", "write-once"])
+def any_storage(request, spark, monkeypatch):
+    """Let local files behave as a shared mount, as HDFS and as an object store."""
+    settings = {}
+    if request.param != "mounted":
+        monkeypatch.setattr(Location, "mounted_path", lambda self: None)
+    if request.param == "relinking":
+        settings = {
+            "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "fs.file.impl.disable.cache": "true",
+        }
+    hadoop = spark._jsc.hadoopConfiguration()
+    for key, value in settings.items():
+        hadoop.set(key, value)
+    yield
+    for key in settings:
+        hadoop.unset(key)
+
+
 @pytest.fixture
 def stop_next_commit(monkeypatch):
     """Make the next commit raise InterruptedError, just before or just after it takes effect."""

@@ -63,9 +63,12 @@ def word_list(spark, words):
     return frame(spark, "term string", [(word,) for word in words])
 
 
+def news_rows(texts, first_id: int = 1, fetched_at: datetime = FETCHED) -> list[tuple]:
+    return [(number, "feed", fetched_at, text) for number, text in enumerate(texts, first_id)]
+
+
 def news_lines(spark, texts, first_id: int = 1, fetched_at: datetime = FETCHED):
-    rows = [(number, "feed", fetched_at, text) for number, text in enumerate(texts, first_id)]
-    return frame(spark, SCHEMAS["news_lines"], rows)
+    return frame(spark, SCHEMAS["news_lines"], news_rows(texts, first_id, fetched_at))
 
 
 _ID = 10**12
@@ -128,10 +131,10 @@ ODD_ROWS = {
 }
 
 
-def write_tables(folder: Path, extra_rows: dict, base: Path) -> str:
-    """Copy the tables of `base` to `folder` with `extra_rows` appended."""
+def write_tables(folder: Path, extra_rows: dict, base: Path, keep_base: bool = True) -> str:
+    """Copy the tables of `base`, or just their schemas, to `folder` with `extra_rows` appended."""
     for name in SCHEMAS:
-        table = pq.read_table(base / f"{name}.parquet")
+        table = pq.read_table(base / f"{name}.parquet").slice(0, None if keep_base else 0)
         rows = [dict(zip(table.column_names, row)) for row in extra_rows.get(name, [])]
         extended = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
         pq.write_table(extended, folder / f"{name}.parquet")

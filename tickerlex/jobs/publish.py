@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tickerlex.operators.postings import join_urls, posting_order, posting_pages
 from tickerlex.operators.records import invalid_lines, parse_news
 from tickerlex.operators.segmenter import Segmenter, positions
-from tickerlex.plans.inverted_index import stored_headlines
+from tickerlex.plans.inverted_index import index_entries
 from tickerlex.runtime.scratch import materialize, scratch_scope
-from tickerlex.sources.result_files import read_postings
+from tickerlex.sources.lines import read_numbered_lines
+from tickerlex.sources.result_files import parse_postings
 from tickerlex.sources.store import Store, Table
 from tickerlex.sources.tables import SCHEMAS
 
@@ -27,9 +28,10 @@ POSTING_PAGES = Table(
 )
 LOADED_POSTINGS = Table(
     "loaded_postings",
-    "term string, stock_code string, freq bigint, urls array<string>, n_urls bigint,"
+    "line_no bigint, term string, stock_code string, freq bigint, n_urls bigint,"
     " n_distinct_urls bigint, consistent boolean",
 )
+LOADED_URLS = Table("loaded_urls", "line_no bigint, url string, copies bigint")
 
 
 def publish_records(lines: DataFrame, store: Store) -> None:
@@ -54,24 +56,28 @@ def publish_posting_pages(
 ) -> None:
     """Write POSTING_PAGES as one folder of files that, in name order, are in index order."""
     with scratch_scope(store.spark):
-        pages = join_urls(posting_pages(stored_headlines(lines, segmenter), page_size))
+        pages = join_urls(posting_pages(index_entries(lines, segmenter), page_size))
         store.commit(replace={POSTING_PAGES: pages.orderBy(*posting_order(), "page_no")})
 
 
 def load_index_file(path: str, store: Store) -> None:
-    """Load a saved index into LOADED_POSTINGS, flagging lists that do not match their count.
+    """Load a saved index file or folder: its lines into LOADED_POSTINGS, their lists LOADED_URLS.
 
-    That happens where a URL was blank or held a space, which the text format cannot express, and
-    on the lines that continue a long list in an index written as parts.
+    A list that does not match its count is flagged. That happens where a URL was blank or held a
+    space, which the text format cannot express.
     """
-    postings = (
-        read_postings(store.spark, path)
-        .withColumn("urls", F.array_remove(F.split("urls", " "), ""))
-        .selectExpr(
-            "*",
-            "size(urls) AS n_urls",
-            "size(array_distinct(urls)) AS n_distinct_urls",
-            "size(urls) = freq AS consistent",
+    line = ["line_no", "term", "stock_code", "freq"]
+    with scratch_scope(store.spark):
+        # Every line gives at least one row, since even an empty list splits into an empty piece.
+        pieces = materialize(
+            parse_postings(read_numbered_lines(store.spark, path))
+            .select(*line, F.explode(F.split("urls", " ")).alias("url"))
+            .groupBy(*line, "url")
+            .agg(F.count_if(F.col("url") != "").alias("copies"))
+        )
+        postings = pieces.groupBy(*line).agg(
+            F.sum("copies").alias("n_urls"),
+            F.expr("count_if(copies > 0) AS n_distinct_urls"),
+            F.expr("sum(copies) = freq AS consistent"),
         )
-    )
-    store.commit(replace={LOADED_POSTINGS: postings})
+        store.commit(replace={LOADED_POSTINGS: postings, LOADED_URLS: pieces.where("copies > 0")})

@@ -6,9 +6,10 @@ from tickerlex.functions.times import month_label
 from tickerlex.jobs import publish
 from tickerlex.jobs.text_files import merge_word_counts, run_inverted_index, run_word_count
 from tickerlex.operators.counts import DEFAULT_MIN_FREQUENCY, count_terms_by
+from tickerlex.operators.postings import posting_pieces
 from tickerlex.operators.records import Cleaning
 from tickerlex.plans.corpus import Corpus
-from tickerlex.plans.inverted_index import inverted_index
+from tickerlex.plans.inverted_index import index_entries
 from tickerlex.plans.word_count import Scope, line_words
 from tickerlex.runtime.scratch import scratch_path
 from tickerlex.sources import result_files
@@ -48,12 +49,13 @@ def word_count_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the index as text, load it as a table and report each line's consistency."""
+    """Save the index as text files, load it as a table and report each line's consistency."""
     corpus, store = Corpus(spark, data_dir), scratch_store(spark)
     path = scratch_path(spark, "index")
-    result_files.write_postings(inverted_index(corpus.lines, corpus.segmenter), path)
+    pieces = posting_pieces(index_entries(corpus.lines, corpus.segmenter))
+    result_files.write_posting_pieces(pieces, path, single_file=False)
     publish.load_index_file(path, store)
-    return store.read(publish.LOADED_POSTINGS).drop("urls")
+    return store.read(publish.LOADED_POSTINGS).drop("line_no")
 
 
 def parse_news_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.operators.counts import net_counts, side_by_side
-from tickerlex.operators.postings import PAIR, url_list
+from tickerlex.operators.counts import net_counts
+from tickerlex.operators.postings import PAIR, collect_postings, join_urls
 from tickerlex.operators.ranking import first_per_key
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.plans.inverted_index import cut_headlines
@@ -131,19 +131,29 @@ def revisable_index(
 
 def changed_postings(store: Store, change: DataFrame) -> DataFrame:
     """The postings that `change`, just applied to INDEX_ENTRIES, inserted, updated or deleted."""
-    touched = broadcast_if_small(materialize(change.select(*PAIR).distinct()))
-    entries = store.read(INDEX_ENTRIES, lambda rows: rows.join(touched, PAIR, "left_semi"))
-    postings = side_by_side([*PAIR, "url"], new=entries, added=change).groupBy(*PAIR).agg(
-        F.expr("sum(new - added) AS old_freq"),
-        F.sum("new").alias("new_freq"),
-        F.array_join(url_list("new - added"), " ").alias("old_urls"),
-        F.array_join(url_list("new"), " ").alias("urls"),
+    # Different URLs can join into the same text only if they are as many and one holds a space.
+    touched = materialize(
+        change.groupBy(*PAIR).agg(
+            F.sum("freq").alias("growth"),
+            F.expr("sum(freq) = 0 AND any(contains(url, ' ')) AS may_read_the_same"),
+        )
     )
-    return postings.where("old_freq <> new_freq OR old_urls <> urls").selectExpr(
-        *PAIR,
-        "CASE WHEN old_freq = 0 THEN 'insert' WHEN new_freq = 0 THEN 'delete' ELSE 'update' END"
-        " AS change_kind",
-        "old_freq",
-        "new_freq",
-        "if(new_freq > 0, urls, NULL) AS urls",
+    pairs = broadcast_if_small(touched)
+    entries = materialize(store.read(INDEX_ENTRIES, lambda df: df.join(pairs, PAIR, "left_semi")))
+    undone = entries.unionByName(change.withColumn("freq", F.negative("freq")))
+    earlier = net_counts(undone.join(pairs.where("may_read_the_same"), PAIR, "left_semi"))
+    old_lists = join_urls(collect_postings(earlier)).selectExpr(*PAIR, "urls AS old_urls")
+    return (
+        touched.join(join_urls(collect_postings(entries)), PAIR, "left")
+        .join(old_lists, PAIR, "left")
+        .where("old_urls IS NULL OR old_urls <> urls")
+        .selectExpr("*", "nvl(freq, 0) - growth AS old_freq", "nvl(freq, 0) AS new_freq")
+        .selectExpr(
+            *PAIR,
+            "CASE WHEN old_freq = 0 THEN 'insert' WHEN new_freq = 0 THEN 'delete' ELSE 'update' END"
+            " AS change_kind",
+            "old_freq",
+            "new_freq",
+            "urls",
+        )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.functions.text import lower_case_words
-from tickerlex.operators.postings import collect_postings, posting_pieces
+from tickerlex.operators.postings import collect_postings, sort_postings
 from tickerlex.operators.records import Cleaning, parse_news
 from tickerlex.operators.segmenter import Segmenter, flagged_occurrences, occurrences
 from tickerlex.runtime.scratch import materialize
@@ -15,17 +15,15 @@ def cut_headlines(lines: DataFrame, segmenter: Segmenter, clean: Cleaning = "lin
     return segmenter.terms(parse_news(lines, clean), "title")
 
 
-def stored_headlines(lines: DataFrame, segmenter: Segmenter, clean: Cleaning = "line") -> DataFrame:
-    """(`stock_code`, `url`, `terms`), cut once into a scratch table that is cheap to read again."""
-    return materialize(cut_headlines(lines, segmenter, clean).select("stock_code", "url", "terms"))
+def index_entries(lines: DataFrame, segmenter: Segmenter, clean: Cleaning = "line") -> DataFrame:
+    """(`stock_code`, `url`, `term`) per occurrence, cut once so that it is cheap to read again."""
+    headlines = cut_headlines(lines, segmenter, clean)
+    return occurrences(materialize(headlines.select("stock_code", "url", "terms")))
 
 
 def inverted_index(lines: DataFrame, segmenter: Segmenter, clean: Cleaning = "line") -> DataFrame:
-    """(`term`, `freq`, `stock_code`, `urls`) for each headline word and stock, in index order.
-
-    A list too long for one row continues in the next ones, whose `opens_list` is false.
-    """
-    return posting_pieces(stored_headlines(lines, segmenter, clean))
+    """(`term`, `freq`, `stock_code`, `urls`) for each headline word and stock, in index order."""
+    return sort_postings(collect_postings(index_entries(lines, segmenter, clean)))
 
 
 def stock_term_counts(headlines: DataFrame) -> DataFrame:
@@ -49,4 +47,5 @@ def page_title_index(pages: DataFrame) -> DataFrame:
         .where("host <> '' AND contains(rest, '</title>')")
         .withColumn("terms", lower_case_words(F.substring_index("rest", "</title>", 1)))
     )
-    return collect_postings(occurrences(titled), key="host").select("term", "host", "freq", "urls")
+    entries = occurrences(materialize(titled.select("host", "url", "terms")))
+    return collect_postings(entries, key="host").select("term", "host", "freq", "urls")

@@ -20,12 +20,9 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count and the URLs of every headline word and stock, in index order.
-
-    A list too long for one row gets a row per URL, each repeating its word, count and stock.
-    """
+    """The count and the URLs of every headline word and stock, in index order."""
     corpus = Corpus(spark, data_dir)
-    return join_urls(index_plans.inverted_index(corpus.lines, corpus.segmenter)).drop("opens_list")
+    return join_urls(index_plans.inverted_index(corpus.lines, corpus.segmenter))
 
 
 def read_news_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlex.operators import counts, postings, records, segmenter
 from tickerlex.plans.corpus import Corpus
-from tickerlex.plans.inverted_index import inverted_index
+from tickerlex.plans.inverted_index import index_entries
 from tickerlex.plans.word_count import line_words, word_count
 from tickerlex.runtime.scratch import scratch_path
 from tickerlex.sources import lines, result_files
@@ -91,8 +91,9 @@ def count_terms_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole URL list of every headline word and stock, unordered."""
-    tokens = segmenter.occurrences(Corpus(spark, data_dir).headlines)
-    return postings.join_urls(postings.collect_postings(tokens))
+    corpus = Corpus(spark, data_dir)
+    entries = index_entries(corpus.lines, corpus.segmenter)
+    return postings.join_urls(postings.collect_postings(entries))
 
 
 def sort_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,8 @@ def write_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of a freshly written index file."""
     corpus, path = Corpus(spark, data_dir), scratch_path(spark, "index")
-    result_files.write_postings(inverted_index(corpus.lines, corpus.segmenter), path)
+    pieces = postings.posting_pieces(index_entries(corpus.lines, corpus.segmenter))
+    result_files.write_posting_pieces(pieces, path)
     return lines.read_numbered_lines(spark, path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Sequence
 
@@ -27,6 +28,9 @@ class Location:
     def parent(self) -> Location:
         return Location(self._spark, self._fs.makeQualified(self._path).getParent().toString())
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
@@ -63,21 +67,36 @@ class Location:
         finally:
             stream.close()
 
-    def concatenate(self, parts: Sequence[Location]) -> None:
-        """Create this file from `parts`, non-empty files in the same folder, in order.
-
-        HDFS only relinks the parts' blocks. Other file systems copy them through a small buffer.
-        """
-        can_concat = self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
-        target = self._fs.create(self._path, False)
-        try:
-            if not can_concat:
-                for part in parts:
-                    part._copy_into(target)
-        finally:
-            target.close()
-        if can_concat and parts:
-            self._fs.concat(self._path, self._array("fs.Path", [part._path for part in parts]))
+    def with_ending(self, text: str) -> Location:
+        """Turn this file into a new one that ends with `text`. It must relink or be mounted."""
+        extended = Location(self._spark, f"{self}.extended")
+        if self.can_relink():
+            ending = Location(self._spark, f"{self}.ending")
+            ending.write_text(text)
+            extended.relink([self, ending])
+        else:
+            # Under its new name the file is no longer held to Hadoop's checksum of the old bytes.
+            os.rename(self.mounted_path(), extended.mounted_path())
+            with open(extended.mounted_path(), "ab") as file:
+                file.write(text.encode())
+        return extended
+
+    def mounted_path(self) -> str | None:
+        """The path for the operating system, if it lies on a mounted file system."""
+        address = self._fs.makeQualified(self._path).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
+    def has_checksum_file(self) -> bool:
+        """Whether Hadoop keeps this file's checksums beside it, as it does on a mount."""
+        return (self.parent / f".{self._path.getName()}.crc").exists()
+
+    def can_relink(self) -> bool:
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def relink(self, parts: Sequence[Location]) -> None:
+        """Create this file from the blocks of `parts`, non-empty files in the same folder."""
+        self.write_text("")
+        self._fs.concat(self._path, self._array("fs.Path", [part._path for part in parts]))
 
     def move_to(self, target: Location, *, replace: bool = False) -> None:
         """Rename this path in one step. An existing target is an error unless `replace` is set."""
@@ -85,13 +104,6 @@ class Location:
         context = self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
         context.rename(self._path, target._path, self._array("fs.Options$Rename", [option]))
 
-    def _copy_into(self, target) -> None:
-        stream = self._fs.open(self._path)
-        try:
-            stream.transferTo(target)
-        finally:
-            stream.close()
-
     def _hadoop(self, class_name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")
 

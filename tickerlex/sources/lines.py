@@ -1,25 +1,24 @@
-"""Text files as tables of lines, and ordered tables as text files."""
+"""Text files as tables of lines."""
 
-import re
+from collections.abc import Sequence
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlex.functions.text import BYTE_ORDER_MARK
-from tickerlex.runtime.filesystem import Location
 from tickerlex.runtime.partitioning import broadcast_if_small
 from tickerlex.runtime.scratch import materialize
 
 REPLACEMENT_CHARACTER = "\ufffd"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a UTF-8 text file, or all files below a folder, as one `raw_line` per row.
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read UTF-8 text files, or all files below folders, as one `raw_line` per row.
 
     Lines end at LF, CR LF or CR. Hidden files are skipped and invalid bytes become U+FFFD.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True)
+    lines = spark.read.text(paths if isinstance(paths, str) else [*paths], recursiveFileLookup=True)
     return lines.selectExpr("make_valid_utf8(value) AS raw_line")
 
 
@@ -48,52 +47,23 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read one text file as (`line_no`, `line_text`), in parallel.
+    """Read a text file, or a folder's files in name order, in parallel: (`line_no`, `line_text`).
 
     The lines are stored with their split and a number that is consecutive within it. How a file is
     split depends on the executors alive at the time, so it cannot simply be read twice.
     """
+    split = ["file_name", "file_block_start"]
     lines = materialize(
         spark.read.text(path).selectExpr(
             "value AS line_text",
-            "_metadata.file_block_start AS split",
+            *(f"_metadata.{name}" for name in split),
             "monotonically_increasing_id() AS id",
         )
     )
-    splits = lines.groupBy("split").agg(F.count("*").alias("n_lines"), F.max("id").alias("last_id"))
+    splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("id").alias("last_id"))
     # One row per split, which is no more than Spark itself keeps in order to schedule the scan.
-    splits = splits.toArrow().sort_by("split")
+    splits = splits.toArrow().sort_by([(name, "ascending") for name in split])
     splits = splits.append_column("last_line", pc.cumulative_sum(splits["n_lines"]))
-    return lines.join(broadcast_if_small(spark.createDataFrame(splits)), "split").selectExpr(
+    return lines.join(broadcast_if_small(spark.createDataFrame(splits)), split).selectExpr(
         "last_line - (last_id - id) AS line_no", "line_text"
     )
-
-
-def publish_text(pieces: DataFrame, path: str, separator: str = "\n", ending: str = "") -> None:
-    """Write an ordered column of strings as the single file `path`, replacing an earlier file.
-
-    Each piece is followed by `separator`, and a non-empty file by `ending`. Tasks write their parts
-    in parallel to a hidden folder next to `path`. The parts are then concatenated and renamed, so a
-    failure at any point leaves the earlier file as it was.
-    """
-    target = Location(pieces.sparkSession, path)
-    if target.is_folder():
-        raise IsADirectoryError(f"{path} is a folder; the output must be a file")
-    staging = target.parent.new_folder("_staging")
-    try:
-        pieces.write.mode("append").text(str(staging), compression="none", lineSep=separator)
-        names = sorted(staging.names(), key=_numbers_in)
-        parts = [part for name in names if (part := staging / name).size() > 0]
-        if parts and ending:
-            parts.append(staging / "ending")
-            parts[-1].write_text(ending)
-        whole = staging / "whole"
-        whole.concatenate(parts)
-        whole.move_to(target, replace=True)
-    finally:
-        staging.remove()
-
-
-def _numbers_in(name: str) -> list[int]:
-    """Orders part files even beyond the five digits that Spark pads their numbers to."""
-    return [int(digits) for digits in re.findall(r"\d+", name)]

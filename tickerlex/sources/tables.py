@@ -1,7 +1,13 @@
 """The input tables and their declared schemas."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Where the word lists are taken from when a job is given none.
+DICTIONARY_SETTING = "spark.tickerlex.dictionary"
+STOP_WORDS_SETTING = "spark.tickerlex.stopWords"
+
 SCHEMAS = {
     "news_lines": "line_id bigint, feed string, fetched_at timestamp_ntz, raw_line string",
     "news_files": "file_id bigint, file_name string, file_bytes binary",
@@ -37,3 +43,23 @@ def read_word_list(spark: SparkSession, path: str | None) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select("term")
     return spark.read.text(path).selectExpr("make_valid_utf8(value) AS term")
+
+
+def configured_word_lists(
+    spark: SparkSession, dictionary_path: str | None = None, stop_words_path: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The dictionary and the stop list at these paths, or else at those in the session's settings.
+
+    A list that is named nowhere is empty, with a warning.
+    """
+
+    def word_list(path: str | None, setting: str, consequence: str) -> DataFrame:
+        path = path or spark.conf.get(setting, None) or None
+        if path is None:
+            warnings.warn(f"No list is given and {setting} is unset: {consequence}", stacklevel=3)
+        return read_word_list(spark, path)
+
+    return (
+        word_list(dictionary_path, DICTIONARY_SETTING, "every Han character counts as a word"),
+        word_list(stop_words_path, STOP_WORDS_SETTING, "no stop word is left out"),
+    )

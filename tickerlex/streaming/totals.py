@@ -11,7 +11,7 @@ from tickerlex.maintenance.revisions import (
     revised_versions,
 )
 from tickerlex.operators.counts import DEFAULT_MIN_FREQUENCY, min_frequency
-from tickerlex.operators.postings import PAIR, url_list
+from tickerlex.operators.postings import PAIR, collect_postings
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.plans.inverted_index import cut_headlines
 from tickerlex.plans.word_count import line_words
@@ -59,8 +59,7 @@ class IndexStream(StreamJob):
         return {INDEX_ENTRIES: words.selectExpr(*PAIR, "url", "1L AS freq")}
 
     def result(self) -> DataFrame:
-        entries = self.store.read(INDEX_ENTRIES)
-        return entries.groupBy(*PAIR).agg(F.sum("freq").alias("freq"), url_list().alias("urls"))
+        return collect_postings(self.store.read(INDEX_ENTRIES)).select(*PAIR, "freq", "urls")
 
 
 class RevisedCountsStream(StreamJob):
