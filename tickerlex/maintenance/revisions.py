@@ -45,10 +45,13 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["line_id"], [F.desc("revised_at"), F.desc("revision_id")])
 
 
+# Lines are numbered as they are loaded, so a batch falls into a few ranges of a million ids.
 APPLIED_VERSIONS = Table(
     "applied_versions",
     "line_id bigint, revised_at timestamp_ntz, revision_id bigint, raw_line string",
     latest_versions,
+    partition_by="pmod(shiftright(line_id, 20), 4096)",
+    sort_by="line_id",
 )
 WORD_COUNTS = Table("word_counts", "term string, freq bigint", net_counts)
 STOCK_COUNTS = Table("stock_counts", "term string, stock_code string, freq bigint", net_counts)
@@ -95,7 +98,8 @@ class RevisableCount:
         def same_lines(others: DataFrame) -> DataFrame:
             return others.join(ids, "line_id", "left_semi")
 
-        current = self.store.read(APPLIED_VERSIONS, same_lines)
+        touched = APPLIED_VERSIONS.partitions_of(incoming)
+        current = self.store.read(APPLIED_VERSIONS, same_lines, touched)
         if counted is not None:
             current = latest_versions(current.unionByName(same_lines(counted)))
         current = current.selectExpr(

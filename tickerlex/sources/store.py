@@ -32,7 +32,7 @@ class Table:
     """What a stored table holds and how new rows combine with it.
 
     `merge` reduces rows with equal keys to one, or to none, and must give the same result however
-    the rows are grouped. A table without it is append-only. `partition_by` names a string column
+    the rows are grouped. A table without it is append-only. `partition_by` is a SQL expression
     with few, path-safe values, such as a month. Each file is ordered by `sort_by`, so that a range
     filter on that column skips most of its pages.
     """
@@ -47,6 +47,10 @@ class Table:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        values = rows.selectExpr(f"string({self.partition_by})").distinct()
+        return {row[0] for row in values.collect()}
+
 
 class Part(NamedTuple):
     """The files that one commit wrote for a table, or for one partition of it."""
@@ -144,7 +148,7 @@ class Store:
         rows, touched = rows.select(*table.columns), [None]
         if table.partition_by:
             rows = materialize(rows)
-            touched = [row[0] for row in rows.select(table.partition_by).distinct().collect()]
+            touched = table.partitions_of(rows)
         parts = self._parts.get(table.name, [])
         rewritten = []
         for partition in touched:
@@ -168,12 +172,13 @@ class Store:
         folder = Location(self.spark, f"{self.path}/data").new_folder(table.name)
         self._own_folders.append(folder)
         rows = rows.to(StructType.fromDDL(table.schema))
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(table.sort_by)
+        order = [table.sort_by] if table.sort_by else []
         if not table.partition_by:
+            rows = rows.sortWithinPartitions(order) if order else rows
             rows.write.parquet(str(folder), mode="append")
             return [Part(folder.name, None, folder.size())]
-        rows = rows.withColumn("partition", F.col(table.partition_by))
+        rows = rows.withColumn("partition", F.expr(table.partition_by))
+        rows = rows.hint("rebalance", "partition").sortWithinPartitions("partition", *order)
         rows.write.parquet(str(folder), mode="append", partitionBy="partition")
         return [
             Part(folder.name, name.removeprefix("partition="), (folder / name).size())

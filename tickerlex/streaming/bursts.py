@@ -5,7 +5,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.operators.counts import frequency_order, grand_total, net_counts
+from tickerlex.operators.counts import frequency_order, net_counts
 from tickerlex.operators.ranking import first_per_key
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.plans.inverted_index import cut_headlines
@@ -18,18 +18,26 @@ MAX_GAP = "INTERVAL 60 MINUTES"
 
 _BURST = ["stock_code", "burst_start"]
 
+
+def _week(time: str) -> str:
+    return f"int(floor(unix_date(date({time})) / 7))"
+
+
 # A row is withdrawn by adding it again with a negative count, and the two cancel when merged.
+# A burst is stored under every week in which a new record could touch it.
 BURSTS = Table(
     "bursts",
     "stock_code string, burst_start timestamp_ntz, burst_end timestamp_ntz, n_records bigint,"
-    " top_term string, sign bigint",
+    " top_term string, sign bigint, week int",
     functools.partial(net_counts, count="sign"),
+    partition_by="week",
     sort_by="burst_end",
 )
 BURST_TERMS = Table(
     "burst_terms",
     "stock_code string, burst_start timestamp_ntz, term string, freq bigint",
     net_counts,
+    partition_by=_week("burst_start"),
     sort_by="burst_start",
 )
 
@@ -38,7 +46,8 @@ class BurstStream(StreamJob):
     """Keeps every burst with its word counts, since a late record may extend or join any of them.
 
     Each minute with new records is a small burst of its own. It is fused with the stored bursts
-    that it touches, and those are withdrawn.
+    that it touches, and those are withdrawn. A batch reads only the weeks of its own records and of
+    the starts of those bursts, however late a record is.
     """
 
     def __init__(self, store: Store, segmenter: Segmenter, min_records: int = 3):
@@ -59,38 +68,39 @@ class BurstStream(StreamJob):
         terms = materialize(_fused_terms(pieces, piece_terms))
         bursts = _fused_bursts(pieces, terms)
         withdrawn = old_bursts.selectExpr(*bursts.columns, "-1L AS sign")
+        weeks = f"sequence({_week(f'burst_start - {MAX_GAP}')}, {_week(f'burst_end + {MAX_GAP}')})"
+        signed = bursts.selectExpr("*", "1L AS sign").union(withdrawn)
         return {
-            BURSTS: bursts.selectExpr("*", "1L AS sign").union(withdrawn),
+            BURSTS: signed.selectExpr("*", f"explode({weeks}) AS week"),
             BURST_TERMS: terms.unionByName(old_terms.withColumn("freq", F.negative("freq"))),
         }
 
     def result(self) -> DataFrame:
-        return self.store.read(BURSTS).where(f"n_records >= {self.min_records:d}").drop("sign")
+        wanted = f"week = {_week('burst_start')} AND n_records >= {self.min_records:d}"
+        return self.store.read(BURSTS, lambda rows: rows.where(wanted)).drop("sign", "week")
 
     def _new_and_nearby(self, headlines: DataFrame) -> DataFrame:
-        """The batch's minutes, and the stored bursts within reach of each stock's span of them."""
+        """The batch's minutes, and the stored bursts within reach of a stock's span in a week."""
         minutes = headlines.groupBy(*_BURST).agg(F.count("*").alias("n_records"))
         spans = materialize(
-            headlines.groupBy(F.col("stock_code").alias("code")).agg(
+            headlines.groupBy("stock_code", F.expr(_week("burst_start")).alias("week")).agg(
                 F.expr(f"min(burst_start) - {MAX_GAP} AS since"),
                 F.expr(f"max(burst_start) + {MAX_GAP} AS until"),
             )
         )
-        within_reach = F.expr("stock_code = code AND burst_end >= since AND burst_start <= until")
-        recent = F.col("burst_end") >= grand_total(spans, "min(since)")
-        spans = broadcast_if_small(spans)
-        nearby = self.store.read(
-            BURSTS, lambda rows: rows.where(recent).join(spans, within_reach, "left_semi")
-        )
-        return minutes.selectExpr("*", "burst_start AS burst_end", "true AS is_new").unionByName(
-            nearby.selectExpr("* EXCEPT (sign)", "false AS is_new"), allowMissingColumns=True
-        )
+
+        def within_reach(bursts: DataFrame) -> DataFrame:
+            spanned = bursts.join(broadcast_if_small(spans), ["stock_code", "week"])
+            return spanned.where("burst_end >= since AND burst_start <= until")
+
+        nearby = self.store.read(BURSTS, within_reach, BURSTS.partitions_of(spans))
+        nearby = nearby.selectExpr("* EXCEPT (sign, week)", "false AS is_new").distinct()
+        new = minutes.selectExpr("*", "burst_start AS burst_end", "true AS is_new")
+        return new.unionByName(nearby, allowMissingColumns=True)
 
     def _terms_of(self, bursts: DataFrame) -> DataFrame:
-        recent = F.col("burst_start") >= grand_total(bursts, "min(burst_start)")
-        return self.store.read(
-            BURST_TERMS, lambda rows: rows.where(recent).join(bursts, _BURST, "left_semi")
-        )
+        weeks = BURST_TERMS.partitions_of(bursts)
+        return self.store.read(BURST_TERMS, lambda df: df.join(bursts, _BURST, "left_semi"), weeks)
 
 
 def _fuse(pieces: DataFrame) -> DataFrame:
