@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.functions.text import han_runs
+from tickerlex.functions.text import han_runs, is_han, word_runs
 from tickerlex.operators.counts import frequency_order
 from tickerlex.operators.ranking import first_per_key, top_k
 from tickerlex.operators.segmenter import Segmenter, flagged_occurrences
 from tickerlex.runtime.scratch import materialize
 
+_MAX_TOKENS = 5
+
 
 def prefix_suggestions(counts: DataFrame, k: int = 5) -> DataFrame:
     """The `k` most frequent completions of every beginning of a counted `term`."""
@@ -19,12 +21,39 @@ def prefix_suggestions(counts: DataFrame, k: int = 5) -> DataFrame:
     return best.select("prefix", "rank_no", "term", "freq")
 
 
+def corrected_searches(counts: DataFrame, searches: DataFrame, segmenter: Segmenter) -> DataFrame:
+    """(`search_id`, `term`, `suggestion`, `freq`) for the misspelt stretches of each `search_text`.
+
+    A misspelt Han word is not in the dictionary and falls apart when cut. So besides each word,
+    every stretch of up to five tokens around a stray character is tried, and so is its whole run.
+    A stretch inside a longer one that has a suggestion is left out.
+    """
+    runs = searches.select("search_id", F.explode(word_runs("search_text")).alias("run"))
+    runs = segmenter.terms(segmenter.tokens(runs.distinct(), "run"), "run", keep_gaps=True)
+    sizes = f"array_union(sequence(1, least(size(tokens), {_MAX_TOKENS})), array(size(tokens)))"
+    stretches = (
+        runs.selectExpr("*", f"explode({sizes}) AS n")
+        .selectExpr("*", "explode(sequence(1, size(tokens) - n + 1)) AS start")
+        .where("exists(slice(terms, start, n), term -> (n = 1) <> (length(term) = 1))")
+        .selectExpr("* EXCEPT (tokens, terms)", "array_join(slice(tokens, start, n), '') AS term")
+    )
+    earlier = "PARTITION BY search_id, run ORDER BY start, n DESC ROWS BETWEEN UNBOUNDED PRECEDING"
+    return (
+        spelling_suggestions(counts, stretches)
+        .selectExpr("*", f"max(start + n) OVER ({earlier} AND 1 PRECEDING) AS covered_until")
+        .where("covered_until IS NULL OR covered_until < start + n")
+        .select("search_id", "term", "suggestion", "freq")
+        .distinct()
+    )
+
+
 def spelling_suggestions(counts: DataFrame, terms: DataFrame) -> DataFrame:
     """For each searched `term` that was never counted, the most frequent word one edit away.
 
     Words meet on patterns with '?' for one character. Each pattern is reduced to its best word
     first, so a searched word is never compared with all the words that resemble it. A single
-    character resembles every other and gets no suggestion.
+    character resembles every other and gets no suggestion. In unspaced Han text, a character before
+    or after a word is its neighbour and no typo.
     """
     counts = materialize(counts)
     missing = terms.where("length(term) > 1").join(counts, "term", "left_anti")
@@ -38,7 +67,9 @@ def spelling_suggestions(counts: DataFrame, terms: DataFrame) -> DataFrame:
     )
     known = counts.selectExpr("*", f"explode(array_append({replaced}, term)) AS pattern")
     best = first_per_key(known, ["pattern"], frequency_order())
-    near = missing.selectExpr("*", f"explode({replaced} || {inserted} || {deleted}) AS pattern")
+    shortened = F.when(is_han("term"), F.expr(f"slice({deleted}, 2, length(term) - 2)"))
+    patterns = F.concat(F.expr(replaced), F.expr(inserted), shortened.otherwise(F.expr(deleted)))
+    near = missing.withColumn("pattern", F.explode(patterns))
     options = near.join(best.withColumnRenamed("term", "suggestion"), "pattern").drop("pattern")
     chosen = first_per_key(options, terms.columns, [F.desc("freq"), "suggestion"])
     return chosen.select(*terms.columns, "suggestion", "freq")

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlex.operators.counts import with_totals
+from tickerlex.operators.counts import count_terms, with_totals
+from tickerlex.operators.ranking import first_per_key
 from tickerlex.runtime.partitioning import broadcast_if_small
 from tickerlex.runtime.scratch import materialize
 
 _NEVER = 2**31 - 1
+_MAX_PUSHED_TERMS = 10_000
 
 
 def match_nearby(index: DataFrame, terms: DataFrame, max_between: int = 2) -> DataFrame:
@@ -17,10 +19,42 @@ def match_nearby(index: DataFrame, terms: DataFrame, max_between: int = 2) -> Da
     `n_between` counts the other tokens in the shortest stretch that holds all the words.
     """
     wanted = materialize(with_totals(terms, ["search_id"], "count(*) AS n_terms"))
+    hits = materialize(_hits(index, terms.select("term").distinct()))
+    single = hits.join(broadcast_if_small(wanted.where("n_terms = 1")), "term")
+    several = _shortest_stretches(_beside_rarest_word(hits, wanted.where("n_terms > 1")))
+    return (
+        single.selectExpr("search_id", "line_id", "0 AS n_between")
+        .distinct()
+        .union(several.where(f"n_between <= {max_between:d}"))
+    )
+
+
+def _hits(index: DataFrame, words: DataFrame) -> DataFrame:
+    """The positions of `words`. A short list goes into the scan, which then skips row groups."""
+    index = index.select("term", "line_id", "pos")
+    listed = [row.term for row in words.take(_MAX_PUSHED_TERMS + 1)]
+    if len(listed) <= _MAX_PUSHED_TERMS:
+        return index.where(F.col("term").isin(listed))
+    return index.join(broadcast_if_small(words), "term", "left_semi")
+
+
+def _beside_rarest_word(hits: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each search's hits, in only the headlines that have its rarest word."""
+    counted = wanted.join(count_terms(hits), "term", "left")
+    rarest = first_per_key(counted, ["search_id"], [F.asc_nulls_first("freq"), "term"])
+    headlines = hits.join(broadcast_if_small(materialize(rarest)), "term")
+    return (
+        headlines.select("search_id", "line_id")
+        .distinct()
+        .join(broadcast_if_small(wanted), "search_id")
+        .join(hits, ["line_id", "term"])
+    )
+
+
+def _shortest_stretches(hits: DataFrame) -> DataFrame:
     headline = Window.partitionBy("search_id", "line_id")
     same_word = Window.partitionBy("search_id", "line_id", "term").orderBy("pos")
     earlier = headline.orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    hits = index.join(broadcast_if_small(wanted), "term")
     hits = hits.repartition("search_id", "line_id").withColumns(
         {
             "first_pos": F.min("pos").over(same_word),
@@ -38,5 +72,4 @@ def match_nearby(index: DataFrame, terms: DataFrame, max_between: int = 2) -> Da
         stretches.where(f"n_found = n_terms AND end < {_NEVER}")
         .groupBy("search_id", "line_id")
         .agg(F.expr("int(min(end - pos + 1 - n_terms)) AS n_between"))
-        .where(f"n_between <= {max_between:d}")
     )

@@ -42,7 +42,8 @@ def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search, every headline with at most two other tokens among its words.
 
-    It is answered from the stored positional index, which is published first.
+    It is answered from the stored positional index, which is published first. A search's stock
+    code and excluded words play no part.
     """
     corpus, store = Corpus(spark, data_dir), scratch_store(spark)
     publish_term_positions(corpus.lines, corpus.segmenter, store)
@@ -53,8 +54,8 @@ def search_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each searched word that no headline has, the likeliest word that was meant."""
     corpus = Corpus(spark, data_dir)
-    terms = scoring.search_terms(corpus.table("saved_searches"), corpus.segmenter)
-    return lookups.spelling_suggestions(count_terms(occurrences(corpus.headlines)), terms)
+    counts = count_terms(occurrences(corpus.headlines))
+    return lookups.corrected_searches(counts, corpus.table("saved_searches"), corpus.segmenter)
 
 
 def prefix_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

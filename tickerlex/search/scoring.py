@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.operators.counts import count_terms_by, grand_total
+from tickerlex.operators.counts import count_terms_by
 from tickerlex.operators.ranking import top_k
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.runtime.partitioning import broadcast_if_small
@@ -41,19 +41,14 @@ def top_articles(articles: DataFrame, terms: DataFrame, k: int = 10) -> DataFram
         .groupBy("term", "url", "length")
         .agg(F.count("*").alias("freq"))
     )
-    holding = materialize(postings.groupBy("term").agg(F.count("*").alias("n_holding")))
-    rarity = "ln(1 + (n_articles - n_holding + 0.5D) / (n_holding + 0.5D))"
-    norm = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / mean_length)"
+    holding = materialize(terms.join(postings.groupBy("term").count(), "term"))
+    n_articles, mean_length = articles.selectExpr("count(*)", "nvl(avg(length), 1)").first()
+    rarity = f"ln(1 + ({n_articles} - count + 0.5D) / (count + 0.5D))"
+    norm = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / {mean_length}D)"
     scores = (
         postings.join(broadcast_if_small(holding), "term")
-        .withColumn("n_articles", grand_total(articles, "count(*)"))
-        .withColumn("mean_length", grand_total(articles, "avg(length)"))
-        .selectExpr(
-            "term", "url", f"{rarity} * ({BM25_K1}D + 1) * freq / (freq + {norm}) AS weight"
-        )
-        .join(terms, "term")
         .groupBy("search_id", "url")
-        .agg(F.sum("weight").alias("score"))
+        .agg(F.expr(f"sum({rarity} * ({BM25_K1}D + 1) * freq / (freq + {norm})) AS score"))
     )
     best = top_k(scores, k, ["search_id"], [F.round("score", 6).desc(), "url"])
     return best.select("search_id", "rank_no", "url", "score")

@@ -5,6 +5,7 @@ from tickerlex.plans.sql import (
     STOCK_COUNTS,
     TERMS,
     TOKENS,
+    WORD_RUN,
     matches_in,
     terms_of,
     tokens_of,
@@ -60,17 +61,37 @@ SEARCH_NEARBY_SQL = f"""
 # DuckDB's own edit distance counts bytes, so edits are spelled out by character here.
 SEARCH_SPELLING_SUGGESTIONS_SQL = f"""
     WITH counts AS MATERIALIZED (SELECT term AS word, count(*) AS freq FROM {TERMS} GROUP BY term),
-    missing AS MATERIALIZED (
-        SELECT * FROM {WANTED} WHERE length(term) > 1 AND term NOT IN (SELECT word FROM counts)
+    runs AS (
+        SELECT DISTINCT search_id, unnest(regexp_extract_all(search_text, '{WORD_RUN}')) AS typed
+        FROM saved_searches
+    ), tokens AS MATERIALIZED (
+        SELECT search_id, typed, pos, term, max(pos) OVER (PARTITION BY search_id, typed) AS n,
+            coalesce(term IN (FROM stop_terms), false) AS is_stop
+        FROM {tokens_of("runs", "typed")}
+    ), stretches AS (
+        SELECT search_id, typed, a.pos AS low, b.pos AS high,
+            string_agg(t.term, '' ORDER BY t.pos) AS term
+        FROM tokens AS a JOIN tokens AS b USING (search_id, typed)
+        JOIN tokens AS t USING (search_id, typed)
+        WHERE t.pos BETWEEN a.pos AND b.pos AND (b.pos - a.pos < 5 OR b.pos - a.pos + 1 = t.n)
+        GROUP BY ALL HAVING bool_or(NOT t.is_stop AND (a.pos = b.pos) <> (length(t.term) = 1))
+    ), missing AS MATERIALIZED (FROM stretches WHERE term NOT IN (SELECT word FROM counts)),
+    corrected AS MATERIALIZED (
+        FROM missing JOIN counts ON abs(length(term) - length(word)) <= 1 AND list_bool_or([
+            left(term, i) = left(word, i)
+            AND substr(term, i + 1 + (length(term) >= length(word))::INT)
+                = substr(word, i + 1 + (length(word) >= length(term))::INT)
+            FOR i IN range(length(term) + 1)
+        ])
+        WHERE NOT (term SIMILAR TO '[一-龥]+' AND length(word) < length(term)) OR list_contains(
+            [left(term, i) || substr(term, i + 2) FOR i IN range(1, length(term) - 1)], word)
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY search_id, typed, low, high ORDER BY freq DESC, word)
     )
-    SELECT search_id, term, word AS suggestion, freq
-    FROM missing JOIN counts ON abs(length(term) - length(word)) <= 1 AND list_bool_or([
-        left(term, i) = left(word, i)
-        AND substr(term, i + 1 + (length(term) >= length(word))::INT)
-            = substr(word, i + 1 + (length(word) >= length(term))::INT)
-        FOR i IN range(length(term) + 1)
-    ])
-    QUALIFY row_number() OVER (PARTITION BY search_id, term ORDER BY freq DESC, word) = 1
+    SELECT DISTINCT search_id, term, word AS suggestion, freq FROM corrected AS c
+    WHERE NOT EXISTS (
+        FROM corrected WHERE search_id = c.search_id AND typed = c.typed
+            AND low <= c.low AND high >= c.high AND high - low > c.high - c.low)
 """
 
 SEARCH_TOP_STOCKS_SQL = f"""
