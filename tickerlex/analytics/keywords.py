@@ -52,19 +52,18 @@ def term_directory(headlines: DataFrame) -> DataFrame:
 def tf_idf(headlines: DataFrame) -> DataFrame:
     """Weigh each word of each stock by `score = freq * ln(all stocks / n_stocks with the word)`.
 
-    `term_id` is a number unique to the word within this result.
+    `term_id` is the word's 64-bit hash.
     """
     counts = materialize(count_terms_by(occurrences(headlines)))
     terms = materialize(
         counts.groupBy("term")
         .agg(F.count("*").alias("n_stocks"))
         .withColumn("all_stocks", grand_total(counts, "count(DISTINCT stock_code)"))
-        .withColumn("term_id", F.monotonically_increasing_id())
     )
     return counts.join(terms, "term", "left").selectExpr(
         "stock_code",
         "term",
-        "term_id",
+        "xxhash64(term) AS term_id",
         "freq",
         "n_stocks",
         "freq * ln(all_stocks / n_stocks) AS score",

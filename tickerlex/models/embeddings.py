@@ -1,52 +1,50 @@
-"""Word vectors learned from the headlines, and each word's nearest neighbours among them."""
+"""Word vectors learned from the headlines, and each word's nearest neighbours among them.
 
-import math
+The vectors factorise how much more often than by chance words stand near each other (Levy and
+Goldberg, NIPS 2014). Alternating least squares keeps them distributed, so no word is left out to
+make a model fit in one process.
+"""
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.models.features import SEED
-from tickerlex.operators.counts import count_terms
-from tickerlex.operators.segmenter import occurrences
-from tickerlex.operators.vectors import nearest_neighbours, unit_length
+from tickerlex.models.features import SEED, factor_blocks, numbered
+from tickerlex.operators.cosine_buckets import approximate_neighbours
 from tickerlex.runtime.scratch import materialize
 
-VECTOR_SIZE = 48
-# Dense vectors are short, so a task can take more of them than of sparse ones.
-_BLOCK_SIZE = 1024
-
-
-def word_vectors(headlines: DataFrame, min_freq: int = 5, one_in: int = 100_000) -> DataFrame:
-    """Skip-gram vectors as (`id`, `feature`, `weight`) rows, `id` being the word.
-
-    A word needs `min_freq` occurrences and one in `one_in` of them all. At most `one_in` words
-    can have that, which bounds the model that is broadcast during training.
-    """
-    spark = headlines.sparkSession
-    sentences = materialize(headlines.select("terms").distinct())
-    counts = count_terms(occurrences(sentences))
-    total, highest = counts.selectExpr("coalesce(sum(freq), 0)", "coalesce(max(freq), 0)").first()
-    min_count = max(min_freq, math.ceil(total / one_in))
-    if highest < min_count:
-        return spark.createDataFrame([], "id string, feature int, weight double")
-    model = Word2Vec(
-        inputCol="terms",
-        vectorSize=VECTOR_SIZE,
-        minCount=min_count,
-        numPartitions=spark.sparkContext.defaultParallelism,
-        maxIter=3,
-        stepSize=0.1,
-        seed=SEED,
-    ).fit(sentences)
-    return model.getVectors().select(
-        F.col("word").alias("id"),
-        F.posexplode(vector_to_array("vector")).alias("feature", "weight"),
+VECTOR_SIZE = 32
+WINDOW = 3
+
+
+def word_vectors(headlines: DataFrame) -> DataFrame:
+    """(`id`, `vector`) for every word that shares a title with another, `id` being the word."""
+    following = (
+        headlines.selectExpr("terms", "posexplode(terms) AS (index, a)")
+        .selectExpr("a", f"explode(slice(terms, index + 2, {WINDOW})) AS b")
+        .where("a <> b")
+        .groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+        .count()
+    )
+    pairs = materialize(following).selectExpr("stack(2, low, high, high, low) AS (a, b)", "count")
+    n_pairs, total = pairs.selectExpr("count(*)", "sum(count)").first()
+    if n_pairs == 0:
+        return headlines.sparkSession.createDataFrame([], "id string, vector array<float>")
+    totals = materialize(pairs.groupBy("a").agg(F.sum("count").alias("n_a")))
+    words = materialize(totals.join(numbered(totals, "a", "user"), "a"))
+    association = f"ln(1 + count) * ln(1 + count * {total}D / n_a / n_b)"
+    ratings = (
+        pairs.join(words, "a", "left")
+        .join(words.toDF("b", "n_b", "item"), "b", "left")
+        .selectExpr("user", "item", f"{association} AS rating")
     )
+    als = ALS(rank=VECTOR_SIZE, implicitPrefs=True, alpha=5.0, maxIter=5, seed=SEED)
+    model = als.setNumBlocks(factor_blocks(n_pairs)).fit(ratings)
+    factors = model.userFactors.toDF("user", "vector")
+    return materialize(factors.join(words, "user").selectExpr("a AS id", "vector"))
 
 
 def word_neighbours(headlines: DataFrame, k: int = 5) -> DataFrame:
-    """(`term`, `rank_no`, `neighbour`, `cosine`): the `k` words closest to each frequent word."""
-    neighbours = nearest_neighbours(unit_length(word_vectors(headlines)), k, _BLOCK_SIZE)
+    """(`term`, `rank_no`, `neighbour`, `cosine`): the `k` closest words found for each word."""
+    neighbours = approximate_neighbours(word_vectors(headlines), k, seed=SEED)
     return neighbours.withColumnsRenamed({"id": "term", "peer": "neighbour"})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from tickerlex.runtime.scratch import materialize
 from tickerlex.sources.store import Table
 
 MAX_ITERATIONS = 25
+# Every word is hashed to one of these, so the model has one size whatever the vocabulary.
+N_FEATURES = 2**16
 
 DAILY_TONE = Table(
     "daily_tone", "stock_code string, news_day date, n_records bigint, mean_tone double"
@@ -50,15 +52,13 @@ class HeadlineClassifier:
     @classmethod
     def train(cls, labelled: DataFrame, path: str) -> HeadlineClassifier:
         """Fit the 'train' rows of `with_known_label`, save the model at `path` and load it."""
-        examples = materialize(
-            _with_words(labelled.where("data_split = 'train'")).select("words", "known")
-        )
+        examples = materialize(labelled.where("data_split = 'train'").select("terms", "known"))
         n_examples = examples.count()
         if n_examples == 0:
             return cls(None)
         stages = [
             StringIndexer(inputCol="known", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", binary=True),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES, binary=True),
             # This penalty is a unit Gaussian prior on each weight, whatever the number of examples.
             LogisticRegression(
                 family="multinomial",
@@ -78,7 +78,7 @@ class HeadlineClassifier:
             )
         indexer, vectorizer, regression = self._model.stages
         classes = F.lit(indexer.labels)
-        return regression.transform(vectorizer.transform(_with_words(headlines))).select(
+        return regression.transform(vectorizer.transform(headlines)).select(
             *headlines.columns,
             F.get(classes, F.col("prediction").cast("int")).alias("predicted"),
             F.map_from_arrays(classes, vector_to_array("probability")).alias("chances"),
@@ -99,8 +99,3 @@ def daily_tone(scores: DataFrame) -> DataFrame:
     return scores.where("news_day IS NOT NULL").groupBy("stock_code", "news_day").agg(
         F.count("*").alias("n_records"), F.avg("tone_score").alias("mean_tone")
     )
-
-
-def _with_words(headlines: DataFrame) -> DataFrame:
-    # The empty word keeps the vocabulary from being empty when no title has any terms.
-    return headlines.selectExpr("*", "array_append(terms, '') AS words")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.analytics.stocks import listed_word_weights
-from tickerlex.models.features import SEED, sparse_vectors
+from tickerlex.models.features import SEED, in_fixed_layout, sparse_vectors
 from tickerlex.operators.counts import grand_total
 from tickerlex.operators.ranking import first_per_key, top_k
 from tickerlex.operators.vectors import unit_length
@@ -61,7 +61,7 @@ def cluster_stocks(headlines: DataFrame, listed_stocks: DataFrame, k: int = 20)
         clusters = points.selectExpr("id", "0 AS cluster_id")
     else:
         k_means = KMeans(k=k, distanceMeasure="cosine", maxIter=10, seed=SEED)
-        model = k_means.setPredictionCol("cluster_id").fit(points)
+        model = k_means.setPredictionCol("cluster_id").fit(in_fixed_layout(points))
         clusters = materialize(model.transform(points).select("id", "cluster_id"))
     n_terms = weights.groupBy("id").agg(F.count("*").alias("n_terms"))
     return _distances_to_means(vectors, clusters).join(n_terms, "id").selectExpr(

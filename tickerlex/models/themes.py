@@ -1,17 +1,21 @@
-"""Themes in the headlines, from a non-negative factorisation of the stock-by-word matrix.
+"""Themes in the headlines, found from the stock-by-word matrix without labels.
 
-A headline is too short to show a mix of themes, so words are pooled per stock. Alternating least
-squares keeps both factors distributed, so no single process has to hold the vocabulary.
+A headline is too short to show a mix of themes, so words are pooled per stock. The matrix is
+factorised, and stocks with like factors seed a theme. Each word is then shared among the themes by
+its weight in them, and a stock's mix is that of its words. The vocabulary stays distributed.
 """
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.analytics.keywords import tf_idf
-from tickerlex.models.features import SEED
+from tickerlex.models.features import SEED, factor_blocks, in_fixed_layout, numbered
 from tickerlex.operators.counts import with_totals
-from tickerlex.operators.ranking import number_rows, top_k
+from tickerlex.operators.ranking import top_k
 from tickerlex.runtime.scratch import materialize
 
 THEME_MIX_SCHEMA = "stock_code string, theme_id int, share double, leading_terms string"
@@ -20,53 +24,48 @@ THEME_MIX_SCHEMA = "stock_code string, theme_id int, share double, leading_terms
 _WEIGHT_PER_STOCK = 100
 
 
-def theme_mixes(
-    headlines: DataFrame, n_themes: int = 20, n_leading: int = 10, min_stocks: int = 5
-) -> DataFrame:
-    """One row per stock and theme in its mix. A stock's shares add up to 1.
+def theme_mixes(headlines: DataFrame, n_themes: int = 20, n_leading: int = 10) -> DataFrame:
+    """One row per theme in the mix of each stock that has a word. A stock's shares add up to 1.
 
-    `leading_terms` are the theme's strongest words. Only words used by at least `min_stocks`
-    stocks, but not by all, can show a theme. A stock without any such word has no rows.
+    All words take part. `leading_terms` are those both strong in a theme and peculiar to it.
     """
-    spark = headlines.sparkSession
-    weights = materialize(
-        tf_idf(headlines)
-        .where(f"n_stocks >= {min_stocks:d} AND score > 0")
-        .selectExpr("stock_code", "term", "(1 + ln(freq)) * score / freq AS weight")
+    # The constant keeps a word that every stock uses from weighing nothing.
+    weight = "(1 + ln(freq)) * (score / freq + 0.01D) AS weight"
+    weights = materialize(tf_idf(headlines).selectExpr("stock_code", "term", weight))
+    ratings = with_totals(weights, ["stock_code"], "sum(weight) AS total").selectExpr(
+        "stock_code", "term", f"{_WEIGHT_PER_STOCK} * weight / total AS rating"
     )
-    if weights.isEmpty():
-        return spark.createDataFrame([], THEME_MIX_SCHEMA)
-    stocks, terms = _numbered(weights, "stock_code", "user"), _numbered(weights, "term", "item")
-    ratings = (
-        with_totals(weights, ["stock_code"], "sum(weight) AS total")
-        .join(stocks, "stock_code", "left")
-        .join(terms, "term", "left")
-        .selectExpr("user", "item", f"{_WEIGHT_PER_STOCK} * weight / total AS rating")
-    )
-    als = ALS(
-        rank=n_themes, implicitPrefs=True, nonnegative=True, regParam=0.01, maxIter=9, seed=SEED
-    )
-    model = als.setNumBlocks(spark.sparkContext.defaultParallelism).fit(ratings)
+    n_ratings = weights.count()
+    if n_ratings == 0:
+        return headlines.sparkSession.createDataFrame([], THEME_MIX_SCHEMA)
 
-    words = materialize(_loadings(model.itemFactors, "item").join(terms, "item"))
-    masses = words.groupBy("theme_id").agg(F.sum("loading").alias("mass"))
-    strongest = top_k(words, n_leading, ["theme_id"], [F.desc("loading"), "term"])
+    seeded = weights.join(_seed_themes(materialize(ratings), n_ratings, n_themes), "stock_code")
+    strengths = materialize(seeded.groupBy("term", "theme_id").agg(F.expr("sum(weight) strength")))
+    words = with_totals(strengths, ["term"], "sum(strength) AS total").selectExpr(
+        "term", "theme_id", "strength", "strength / total AS membership"
+    )
+    typical = F.expr("round(strength * membership, 6)").desc()
+    strongest = top_k(words, n_leading, ["theme_id"], [typical, "term"])
     in_order = F.expr("sort_array(collect_list(struct(rank_no, term))).term")
     leading = strongest.groupBy("theme_id").agg(F.array_join(in_order, " ").alias("leading_terms"))
-    share = "loading * mass / sum(loading * mass) OVER (PARTITION BY stock_code)"
     return (
-        _loadings(model.userFactors, "user")
-        .join(stocks, "user")
-        .join(materialize(masses.join(leading, "theme_id")), "theme_id")
-        .selectExpr("stock_code", "theme_id", f"{share} AS share", "leading_terms")
+        ratings.join(words, "term")
+        .groupBy("stock_code", "theme_id")
+        .agg(F.expr(f"sum(rating * membership) / {_WEIGHT_PER_STOCK} AS share"))
+        .join(materialize(leading), "theme_id")
+        .select("stock_code", "theme_id", "share", "leading_terms")
     )
 
 
-def _numbered(weights: DataFrame, col: str, number: str) -> DataFrame:
-    numbered = number_rows(weights.select(col).distinct(), [col])
-    return materialize(numbered.selectExpr(col, f"int(rank_no) AS {number}"))
-
-
-def _loadings(factors: DataFrame, number: str) -> DataFrame:
-    rows = factors.selectExpr(f"id AS {number}", "posexplode(features) AS (theme_id, loading)")
-    return rows.where("loading > 0")
+def _seed_themes(ratings: DataFrame, n_ratings: int, n_themes: int) -> DataFrame:
+    """(`stock_code`, `theme_id`): k-means on the directions of the stocks' factors."""
+    stocks, terms = numbered(ratings, "stock_code", "user"), numbered(ratings, "term", "item")
+    als = ALS(rank=n_themes, implicitPrefs=True, regParam=0.01, maxIter=6, seed=SEED)
+    model = als.setNumBlocks(factor_blocks(n_ratings)).fit(
+        ratings.join(stocks, "stock_code", "left").join(terms, "term", "left")
+    )
+    factors = materialize(model.userFactors).select("id", array_to_vector("features").alias("raw"))
+    points = in_fixed_layout(Normalizer(inputCol="raw", outputCol="features").transform(factors))
+    clusters = KMeans(k=n_themes, predictionCol="theme_id", maxIter=10, seed=SEED).fit(points)
+    themes = clusters.transform(points).selectExpr("id AS user", "theme_id")
+    return materialize(themes.join(stocks, "user").drop("user"))

@@ -5,6 +5,8 @@ falls below a threshold, chosen to keep about `sketch_size` of them. All words u
 two sketches overlap in proportion to the two sets. A smaller set is kept whole and is exact.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,14 @@ from tickerlex.runtime.scratch import materialize
 
 # Gives a standard error near 0.02 for a similarity of one half.
 SKETCH_SIZE = 2048
-MIN_SIMILARITY = 0.5
-# An estimate has to reach only this, which leaves several standard errors of room for a true half.
+# This leaves several standard errors of room for a pair that truly shares half of its URLs.
 MIN_ESTIMATE = 0.4
 
 
 def related_terms(
     headlines: DataFrame, min_urls: int = 5, sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
-    """The pairs of words, each on `min_urls` URLs or more, that share half of all their URLs.
+    """The pairs of words, each on `min_urls` URLs or more, that seem to share 40% of their URLs.
 
     `n_a` and `n_b` are the exact numbers of URLs and `est_jaccard` the estimated similarity.
     """
@@ -33,13 +34,13 @@ def related_terms(
     )
     below_threshold = f"basket / pow(2, 64) + 0.5 <= {sketch_size:d} / n"
     sketches = uses.join(broadcast_if_small(words), "item").where(below_threshold).drop("n")
-    # Two sets of n with a similarity of one half share two thirds of n.
-    min_shared = -(-2 * min_urls // 3)
+    # Two sets of n with a similarity of s share 2ns / (1 + s).
+    min_shared = math.ceil(round(2 * min_urls * MIN_ESTIMATE / (1 + MIN_ESTIMATE), 9))
     pairs = with_item_values(frequent_member_pairs(sketches, min_shared, MIN_ESTIMATE), words, "n")
     return (
         pairs.selectExpr("*", f"greatest(greatest(n_a, n_b) / {sketch_size}, 1) AS scale")
         .selectExpr("*", "least(n_shared * scale, n_a, n_b) AS n_both")
         .selectExpr("*", "n_both / (n_a + n_b - n_both) AS est_jaccard")
-        .where(f"est_jaccard >= if(scale = 1, {MIN_SIMILARITY}, {MIN_ESTIMATE})")
+        .where(f"est_jaccard >= {MIN_ESTIMATE}")
         .selectExpr("item_a AS term_a", "item_b AS term_b", "n_a", "n_b", "est_jaccard")
     )
