@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerlex.operators.counts import count_terms, grand_total, min_frequency
 from tickerlex.operators.graphs import page_rank
 from tickerlex.operators.itemsets import frequent_itemsets
-from tickerlex.operators.pairs import frequent_pairs, with_item_values
+from tickerlex.operators.pairs import frequent_pairs, item_totals, with_item_values
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.runtime.partitioning import broadcast_if_small
 from tickerlex.runtime.scratch import materialize
@@ -15,13 +15,9 @@ from tickerlex.runtime.scratch import materialize
 def term_cooccurrence(headlines: DataFrame, min_records: int = 5) -> DataFrame:
     """The word pairs in at least `min_records` records; `lift` compares that with chance."""
     baskets = _distinct_baskets(headlines.selectExpr("sort_array(array_distinct(terms)) AS items"))
-    counts = materialize(
-        baskets.selectExpr("explode(items) AS item", "weight")
-        .groupBy("item")
-        .agg(F.sum("weight").alias("n"))
-    )
+    totals = item_totals(baskets)
     return (
-        with_item_values(frequent_pairs(baskets, min_records), counts, "n")
+        with_item_values(frequent_pairs(baskets, min_records, totals=totals), totals, "n")
         .withColumn("n_records", grand_total(baskets, "sum(weight)"))
         .selectExpr(
             "item_a AS term_a",

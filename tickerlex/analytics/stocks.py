@@ -35,7 +35,7 @@ def stock_groups(records: DataFrame, min_shared: int = 2, one_in: int = 50) -> D
     """Group all stocks by chains of links. A link is an overlap of one in `one_in` URLs or more."""
     listings, stocks = _listings(records)
     links = materialize(
-        _overlaps(listings, stocks, min_shared)
+        _overlaps(listings, stocks, min_shared, 1 / one_in)
         .where(f"{one_in:d} * n_shared >= n_either")
         .selectExpr("stock_a AS a", "stock_b AS b")
     )
@@ -73,8 +73,11 @@ def _listings(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return listings, materialize(listings.groupBy("item").agg(F.count("*").alias("n")))
 
 
-def _overlaps(listings: DataFrame, stocks: DataFrame, min_shared: int) -> DataFrame:
-    return with_item_values(frequent_member_pairs(listings, min_shared), stocks, "n").selectExpr(
+def _overlaps(
+    listings: DataFrame, stocks: DataFrame, min_shared: int, min_share: float = 0
+) -> DataFrame:
+    pairs = frequent_member_pairs(listings, min_shared, min_share)
+    return with_item_values(pairs, stocks, "n").selectExpr(
         "item_a AS stock_a",
         "item_b AS stock_b",
         "n_shared",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerlex.operators.counts import with_totals
 from tickerlex.operators.ranking import top_k
-from tickerlex.runtime.partitioning import fan_out, spread
+from tickerlex.runtime.partitioning import fan_out, is_small, spread
 from tickerlex.runtime.scratch import materialize
 
 TILE_SIZE = 128
@@ -26,18 +26,32 @@ TILE_SIZE = 128
 MAX_HUBS = 63
 
 
-def frequent_pairs(baskets: DataFrame, min_shared: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def item_totals(baskets: DataFrame) -> DataFrame:
+    """(`item`, `n`), stored: the summed `weight` of the `items` arrays that hold each item."""
+    members = baskets.selectExpr("explode(items) AS item", "weight")
+    return materialize(members.groupBy("item").agg(F.sum("weight").alias("n")))
+
+
+def frequent_pairs(
+    baskets: DataFrame, min_shared: int, tile_size: int = TILE_SIZE, totals: DataFrame | None = None
+) -> DataFrame:
     """(`item_a`, `item_b`, `n_shared`) with `item_a < item_b` and `n_shared >= min_shared`.
 
-    `baskets` is a cheap scan of sorted, distinct `items` arrays, each counting `weight` times.
+    `baskets` is a cheap scan of sorted, distinct `items` arrays, each counting `weight` times. A
+    caller that has their `item_totals` passes them as `totals`.
     """
-    small = spread(baskets).where(f"size(items) <= {tile_size:d}")
+    totals = item_totals(baskets) if totals is None else totals
+    needs = _needs(totals, min_shared)
+    small = _pairs_in_rows(spread(baskets).where(f"size(items) <= {tile_size:d}"))
+    if is_small(needs):
+        # Pairs with an item that is too rare are then dropped before they are summed or shuffled.
+        for side in ("item_a", "item_b"):
+            small = small.join(F.broadcast(needs), F.col(side) == F.col("item"), "left_semi")
     large = (
         baskets.where(f"size(items) > {tile_size:d}")
         .withColumn("basket", F.monotonically_increasing_id())
         .selectExpr("basket", "weight", "explode(items) AS item")
     )
-    needs = _needs(baskets.selectExpr("explode(items) AS item", "weight"), min_shared)
     return _count_pairs(small, materialize(large), needs, min_shared, tile_size)
 
 
@@ -57,7 +71,8 @@ def frequent_member_pairs(
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     large = sized.where(f"size > {tile_size:d}").drop("size")
-    return _count_pairs(small, large, _needs(members, min_shared, min_share), min_shared, tile_size)
+    needs = _needs(members.groupBy("item").agg(F.count("*").alias("n")), min_shared, min_share)
+    return _count_pairs(_pairs_in_rows(small), large, needs, min_shared, tile_size)
 
 
 def with_item_values(pairs: DataFrame, items: DataFrame, col: str) -> DataFrame:
@@ -68,30 +83,24 @@ def with_item_values(pairs: DataFrame, items: DataFrame, col: str) -> DataFrame:
     return pairs
 
 
-def _needs(members: DataFrame, min_shared: int, min_share: float = 0) -> DataFrame:
+def _needs(totals: DataFrame, min_shared: int, min_share: float = 0) -> DataFrame:
     """The items that can be in a wanted pair, and the weight that they `need` to share for it."""
-    return (
-        members.groupBy("item")
-        .agg(F.sum("weight").alias("total"))
-        .where(f"total >= {min_shared:d}")
-        .selectExpr("item", f"greatest({min_shared}, ceil({min_share} * total)) AS need")
-    )
+    need = f"greatest({min_shared}, ceil(round({min_share}D * n, 6))) AS need"
+    return totals.where(f"n >= {min_shared:d}").selectExpr("item", need)
 
 
 def _count_pairs(
     small: DataFrame, large: DataFrame, needs: DataFrame, min_shared: int, tile_size: int
 ) -> DataFrame:
-    """Count over the `items` of small baskets and the (`basket`, `item`) rows of large ones."""
+    """Count over the pairs of small baskets and the (`basket`, `item`) rows of large ones."""
     if large.isEmpty():
-        counts = _sum_weights(_pairs_in_rows(small))
+        counts = _sum_weights(small)
     else:
         members = materialize(large.join(needs, "item"))
         baskets = _sizes_and_hub_bits(members)
         members = members.join(baskets, ["basket", "weight"], "left")
         tiled = _pairs_in_tiles(_members_to_pair(members), tile_size)
-        counts = _add_shared_hubs(
-            _sum_weights(_pairs_in_rows(small).union(tiled)), members, baskets
-        )
+        counts = _add_shared_hubs(_sum_weights(small.union(tiled)), members, baskets)
     return counts.where(f"n_shared >= {min_shared:d}")
 
 

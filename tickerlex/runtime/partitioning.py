@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
+def is_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure a lookup table now, uncompressed."""
+    size = df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return size <= max_bytes
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a lookup table now, uncompressed, and mark it for broadcasting if it is small.
+    """Mark a lookup table for broadcasting if it `is_small`.
 
     The rows joined with it then stay where they are, however hot their key. A larger table is left
     to a shuffle join, whose skewed partitions adaptive execution splits.
     """
-    size = df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if is_small(df, max_bytes) else df
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
