@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlex.analytics import combinations, keywords, stocks, trends
+from tickerlex.analytics import combinations, events, keywords, stocks, trends
 from tickerlex.plans.corpus import Corpus
 
 
@@ -33,6 +33,17 @@ def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trending_terms(Corpus(spark, data_dir).headlines)
 
 
+def news_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's events: trending words that share headlines, their stocks and the first report."""
+    return events.news_events(Corpus(spark, data_dir).headlines)
+
+
+def stock_daily_news_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's daily attention and headline novelty, free of hindsight, for back-testing."""
+    corpus = Corpus(spark, data_dir)
+    return events.daily_signals(corpus.records, corpus.segmenter)
+
+
 def monthly_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's hundred leading words and where they stood a month earlier."""
     return trends.monthly_rank_changes(Corpus(spark, data_dir).headlines)

@@ -232,3 +232,59 @@ SIMILAR_STOCKS_SQL = f"""
     FROM cosines WINDOW best AS (PARTITION BY stock_code ORDER BY round(cosine, 9) DESC, peer_code)
     QUALIFY rank_no <= 5
 """
+
+NEWS_EVENTS_SQL = f"""
+    WITH RECURSIVE mentions AS MATERIALIZED (
+        SELECT DISTINCT news_day, term, line_id, stock_code, published_at, title
+        FROM (SELECT *, published_at::DATE AS news_day FROM {TERMS})
+        SEMI JOIN ({TRENDING_TERMS_SQL}) USING (news_day, term)
+    ), titles AS MATERIALIZED (
+        SELECT news_day, term, title, count(*) OVER (PARTITION BY news_day, term) AS n
+        FROM mentions GROUP BY news_day, term, title
+    ), links AS MATERIALIZED (
+        SELECT news_day, a.term, b.term AS other
+        FROM titles AS a JOIN titles AS b USING (news_day, title) WHERE a.term <> b.term
+        GROUP BY news_day, a.term, b.term, a.n, b.n
+        HAVING count(*) >= 3 AND 5 * count(*) >= a.n + b.n - count(*)
+    ), reached(news_day, origin, term) AS (
+        SELECT news_day, term, other FROM links
+        UNION
+        SELECT news_day, origin, other FROM reached JOIN links USING (news_day, term)
+    ), members AS (
+        SELECT news_day, origin AS term, string_agg(term, ' ' ORDER BY term) AS terms
+        FROM reached GROUP BY news_day, origin
+    ), reports AS (
+        SELECT news_day, terms, line_id, stock_code, published_at, title,
+            count(*) OVER (PARTITION BY news_day, terms, stock_code) AS n
+        FROM mentions JOIN members USING (news_day, term)
+        GROUP BY news_day, terms, line_id, stock_code, published_at, title HAVING count(*) >= 2
+    )
+    SELECT news_day, terms, count(*) AS n_records, count(DISTINCT stock_code) AS n_stocks,
+        first(stock_code ORDER BY n DESC, stock_code) AS top_stock,
+        first(line_id ORDER BY published_at, line_id) AS first_line_id,
+        first(title ORDER BY published_at, line_id) AS first_title
+    FROM reports GROUP BY news_day, terms
+"""
+
+STOCK_DAILY_NEWS_SIGNALS_SQL = f"""
+    WITH items AS MATERIALIZED (
+        SELECT stock_code, title, fetched_at::DATE AS fetch_day FROM {RECORDS}
+        QUALIFY row_number() OVER (PARTITION BY stock_code, url ORDER BY fetched_at, line_id) = 1
+    ), days AS (
+        SELECT stock_code, fetch_day, count(*) AS n_items,
+            coalesce(sum(count(*)) OVER earlier, 0)::BIGINT AS n_before
+        FROM items GROUP BY stock_code, fetch_day
+        WINDOW earlier AS (
+            PARTITION BY stock_code ORDER BY fetch_day RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING
+        )
+    ), uses AS (
+        SELECT stock_code, fetch_day, term,
+            fetch_day - lag(fetch_day) OVER (PARTITION BY stock_code, term ORDER BY fetch_day) gap
+        FROM {terms_of("items")} GROUP BY stock_code, fetch_day, term
+    )
+    SELECT days.*, 28 * n_items / (n_before + 1) AS attention, count(term) AS n_terms,
+        count(term) FILTER (gap IS NULL OR gap > 28) AS n_fresh,
+        n_fresh / nullif(n_terms, 0) AS novelty
+    FROM days LEFT JOIN uses USING (stock_code, fetch_day)
+    GROUP BY stock_code, fetch_day, n_items, n_before
+"""

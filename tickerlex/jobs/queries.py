@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlex.functions.times import month_label
 from tickerlex.jobs import publish
-from tickerlex.jobs.text_files import merge_word_counts, run_inverted_index, run_word_count
+from tickerlex.jobs.text_files import (
+    merge_indexes,
+    merge_word_counts,
+    run_inverted_index,
+    run_word_count,
+    write_first_dictionary,
+)
 from tickerlex.operators.counts import DEFAULT_MIN_FREQUENCY, count_terms_by
 from tickerlex.operators.postings import posting_pieces
 from tickerlex.operators.records import Cleaning
 from tickerlex.plans.corpus import Corpus
 from tickerlex.plans.inverted_index import index_entries
 from tickerlex.plans.word_count import Scope, line_words
+from tickerlex.runtime.partitioning import spread
 from tickerlex.runtime.scratch import scratch_path
 from tickerlex.sources import result_files
 from tickerlex.sources.lines import read_numbered_lines
@@ -48,6 +55,20 @@ def word_count_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.withColumnRenamed("n_results", "n_months")
 
 
+def index_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore each period's saved index as text files and return the rows of their merged index."""
+    saved, output = scratch_path(spark, "saved-indexes"), scratch_path(spark, "index")
+    lines = spread(Corpus(spark, data_dir).table("saved_index_lines"), "entry_id")
+    lines.where("raw_line IS NOT NULL").drop("entry_id").write.partitionBy("period").text(saved)
+    merge_indexes(spark, [saved], output, single_file=False)
+    return result_files.parse_postings(read_numbered_lines(spark, output))
+
+
+def dictionary_bootstrap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a first dictionary from the headlines alone and return the evidence for its words."""
+    return write_first_dictionary(Corpus(spark, data_dir).lines, scratch_path(spark, "dictionary"))
+
+
 def index_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the index as text files, load it as a table and report each line's consistency."""
     corpus, store = Corpus(spark, data_dir), scratch_store(spark)

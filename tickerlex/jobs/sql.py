@@ -54,3 +54,47 @@ PAGED_POSTINGS_SQL = f"""
         string_agg(url, ' ' ORDER BY url) AS urls
     FROM placed GROUP BY term, stock_code, page_no, freq
 """
+
+INDEX_FILES_MERGE_SQL = r"""
+    WITH parsed AS (
+        SELECT unnest(regexp_extract(
+            ltrim(raw_line, chr(65279)), '(?s)^([^ \t]+) ([0-9]{1,10})\t([^,]+),(.*)$',
+            ['term', 'stated', 'stock_code', 'rest']))
+        FROM saved_index_lines
+    ), merged AS (
+        SELECT term, sum(stated::BIGINT)::BIGINT AS freq, stock_code,
+            list_sort(flatten(list(regexp_extract_all(rest, '[^ ]+')))) AS pieces
+        FROM parsed WHERE term <> '' GROUP BY term, stock_code
+    )
+    SELECT row_number() OVER (ORDER BY term DESC, freq DESC, stock_code) AS line_no,
+        term, freq, stock_code, coalesce(array_to_string(pieces, ' '), '') AS urls
+    FROM merged
+"""
+
+DICTIONARY_BOOTSTRAP_JOB_SQL = f"""
+    WITH places AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS place FROM (
+            SELECT run, unnest(range(1, length(run) + 1)) AS p
+            FROM (SELECT DISTINCT title FROM {RECORDS}),
+                unnest(regexp_extract_all(title, '[一-龥]+')) AS runs(run))
+    ), strings AS MATERIALIZED (
+        SELECT substr(run, p, size) AS term, if(p > 1, run[p - 1], place::VARCHAR) AS preceding,
+            if(p + size <= length(run), run[p + size], place::VARCHAR) AS following
+        FROM places, range(1, 8) AS sizes(size) WHERE p + size <= length(run) + 1
+    ), counts AS MATERIALIZED (
+        SELECT term, count(*) AS freq FROM strings GROUP BY term HAVING freq >= 5
+    ), entropies AS (
+        SELECT term, entropy(preceding) * ln(2) AS left_entropy,
+            entropy(following) * ln(2) AS right_entropy
+        FROM strings SEMI JOIN counts USING (term) GROUP BY term
+    ), cohesions AS (
+        SELECT w.term, w.freq,
+            min(w.freq * (SELECT count(*) FROM places) / (a.freq * b.freq)) AS cohesion
+        FROM (SELECT *, unnest(range(1, length(term))) AS cut FROM counts) AS w
+        JOIN counts AS a ON a.term = left(w.term, cut)
+        JOIN counts AS b ON b.term = substr(w.term, cut + 1)
+        GROUP BY w.term, w.freq
+    )
+    FROM cohesions JOIN entropies USING (term)
+    WHERE cohesion >= 50 AND round(least(left_entropy, right_entropy), 6) >= 1
+"""

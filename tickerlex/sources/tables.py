@@ -3,6 +3,10 @@
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerlex.functions.text import BYTE_ORDER_MARK
+from tickerlex.sources.publishing import publish_text
 
 # Where the word lists are taken from when a job is given none.
 DICTIONARY_SETTING = "spark.tickerlex.dictionary"
@@ -26,6 +30,7 @@ SCHEMAS = {
     ),
     "headline_labels": "line_id bigint, topic string, tone string",
     "hand_cut_titles": "sample_id bigint, words array<string>",
+    "saved_index_lines": "entry_id bigint, period string, raw_line string",
     "documents": "doc_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
@@ -45,6 +50,12 @@ def read_word_list(spark: SparkSession, path: str | None) -> DataFrame:
     return spark.read.text(path).selectExpr("make_valid_utf8(value) AS term")
 
 
+def write_word_list(words: DataFrame, path: str) -> None:
+    """Write the `term` column for `read_word_list`, leaving out what cannot be a line of text."""
+    writable = words.where(~F.col("term").rlike(f"[\r\n{BYTE_ORDER_MARK}]"))
+    publish_text(writable.select("term"), path)
+
+
 def configured_word_lists(
     spark: SparkSession, dictionary_path: str | None = None, stop_words_path: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
