@@ -29,9 +29,11 @@ from tickerlex.llm.training import SampleBounds, labelled_sample, minimize, sigm
 
 _STEM_BYTES = 4
 _BATCH_TEXTS = 256
-_STANDARD_ERRORS = 2.0
-_WEIGHT_PENALTY = 0.05
+_STANDARD_ERRORS = 1.7
+_WEIGHT_PENALTY = 0.01
 _FACTOR_PENALTY = 1.0
+# Hiding terms at random during training makes each insult count without the company of others.
+_DROPOUT = 0.3
 
 
 @dataclass
@@ -102,7 +104,8 @@ def fit_toxicity(
         batch = random.permutation(len(toxic))[:_BATCH_TEXTS]
         sizes = np.diff(bounds)[batch]
         term = terms.get_indexer(hashes[ranges(bounds[batch], sizes)])
-        text, term = owners(bounds_of(sizes))[term >= 0], term[term >= 0]
+        shown = (term >= 0) & (random.random(len(term)) >= _DROPOUT)
+        text, term = owners(bounds_of(sizes))[shown], term[shown]
         model.weights = evidence * multiples
         log_odds, sums, scale = model.log_odds(text, term, len(batch))
         error = (sigmoid(log_odds) - toxic[batch]) * len(toxic) / len(batch)
