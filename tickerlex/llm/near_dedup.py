@@ -171,7 +171,8 @@ def _verified_links(
         f"explode(array_remove({all_blocks}, {own_block})) AS block",
         "true AS is_probe",
     )
-    targets = divided.join(strays.select("hub", "n_batches").distinct(), "hub").selectExpr(
+    batch_counts = broadcast_if_small(materialize(strays.select("hub", "n_batches").distinct()))
+    targets = divided.join(batch_counts, "hub").selectExpr(
         "hub", "id", "explode(sequence(0, n_batches - 1))", own_block, "false"
     )
     assigned = probes.union(targets).withColumn("is_target", ~F.col("is_probe"))
