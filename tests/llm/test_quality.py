@@ -28,6 +28,12 @@ def test_forward_backward_matches_enumeration(coupling):
     assert result[0] == pytest.approx(good) and result[1] == pytest.approx(agreeing)
 
 
+def test_a_million_lines_with_extreme_evidence_stay_finite():
+    evidence = np.tile([900.0, -900.0], 500_000)
+    good, _ = forward_backward(evidence, 5.0, np.array([0, len(evidence)]))
+    assert np.array_equal(good.round(9), evidence > 0)
+
+
 def test_a_mixed_document_scores_its_share_of_good_text(spark, model):
     # Made-up prose and made-up junk.
     prose = "The river rose in the night, and by dawn it had reached the old mill at the end of town."

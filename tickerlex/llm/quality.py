@@ -56,7 +56,11 @@ class QualityModel:
         return sliced_udf(by_line, "array<double>")(whole_text(text))
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        evidence = np.einsum("lnf,nf->l", _with_neighbours(features, bounds), self.weights)
+        """`forward_backward` for the chains of lines that `bounds` cut from `features`."""
+        for_next, evidence, for_previous = np.einsum("nf,lf->nl", self.weights, features)
+        first = _has_next(bounds)
+        evidence[first + 1] += for_next[first]
+        evidence[first] += for_previous[first + 1]
         return forward_backward(evidence, self.coupling.item(), bounds)
 
 
@@ -92,11 +96,12 @@ def fit_quality(
         lines = ranges(bounds[texts] + random.integers(n_lines[texts] - sizes + 1), sizes)
         apart = np.concatenate([[True], random.random(_BATCH_RUNS - 1) > _SPLICED_SHARE, [True]])
         chains, label = bounds_of(sizes)[apart], np.repeat(is_good[texts], sizes)
-        good, agreeing = model.marginals(features[lines], chains)
-        agree = 1 - np.abs(np.diff(label))[_has_next(chains)]
-        inputs = _with_neighbours(features[lines], chains)
+        inputs, first = features[lines], _has_next(chains)
+        good, agreeing = model.marginals(inputs, chains)
+        error, agree = good - label, 1 - np.abs(np.diff(label))[first]
+        by_row = error[first + 1] @ inputs[first], error @ inputs, error[first] @ inputs[first + 1]
         return [
-            np.tensordot(good - label, inputs, 1) + _PENALTY * model.weights,
+            np.array(by_row) + _PENALTY * model.weights,
             np.sum(agreeing - agree) + _PENALTY * model.coupling,
         ]
 
@@ -110,37 +115,36 @@ def forward_backward(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probabilities that each line is good, and that each two neighbours in a chain agree.
 
-    A labelling scores the `evidence` of its good lines plus `coupling` for each agreement. With two
-    labels a message is a single log-odds. All chains advance together, a line at a time.
+    A labelling scores the `evidence` of its good lines plus `coupling` for each agreement.
     """
-    sizes = np.diff(bounds)
-    forward, backward = evidence.copy(), evidence.copy()
-    chains = np.arange(len(sizes))
-    for step in range(1, sizes.max(initial=0)):
-        chains = chains[sizes[chains] > step]
-        ahead, behind = bounds[chains] + step, bounds[chains + 1] - 1 - step
-        forward[ahead] += _message(forward[ahead - 1], coupling)
-        backward[behind] += _message(backward[behind + 1], coupling)
+    chain = owners(bounds)
+    place = np.arange(len(chain))
+    forward = evidence + _messages(evidence, coupling, place - bounds[chain])
+    from_end = bounds[chain + 1] - 1 - place
+    backward = evidence + _messages(evidence[::-1], coupling, from_end[::-1])[::-1]
     first = _has_next(bounds)
     left, right = forward[first], backward[first + 1]
     agreement = coupling + np.logaddexp(left + right, 0) - np.logaddexp(left, right)
     return sigmoid(forward + backward - evidence), sigmoid(agreement)
 
 
-def _message(log_odds: np.ndarray, coupling: float) -> np.ndarray:
-    return np.logaddexp(log_odds + coupling, 0) - np.logaddexp(log_odds, coupling)
+def _messages(evidence: np.ndarray, coupling: float, n_before: np.ndarray) -> np.ndarray:
+    """The log-odds of each line being good, given only the `n_before` lines that precede it.
+
+    The recursion is a running product of two-by-two matrices. Each step doubles the stretch that
+    every product covers, so a chain of a million lines takes twenty steps.
+    """
+    transition = sigmoid(coupling * np.array([[1, -1], [-1, 1]]))
+    products = sigmoid(np.outer(evidence, [-1, 1]))[:, :, None] * transition
+    stretch = 1
+    while len(lines := np.flatnonzero(n_before >= stretch)):
+        longer = np.einsum("lij,ljk->lik", products[lines - stretch], products[lines])
+        products[lines] = longer / longer.sum(axis=(1, 2), keepdims=True)
+        stretch *= 2
+    bad, good = np.roll(products.sum(axis=1), 1, axis=0).T
+    return np.where(n_before > 0, np.log(good / bad), 0)
 
 
 def _has_next(bounds: np.ndarray) -> np.ndarray:
     """The lines that are not the last of their chain."""
     return np.flatnonzero(np.diff(owners(bounds)) == 0)
-
-
-def _with_neighbours(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each line, the features before, at and after it; zeros beyond the ends of its chain."""
-    first = _has_next(bounds)
-    inputs = np.zeros((len(features), 3, N_FEATURES))
-    inputs[first + 1, 0] = features[first]
-    inputs[:, 1] = features
-    inputs[first, 2] = features[first + 1]
-    return inputs

@@ -15,6 +15,7 @@ from tickerlex.llm.shingles import Similarity
 from tickerlex.llm.toxicity import ToxicityModel, fit_toxicity
 from tickerlex.llm.url_filter import Rule, judge_urls
 from tickerlex.runtime.partitioning import spread
+from tickerlex.runtime.scratch import materialize
 
 CONTEXT_LENGTH = 4096
 END_OF_DOCUMENT = 2
@@ -69,7 +70,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     A page takes the labels of the document whose id is the last number in its URL's path. It is
     bad if that document is of low quality or toxic, and unlabelled if there is no such document.
     """
-    labels = (
+    labels = materialize(
         _read(spark, data_dir, "labels")
         .groupBy("doc_id")
         .agg(F.expr("any(quality = 0 OR toxic = 1) AS is_bad"))

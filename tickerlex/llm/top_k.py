@@ -13,7 +13,7 @@ from tickerlex.llm.spans import bounds_of
 # With the score negated, ascending order is best first with ties to the smaller id.
 HITS_SCHEMA = "query_id bigint, shard bigint, hits array<struct<negated: double, id: bigint>>"
 
-type Hits = tuple[np.ndarray, np.ndarray]
+Hits = tuple[np.ndarray, np.ndarray]
 
 
 def best(ids: np.ndarray, scores: np.ndarray, k: int) -> Hits:

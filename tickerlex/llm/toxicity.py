@@ -27,7 +27,7 @@ from tickerlex.llm.spans import (
 )
 from tickerlex.llm.training import SampleBounds, labelled_sample, minimize, sigmoid
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
 _BATCH_TEXTS = 256
 _STANDARD_ERRORS = 1.7
 _WEIGHT_PENALTY = 0.01
@@ -129,10 +129,13 @@ def fit_toxicity(
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and the hash of one of its words or stems."""
     data, starts, ends, bounds = find_terms(texts)
-    text, long = owners(bounds), ends - starts > _STEM_BYTES
-    stems = hash_spans(data, starts[long], starts[long] + _STEM_BYTES)
-    hashes = np.concatenate([hash_spans(data, starts, ends), stems]).astype(np.uint32)
-    text, hashes, _ = count_pairs(np.concatenate([text, text[long]]), hashes)
+    text = owners(bounds)
+    found = [(text, hash_spans(data, starts, ends))]
+    for size in _STEM_BYTES:
+        long = ends - starts > size
+        found.append((text[long], hash_spans(data, starts[long], starts[long] + size)))
+    text, hashes = map(np.concatenate, zip(*found))
+    text, hashes, _ = count_pairs(text, hashes.astype(np.uint32))
     return text, hashes.astype(np.uint32)
 
 
