@@ -31,7 +31,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document that was nothing but such lines goes. Null, blank and repeated rows stay as they are.
     """
-    rows = docs.select("doc_id", "source", "text", F.struct(*docs.drop("text")).alias("others"))
+    rows = docs.select("doc_id", "source", "text", F.struct("*").dropFields("text").alias("others"))
     untouched = F.col("n_removed") == 0
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
