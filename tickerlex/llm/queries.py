@@ -33,16 +33,16 @@ _QUALITY_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as sequences whose lengths are powers of two; see `packing_manifest`."""
-    return packing_manifest(read_documents(spark, data_dir))
+    """The sequence that each piece of each document becomes, with a checksum for its ids."""
+    return packing.bucket_sequences(training_pieces(read_documents(spark, data_dir)).drop("ids"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its token ids."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids in power-of-two pieces, each with the checksum `ids_crc32`."""
     tokenizer = bpe.BytePairTokenizer(_vocabulary("word_bpe_49k.json", tokenizer_dir))
     pieces = packing.decompose(bpe.encode(docs, tokenizer), CONTEXT_LENGTH, END_OF_DOCUMENT)
-    return packing.bucket_sequences(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids"
     )
 
 
