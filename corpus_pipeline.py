@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickerlex.llm import queries
 from tickerlex.llm.line_dedup import remove_boilerplate
 from tickerlex.llm.near_dedup import drop_near_duplicates
+from tickerlex.llm.packing import bucket_sequences
 from tickerlex.llm.shingles import Similarity
 from tickerlex.runtime.scratch import materialize
 
@@ -52,8 +53,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence. A null or empty text gives just its end-of-document token."""
-    return queries.packing_manifest(docs)
+    """Training sequences with their token ids. A null or empty text gives just an end token."""
+    return bucket_sequences(queries.training_pieces(docs))
 
 
 STAGES = [
