@@ -5,7 +5,8 @@ pre-tokens, the runs of spaces with what follows them, have pieces. Pieces are c
 distinct pre-token of the corpus and joined to each document's pre-token frequencies.
 
 The join has two halves. The commonest pre-tokens, which would be hot keys, are joined inside the
-tasks from a table of bounded size. All others go through a shuffle join.
+tasks from a table of bounded size. The frequencies of all others are shuffled once, by pre-token,
+and meet their piece count in the task that makes it.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from tickerlex.llm.batches import sliced_udf, slices, whole_text
@@ -59,9 +61,8 @@ def count_tokens(
             frequencies("text").alias("counted"),
         ).select("row", "doc_id", "n_bytes", "counted.*")
     )
-    rare = rows.select("row", F.inline("rare"))
     rare_tokens = (
-        rare.join(_with_piece_counts(rare.select("pre_token").distinct(), model), "pre_token")
+        _with_piece_counts(rows.select("row", F.inline("rare")), model)
         .groupBy("row")
         .agg(F.expr("sum(freq * n_pieces) AS rare_tokens"))
     )
@@ -103,16 +104,22 @@ def _common_pre_tokens(texts: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _with_piece_counts(pre_tokens: DataFrame, model: bytes) -> DataFrame:
-    @F.arrow_udf("int")
-    def n_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _with_piece_counts(rows: DataFrame, model: bytes) -> DataFrame:
+    """Bring equal values of `pre_token` together, encode each once and join `n_pieces` to them."""
+
+    def count_and_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield pa.array(map(len, processor.encode(batch.to_pylist(), num_threads=1)), pa.int32())
-
-    # The model puts the first space back, except before nothing; a lone space is one piece.
-    counted = n_pieces(F.expr("substring(pre_token, 2)"))
-    return pre_tokens.withColumn("n_pieces", F.greatest(counted, F.lit(1)))
+            pre_tokens = batch["pre_token"].dictionary_encode()
+            # The model puts the first space back, except before nothing; a lone space is one piece.
+            distinct = [pre_token[1:] for pre_token in pre_tokens.dictionary.to_pylist()]
+            counts = [len(pieces) or 1 for pieces in processor.encode(distinct, num_threads=1)]
+            n_pieces = pa.array(counts, pa.int32()).take(pre_tokens.indices)
+            yield batch.append_column("n_pieces", n_pieces)
+
+    schema = StructType([*rows.schema]).add("n_pieces", "integer")
+    together = rows.repartition("pre_token").sortWithinPartitions("pre_token")
+    return together.mapInArrow(count_and_join, schema)
 
 
 def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
