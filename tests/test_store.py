@@ -105,6 +105,19 @@ def test_a_scope_frees_only_its_own_scratch_space(spark):
     assert outside.count() == 3
 
 
+def test_a_self_contained_function_keeps_only_its_result(spark):
+    taken = []
+
+    @scratch.self_contained
+    def total(numbers):
+        stored = scratch.materialize(numbers)
+        taken.append(Location(spark, stored.inputFiles()[0]))
+        return stored.selectExpr("sum(id) AS total")
+
+    assert rows(total(spark.range(4))) == [(6,)]
+    assert not taken[0].exists()
+
+
 def test_a_single_machine_gets_a_folder_if_none_is_named(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     chosen = [None]

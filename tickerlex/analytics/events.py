@@ -9,9 +9,10 @@ from tickerlex.operators.pairs import frequent_member_pairs, with_item_values
 from tickerlex.operators.ranking import first_per_key
 from tickerlex.operators.segmenter import Segmenter
 from tickerlex.runtime.partitioning import broadcast_if_small
-from tickerlex.runtime.scratch import materialize
+from tickerlex.runtime.scratch import materialize, self_contained
 
 
+@self_contained
 def news_events(headlines: DataFrame, min_titles: int = 3, one_in: int = 5) -> DataFrame:
     """Each day's groups of linked trending words, with the stocks they touch and the first report.
 

@@ -14,9 +14,10 @@ from tickerlex.operators.ranking import top_k
 from tickerlex.operators.records import with_news_month, with_sector
 from tickerlex.operators.segmenter import flagged_occurrences, occurrences
 from tickerlex.runtime.partitioning import broadcast_if_small
-from tickerlex.runtime.scratch import materialize
+from tickerlex.runtime.scratch import materialize, self_contained
 
 
+@self_contained
 def term_directory(headlines: DataFrame) -> DataFrame:
     """One row per word: how often and how widely it occurs, when, and for which stock most."""
     headlines = materialize(headlines.select("stock_code", "url", "published_at", "terms"))

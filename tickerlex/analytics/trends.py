@@ -12,7 +12,7 @@ from tickerlex.operators.counts import (
 )
 from tickerlex.operators.ranking import number_rows, running_totals, top_k
 from tickerlex.operators.segmenter import occurrences
-from tickerlex.runtime.scratch import materialize
+from tickerlex.runtime.scratch import materialize, self_contained
 
 
 def trending_terms(
@@ -74,6 +74,7 @@ def monthly_rank_changes(headlines: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+@self_contained
 def vocabulary_growth(headlines: DataFrame) -> DataFrame:
     """Per day of fetching: the words seen, the new words and postings, and their running totals."""
     by_day = headlines.selectExpr("date(fetched_at) AS fetch_day", "stock_code", "terms")

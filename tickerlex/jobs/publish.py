@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.operators.postings import join_urls, posting_order, posting_pages
-from tickerlex.operators.records import invalid_lines, parse_news
+from tickerlex.operators.records import divide_lines, parse_news
 from tickerlex.operators.segmenter import Segmenter, positions
 from tickerlex.plans.inverted_index import index_entries
 from tickerlex.runtime.scratch import materialize, scratch_scope
@@ -36,7 +36,9 @@ LOADED_URLS = Table("loaded_urls", "line_no bigint, url string, copies bigint")
 
 def publish_records(lines: DataFrame, store: Store) -> None:
     """Divide `lines` between RECORDS and, unchanged, QUARANTINE."""
-    store.commit(replace={RECORDS: parse_news(lines), QUARANTINE: invalid_lines(lines)})
+    with scratch_scope(store.spark):
+        records, invalid = divide_lines(lines)
+        store.commit(replace={RECORDS: records, QUARANTINE: invalid})
 
 
 def publish_term_positions(lines: DataFrame, segmenter: Segmenter, store: Store) -> None:

@@ -13,7 +13,7 @@ from tickerlex.models.headline_classifier import (
 )
 from tickerlex.plans.corpus import Corpus
 from tickerlex.quality.cuts import usable_samples
-from tickerlex.runtime.scratch import materialize, scratch_path
+from tickerlex.runtime.scratch import materialize, scratch_path, self_contained
 from tickerlex.sources.store import scratch_store
 
 # What is held out from training: the latest lines, and a fifth of the samples and of the stocks.
@@ -28,6 +28,7 @@ STOCK_SPLIT = """
 """
 
 
+@self_contained
 def headline_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic for every headline."""
     headlines, classifier = _train_on_label(Corpus(spark, data_dir), "topic")
@@ -36,6 +37,7 @@ def headline_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@self_contained
 def headline_tone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tone from -1 to 1 for every headline. Its daily means per stock are stored on the way."""
     headlines, classifier = _train_on_label(Corpus(spark, data_dir), "tone")

@@ -13,6 +13,7 @@ from tickerlex.functions import text
 from tickerlex.functions.times import month_label, parse_minute
 from tickerlex.operators.ranking import first_per_key
 from tickerlex.runtime.partitioning import broadcast_if_small
+from tickerlex.runtime.scratch import materialize
 
 Cleaning = Literal["line", "title"]
 
@@ -104,9 +105,13 @@ def parse_news(lines: DataFrame, clean: Cleaning = "line") -> DataFrame:
     return keep_valid_keys(keep_valid_records(read_fields(lines, clean))).drop("raw_line")
 
 
-def invalid_lines(lines: DataFrame) -> DataFrame:
-    """The lines that `parse_news` leaves out, unchanged."""
-    return read_fields(lines).where(~is_record()).select(*lines.columns)
+def divide_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The result of `parse_news` and, unchanged, the lines that it leaves out, from one pass."""
+    parsed = materialize(
+        read_fields(lines).withColumn("raw_line", F.when(~is_record(), F.col("raw_line")))
+    )
+    invalid = parsed.where(~is_record()).select(*lines.columns)
+    return parsed.where(is_record()).drop("raw_line"), invalid
 
 
 def latest_articles(records: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import atexit
 import contextlib
+import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +60,28 @@ def materialize(df: DataFrame) -> DataFrame:
     size estimate with a measured size, so Spark broadcasts the result only if it really is small
     and can split skewed partitions of a join with it otherwise.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "table")
+    return _store(df, scratch_path(df.sparkSession, "table"))
+
+
+def self_contained(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store its result and free all the other scratch space that it took.
+
+    Its first argument must be the session or a DataFrame.
+    """
+
+    @functools.wraps(compute)
+    def stored(first: SparkSession | DataFrame, *args, **kwargs) -> DataFrame:
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        path = scratch_path(spark, "table")
+        with scratch_scope(spark):
+            return _store(compute(first, *args, **kwargs), path)
+
+    return stored
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _current_folder(spark: SparkSession) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.jobs.publish import QUARANTINE
-from tickerlex.operators.records import invalid_lines, parse_news
+from tickerlex.operators.records import divide_lines
 from tickerlex.sources.store import Table
 from tickerlex.streaming.job import StreamJob
 
@@ -30,10 +30,9 @@ class IngestStream(StreamJob):
     """Upserts the latest record of each stock and URL, and appends invalid lines to QUARANTINE."""
 
     def changes(self, batch: DataFrame) -> dict[Table, DataFrame]:
-        records = parse_news(batch).selectExpr(
-            "*", "fetched_at AS first_fetched_at", "1L AS n_deliveries"
-        )
-        return {CURRENT_NEWS: records, QUARANTINE: invalid_lines(batch)}
+        records, invalid = divide_lines(batch)
+        deliveries = records.selectExpr("*", "fetched_at AS first_fetched_at", "1L AS n_deliveries")
+        return {CURRENT_NEWS: deliveries, QUARANTINE: invalid}
 
     def result(self) -> DataFrame:
         return self.store.read(CURRENT_NEWS).drop("fetched_at")
