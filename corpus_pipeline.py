@@ -14,7 +14,7 @@ from tickerlex.llm.line_dedup import remove_boilerplate
 from tickerlex.llm.near_dedup import drop_near_duplicates
 from tickerlex.llm.packing import bucket_sequences
 from tickerlex.llm.shingles import Similarity
-from tickerlex.runtime.scratch import materialize
+from tickerlex.runtime.scratch import self_contained
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,5 +70,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, each written to shared storage as Parquet and read again."""
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = self_contained(stage)(spark, docs, sf_dir)
     return docs
