@@ -62,7 +62,7 @@ def test_any_sharding_matches_brute_force(spark, shard_postings, block_terms):
 
 def test_most_matching_documents_are_never_scored():
     postings = term_frequencies(pa.array(zipf_texts(5000, 60, seed=3)))
-    shard = Shard(build_shard(np.arange(5000), [postings]).to_struct_array()[0], 30, 1.2, 0.75)
+    shard = Shard(build_shard([(np.arange(5000), *postings)]).to_struct_array()[0], 30, 1.2, 0.75)
     _, asked, _ = term_frequencies(pa.array(["w1 w2 w3 w200 w300"]))
     ids, _ = shard.top_k(shard.find_lists(asked), np.array([0.1, 0.3, 0.5, 4.0, 4.0]), 10)
     assert len(ids) == 10 and shard.n_scored < 100

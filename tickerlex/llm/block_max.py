@@ -12,15 +12,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 
-from tickerlex.llm.spans import (
-    bounds_of,
-    count_pairs,
-    find_terms,
-    hash_spans,
-    owners,
-    ranges,
-    to_binary,
-)
+from tickerlex.llm.spans import bounds_of, count_pairs, find_terms, hash_spans, owners, ranges
 from tickerlex.llm.top_k import Hits, best
 
 SHARD_SCHEMA = (
@@ -30,8 +22,8 @@ SHARD_SCHEMA = (
 # Scores are rounded so that the order of summation, which differs by shard, cannot break ties.
 SCORE_DECIMALS = 8
 
-_BLOCK_DOCS = 8
-_LONG_LIST_SHARE = 1 / 8
+_BLOCK_DOCS = 16
+_LONG_LIST_SHARE = 1 / 6
 _PIVOTS_PER_STEP = 64
 
 
@@ -43,12 +35,14 @@ def term_frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return text.astype(np.int32), terms.dictionary.to_numpy()[term], freq.astype(np.int32)
 
 
-def build_shard(doc_ids: np.ndarray, postings: Sequence[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """One row of `SHARD_SCHEMA` from chunks of (document number, term, frequency).
+def build_shard(chunks: Sequence[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """One row of `SHARD_SCHEMA` from chunks of document ids with their `term_frequencies`.
 
     Documents are renumbered from the longest, as neighbours of like length keep block maxima tight.
     """
-    docs, terms, freqs = map(np.concatenate, zip(*postings))
+    doc_ids, docs, terms, freqs = map(np.concatenate, zip(*chunks))
+    n_docs, n_postings = zip(*((len(chunk[0]), len(chunk[1])) for chunk in chunks))
+    docs += np.repeat(bounds_of(n_docs)[:-1].astype(docs.dtype), n_postings)
     lengths = np.bincount(docs, freqs, len(doc_ids)).astype(np.int64)
     by_length = np.argsort(-lengths, kind="stable")
     docs = np.argsort(by_length).astype(np.min_scalar_type(len(doc_ids)))[docs]
@@ -81,8 +75,7 @@ class Shard:
         )
         damping = k1 * (1 - b + b * lengths / mean_length)
         impacts = freqs / (freqs + damping[docs]) * (k1 + 1)
-        self._docs, self._impacts = to_binary(docs, bounds), to_binary(impacts, bounds)
-        self._doc_type = docs.dtype
+        self._starts, self._docs, self._impacts = bounds, docs.data, impacts.data
 
         # Long lists are unpacked by document, so that skipping to a pivot is a single lookup.
         long = np.flatnonzero(self._sizes >= max(_BLOCK_DOCS, _LONG_LIST_SHARE * len(lengths)))
@@ -128,7 +121,11 @@ class Shard:
         return ids, scores
 
     def _sum_short_lists(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        spans = list(map(slice, self._starts[lists].tolist(), self._starts[lists + 1].tolist()))
+        docs, impacts = (
+            np.frombuffer(b"".join(map(values.__getitem__, spans)), values.format)
+            for values in (self._docs, self._impacts)
+        )
         maxima = np.repeat(weights, self._sizes[lists])
-        maxima *= np.frombuffer(self._impacts.take(lists).buffers()[2], float, len(maxima))
-        docs = np.frombuffer(self._docs.take(lists).buffers()[2], self._doc_type, len(maxima))
+        maxima *= impacts
         return np.bincount(docs, maxima, len(self._unpacked))

@@ -2,7 +2,7 @@
 
 Each task indexes the documents that it reads, so neither texts nor postings are shuffled. Shards
 are searched on their own by block-max WAND, but with the document count, mean length and document
-frequencies of the whole corpus. Their scores are therefore comparable and their lists merge exactly.
+frequencies of the whole corpus. Their scores are thus comparable and their lists merge exactly.
 
 Terms are lower-cased runs of letters, marks and digits, held as 64-bit hashes.
 """
@@ -81,17 +81,17 @@ def search(
 
 
 def _shards(max_postings: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, postings = [], []
+    """Cut a shard off only once half another is waiting, so that no tiny one is left over."""
+    chunks = []
     for batch in batches:
         for rows in slices(batch["text"], min(SLICE_BYTES, max_postings)):
-            docs, terms, freqs = term_frequencies(batch["text"][rows])
-            postings.append((docs + len(ids), terms, freqs))
-            ids += batch["id"][rows].to_pylist()
-            if len(ids) + sum(len(chunk[0]) for chunk in postings) >= max_postings:
-                yield build_shard(np.array(ids), postings)
-                ids, postings = [], []
-    if ids:
-        yield build_shard(np.array(ids), postings)
+            chunks.append((batch["id"][rows].to_numpy(), *term_frequencies(batch["text"][rows])))
+            if sum(len(ids) + len(docs) for ids, docs, _, _ in chunks) >= 1.5 * max_postings:
+                taken = math.ceil(len(chunks) / 1.5)
+                yield build_shard(chunks[:taken])
+                del chunks[:taken]
+    if chunks:
+        yield build_shard(chunks)
 
 
 def _weighted_terms(queries: DataFrame, index: DataFrame, n_docs: int) -> DataFrame:
