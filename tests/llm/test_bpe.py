@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.rows import documents, odd_rows, table, unordered, with_columns_named
+from tests.support import plan_of
 from tickerlex.llm import bpe, queries
 
 FRAGMENTS = [
@@ -83,6 +84,16 @@ def test_invalid_bytes_become_replacement_characters(spark, byte_level):
     assert bpe.round_trip(docs, byte_level[0]).select("decoded").first()[0] == "a\ufffdb"
 
 
+def test_a_round_trip_is_one_pass_without_a_shuffle(spark, byte_level):
+    plan = plan_of(bpe.round_trip(documents(spark, [(1, "a")]), byte_level[0]))
+    assert plan.count("EvalPython") == plan.count("apply(") == 1 and "Exchange" not in plan
+
+
+def test_rows_keep_their_own_ids_across_slices(spark, byte_level):
+    docs = spark.range(0, 50, 1, 1).selectExpr("repeat(id || ' word ', 15000) AS text")
+    assert bpe.round_trip(docs, byte_level[0]).where("decoded = text").count() == 50
+
+
 def test_an_empty_table_stays_empty(spark, byte_level):
     assert bpe.round_trip(documents(spark, []), byte_level[0]).collect() == []
 

@@ -32,10 +32,14 @@ def sliced_udf(
 ) -> Callable[[Column], Column]:
     """An Arrow UDF over non-null strings or binaries that applies `kernel` slice by slice.
 
-    The kernel's working memory then follows `max_bytes` or the longest value, not Spark's batch.
+    Each result goes back at once, so the memory on either side follows `max_bytes` or the longest
+    value, not Spark's batch.
     """
 
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(values[rows]) for rows in slices(values, max_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for rows in slices(values, max_bytes):
+                yield kernel(values[rows])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type)

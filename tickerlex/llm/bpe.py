@@ -21,7 +21,7 @@ from tickerlex.llm.rank_array import MergeTable
 from tickerlex.llm.spans import bounds_of, flatten, from_binary, to_binary
 
 ID_TYPE = np.dtype("<u4")
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 
 # The settings of a tokenizer file that stand for each supported way of cutting words.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
