@@ -36,7 +36,7 @@ def test_a_million_lines_with_extreme_evidence_stay_finite():
 
 def test_a_mixed_document_scores_its_share_of_good_text(spark, model):
     # Made-up prose and made-up junk.
-    prose = "The river rose in the night, and by dawn it had reached the old mill at the end of town."
+    prose = "The river rose in the night, and by dawn it had reached the mill at the end of town."
     junk = " ".join(["BUY!! NOW!! CHEAP!! DEALS!!"] * 12)
     lines = [prose, prose, prose, junk, junk, junk]
     docs = documents(spark, [(1, "\n \n".join(lines))])

@@ -27,7 +27,7 @@ from tickerlex.runtime.partitioning import broadcast_if_small, fan_out
 from tickerlex.runtime.scratch import materialize
 
 # A longer text takes up more than one place in a block.
-_SHINGLES_PER_PLACE = 1024
+_BYTES_PER_PLACE = 8192
 
 
 def near_duplicates(
@@ -48,7 +48,9 @@ def near_duplicates(
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), whole_text(text).alias("text"))
     sketch = sliced_udf(similarity.sketch, SKETCH_SCHEMA)
-    sketches = materialize(texts.select("id", sketch("text").alias("s")).select("id", "s.*"))
+    sketches = materialize(
+        texts.withColumn("s", sketch("text")).selectExpr("id", "octet_length(text) n_bytes", "s.*")
+    )
 
     copies = _with_first_copy(sketches.where("id IS NOT NULL AND n_shingles > 0"))
     members = _neighbourhoods(copies.where("id = first_copy"), similarity)
@@ -108,7 +110,7 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     entries = sketches.selectExpr(
         "id",
         f"{min_overlap} AS min_overlap",
-        f"int(ceil(n_shingles / {_SHINGLES_PER_PLACE})) AS places",
+        f"int(ceil(n_bytes / {_BYTES_PER_PLACE})) AS places",
         "explode(sketch) AS value",
     )
     lengths = materialize(entries.groupBy("value").count().where("count > 1"))

@@ -54,7 +54,7 @@ class ProjectionForest:
         rows[:] = rows[order]
 
     def _nearest_leaves(self, margins: np.ndarray, budget: int) -> Iterator[np.ndarray]:
-        """Search all trees through one queue, ordered by the squared margins that a path crosses."""
+        """Search all trees through one queue, ordered by the squared margins crossed so far."""
         queue = [(0.0, tree, 1) for tree in range(len(margins))]
         while queue and budget > 0:
             crossed, tree, node = heapq.heappop(queue)

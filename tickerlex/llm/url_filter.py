@@ -41,7 +41,7 @@ class TreeSettings:
     A segment needs `min_urls` URLs to stay literal. A branch differs from a group of branches when
     its share of bad pages is more than `z` standard errors from theirs. Segments below `max_depth`
     fold into `**`. Purity is smoothed with `prior_weight` pages at the host's rate, which is
-    smoothed in the same way towards that of all hosts. Templates from `block_purity` up are blocked.
+    smoothed likewise towards that of all hosts. Templates from `block_purity` up are blocked.
     """
 
     min_urls: int = 10
