@@ -51,10 +51,10 @@ def nearest_neighbours(
     separate candidates; of queries with one id, the smallest vector is asked. Other columns are
     ignored, and an empty table gives no rows.
     """
-    vectors = _usable(vectors, vec_id, vector)
-    queries = _usable(queries, vec_id, vector).groupBy("id").agg(F.min("vector").alias("vector"))
     n_shards = max(math.ceil(vectors.count() / settings.shard_size), 1)
     n_blocks = max(math.ceil(queries.count() / settings.query_block_size), 1)
+    vectors = _usable(vectors, vec_id, vector)
+    queries = _usable(queries, vec_id, vector).groupBy("id").agg(F.min("vector").alias("vector"))
 
     def tiles(rows: DataFrame, shard: str, block: str):
         key = ["shard", "block", "dimension"]
@@ -110,13 +110,27 @@ def _search(
     forest = ProjectionForest(vectors, settings.n_trees, settings.leaf_size, settings.seed)
     # A row is in every tree once, so this many entries hold k rows besides the query's own.
     budget = max(settings.budget, (k + 1) * settings.n_trees)
-    hits = []
+    rough_vectors, hits = _rough(vectors), []
     for query_id, query, rows in zip(query_ids, queries, forest.candidates(queries, budget)):
-        rows = rows[ids[rows] != query_id]
-        hits.append(best(ids[rows], np.einsum("ij,j->i", vectors.take(rows, axis=0), query), k))
+        rows = _contenders(rough_vectors, rows[ids[rows] != query_id], _rough(query), k)
+        hits.append(best(ids[rows], np.einsum("ij,j->i", vectors[rows], query), k))
     return pa.table(hits_batch(query_ids, number, hits))
 
 
+def _rough(values: np.ndarray) -> np.ndarray:
+    """Single precision, scaled so that no value exceeds 1."""
+    return (values / np.abs(values).max()).astype(np.float32)
+
+
+def _contenders(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
+    """The `rows` that could be among the `k` best, allowing for the worst rounding of `_rough`."""
+    if len(rows) <= k:
+        return rows
+    scores = vectors.take(rows, axis=0) @ query
+    doubt = 2 * (len(query) + 2) * np.finfo(np.float32).eps * np.abs(query).sum()
+    return rows[scores >= np.partition(scores, -k)[-k] - doubt]
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     values = rows["vector"].combine_chunks().flatten().to_numpy()
     return values.astype(np.float64).reshape(len(rows), -1)
