@@ -26,22 +26,7 @@ def widespread_lines(
     estimate lies within six standard errors of `min_sites` are counted again, exactly. A null site
     is no site.
     """
-    sightings = _lines(docs.where(F.col(site).isNotNull()), text, F.xxhash64(site).alias("site"))
-    doubt = math.ceil(min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**precision))
-    estimates = materialize(
-        sightings.groupBy("line_hash")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", precision)).alias("n_sites"))
-        .where(F.col("n_sites") >= min_sites - doubt)
-    )
-    is_clear = F.col("n_sites") >= min_sites + doubt
-    doubtful = broadcast_if_small(estimates.where(~is_clear).select("line_hash"))
-    recounted = (
-        sightings.join(doubtful, "line_hash", "left_semi")
-        .groupBy("line_hash")
-        .agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("is_exact"))
-        .where(F.col("n_sites") >= min_sites)
-    )
-    return estimates.where(is_clear).withColumn("is_exact", F.lit(False)).unionByName(recounted)
+    return _widespread(_hashed_lines(docs, site, text), min_sites, precision)
 
 
 def remove_boilerplate(
@@ -59,38 +44,66 @@ def remove_boilerplate(
     text has one blank line. A text that is copied whole to `min_sites` sites loses all its lines.
     Other columns are carried, and the two counts replace columns of their names.
 
-    Only hashes and line numbers are grouped. Texts move at most once, and not at all when the list
-    of removals is measured to be small.
+    Only hashes and line numbers are grouped. Texts are read twice. They move at most once, and not
+    at all when the list of removals is measured to be small.
     """
-    boilerplate = materialize(widespread_lines(docs, min_sites, site, text, precision))
     # The id spreads the copies of a text over partitions; the text tells rows with one id apart.
     key = [F.xxhash64(doc_id).alias("id_hash"), F.xxhash64(text).alias("text_hash")]
+    lines = _hashed_lines(docs, site, text, *key)
+    boilerplate = materialize(_widespread(lines, min_sites, precision).select("line_hash"))
     removals = materialize(
-        _lines(docs, text, *key)
-        .join(broadcast_if_small(boilerplate.select("line_hash")), "line_hash", "left_semi")
+        lines.join(broadcast_if_small(boilerplate), "line_hash", "left_semi")
         .groupBy("id_hash", "text_hash")
         .agg(F.collect_set("position").alias("removed"))
     )
-    joined = (
-        docs.select(*key, F.struct("*").alias("doc"))
-        .join(broadcast_if_small(removals), ["id_hash", "text_hash"], "left")
-        .withColumn("lines", F.split(F.col("doc")[text], "\n"))
+    joined = docs.select(*key, F.struct("*").alias("doc")).join(
+        broadcast_if_small(removals), ["id_hash", "text_hash"], "left"
     )
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])")
     columns = {name: F.col("doc")[name] for name in docs.drop("n_lines", "n_removed").columns}
-    columns[text] = F.nvl2("removed", F.array_join(kept, "\n"), columns[text])
-    columns["n_lines"] = F.coalesce(F.array_size("lines"), F.lit(0))
+    all_lines = F.split(columns[text], "\n")
+    kept_lines = _without(all_lines, F.col("removed"))
+    columns[text] = F.nvl2("removed", F.array_join(kept_lines, "\n"), columns[text])
+    columns["n_lines"] = F.coalesce(F.array_size(all_lines), F.lit(0))
     columns["n_removed"] = F.coalesce(F.array_size("removed"), F.lit(0))
     return joined.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _lines(docs: DataFrame, text: str, *carried: Column) -> DataFrame:
-    """The `position` and `line_hash` of every line that is not blank."""
-    return (
-        docs.select(*carried, F.col(text).alias("text"))
+def _without(values: Column, positions: Column) -> Column:
+    """An array without some positions, in linear time however often Spark inlines `values`."""
+
+    def pick(bound: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(bound) - 1), positions)
+        return F.transform(kept, lambda position: bound[position])
+
+    return F.transform(F.array(values), pick)[0]
+
+
+def _hashed_lines(docs: DataFrame, site: str, text: str, *carried: Column) -> DataFrame:
+    """The hashed `site`, the `position` and the `line_hash` of every non-blank line, stored."""
+    site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))
+    return materialize(
+        docs.select(*carried, site_hash.alias("site"), F.col(text).alias("text"))
         .select("*", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(" \t\r")))
         .where("line <> ''")
         .withColumn("line_hash", F.xxhash64("line"))
         .drop("text", "line")
     )
+
+
+def _widespread(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:
+    doubt = math.ceil(min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**precision))
+    estimates = materialize(
+        lines.groupBy("line_hash")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", precision)).alias("n_sites"))
+        .where(F.col("n_sites") >= min_sites - doubt)
+    )
+    is_clear = F.col("n_sites") >= min_sites + doubt
+    doubtful = broadcast_if_small(estimates.where(~is_clear).select("line_hash"))
+    recounted = (
+        lines.join(doubtful, "line_hash", "left_semi")
+        .groupBy("line_hash")
+        .agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("is_exact"))
+        .where(F.col("n_sites") >= min_sites)
+    )
+    return estimates.where(is_clear).withColumn("is_exact", F.lit(False)).unionByName(recounted)
