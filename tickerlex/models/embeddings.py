@@ -9,12 +9,14 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlex.models.features import SEED, factor_blocks, numbered
+from tickerlex.models.features import SEED
 from tickerlex.operators.cosine_buckets import approximate_neighbours
+from tickerlex.operators.ranking import number_rows
 from tickerlex.runtime.scratch import materialize
 
 VECTOR_SIZE = 32
 WINDOW = 3
+_PAIRS_PER_BLOCK = 2_000_000
 
 
 def word_vectors(headlines: DataFrame) -> DataFrame:
@@ -30,8 +32,8 @@ def word_vectors(headlines: DataFrame) -> DataFrame:
     n_pairs, total = pairs.selectExpr("count(*)", "sum(count)").first()
     if n_pairs == 0:
         return headlines.sparkSession.createDataFrame([], "id string, vector array<float>")
-    totals = materialize(pairs.groupBy("a").agg(F.sum("count").alias("n_a")))
-    words = materialize(totals.join(numbered(totals, "a", "user"), "a"))
+    totals = pairs.groupBy("a").agg(F.sum("count").alias("n_a"))
+    words = materialize(number_rows(totals, ["a"]).selectExpr("a", "n_a", "int(rank_no) AS user"))
     association = f"ln(1 + count) * ln(1 + count * {total}D / n_a / n_b)"
     ratings = (
         pairs.join(words, "a", "left")
@@ -39,7 +41,8 @@ def word_vectors(headlines: DataFrame) -> DataFrame:
         .selectExpr("user", "item", f"{association} AS rating")
     )
     als = ALS(rank=VECTOR_SIZE, implicitPrefs=True, alpha=5.0, maxIter=5, seed=SEED)
-    model = als.setNumBlocks(factor_blocks(n_pairs)).fit(ratings)
+    # The blocks follow the data, so the vectors do not depend on the size of the cluster.
+    model = als.setNumBlocks(max(8, n_pairs // _PAIRS_PER_BLOCK)).fit(ratings)
     factors = model.userFactors.toDF("user", "vector")
     return materialize(factors.join(words, "user").selectExpr("a AS id", "vector"))
 

@@ -5,11 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerlex.operators.ranking import number_rows
-from tickerlex.runtime.scratch import materialize
-
 SEED = 7
-_RATINGS_PER_BLOCK = 2_000_000
 _STOCK_PARTITIONS = 8
 
 
@@ -25,17 +21,6 @@ def sparse_vectors(entries: DataFrame, size: int) -> DataFrame:
     return packed.select("id", parsed["features"].alias("features"))
 
 
-def numbered(rows: DataFrame, col: str, number: str) -> DataFrame:
-    """The distinct values of `col` with their 32-bit rank in `number`, as factorisation needs."""
-    ranked = number_rows(rows.select(col).distinct(), [col])
-    return materialize(ranked.selectExpr(col, f"int(rank_no) AS {number}"))
-
-
-def factor_blocks(n_ratings: int) -> int:
-    """Blocks for alternating least squares. They follow the data, so the cluster's size is moot."""
-    return max(4, n_ratings // _RATINGS_PER_BLOCK)
-
-
 def in_fixed_layout(points: DataFrame) -> DataFrame:
     """One row per stock, placed by `id` alone, since k-means draws its start by partition."""
     return points.repartition(_STOCK_PARTITIONS, "id").sortWithinPartitions("id")

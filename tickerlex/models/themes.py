@@ -8,21 +8,19 @@ its weight in them, and a stock's mix is that of its words. The vocabulary stays
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.analytics.keywords import tf_idf
-from tickerlex.models.features import SEED, factor_blocks, in_fixed_layout, numbered
+from tickerlex.models.features import SEED, in_fixed_layout
 from tickerlex.operators.counts import with_totals
+from tickerlex.operators.factorization import leading_factors
 from tickerlex.operators.ranking import top_k
+from tickerlex.operators.vectors import unit_length
 from tickerlex.runtime.scratch import materialize
 
 THEME_MIX_SCHEMA = "stock_code string, theme_id int, share double, leading_terms string"
 
-# Each stock's word weights are scaled to this sum, so that a stock with much news counts no more.
-_WEIGHT_PER_STOCK = 100
-
 
 def theme_mixes(headlines: DataFrame, n_themes: int = 20, n_leading: int = 10) -> DataFrame:
     """One row per theme in the mix of each stock that has a word. A stock's shares add up to 1.
@@ -32,14 +30,10 @@ def theme_mixes(headlines: DataFrame, n_themes: int = 20, n_leading: int = 10) -
     # The constant keeps a word that every stock uses from weighing nothing.
     weight = "(1 + ln(freq)) * (score / freq + 0.01D) AS weight"
     weights = materialize(tf_idf(headlines).selectExpr("stock_code", "term", weight))
-    ratings = with_totals(weights, ["stock_code"], "sum(weight) AS total").selectExpr(
-        "stock_code", "term", f"{_WEIGHT_PER_STOCK} * weight / total AS rating"
-    )
-    n_ratings = weights.count()
-    if n_ratings == 0:
+    if weights.isEmpty():
         return headlines.sparkSession.createDataFrame([], THEME_MIX_SCHEMA)
 
-    seeded = weights.join(_seed_themes(materialize(ratings), n_ratings, n_themes), "stock_code")
+    seeded = weights.join(_seed_themes(weights, n_themes), "stock_code")
     strengths = materialize(seeded.groupBy("term", "theme_id").agg(F.expr("sum(weight) strength")))
     words = with_totals(strengths, ["term"], "sum(strength) AS total").selectExpr(
         "term", "theme_id", "strength", "strength / total AS membership"
@@ -49,23 +43,21 @@ def theme_mixes(headlines: DataFrame, n_themes: int = 20, n_leading: int = 10) -
     in_order = F.expr("sort_array(collect_list(struct(rank_no, term))).term")
     leading = strongest.groupBy("theme_id").agg(F.array_join(in_order, " ").alias("leading_terms"))
     return (
-        ratings.join(words, "term")
+        with_totals(weights, ["stock_code"], "sum(weight) AS total")
+        .join(words, "term")
         .groupBy("stock_code", "theme_id")
-        .agg(F.expr(f"sum(rating * membership) / {_WEIGHT_PER_STOCK} AS share"))
+        .agg(F.expr("sum(weight / total * membership) AS share"))
         .join(materialize(leading), "theme_id")
         .select("stock_code", "theme_id", "share", "leading_terms")
     )
 
 
-def _seed_themes(ratings: DataFrame, n_ratings: int, n_themes: int) -> DataFrame:
+def _seed_themes(weights: DataFrame, n_themes: int) -> DataFrame:
     """(`stock_code`, `theme_id`): k-means on the directions of the stocks' factors."""
-    stocks, terms = numbered(ratings, "stock_code", "user"), numbered(ratings, "term", "item")
-    als = ALS(rank=n_themes, implicitPrefs=True, regParam=0.01, maxIter=6, seed=SEED)
-    model = als.setNumBlocks(factor_blocks(n_ratings)).fit(
-        ratings.join(stocks, "stock_code", "left").join(terms, "term", "left")
-    )
-    factors = materialize(model.userFactors).select("id", array_to_vector("features").alias("raw"))
-    points = in_fixed_layout(Normalizer(inputCol="raw", outputCol="features").transform(factors))
+    # At unit length, a stock with much news counts no more than any other.
+    vectors = materialize(unit_length(weights.toDF("id", "feature", "weight")))
+    factors = materialize(leading_factors(vectors, n_themes, seed=SEED))
+    raw = factors.select("id", array_to_vector("vector").alias("raw"))
+    points = in_fixed_layout(Normalizer(inputCol="raw", outputCol="features").transform(raw))
     clusters = KMeans(k=n_themes, predictionCol="theme_id", maxIter=10, seed=SEED).fit(points)
-    themes = clusters.transform(points).selectExpr("id AS user", "theme_id")
-    return materialize(themes.join(stocks, "user").drop("user"))
+    return materialize(clusters.transform(points).selectExpr("id AS stock_code", "theme_id"))
