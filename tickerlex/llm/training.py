@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,19 +47,25 @@ def labelled_sample(
             docs.select("doc_id", whole_text("text").alias("text"))
             .join(F.broadcast(chosen), "doc_id")
             .select(
+                F.monotonically_increasing_id().alias("row"),
                 F.xxhash64("text").alias("key"),
                 "label",
                 sliced_udf(featurize, "binary")("text").alias("features"),
             )
         )
-        distinct = examples.groupBy("key", "features").agg(F.avg("label").alias("label"))
-        sizes = examples.selectExpr("key", "length(features) AS size").distinct()
-        sizes = sizes.orderBy("key").limit(bounds.max_rows).toArrow()
-        fitting = sizes["key"].to_numpy()[np.cumsum(sizes["size"]) <= bounds.max_bytes]
-        within = F.col("key") <= int(fitting.max()) if len(fitting) else F.lit(False)
-        sample = distinct.where(within).toArrow().sort_by("key")
-    features, text_bounds = from_binary(sample["features"].combine_chunks(), feature_type)
-    return features, text_bounds, sample["label"].to_numpy()
+        texts = (
+            examples.groupBy("key", F.length("features").alias("size"))
+            .agg(F.min("row").alias("row"), F.avg("label").alias("label"))
+            .orderBy("key")
+            .limit(bounds.max_rows)
+            .toArrow()
+        )
+        texts = texts.filter(np.cumsum(texts["size"]) <= bounds.max_bytes)
+        wanted = docs.sparkSession.createDataFrame(texts.select(["row"]))
+        fetched = examples.join(F.broadcast(wanted), "row").select("row", "features").toArrow()
+    order = pc.index_in(texts["row"], fetched["row"]).to_numpy()
+    features = fetched["features"].combine_chunks().take(order)
+    return *from_binary(features, feature_type), texts["label"].to_numpy()
 
 
 def minimize(
