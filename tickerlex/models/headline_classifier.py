@@ -14,7 +14,7 @@ from tickerlex.sources.store import Table
 
 MAX_ITERATIONS = 25
 # Every word is hashed to one of these, so the model has one size whatever the vocabulary.
-N_FEATURES = 2**16
+N_FEATURES = 2**15
 
 DAILY_TONE = Table(
     "daily_tone", "stock_code string, news_day date, n_records bigint, mean_tone double"
