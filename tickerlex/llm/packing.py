@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlex.llm.bpe import ID_TYPE
+from tickerlex.operators.ranking import running_totals
+from tickerlex.runtime.partitioning import broadcast_if_small
 from tickerlex.runtime.scratch import materialize
 
 
@@ -46,34 +48,25 @@ def decompose(
     )
 
 
-def bucket_sequences(pieces: DataFrame, stripes: int = 1024) -> DataFrame:
+def bucket_sequences(pieces: DataFrame, stripe_size: int = 4096) -> DataFrame:
     """Make each piece of `decompose` a sequence: add `sequence_id`, `offset` (0) and `bucket`.
 
     `bucket` is the binary logarithm of the length. Sequence ids run from 0 without gaps, bucket by
     bucket from the longest, in a shuffled order that does not depend on partitioning. Repeated
     pieces get an id each. Other columns are carried, and those three replaced.
 
-    A bucket is numbered in `stripes` independent parts. Only their sizes, at most `stripes` for
-    each power of two, meet in one task and are broadcast.
+    The pieces are dealt by hash into stripes of about `stripe_size`, and each stripe's share of a
+    bucket is numbered on its own, so no group grows with the corpus. Pieces are shuffled once.
     """
-    order = F.xxhash64("doc_id", "start")
-    striped = materialize(
-        pieces.select(
-            "length",
-            order.alias("order"),
-            F.pmod(order, F.lit(stripes)).alias("stripe"),
-            F.struct("*").alias("piece"),
-        )
-    )
-    earlier = Window.orderBy(F.desc("length"), "stripe")
-    first_ids = (
-        striped.groupBy("length", "stripe")
-        .count()
-        .select("length", "stripe", (F.sum("count").over(earlier) - F.col("count")).alias("first"))
-    )
+    order = F.xxhash64("doc_id", "start").alias("order")
+    stored = materialize(pieces.select("length", order, F.struct("*").alias("piece")))
+    striped = stored.withColumn("stripe", F.pmod("order", F.lit(stored.count() // stripe_size + 1)))
+    sizes = materialize(striped.groupBy("length", "stripe").count())
+    ends = running_totals(sizes, [F.desc("length"), "stripe"], {"stop": "count"})
+    first_ids = materialize(ends.selectExpr("length", "stripe", "stop - count AS first"))
     within_stripe = Window.partitionBy("length", "stripe").orderBy("order", "piece")
     carried = pieces.drop("sequence_id", "offset", "bucket").columns
-    return striped.join(F.broadcast(first_ids), ["length", "stripe"]).select(
+    return striped.join(broadcast_if_small(first_ids), ["length", "stripe"]).select(
         *(F.col("piece")[name].alias(name) for name in carried),
         (F.col("first") + F.row_number().over(within_stripe) - 1).alias("sequence_id"),
         F.lit(0).cast("long").alias("offset"),
