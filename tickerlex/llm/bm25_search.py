@@ -23,6 +23,8 @@ from tickerlex.llm.block_max import SHARD_SCHEMA, Shard, build_shard, term_frequ
 from tickerlex.llm.top_k import HITS_SCHEMA, hits_batch, merge_hits
 from tickerlex.runtime.scratch import materialize
 
+_QUERIES_PER_BATCH = 4096
+
 
 def build_index(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shard_postings: int = 3_000_000
@@ -128,12 +130,12 @@ def _search_shards(
     if not len(query_ids):
         return
     terms, weights = (field.to_numpy() for field in entries.values.flatten())
+    bounds = entries.offsets.to_numpy()
     vocabulary, terms = np.unique(terms, return_inverse=True)
     for row in itertools.chain.from_iterable(batch.to_struct_array() for batch in batches):
         shard = Shard(row, mean_length, k1, b)
         lists = shard.find_lists(vocabulary)
-        hits = [
-            shard.top_k(lists[terms[start:end]], weights[start:end], k)
-            for start, end in itertools.pairwise(entries.offsets.to_pylist())
-        ]
-        yield hits_batch(query_ids, row["doc_ids"][0].as_py(), hits)
+        for numbers in itertools.batched(range(len(query_ids)), _QUERIES_PER_BATCH):
+            spans = (slice(bounds[number], bounds[number + 1]) for number in numbers)
+            hits = [shard.top_k(lists[terms[span]], weights[span], k) for span in spans]
+            yield hits_batch(query_ids[list(numbers)], row["doc_ids"][0].as_py(), hits)
