@@ -48,7 +48,8 @@ def zipf_texts(count: int, longest: int, seed: int) -> list[str]:
 
 
 @pytest.mark.parametrize("shard_postings, block_terms", [(10**6, 10**6), (700, 100)])
-def test_any_sharding_matches_brute_force(spark, shard_postings, block_terms):
+def test_any_sharding_matches_brute_force(spark, monkeypatch, shard_postings, block_terms):
+    monkeypatch.setattr("tickerlex.llm.bm25_search._QUERIES_PER_BATCH", 5)
     rows = list(enumerate(zipf_texts(400, 60, seed=1) + ["w1 W7, w30!"] * 200))
     rows += [(900, None), (901, ""), (902, "w400 " * 100_000), (None, "w1"), *[(903, "Zoë")] * 2]
     asked = [*enumerate(zipf_texts(25, 20, seed=2)), (50, "w30 w7"), (51, "ZOË"), (52, "w400")]
