@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.llm.batches import sliced_udf, whole_text
-from tickerlex.llm.spans import from_binary
+from tickerlex.llm.spans import bounds_of
 from tickerlex.runtime.scratch import materialize, scratch_scope
 
 
@@ -62,10 +62,10 @@ def labelled_sample(
         )
         texts = texts.filter(np.cumsum(texts["size"]) <= bounds.max_bytes)
         wanted = docs.sparkSession.createDataFrame(texts.select(["row"]))
-        fetched = examples.join(F.broadcast(wanted), "row").select("row", "features").toArrow()
-    order = pc.index_in(texts["row"], fetched["row"]).to_numpy()
-    features = fetched["features"].combine_chunks().take(order)
-    return *from_binary(features, feature_type), texts["label"].to_numpy()
+        chosen_examples = examples.join(F.broadcast(wanted), "row").select("row", "features")
+        features = _in_order(chosen_examples.toArrow(), texts["row"], feature_type)
+    pa.default_memory_pool().release_unused()
+    return *features, texts["label"].to_numpy()
 
 
 def minimize(
@@ -89,3 +89,10 @@ def minimize(
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _in_order(fetched: pa.Table, rows: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The `features` of `rows` and their bounds, copied only once."""
+    places = pc.index_in(rows, fetched["row"]).to_pylist()
+    parts = [np.frombuffer(fetched["features"][place].as_buffer(), dtype) for place in places]
+    return np.concatenate([np.empty(0, dtype), *parts]), bounds_of(list(map(len, parts)))
