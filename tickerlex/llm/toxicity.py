@@ -5,7 +5,8 @@ in a text adds the inner product of their factors. The model can thus learn that
 alone but an insult next to the name of a group, which no additive weights can express.
 
 Terms are the distinct lower-cased words of the whole text and their first bytes, which let an
-unseen inflection inherit from its stem. Scoring is a single pass without a shuffle.
+unseen inflection inherit from its stem. One that the text keeps returning to adds a second term, so
+a tirade differs from a chance mention in a long text. Scoring is a single pass without a shuffle.
 """
 
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from tickerlex.llm.spans import (
 from tickerlex.llm.training import SampleBounds, labelled_sample, minimize, sigmoid
 
 _STEM_BYTES = (4, 6)
+# A repeated term is recurrent if the text has at most this many words per occurrence.
+_WORDS_PER_RECURRENCE = 400
 _BATCH_TEXTS = 256
 _STANDARD_ERRORS = 1.7
 _WEIGHT_PENALTY = 0.01
@@ -127,7 +130,10 @@ def fit_toxicity(
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the hash of one of its words or stems."""
+    """Pairs of a text's number and the hash of one of its distinct words or stems, by text.
+
+    The hash of a recurrent one is followed by the next higher value, as a term of its own.
+    """
     data, starts, ends, bounds = find_terms(texts)
     text = owners(bounds)
     found = [(text, hash_spans(data, starts, ends))]
@@ -135,8 +141,9 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         long = ends - starts > size
         found.append((text[long], hash_spans(data, starts[long], starts[long] + size)))
     text, hashes = map(np.concatenate, zip(*found))
-    text, hashes, _ = count_pairs(text, hashes.astype(np.uint32))
-    return text, hashes.astype(np.uint32)
+    text, hashes, counts = count_pairs(text, hashes.astype(np.uint32))
+    is_recurrent = (counts > 1) & (counts * _WORDS_PER_RECURRENCE >= np.diff(bounds)[text])
+    return np.repeat(text, 1 + is_recurrent), ranges(hashes, 1 + is_recurrent).astype(np.uint32)
 
 
 def _choose_terms(
