@@ -59,6 +59,14 @@ def test_any_sharding_matches_brute_force(spark, monkeypatch, shard_postings, bl
     questions = documents(spark, asked + unanswered)
     result = search(index, questions, k=7, query_id="doc_id", block_terms=block_terms)
     assert_same_hits(result, brute_force(rows, asked, 7))
+    assert len({path.rpartition("/")[0] for path in result.inputFiles()}) == 1
+
+
+def test_blocks_that_get_no_query_change_nothing(spark):
+    rows, asked = [(1, "red fox"), (2, "red hen")], [(7, "red fox hen")]
+    index = build_index(documents(spark, rows))
+    result = search(index, documents(spark, asked), query_id="doc_id", block_terms=1)
+    assert_same_hits(result, brute_force(rows, asked, 10))
 
 
 def test_most_matching_documents_are_never_scored():

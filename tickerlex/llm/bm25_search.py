@@ -10,7 +10,7 @@ Terms are lower-cased runs of letters, marks and digits, held as 64-bit hashes.
 import itertools
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickerlex.llm.batches import SLICE_BYTES, sliced_udf, slices, whole_text
 from tickerlex.llm.block_max import SHARD_SCHEMA, Shard, build_shard, term_frequencies
 from tickerlex.llm.top_k import HITS_SCHEMA, hits_batch, merge_hits
-from tickerlex.runtime.scratch import materialize
+from tickerlex.runtime.scratch import materialize, scratch_path
 
 _QUERIES_PER_BATCH = 4096
 
@@ -58,8 +58,9 @@ def search(
     query. Queries without an id or without a known term, and empty tables, give no rows.
 
     Queries are counted and then broadcast in blocks of about `block_terms` terms, of 16 bytes each.
-    The index is read once per block.
+    The index is read once per block, and the hits of all blocks go to one table.
     """
+    spark = index.sparkSession
     n_shards, n_docs, n_words = index.selectExpr(
         "count(*)",
         "coalesce(sum(size(lengths)), 0)",
@@ -67,19 +68,30 @@ def search(
     ).first()
     texts = queries.select(F.col(query_id).cast("long").alias("id"), whole_text(text).alias("text"))
     weighted = materialize(_weighted_terms(texts.where("id IS NOT NULL"), index, n_docs))
-    n_blocks = math.ceil((weighted.selectExpr("sum(size(terms))").first()[0] or 1) / block_terms)
-
-    def answer(block: int) -> DataFrame:
-        rows = weighted.where(f"pmod(xxhash64(id), {n_blocks}) = {block}").toArrow()
-        shared = index.sparkSession.sparkContext.broadcast(rows)
+    results = scratch_path(spark, "hits")
+    for block in _query_blocks(weighted, block_terms):
+        shared = spark.sparkContext.broadcast(block.toArrow())
         search_shards = partial(_search_shards, shared, k, n_words / max(n_docs, 1), k1, b)
         hits = index.where("size(terms) > 0").mapInArrow(search_shards, HITS_SCHEMA)
         try:
-            return materialize(merge_hits(hits, n_shards, k))
+            merge_hits(hits, n_shards, k).write.parquet(results, mode="append")
         finally:
             shared.destroy()
+    return spark.read.parquet(results).withColumnRenamed("id", "doc_id")
+
 
-    return reduce(DataFrame.union, map(answer, range(n_blocks))).withColumnRenamed("id", "doc_id")
+def _query_blocks(weighted: DataFrame, block_terms: int) -> Iterator[DataFrame]:
+    """At least one block of queries. Each has its own files, so it costs only its own size."""
+    n_blocks = math.ceil((weighted.selectExpr("sum(size(terms))").first()[0] or 1) / block_terms)
+    if n_blocks == 1:
+        yield weighted
+        return
+    numbered = weighted.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
+    path = scratch_path(weighted.sparkSession, "queries")
+    numbered.repartition("block").write.parquet(path, partitionBy="block")
+    stored = weighted.sparkSession.read.schema(numbered.schema).parquet(path)
+    for block in range(n_blocks):
+        yield stored.where(F.col("block") == block).drop("block")
 
 
 def _shards(max_postings: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
