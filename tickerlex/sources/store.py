@@ -146,10 +146,10 @@ class Store:
     def _add(self, table: Table, rows: DataFrame) -> list[Part]:
         """Rewrite the small, recent parts that `rows` touch together with those rows."""
         rows, touched = rows.select(*table.columns), [None]
-        if table.partition_by:
+        parts = self._parts.get(table.name, [])
+        if table.partition_by and parts:
             rows = materialize(rows)
             touched = table.partitions_of(rows)
-        parts = self._parts.get(table.name, [])
         rewritten = []
         for partition in touched:
             rewritten += self._worth_rewriting([p for p in parts if p.partition == partition])

@@ -9,7 +9,6 @@ from tickerlex.operators.counts import frequency_order, net_counts
 from tickerlex.operators.ranking import first_per_key
 from tickerlex.operators.segmenter import Segmenter, occurrences
 from tickerlex.plans.inverted_index import cut_headlines
-from tickerlex.runtime.partitioning import broadcast_if_small
 from tickerlex.runtime.scratch import materialize
 from tickerlex.sources.store import Store, Table
 from tickerlex.streaming.job import StreamJob
@@ -82,15 +81,14 @@ class BurstStream(StreamJob):
     def _new_and_nearby(self, headlines: DataFrame) -> DataFrame:
         """The batch's minutes, and the stored bursts within reach of a stock's span in a week."""
         minutes = headlines.groupBy(*_BURST).agg(F.count("*").alias("n_records"))
-        spans = materialize(
-            headlines.groupBy("stock_code", F.expr(_week("burst_start")).alias("week")).agg(
-                F.expr(f"min(burst_start) - {MAX_GAP} AS since"),
-                F.expr(f"max(burst_start) + {MAX_GAP} AS until"),
-            )
+        spans = headlines.groupBy("stock_code", F.expr(_week("burst_start")).alias("week")).agg(
+            F.expr(f"min(burst_start) - {MAX_GAP} AS since"),
+            F.expr(f"max(burst_start) + {MAX_GAP} AS until"),
         )
 
         def within_reach(bursts: DataFrame) -> DataFrame:
-            spanned = bursts.join(broadcast_if_small(spans), ["stock_code", "week"])
+            # Bursts lie over an hour apart, so a stock's week is never a hot key.
+            spanned = bursts.join(spans, ["stock_code", "week"])
             return spanned.where("burst_end >= since AND burst_start <= until")
 
         nearby = self.store.read(BURSTS, within_reach, BURSTS.partitions_of(spans))
