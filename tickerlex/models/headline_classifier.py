@@ -15,6 +15,8 @@ from tickerlex.sources.store import Table
 MAX_ITERATIONS = 25
 # Every word is hashed to one of these, so the model has one size whatever the vocabulary.
 N_FEATURES = 2**15
+# In every iteration each task returns a gradient as large as the model, so none should be tiny.
+MIN_EXAMPLES_PER_TASK = 100_000
 
 DAILY_TONE = Table(
     "daily_tone", "stock_code string, news_day date, n_records bigint, mean_tone double"
@@ -67,7 +69,8 @@ class HeadlineClassifier:
                 maxIter=MAX_ITERATIONS,
             ),
         ]
-        Pipeline(stages=stages).fit(examples).save(path)
+        n_tasks = max(n_examples // MIN_EXAMPLES_PER_TASK, 1)
+        Pipeline(stages=stages).fit(examples.coalesce(n_tasks)).save(path)
         return cls.load(path)
 
     def predict(self, headlines: DataFrame) -> DataFrame:
