@@ -30,7 +30,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete lines that ten or more sources share, and recount `n_chars` where any went.
 
-    A document that was nothing but such lines goes. Null, blank and repeated rows stay as they are.
+    Copies of a text count as one source, so they keep their body and `drop_copies` picks one. A
+    document that was nothing but boilerplate goes. Null, blank and repeated rows stay as they are.
     """
     rows = docs.select("doc_id", "source", "text", F.struct("*").dropFields("text").alias("others"))
     untouched = F.col("n_removed") == 0

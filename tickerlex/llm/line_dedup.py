@@ -3,6 +3,9 @@
 A line that one site repeats on a million pages may be that site's content. One that turns up on
 many sites is a cookie notice, a licence or a share button. Lines are compared by a 64-bit hash,
 without the spaces, tabs and carriage returns around them, and blank lines are never boilerplate.
+
+An article that many sites reprint is content too. So the texts that consist mostly of widespread
+lines, verbatim or edited, are taken for copies and together count as only one site of a line.
 """
 
 import math
@@ -14,6 +17,9 @@ from tickerlex.runtime.partitioning import broadcast_if_small
 from tickerlex.runtime.scratch import materialize
 
 _STANDARD_ERRORS = 6
+# A line that shares this many first or last characters with another is a version of it.
+_END_CHARS = 32
+_TEXT_KEY = ["id_hash", "text_hash"]
 
 
 def widespread_lines(
@@ -37,12 +43,15 @@ def remove_boilerplate(
     doc_id: str = "doc_id",
     precision: int = 12,
 ) -> DataFrame:
-    """Delete every occurrence of the `widespread_lines` from `text`; add `n_lines`, `n_removed`.
+    """Delete every occurrence of boilerplate lines from `text`; add `n_lines` and `n_removed`.
+
+    These are the `widespread_lines` that still have `min_sites` sites when copies count as one. A
+    reprinted text thus keeps its body, and loses only the lines that other texts also carry widely.
 
     Lines end at line feeds. Every row comes back once, repeated rows and those with a null id or
     site included, and an empty table stays empty. A null text stays null and has no lines; an empty
-    text has one blank line. A text that is copied whole to `min_sites` sites loses all its lines.
-    Other columns are carried, and the two counts replace columns of their names.
+    text has one blank line. Other columns are carried, and the two counts replace columns of their
+    names.
 
     Only hashes and line numbers are grouped. Texts are read twice. They move at most once, and not
     at all when the list of removals is measured to be small.
@@ -50,14 +59,16 @@ def remove_boilerplate(
     # The id spreads the copies of a text over partitions; the text tells rows with one id apart.
     key = [F.xxhash64(doc_id).alias("id_hash"), F.xxhash64(text).alias("text_hash")]
     lines = _hashed_lines(docs, site, text, *key)
-    boilerplate = materialize(_widespread(lines, min_sites, precision).select("line_hash"))
+    shared = materialize(_only_widespread(lines, min_sites, precision))
+    recounted = shared.join(broadcast_if_small(_copies(lines, shared)), _TEXT_KEY, "left")
+    recounted = recounted.withColumn("site", F.expr("if(is_copy AND site IS NOT NULL, 0, site)"))
     removals = materialize(
-        lines.join(broadcast_if_small(boilerplate), "line_hash", "left_semi")
-        .groupBy("id_hash", "text_hash")
+        _only_widespread(recounted, min_sites, precision)
+        .groupBy(*_TEXT_KEY)
         .agg(F.collect_set("position").alias("removed"))
     )
     joined = docs.select(*key, F.struct("*").alias("doc")).join(
-        broadcast_if_small(removals), ["id_hash", "text_hash"], "left"
+        broadcast_if_small(removals), _TEXT_KEY, "left"
     )
     columns = {name: F.col("doc")[name] for name in docs.drop("n_lines", "n_removed").columns}
     all_lines = F.split(columns[text], "\n")
@@ -79,7 +90,7 @@ def _without(values: Column, positions: Column) -> Column:
 
 
 def _hashed_lines(docs: DataFrame, site: str, text: str, *carried: Column) -> DataFrame:
-    """The hashed `site`, the `position` and the `line_hash` of every non-blank line, stored."""
+    """Every non-blank line's `position`, `size`, `line_hash` and hashed `site`, `head`, `tail`."""
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))
     return materialize(
         docs.select(*carried, site_hash.alias("site"), F.col(text).alias("text"))
@@ -87,10 +98,32 @@ def _hashed_lines(docs: DataFrame, site: str, text: str, *carried: Column) -> Da
         .withColumn("line", F.btrim("line", F.lit(" \t\r")))
         .where("line <> ''")
         .withColumn("line_hash", F.xxhash64("line"))
+        .withColumn("size", F.length("line"))
+        .withColumn("head", F.xxhash64(F.left("line", F.lit(_END_CHARS))))
+        .withColumn("tail", F.xxhash64(F.right("line", F.lit(_END_CHARS))))
         .drop("text", "line")
     )
 
 
+def _copies(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """The texts whose distinct lines are, by size, mostly versions of `shared` lines."""
+    for end in ("head", "tail"):
+        known = materialize(shared.select(end, F.lit(True).alias(f"same_{end}")).distinct())
+        lines = lines.join(broadcast_if_small(known), end, "left")
+    return materialize(
+        lines.selectExpr(*_TEXT_KEY, "line_hash", "if(same_head OR same_tail, size, -size) AS lead")
+        .distinct()
+        .groupBy(*_TEXT_KEY)
+        .agg(F.expr("sum(lead) > 0 AS is_copy"))
+        .where("is_copy")
+    )
+
+
+def _only_widespread(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:
+    hashes = materialize(_widespread(lines, min_sites, precision).select("line_hash"))
+    return lines.join(broadcast_if_small(hashes), "line_hash", "left_semi")
+
+
 def _widespread(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:
     doubt = math.ceil(min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**precision))
     estimates = materialize(

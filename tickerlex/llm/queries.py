@@ -53,7 +53,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sources share."""
+    """Every document without the lines that ten or more sources share, copies counting once."""
     cleaned = line_dedup.remove_boilerplate(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 

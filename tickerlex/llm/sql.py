@@ -2,12 +2,32 @@
 
 BOILERPLATE_REMOVAL_SQL = r"""
 WITH lines AS (
-    SELECT doc_id, source, line, position, trim(line, E' \t\r') AS trimmed
+    SELECT
+        doc_id, hash(text) AS text_hash, source, line, position, trim(line, E' \t\r') AS trimmed
     FROM documents, unnest(string_split(text, E'\n')) WITH ORDINALITY AS split(line, position)
 ),
-boilerplate AS (
-    SELECT trimmed, true AS is_removed FROM lines
+widespread AS (
+    SELECT trimmed FROM lines
     WHERE trimmed <> '' GROUP BY trimmed HAVING count(DISTINCT source) >= 10
+),
+versions AS (
+    SELECT DISTINCT
+        doc_id, text_hash, trimmed,
+        left(trimmed, 32) IN (SELECT left(trimmed, 32) FROM widespread)
+            OR right(trimmed, 32) IN (SELECT right(trimmed, 32) FROM widespread) AS is_shared
+    FROM lines
+),
+texts AS (
+    SELECT doc_id, text_hash, sum(if(is_shared, 1, -1) * length(trimmed)) > 0 AS is_copy
+    FROM versions GROUP BY doc_id, text_hash
+),
+boilerplate AS (
+    SELECT trimmed, true AS is_removed
+    FROM lines JOIN widespread USING (trimmed) JOIN texts
+        ON lines.doc_id IS NOT DISTINCT FROM texts.doc_id AND lines.text_hash = texts.text_hash
+    WHERE source IS NOT NULL
+    GROUP BY trimmed
+    HAVING count(DISTINCT source) FILTER (NOT is_copy) + max(is_copy::INTEGER) >= 10
 )
 SELECT
     doc_id,

@@ -31,6 +31,7 @@ from tickerlex.llm.training import SampleBounds, labelled_sample, minimize, sigm
 _STEM_BYTES = (4, 6)
 # A repeated term is recurrent if the text has at most this many words per occurrence.
 _WORDS_PER_RECURRENCE = 400
+_SHARED_SLOTS = 2**15
 _BATCH_TEXTS = 256
 _STANDARD_ERRORS = 1.7
 _WEIGHT_PENALTY = 0.01
@@ -41,7 +42,10 @@ _DROPOUT = 0.3
 
 @dataclass
 class ToxicityModel:
-    """`weights` and the columns of `factors` belong to the 32-bit hashes in `terms`."""
+    """`weights` and the columns of `factors` are slots, first one for each 32-bit hash in `terms`.
+
+    Any further slots are shared by all other terms, by hash.
+    """
 
     terms: pd.Index
     bias: np.ndarray
@@ -51,11 +55,19 @@ class ToxicityModel:
     def score(self, text: str = "text") -> Column:
         """The probability that each text is toxic.
 
-        Unknown terms count for nothing, so null and empty texts get the model's base rate. Equal
-        texts get equal scores, and no other column is read.
+        Null and empty texts get the model's base rate. Equal texts get equal scores, and no other
+        column is read.
         """
         return sliced_udf(self._probabilities, "double")(whole_text(text))
 
+    def slots(self, hashes: np.ndarray) -> np.ndarray:
+        """Each term's slot. Without shared slots, a term that training never saw has -1."""
+        slots = self.terms.get_indexer(hashes)
+        if n_shared := len(self.weights) - len(self.terms):
+            others = slots < 0
+            slots[others] = len(self.terms) + hashes[others] % n_shared
+        return slots
+
     def log_odds(self, text: np.ndarray, term: np.ndarray, n_texts: int) -> tuple[np.ndarray, ...]:
         """For pairs of text and term numbers: (log-odds, sums of factors, pair scale) by text.
 
@@ -70,7 +82,7 @@ class ToxicityModel:
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
         text, hashes = _hashed_terms(texts)
-        term = self.terms.get_indexer(hashes)
+        term = self.slots(hashes)
         log_odds, _, _ = self.log_odds(text[term >= 0], term[term >= 0], len(texts))
         return pa.array(sigmoid(log_odds))
 
@@ -87,8 +99,9 @@ def fit_toxicity(
     """Fit a model to a `sample` of `docs` (`doc_id`, `text`) with `labels` (`doc_id`, `label`).
 
     Label 1 is toxic. Null labels and ids are ignored, and repeated or conflicting ones averaged.
-    Without any label every text scores 0.5. The model keeps `max_terms` terms: those that tell the
-    labels apart on their own, then the commonest, which may do so in pairs.
+    Without any label every text scores 0.5. Up to `max_terms` terms get a slot of their own: those
+    that tell the labels apart alone, then the commonest. The others share slots, which have weights
+    and factors too, so no term of the sample is left out.
     """
 
     def featurize(texts: pa.Array) -> pa.Array:
@@ -98,15 +111,15 @@ def fit_toxicity(
     hashes, bounds, toxic = labelled_sample(docs, labels, featurize, np.uint32, sample)
     terms, evidence = _choose_terms(hashes, bounds, toxic, max_terms)
     random = np.random.default_rng(seed)
-    factors = random.normal(0, 0.1, (n_factors, len(terms)))
-    model = ToxicityModel(terms, np.zeros(1), np.zeros(len(terms)), factors)
+    factors = random.normal(0, 0.1, (n_factors, len(evidence)))
+    model = ToxicityModel(terms, np.zeros(1), np.zeros(len(evidence)), factors)
     # A weight is learned as a multiple of its term's evidence, so chance words stay near zero.
-    multiples = np.zeros(len(terms))
+    multiples = np.zeros(len(evidence))
 
     def gradients() -> list[np.ndarray]:
         batch = random.permutation(len(toxic))[:_BATCH_TEXTS]
         sizes = np.diff(bounds)[batch]
-        term = terms.get_indexer(hashes[ranges(bounds[batch], sizes)])
+        term = model.slots(hashes[ranges(bounds[batch], sizes)])
         shown = (term >= 0) & (random.random(len(term)) >= _DROPOUT)
         text, term = owners(bounds_of(sizes))[shown], term[shown]
         model.weights = evidence * multiples
@@ -114,7 +127,7 @@ def fit_toxicity(
         error = (sigmoid(log_odds) - toxic[batch]) * len(toxic) / len(batch)
 
         def by_term(values: np.ndarray) -> np.ndarray:
-            return np.bincount(term, values[text], len(terms))
+            return np.bincount(term, values[text], len(evidence))
 
         with_all = np.reshape([by_term(error * scale * total) for total in sums], factors.shape)
         return [
@@ -149,13 +162,23 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _choose_terms(
     hashes: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, max_terms: int
 ) -> tuple[pd.Index, np.ndarray]:
-    """The terms to keep, and how far each one's log-odds ratio lies beyond what chance explains."""
+    """The terms with a slot of their own, and the evidence of all slots, the shared ones last."""
     terms, totals = np.unique(hashes, return_counts=True)
     in_toxic = np.sort(hashes[np.repeat(toxic >= 0.5, np.diff(bounds))])
     hits = np.bincount(np.searchsorted(terms, in_toxic), minlength=len(terms))
     rate = (np.sum(toxic >= 0.5) + 1) / (len(toxic) + 2)
+    evidence = _evidence(hits, totals, rate)
+    chosen, others = np.split(np.lexsort((-totals, -evidence)), [max_terms])
+    evidence = evidence[chosen]
+    if len(others):
+        slots = terms[others] % _SHARED_SLOTS
+        pooled = (np.bincount(slots, counts[others], _SHARED_SLOTS) for counts in (hits, totals))
+        evidence = np.concatenate([evidence, _evidence(*pooled, rate)])
+    return pd.Index(terms[chosen]), evidence
+
+
+def _evidence(hits: np.ndarray, totals: np.ndarray, rate: float) -> np.ndarray:
+    """How far each log-odds ratio lies beyond what chance explains."""
     hits, misses = hits + rate, totals - hits + 1 - rate
     ratio = np.log(hits / misses * (1 - rate) / rate)
-    evidence = (np.abs(ratio) - _STANDARD_ERRORS * np.sqrt(1 / hits + 1 / misses)).clip(min=0)
-    chosen = np.lexsort((-totals, -evidence))[:max_terms]
-    return pd.Index(terms[chosen]), evidence[chosen]
+    return (np.abs(ratio) - _STANDARD_ERRORS * np.sqrt(1 / hits + 1 / misses)).clip(min=0)

@@ -39,14 +39,15 @@ class TreeSettings:
     """How templates are grown and judged.
 
     A segment needs `min_urls` URLs to stay literal. A branch differs from a group of branches when
-    its share of bad pages is more than `z` standard errors from theirs. Segments below `max_depth`
-    fold into `**`. Purity is smoothed with `prior_weight` pages at the host's rate, which is
+    its share of bad pages is more than `z` standard errors from theirs. A branch grows for as long
+    as `min_urls` URLs go on below it. Rarer tails fold into `**`, as do segments below `max_depth`
+    if that is set. Purity is smoothed with `prior_weight` pages at the host's rate, which is
     smoothed likewise towards that of all hosts. Templates from `block_purity` up are blocked.
     """
 
     min_urls: int = 10
     z: float = 3.0
-    max_depth: int = 6
+    max_depth: int | None = None
     prior_weight: float = 5.0
     block_purity: float = 0.7
 
@@ -100,26 +101,60 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column, max_depth: int | None) -> Column:
     """The path with `{id}` and `{n}` for identifiers and numbers, and `**` below `max_depth`."""
-    shallow = F.regexp_replace(path, rf"(?s)^((?:/[^/]*+){{{max_depth}}})/.*", "$1/**")
-    return F.regexp_replace(F.regexp_replace(shallow, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
+    if max_depth is not None:
+        path = F.regexp_replace(path, rf"(?s)^((?:/[^/]*+){{{max_depth}}})/.*", "$1/**")
+    return F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
 
 
 def _grow_trees(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Add to each shape its `template`, which is extended by one branch per level."""
-    shapes = materialize(shapes.withColumn("template", F.lit("")))
-    depth = shapes.selectExpr("coalesce(max(regexp_count(shape, '/')), 0)").first()[0]
-    for level in range(1, depth + 1):
-        at_level = shapes.withColumn("segment", F.get(F.split("shape", "/"), level))
-        branches = _branches(at_level.where("segment IS NOT NULL"), settings)
+    """Add to each shape its `template`, which takes in the `rest` of its segments fork by fork."""
+    shapes = shapes.withColumns({"template": F.lit(""), "rest": F.split("shape", "/")})
+    shapes = materialize(shapes.withColumn("rest", _rest_after("1")))
+    while not shapes.where("size(rest) > 0").isEmpty():
+        shapes = materialize(_advance_to_forks(shapes, settings))
+        at_level = shapes.withColumn("segment", F.get("rest", 0))
+        forking = at_level.where("segment IS NOT NULL")
+        if forking.isEmpty():
+            break
         step = "if(segment IS NULL, '', '/' || coalesce(branch, '*'))"
         shapes = materialize(
-            at_level.join(branches, ["host", "template", "segment"], "left")
-            .withColumn("template", F.expr(f"template || {step}"))
+            at_level.join(_branches(forking, settings), ["host", "template", "segment"], "left")
+            .withColumns({"template": F.expr(f"template || {step}"), "rest": _rest_after("1")})
             .drop("segment", "branch")
         )
-    return shapes
+    return shapes.drop("rest")
+
+
+def _advance_to_forks(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """End the rare branches, and extend the others by the segments that all their URLs go on with.
+
+    Neither has siblings to compare, so even a very long path takes one step.
+    """
+    agreement = "zip_with(min(rest), max(rest), (low, high) -> low <=> high) || array(false)"
+    branches = materialize(
+        shapes.where("size(rest) > 0")
+        .groupBy("host", "template")
+        .agg(
+            F.expr(f"sum(n_urls) < {settings.min_urls} AS is_rare"),
+            F.expr(f"int(array_position({agreement}, false)) - 1 AS n_common"),
+        )
+    )
+    step = """CASE
+        WHEN size(rest) = 0 THEN ''
+        WHEN is_rare THEN if(size(rest) = 1, '/*', '/**')
+        ELSE concat_ws('/', '', slice(rest, 1, n_common)) END"""
+    rest = _rest_after("if(size(rest) = 0 OR is_rare, size(rest), n_common)")
+    return (
+        shapes.join(branches, ["host", "template"], "left")
+        .withColumns({"template": F.expr(f"template || {step}"), "rest": rest})
+        .drop("is_rare", "n_common")
+    )
+
+
+def _rest_after(n_segments: str) -> Column:
+    return F.expr(f"slice(rest, {n_segments} + 1, size(rest))")
 
 
 def _branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:

@@ -2,32 +2,69 @@
 
 A vector's signature is the side that it lies on of some random hyperplanes (Charikar, STOC 2002).
 Sorted by signature, close vectors tend to be close in order. The order is cut into buckets of equal
-size, so no bucket is hot and the work grows in step with the number of vectors.
+size, so no bucket is hot. One order finds less the more vectors there are, so orders are added
+until a sample of the vectors, searched by brute force, shows that enough neighbours are found.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlex.operators.ranking import number_rows, top_k
 from tickerlex.operators.vectors import TIE_DECIMALS
 from tickerlex.runtime.partitioning import fan_out
-from tickerlex.runtime.scratch import materialize
+from tickerlex.runtime.scratch import materialize, self_contained
 
 _SIGNATURE_BITS = 32
+_SAMPLE_SIZE = 2000
+_STANDARD_ERRORS = 3
 
 
 def approximate_neighbours(
-    vectors: DataFrame, k: int, n_tables: int = 10, bucket_size: int = 1024, seed: int = 0
+    vectors: DataFrame,
+    k: int,
+    n_tables: int = 10,
+    bucket_size: int = 1024,
+    seed: int = 0,
+    min_recall: float = 0.9,
 ) -> DataFrame:
     """(`id`, `rank_no`, `peer`, `cosine`) from a cheap scan of distinct `id` and `vector` rows.
 
-    Each vector meets the others in its bucket of each of `n_tables` orders. Cosines are exact, and
-    ties go to the lowest `peer`. A zero vector has the cosine 0 with all.
+    Each vector meets the others in its bucket of each order. Orders are added, `n_tables` at a
+    time, until the sample's recall is three standard errors above `min_recall`. Once they have cost
+    as much as comparing all pairs, that is done instead. Cosines are exact, and ties go to the
+    lowest `peer` found. A zero vector has the cosine 0 with all.
     """
+    n_vectors = max(vectors.count(), 1)
+    n_buckets = math.ceil(n_vectors / bucket_size)
+
+    @self_contained
+    def search(vectors: DataFrame, step: int, earlier: DataFrame | None) -> DataFrame:
+        placed = _signature_orders(vectors, n_tables, seed + step).selectExpr(
+            "id", "table", f"(rank_no - 1) * {n_buckets} div {n_vectors} AS bucket"
+        )
+        found = _closest_in_buckets(vectors, placed, k)
+        return _best(found if earlier is None else found.unionByName(earlier.drop("rank_no")), k)
+
+    best = search(vectors, 0, None)
+    if n_buckets == 1:
+        return best
+    truth = materialize(_sample_truth(vectors, k, bucket_size))
+    n_blocks, step = 2 * n_buckets, 1
+    while _recall_bound(best, truth) < min_recall:
+        if step * n_tables >= n_blocks:
+            return _best(_closest_in_buckets(vectors, _block_pairs(vectors, n_blocks), k), k)
+        best, step = search(vectors, step, best), step + 1
+    return best
+
+
+def _signature_orders(vectors: DataFrame, n_tables: int, seed: int) -> DataFrame:
+    """Each `id` with its `rank_no` in the order of each `table`."""
 
     @F.arrow_udf("array<bigint>")
     def signatures(values: pa.Array) -> pa.Array:
@@ -36,6 +73,22 @@ def approximate_neighbours(
         sides = matrix @ np.random.default_rng(seed).normal(size=shape) > 0
         return pa.array((sides @ 2 ** np.arange(_SIGNATURE_BITS)).T.tolist())
 
+    signed = vectors.select("id", F.posexplode(signatures("vector")).alias("table", "signature"))
+    return number_rows(materialize(signed), ["signature", "id"], within=["table"])
+
+
+def _block_pairs(vectors: DataFrame, n_blocks: int) -> DataFrame:
+    """A bucket for every two of `n_blocks` equal blocks, so that all vectors meet."""
+    return (
+        number_rows(vectors.select("id"), ["id"])
+        .selectExpr("id", f"rank_no % {n_blocks} AS block")
+        .selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS other")
+        .where("block <> other")
+        .selectExpr("id", "least(block, other) AS table", "greatest(block, other) AS bucket")
+    )
+
+
+def _closest_in_buckets(vectors: DataFrame, placed: DataFrame, k: int) -> DataFrame:
     def closest_in_bucket(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("id")
         matrix = _unit_rows(bucket["vector"].combine_chunks())
@@ -49,21 +102,58 @@ def approximate_neighbours(
             cosines[rows, peers] = -np.inf
         return pa.concat_tables(found)
 
-    n_vectors = max(vectors.count(), 1)
-    signed = vectors.select("id", F.posexplode(signatures("vector")).alias("table", "signature"))
-    bucket = f"(rank_no - 1) * {math.ceil(n_vectors / bucket_size)} div {n_vectors} AS bucket"
-    placed = number_rows(materialize(signed), ["signature", "id"], within=["table"])
     id_type = vectors.schema["id"].dataType.simpleString()
-    candidates = (
-        fan_out(placed.selectExpr("id", "table", bucket).join(vectors, "id"), "table", "bucket")
+    return (
+        fan_out(placed.join(vectors, "id"), "table", "bucket")
         .groupBy("table", "bucket")
         .applyInArrow(closest_in_bucket, f"id {id_type}, peer {id_type}, cosine double")
     )
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
     distinct = candidates.repartition("id").groupBy("id", "peer").agg(F.expr("max(cosine) cosine"))
     best = top_k(distinct, k, ["id"], [F.desc("cosine"), "peer"])
     return best.select("id", "rank_no", "peer", "cosine")
 
 
+def _sample_truth(vectors: DataFrame, k: int, block_size: int) -> DataFrame:
+    """(`id`, `n_true`, `lowest`): how many neighbours a sampled vector has, down to what cosine."""
+    vectors = vectors.select("id", "vector")
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(_SAMPLE_SIZE).toArrow()
+    ids, matrix = sample["id"].combine_chunks(), _unit_rows(sample["vector"].combine_chunks())
+
+    def closest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(ids), k), -np.inf)
+        for batch in batches:
+            for start in range(0, len(batch), block_size):
+                block = batch.slice(start, block_size)
+                cosines = matrix @ _unit_rows(block["vector"]).T
+                itself = pc.index_in(ids, block["id"]).fill_null(-1).to_numpy()
+                cosines[itself >= 0, itself[itself >= 0]] = -np.inf
+                best = np.partition(np.hstack([best, cosines]), -k)[:, -k:]
+        for cosines in best.T:
+            yield pa.record_batch([ids, cosines], ["id", "cosine"]).filter(cosines > -np.inf)
+
+    id_type = vectors.schema["id"].dataType.simpleString()
+    closest = vectors.mapInArrow(closest_in_task, f"id {id_type}, cosine double")
+    return (
+        top_k(closest, k, ["id"], [F.desc("cosine")])
+        .groupBy("id")
+        .agg(F.count("*").alias("n_true"), F.min("cosine").alias("lowest"))
+    )
+
+
+def _recall_bound(found: DataFrame, truth: DataFrame) -> float:
+    """The sample's recall less its margin of error. A peer tied with a true one is as good."""
+    recalls = (
+        found.join(F.broadcast(truth), "id")
+        .groupBy("id")
+        .agg(F.expr(f"count_if(cosine >= lowest - 1e-{TIE_DECIMALS}) / max(n_true) AS recall"))
+    )
+    bound = f"avg(recall) - {_STANDARD_ERRORS} * sqrt(var_pop(recall) / count(*))"
+    return truth.join(recalls, "id", "left").fillna(0, "recall").selectExpr(bound).first()[0]
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
