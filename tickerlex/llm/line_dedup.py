@@ -106,12 +106,20 @@ def _hashed_lines(docs: DataFrame, site: str, text: str, *carried: Column) -> Da
 
 
 def _copies(lines: DataFrame, shared: DataFrame) -> DataFrame:
-    """The texts whose distinct lines are, by size, mostly versions of `shared` lines."""
+    """The texts that are, by size, mostly versions of `shared` lines.
+
+    A shared line counts once, so that a button under every paragraph does not make a text a copy.
+    The text's own lines count wherever they stand.
+    """
     for end in ("head", "tail"):
         known = materialize(shared.select(end, F.lit(True).alias(f"same_{end}")).distinct())
         lines = lines.join(broadcast_if_small(known), end, "left")
     return materialize(
-        lines.selectExpr(*_TEXT_KEY, "line_hash", "if(same_head OR same_tail, size, -size) AS lead")
+        lines.selectExpr(
+            *_TEXT_KEY,
+            "if(same_head OR same_tail, line_hash, position) AS counted",
+            "if(same_head OR same_tail, size, -size) AS lead",
+        )
         .distinct()
         .groupBy(*_TEXT_KEY)
         .agg(F.expr("sum(lead) > 0 AS is_copy"))

@@ -10,13 +10,17 @@ widespread AS (
     SELECT trimmed FROM lines
     WHERE trimmed <> '' GROUP BY trimmed HAVING count(DISTINCT source) >= 10
 ),
-versions AS (
-    SELECT DISTINCT
-        doc_id, text_hash, trimmed,
+marked AS (
+    SELECT
+        doc_id, text_hash, trimmed, position,
         left(trimmed, 32) IN (SELECT left(trimmed, 32) FROM widespread)
             OR right(trimmed, 32) IN (SELECT right(trimmed, 32) FROM widespread) AS is_shared
     FROM lines
 ),
+versions AS (
+    SELECT DISTINCT doc_id, text_hash, trimmed, is_shared, if(is_shared, NULL, position)
+    FROM marked
+),
 texts AS (
     SELECT doc_id, text_hash, sum(if(is_shared, 1, -1) * length(trimmed)) > 0 AS is_copy
     FROM versions GROUP BY doc_id, text_hash
