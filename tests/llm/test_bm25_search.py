@@ -77,6 +77,21 @@ def test_most_matching_documents_are_never_scored():
     assert len(ids) == 10 and shard.n_scored < 100
 
 
+def test_scores_from_earlier_shards_spare_work_and_lose_no_hit():
+    postings = term_frequencies(pa.array(zipf_texts(5000, 60, seed=3)))
+    shard = Shard(build_shard([(np.arange(5000), *postings)]).to_struct_array()[0], 30, 1.2, 0.75)
+    query, asked, _ = term_frequencies(pa.array(zipf_texts(200, 60, seed=4)))
+    vocabulary, places = np.unique(asked, return_inverse=True)
+    batch = [places[query == number] for number in range(200)]
+    arguments = shard.find_lists(vocabulary), np.ones(len(vocabulary)), batch
+    alone = list(shard.search(*arguments, [0.0] * 200, 10))
+    scored_alone, shard.n_scored = shard.n_scored, 0
+    raised = list(shard.search(*arguments, [scores[1] for _, scores in alone], 10))
+    for (ids, scores), (found, _) in zip(alone, raised, strict=True):
+        assert found.tolist() == ids[scores >= scores[1]].tolist()
+    assert shard.n_scored < scored_alone
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "")], [(1, "word")]])
 def test_nothing_to_match_gives_no_rows(spark, rows):
     index = build_index(documents(spark, rows))

@@ -3,16 +3,18 @@
 The pruning rule is that of Ding and Suel (SIGIR 2011). A document is a pivot only if the block
 maxima of the query's lists at its position add up to the k-th best score so far, and only pivots
 are looked up and scored. Rather than moving one cursor at a time, the sums are formed for all
-positions in one array operation, and the pivots are then visited in document order. Long lists are
-cut into blocks at the same documents; in a short list each posting is a block of its own.
+positions in one array operation, and the pivots are then visited from the highest sum. Long lists
+are cut into blocks at the same documents. In the others each posting is a block of its own. Queries
+share most lists of medium length, so those maxima are summed for many queries in one product.
 """
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from tickerlex.llm.spans import bounds_of, count_pairs, find_terms, hash_spans, owners, ranges
+from tickerlex.llm.spans import bounds_of, count_pairs, find_terms, hash_spans, owners, to_binary
 from tickerlex.llm.top_k import Hits, best
 
 SHARD_SCHEMA = (
@@ -23,8 +25,10 @@ SHARD_SCHEMA = (
 SCORE_DECIMALS = 8
 
 _BLOCK_DOCS = 16
-_LONG_LIST_SHARE = 1 / 6
+_LONG_LIST_SHARE = 1 / 3
+_SHORT_LIST_SHARE = 1 / 16
 _PIVOTS_PER_STEP = 64
+_QUERIES_PER_PRODUCT = 128
 
 
 def term_frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,25 +72,31 @@ class Shard:
         self._doc_ids, lengths, self._terms, self._sizes = (
             row[name].values.to_numpy() for name in ("doc_ids", "lengths", "terms", "list_sizes")
         )
-        bounds = bounds_of(self._sizes)
-        docs, freqs = (
-            np.frombuffer(buffer, f"u{buffer.size // bounds[-1]}")
+        self._starts = bounds_of(self._sizes)
+        self._docs, freqs = (
+            np.frombuffer(buffer, f"u{buffer.size // self._starts[-1]}")
             for buffer in (row["docs"].as_buffer(), row["freqs"].as_buffer())
         )
-        damping = k1 * (1 - b + b * lengths / mean_length)
-        impacts = freqs / (freqs + damping[docs]) * (k1 + 1)
-        self._starts, self._docs, self._impacts = bounds, docs.data, impacts.data
+        self._k1 = k1
+        self._damping = np.pad(k1 * (1 - b + b * lengths / mean_length), (0, _BLOCK_DOCS))
+        self._impacts = freqs / (freqs + self._damping[self._docs]) * (k1 + 1)
 
-        # Long lists are unpacked by document, so that skipping to a pivot is a single lookup.
-        long = np.flatnonzero(self._sizes >= max(_BLOCK_DOCS, _LONG_LIST_SHARE * len(lengths)))
-        self._column = np.full(len(self._terms), -1, np.int32)
-        self._column[long] = np.arange(len(long))
+        is_long = self._sizes >= max(_BLOCK_DOCS, _LONG_LIST_SHARE * len(lengths))
+        is_short = self._sizes < max(_BLOCK_DOCS, _SHORT_LIST_SHARE * len(lengths))
+        self._long, self._medium = np.flatnonzero(is_long), np.flatnonzero(~is_long & ~is_short)
         n_blocks = -(-len(lengths) // _BLOCK_DOCS)
-        self._unpacked = np.zeros((n_blocks * _BLOCK_DOCS, len(long)))
-        postings = ranges(bounds[long], self._sizes[long])
-        columns = owners(bounds_of(self._sizes[long]))
-        self._unpacked[docs[postings], columns] = impacts[postings]
-        self._block_maxima = self._unpacked.reshape(n_blocks, _BLOCK_DOCS, len(long)).max(axis=1)
+        self._width = n_blocks * _BLOCK_DOCS
+
+        # All but the short lists are unpacked, so that skipping to a pivot is a single lookup.
+        unpacked = np.concatenate([self._long, self._medium])
+        self._column = np.full(len(self._terms), -1, np.int32)
+        self._column[unpacked] = np.arange(len(unpacked))
+        self._freqs = np.zeros((self._width, len(unpacked)), freqs.dtype)
+        self._block_maxima = np.zeros((len(self._long), n_blocks))
+        for column, span in enumerate(self._spans(unpacked)):
+            self._freqs[:, column][self._docs[span]] = freqs[span]
+        for maxima, span in zip(self._block_maxima, self._spans(self._long)):
+            np.maximum.at(maxima, self._docs[span] // _BLOCK_DOCS, self._impacts[span])
         self.n_scored = 0
 
     def find_lists(self, terms: np.ndarray) -> np.ndarray:
@@ -96,36 +106,96 @@ class Shard:
 
     def top_k(self, lists: np.ndarray, weights: np.ndarray, k: int) -> Hits:
         """The `k` best documents for the query that gives `weights` to the `lists`."""
-        lists, weights = lists[lists >= 0], weights[lists >= 0]
-        is_long = self._column[lists] >= 0
-        long_weights = np.zeros(self._unpacked.shape[1])
-        long_weights[self._column[lists[is_long]]] = weights[is_long]
-        from_short = self._sum_short_lists(lists[~is_long], weights[~is_long])
-        bounds = from_short + np.repeat(self._block_maxima @ long_weights, _BLOCK_DOCS)
-
-        ids, scores, threshold = np.empty(0, np.int64), np.empty(0), 0.0
-        # The most promising documents go first, to start from a high threshold.
-        pivots = np.flatnonzero(bounds >= np.partition(bounds, -min(k, len(bounds)))[-k:].min())
-        while len(pivots := pivots[bounds[pivots] > threshold]):
-            exact = from_short[pivots] + self._unpacked[pivots] @ long_weights
+        return next(self.search(lists, weights, [np.arange(len(lists))], [0.0], k))
+
+    def search(
+        self,
+        lists: np.ndarray,
+        weights: np.ndarray,
+        queries: Iterable[np.ndarray],
+        floors: Iterable[float],
+        k: int,
+    ) -> Iterator[Hits]:
+        """The `k` best documents for each query, given as positions in `lists` and `weights`.
+
+        Documents that score below a query's floor are left out.
+        """
+        weight_of = np.zeros(len(self._terms))
+        weight_of[lists[lists >= 0]] = weights[lists >= 0]
+        gains = np.repeat(weight_of, self._sizes)
+        gains *= self._impacts
+        column_of = np.where(lists >= 0, self._column[lists], -2)
+        short_docs, short_gains = np.empty((2, len(lists)), object)
+        short = np.flatnonzero(column_of == -1)
+        for cut, values in ((short_docs, self._docs), (short_gains, gains)):
+            cut[short] = to_binary(values, self._starts).take(lists[short]).to_numpy(False)
+        ceilings = self._ceilings(gains)
+
+        n_long = len(self._long)
+        long_gains = self._block_maxima * weight_of[self._long, None]
+        from_medium = np.empty((_QUERIES_PER_PRODUCT, self._width), np.float32)
+        for batch in itertools.batched(zip(queries, floors), _QUERIES_PER_PRODUCT):
+            # The last two columns take the terms that are not unpacked.
+            asks = np.zeros((len(batch), self._freqs.shape[1] + 2), np.float32)
+            for row, (query, _) in zip(asks, batch):
+                row[column_of[query]] = 1
+            np.matmul(asks[:, n_long:-2], ceilings, out=from_medium[: len(batch)])
+            from_long = asks[:, :n_long] @ long_gains
+            for (query, floor), medium, long in zip(batch, from_medium, from_long):
+                columns = column_of[query]
+                short, unpacked = query[columns == -1], query[columns >= 0]
+                from_short = np.bincount(
+                    np.frombuffer(b"".join(short_docs[short].tolist()), self._docs.dtype),
+                    np.frombuffer(b"".join(short_gains[short].tolist())),
+                    self._width,
+                )
+                bounds = long.repeat(_BLOCK_DOCS)
+                bounds += from_short
+                bounds += medium
+                yield self._score_pivots(
+                    bounds, from_short, column_of[unpacked], weights[unpacked], floor, k
+                )
+
+    def _score_pivots(
+        self,
+        bounds: np.ndarray,
+        from_short: np.ndarray,
+        columns: np.ndarray,
+        weights: np.ndarray,
+        floor: float,
+        k: int,
+    ) -> Hits:
+        ids, scores = np.empty(0, np.int64), np.empty(0)
+        threshold, step = max(floor - 10.0**-SCORE_DECIMALS, 0), 2 * k
+        waiting = np.flatnonzero(bounds > threshold)
+        while len(waiting):
+            # The most promising documents go first, to raise the threshold early.
+            if len(waiting) > step:
+                waiting = waiting[np.argpartition(bounds[waiting], -step)]
+            waiting, pivots = waiting[:-step], waiting[-step:]
+            freqs = self._freqs[pivots].take(columns, axis=1).astype(float)
+            freqs /= np.maximum(freqs + self._damping[pivots, None], 1)
+            exact = from_short[pivots] + freqs @ weights * (self._k1 + 1)
             self.n_scored += len(pivots)
-            bounds[pivots] = 0
-            ids, scores = best(
-                np.concatenate([ids, self._doc_ids[pivots[exact > 0]]]),
-                np.concatenate([scores, exact[exact > 0].round(SCORE_DECIMALS)]),
-                k,
-            )
-            if len(scores) == k:
-                threshold = max(scores[-1] - 10.0**-SCORE_DECIMALS, 0)
-            pivots = np.flatnonzero(bounds > threshold)[: max(_PIVOTS_PER_STEP, 4 * len(pivots))]
+            if (good := exact > threshold).any():
+                ids, scores = best(
+                    np.concatenate([ids, self._doc_ids[pivots[good]]]),
+                    np.concatenate([scores, exact[good].round(SCORE_DECIMALS)]),
+                    k,
+                )
+                if len(scores) == k:
+                    threshold = max(scores[-1] - 10.0**-SCORE_DECIMALS, threshold)
+                    waiting = waiting[bounds[waiting] > threshold]
+            step = max(_PIVOTS_PER_STEP, 2 * step)
         return ids, scores
 
-    def _sum_short_lists(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        spans = list(map(slice, self._starts[lists].tolist(), self._starts[lists + 1].tolist()))
-        docs, impacts = (
-            np.frombuffer(b"".join(map(values.__getitem__, spans)), values.format)
-            for values in (self._docs, self._impacts)
-        )
-        maxima = np.repeat(weights, self._sizes[lists])
-        maxima *= impacts
-        return np.bincount(docs, maxima, len(self._unpacked))
+    def _ceilings(self, gains: np.ndarray) -> np.ndarray:
+        """The medium lists' gains by document, raised by more than summing them can round away."""
+        margin = 1 + (len(self._medium) + 2) * float(np.finfo(np.float32).eps)
+        ceilings = np.zeros((len(self._medium), self._width), np.float32)
+        for row, span in zip(ceilings, self._spans(self._medium)):
+            row[self._docs[span]] = gains[span] * margin
+        return ceilings
+
+    def _spans(self, lists: np.ndarray) -> list[slice]:
+        return list(map(slice, self._starts[lists].tolist(), self._starts[lists + 1].tolist()))

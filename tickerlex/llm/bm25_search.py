@@ -3,6 +3,7 @@
 Each task indexes the documents that it reads, so neither texts nor postings are shuffled. Shards
 are searched on their own by block-max WAND, but with the document count, mean length and document
 frequencies of the whole corpus. Their scores are thus comparable and their lists merge exactly.
+A task starts each shard from the k-th best scores of its earlier ones, so fewer pivots are scored.
 
 Terms are lower-cased runs of letters, marks and digits, held as 64-bit hashes.
 """
@@ -142,12 +143,19 @@ def _search_shards(
     if not len(query_ids):
         return
     terms, weights = (field.to_numpy() for field in entries.values.flatten())
-    bounds = entries.offsets.to_numpy()
-    vocabulary, terms = np.unique(terms, return_inverse=True)
+    encoded = pa.array(terms).dictionary_encode()
+    vocabulary, terms = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+    term_weights = np.zeros(len(vocabulary))
+    term_weights[terms] = weights
+    asked = np.split(terms, entries.offsets.to_numpy()[1:-1])
+    leading = np.zeros((len(query_ids), k))
     for row in itertools.chain.from_iterable(batch.to_struct_array() for batch in batches):
         shard = Shard(row, mean_length, k1, b)
-        lists = shard.find_lists(vocabulary)
-        for numbers in itertools.batched(range(len(query_ids)), _QUERIES_PER_BATCH):
-            spans = (slice(bounds[number], bounds[number + 1]) for number in numbers)
-            hits = [shard.top_k(lists[terms[span]], weights[span], k) for span in spans]
+        floors = leading[:, 0].tolist()
+        found = shard.search(shard.find_lists(vocabulary), term_weights, asked, floors, k)
+        for answered in itertools.batched(enumerate(found), _QUERIES_PER_BATCH):
+            for number, (_, scores) in answered:
+                if len(scores):
+                    leading[number] = np.sort(np.concatenate([leading[number], scores]))[-k:]
+            numbers, hits = zip(*answered)
             yield hits_batch(query_ids[list(numbers)], row["doc_ids"][0].as_py(), hits)
