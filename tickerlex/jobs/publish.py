@@ -1,7 +1,6 @@
 """Jobs that publish the records and the index as tables, each replacing its earlier version."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerlex.operators.postings import join_urls, posting_order, posting_pages
 from tickerlex.operators.records import divide_lines, parse_news
@@ -66,20 +65,24 @@ def load_index_file(path: str, store: Store) -> None:
     """Load a saved index file or folder: its lines into LOADED_POSTINGS, their lists LOADED_URLS.
 
     A list that does not match its count is flagged. That happens where a URL was blank or held a
-    space, which the text format cannot express.
+    space, which the text format cannot express. Each list is counted in its row, without a shuffle.
     """
-    line = ["line_no", "term", "stock_code", "freq"]
+    # A generator keeps Catalyst from copying the sort into every step of the loops below.
+    pieces = "explode(array(sort_array(array_remove(split(urls, ' '), '')))) AS urls"
+    firsts = "filter(transform(urls, (url, i) -> i), i -> NOT urls[i] <=> get(urls, i - 1))"
+    copies = "bigint(nvl(get(firsts, n + 1), size(urls)) - i)"
+    runs = f"transform(firsts, (i, n) -> struct(urls[i] AS url, {copies} AS copies))"
     with scratch_scope(store.spark):
-        # Every line gives at least one row, since even an empty list splits into an empty piece.
-        pieces = materialize(
+        lines = (
             parse_postings(read_numbered_lines(store.spark, path))
-            .select(*line, F.explode(F.split("urls", " ")).alias("url"))
-            .groupBy(*line, "url")
-            .agg(F.count_if(F.col("url") != "").alias("copies"))
+            .selectExpr("* EXCEPT (urls)", pieces)
+            .selectExpr("*", f"explode(array({firsts})) AS firsts")
         )
-        postings = pieces.groupBy(*line).agg(
-            F.sum("copies").alias("n_urls"),
-            F.expr("count_if(copies > 0) AS n_distinct_urls"),
-            F.expr("sum(copies) = freq AS consistent"),
+        postings = lines.selectExpr(
+            "*",
+            "size(urls) AS n_urls",
+            "size(firsts) AS n_distinct_urls",
+            "size(urls) = freq AS consistent",
         )
-        store.commit(replace={LOADED_POSTINGS: postings, LOADED_URLS: pieces.where("copies > 0")})
+        urls = lines.selectExpr("line_no", f"inline({runs})")
+        store.commit(replace={LOADED_POSTINGS: postings, LOADED_URLS: urls})
