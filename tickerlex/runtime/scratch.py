@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlex.runtime.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Unlike the default codec, this one also shortens the digits of URLs and the bytes of Han text.
+COMPRESSION = "zstd"
 
 _run_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -80,7 +82,7 @@ def self_contained(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    df.write.parquet(path, compression=COMPRESSION)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

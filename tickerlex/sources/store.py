@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerlex.runtime.filesystem import Location, OwnFolder
-from tickerlex.runtime.scratch import materialize, scratch_path
+from tickerlex.runtime.scratch import COMPRESSION, materialize, scratch_path
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -175,11 +175,11 @@ class Store:
         order = [table.sort_by] if table.sort_by else []
         if not table.partition_by:
             rows = rows.sortWithinPartitions(order) if order else rows
-            rows.write.parquet(str(folder), mode="append")
+            rows.write.parquet(str(folder), "append", compression=COMPRESSION)
             return [Part(folder.name, None, folder.size())]
         rows = rows.withColumn("partition", F.expr(table.partition_by))
         rows = rows.hint("rebalance", "partition").sortWithinPartitions("partition", *order)
-        rows.write.parquet(str(folder), mode="append", partitionBy="partition")
+        rows.write.parquet(str(folder), "append", partitionBy="partition", compression=COMPRESSION)
         return [
             Part(folder.name, name.removeprefix("partition="), (folder / name).size())
             for name in folder.names()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tickerlex.runtime.filesystem import Location
 from tickerlex.runtime.partitioning import spread
-from tickerlex.runtime.scratch import scratch_path
+from tickerlex.runtime.scratch import COMPRESSION, scratch_path
 from tickerlex.streaming.job import StreamJob, read_stream
 
 DELIVERIES = 3
@@ -24,7 +24,7 @@ class Replay:
         first, last = rows.selectExpr(f"nvl(min({second}), 0)", f"nvl(max({second}), 0)").first()
         number = f"width_bucket({second}, {first}, {last + 1}, {deliveries:d})"
         numbered = spread(rows, "line_id").selectExpr("*", f"lpad({number}, 9, '0') AS delivery")
-        numbered.write.parquet(str(self._waiting), partitionBy="delivery")
+        numbered.write.parquet(str(self._waiting), partitionBy="delivery", compression=COMPRESSION)
         self._inbox.make_folder()
         self.stream = read_stream(spark, str(self._inbox), table)
 
