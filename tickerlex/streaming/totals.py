@@ -1,5 +1,7 @@
 """Streaming forms of the word count and the index."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ def _add_up_words(words: DataFrame) -> DataFrame:
 RUNNING_WORD_COUNTS = Table(
     "running_word_counts", "term string, freq bigint, last_fetched_at timestamp_ntz", _add_up_words
 )
+# Arriving lines only add entries, and equal ones add up when their list is assembled.
+ARRIVED_ENTRIES = dataclasses.replace(INDEX_ENTRIES, merge=None)
 
 
 class WordCountStream(StreamJob):
@@ -56,10 +60,10 @@ class IndexStream(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[Table, DataFrame]:
         words = occurrences(cut_headlines(batch, self.segmenter))
-        return {INDEX_ENTRIES: words.selectExpr(*PAIR, "url", "1L AS freq")}
+        return {ARRIVED_ENTRIES: words.selectExpr(*PAIR, "url", "1L AS freq")}
 
     def result(self) -> DataFrame:
-        return collect_postings(self.store.read(INDEX_ENTRIES)).select(*PAIR, "freq", "urls")
+        return collect_postings(self.store.read(ARRIVED_ENTRIES)).select(*PAIR, "freq", "urls")
 
 
 class RevisedCountsStream(StreamJob):
