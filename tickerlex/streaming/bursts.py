@@ -63,8 +63,7 @@ class BurstStream(StreamJob):
         pieces = materialize(_fuse(self._new_and_nearby(headlines)))
         old_bursts = pieces.where("NOT is_new")
         old_terms = self._terms_of(old_bursts)
-        piece_terms = net_counts(occurrences(headlines)).unionByName(old_terms)
-        terms = materialize(_fused_terms(pieces, piece_terms))
+        terms = materialize(_fused_terms(pieces, headlines, old_terms))
         bursts = _fused_bursts(pieces, terms)
         withdrawn = old_bursts.selectExpr(*bursts.columns, "-1L AS sign")
         weeks = f"sequence({_week(f'burst_start - {MAX_GAP}')}, {_week(f'burst_end + {MAX_GAP}')})"
@@ -121,11 +120,17 @@ def _fuse(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _fused_terms(pieces: DataFrame, piece_terms: DataFrame) -> DataFrame:
-    """Add up the word counts of the pieces under the bursts that they now belong to."""
+def _fused_terms(pieces: DataFrame, headlines: DataFrame, old_terms: DataFrame) -> DataFrame:
+    """Add up new and stored words under the bursts that they now belong to.
+
+    Headlines find their burst whole, so each of their words is shuffled only once.
+    """
     # A new minute and a stored burst can start at the same time.
-    moves = pieces.select(*_BURST, "fused_start").distinct()
-    moved = piece_terms.join(moves, _BURST)
+    new_moves, old_moves = (
+        pieces.where(side).select(*_BURST, "fused_start") for side in ("is_new", "NOT is_new")
+    )
+    new = occurrences(headlines.join(new_moves, _BURST))
+    moved = new.unionByName(old_terms.join(old_moves, _BURST))
     return net_counts(moved.selectExpr("stock_code", "fused_start AS burst_start", "term", "freq"))
 
 
