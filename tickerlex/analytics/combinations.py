@@ -43,7 +43,7 @@ def frequent_phrases(
         .selectExpr("stock_code", f"explode(array({', '.join(phrases)})) AS phrase")
         .where("phrase IS NOT NULL")
         .groupBy("phrase")
-        .agg(F.count("*").alias("freq"), F.count_distinct("stock_code").alias("n_stocks"))
+        .agg(F.count("*").alias("freq"), F.expr("bigint(size(collect_set(stock_code))) n_stocks"))
     )
     return min_frequency(counts, min_freq).selectExpr(
         "phrase", "size(split(phrase, ' ')) AS n_words", "freq", "n_stocks"

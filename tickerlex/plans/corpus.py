@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlex.operators.records import latest_articles, parse_news
 from tickerlex.operators.segmenter import Segmenter
 from tickerlex.plans.inverted_index import cut_headlines
-from tickerlex.runtime.partitioning import spread
+from tickerlex.runtime.partitioning import spread, subdivide
 from tickerlex.runtime.scratch import scratch_path
 from tickerlex.sources.lines import write_lines
 from tickerlex.sources.tables import read_table
@@ -43,12 +43,12 @@ class Corpus:
     @cached_property
     def records(self) -> DataFrame:
         """The valid lines with their `stock_code`, `published_at`, `title` and `url`."""
-        return parse_news(self.lines)
+        return parse_news(self._portioned_lines)
 
     @cached_property
     def headlines(self) -> DataFrame:
         """The records with the non-stop words of their titles in `terms`."""
-        return cut_headlines(self.lines, self.segmenter)
+        return cut_headlines(self._portioned_lines, self.segmenter)
 
     @cached_property
     def articles(self) -> DataFrame:
@@ -64,3 +64,8 @@ class Corpus:
         path = scratch_path(self.spark, "lines")
         write_lines(self.lines, path)
         return path
+
+    @cached_property
+    def _portioned_lines(self) -> DataFrame:
+        """The lines in tasks small enough to group their words by stock, URL or time in memory."""
+        return subdivide(self.table("news_lines"), "line_id")

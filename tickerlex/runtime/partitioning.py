@@ -51,6 +51,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, *keys)
 
 
+def subdivide(df: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
+    """Like `spread`, but also where the splits are too large to be expanded into words."""
+    tasks = tasks_for(df, growth)
+    return df if df.rdd.getNumPartitions() >= tasks else df.repartition(tasks, *keys)
+
+
 def fan_out(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` into a fixed number of partitions, which Spark will not merge by size."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
