@@ -92,13 +92,15 @@ class RevisableCount:
         self, versions: DataFrame, counted: DataFrame | None = None
     ) -> dict[Table, DataFrame]:
         """What to add to the store for `versions`, given the versions `counted` by `build`."""
-        incoming = materialize(latest_versions(versions))
-        ids = broadcast_if_small(incoming.select("line_id"))
+        # Only the ids are stored ahead: the texts are then shuffled once, to be ranked and joined.
+        incoming = latest_versions(versions)
+        ids = materialize(versions.select("line_id").distinct())
+        touched = APPLIED_VERSIONS.partitions_of(ids)
+        ids = broadcast_if_small(ids)
 
         def same_lines(others: DataFrame) -> DataFrame:
             return others.join(ids, "line_id", "left_semi")
 
-        touched = APPLIED_VERSIONS.partitions_of(incoming)
         current = self.store.read(APPLIED_VERSIONS, same_lines, touched)
         if counted is not None:
             current = latest_versions(current.unionByName(same_lines(counted)))
