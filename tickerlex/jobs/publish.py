@@ -6,6 +6,7 @@ from tickerlex.operators.postings import join_urls, posting_order, posting_pages
 from tickerlex.operators.records import divide_lines, parse_news
 from tickerlex.operators.segmenter import Segmenter, positions
 from tickerlex.plans.inverted_index import index_entries
+from tickerlex.runtime.partitioning import tasks_for
 from tickerlex.runtime.scratch import materialize, scratch_scope
 from tickerlex.sources.lines import read_numbered_lines
 from tickerlex.sources.result_files import parse_postings
@@ -58,7 +59,9 @@ def publish_posting_pages(
     """Write POSTING_PAGES as one folder of files that, in name order, are in index order."""
     with scratch_scope(store.spark):
         pages = join_urls(posting_pages(index_entries(lines, segmenter), page_size))
-        store.commit(replace={POSTING_PAGES: pages.orderBy(*posting_order(), "page_no")})
+        order = *posting_order(), "page_no"
+        ranges = pages.repartitionByRange(tasks_for(pages), *order)
+        store.commit(replace={POSTING_PAGES: ranges.sortWithinPartitions(*order)})
 
 
 def load_index_file(path: str, store: Store) -> None:
