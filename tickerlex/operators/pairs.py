@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from tickerlex.operators.counts import with_totals
 from tickerlex.operators.ranking import top_k
-from tickerlex.runtime.partitioning import fan_out, is_small, spread
+from tickerlex.runtime.partitioning import fan_out, is_small, subdivide
 from tickerlex.runtime.scratch import materialize
 
 TILE_SIZE = 128
 # One bit each in a bigint. Further large baskets are tiled in full.
 MAX_HUBS = 63
+# As in a basket of a dozen items. It only sizes the tasks.
+_PAIRS_PER_ITEM = 6
 
 
 def item_totals(baskets: DataFrame) -> DataFrame:
@@ -42,7 +44,8 @@ def frequent_pairs(
     """
     totals = item_totals(baskets) if totals is None else totals
     needs = _needs(totals, min_shared)
-    small = _pairs_in_rows(spread(baskets).where(f"size(items) <= {tile_size:d}"))
+    portions = subdivide(baskets, growth=_PAIRS_PER_ITEM)
+    small = _pairs_in_rows(portions.where(f"size(items) <= {tile_size:d}"))
     if is_small(needs):
         # Pairs with an item that is too rare are then dropped before they are summed or shuffled.
         for side in ("item_a", "item_b"):
