@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tickerlex.operators.counts import count_terms_by
 from tickerlex.operators.ranking import top_k
 from tickerlex.operators.segmenter import Segmenter, occurrences
-from tickerlex.runtime.partitioning import broadcast_if_small
+from tickerlex.runtime.partitioning import broadcast_if_small, tasks_for
 from tickerlex.runtime.scratch import materialize
 
 # The usual BM25 parameters: saturation of the term frequency, and the weight of the title's length.
 BM25_K1 = 1.2
 BM25_B = 0.75
+# Common words are in many searches. This only sizes the tasks.
+_MATCHES_PER_WORD = 4
 
 
 def search_terms(searches: DataFrame, segmenter: Segmenter) -> DataFrame:
@@ -35,8 +37,10 @@ def top_articles(articles: DataFrame, terms: DataFrame, k: int = 10) -> DataFram
     """The `k` articles with the highest BM25 `score` for each search's `terms`."""
     terms = broadcast_if_small(terms)
     articles = materialize(articles.selectExpr("url", "terms", "size(terms) AS length"))
+    # An article is counted and scored within one task, so its many matches are never shuffled.
+    tasks = tasks_for(articles, _MATCHES_PER_WORD)
     postings = materialize(
-        occurrences(articles)
+        occurrences(articles.repartition(tasks, "url"))
         .join(terms, "term", "left_semi")
         .groupBy("term", "url", "length")
         .agg(F.count("*").alias("freq"))
@@ -46,7 +50,8 @@ def top_articles(articles: DataFrame, terms: DataFrame, k: int = 10) -> DataFram
     rarity = f"ln(1 + ({n_articles} - count + 0.5D) / (count + 0.5D))"
     norm = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / {mean_length}D)"
     scores = (
-        postings.join(broadcast_if_small(holding), "term")
+        postings.repartition(tasks, "url")
+        .join(broadcast_if_small(holding), "term")
         .groupBy("search_id", "url")
         .agg(F.expr(f"sum({rarity} * ({BM25_K1}D + 1) * freq / (freq + {norm})) AS score"))
     )
