@@ -111,8 +111,8 @@ def write_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of a freshly written index file."""
     corpus, path = Corpus(spark, data_dir), scratch_path(spark, "index")
-    pieces = postings.posting_pieces(index_entries(corpus.lines, corpus.segmenter))
-    result_files.write_posting_pieces(pieces, path)
+    entries = index_entries(corpus.lines, corpus.segmenter)
+    result_files.write_posting_pieces(postings.posting_pieces(entries), path, entries=entries)
     return lines.read_numbered_lines(spark, path)
 
 

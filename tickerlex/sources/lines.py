@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tickerlex.functions.text import BYTE_ORDER_MARK
 from tickerlex.runtime.partitioning import broadcast_if_small
-from tickerlex.runtime.scratch import materialize
 
 REPLACEMENT_CHARACTER = "\ufffd"
 
@@ -49,21 +48,29 @@ def split_files(files: DataFrame) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, or a folder's files in name order, in parallel: (`line_no`, `line_text`).
 
-    The lines are stored with their split and a number that is consecutive within it. How a file is
-    split depends on the executors alive at the time, so it cannot simply be read twice.
+    The lines of each split are counted now and read again whenever the result is used, so the
+    files must stay as they are until then.
     """
     split = ["file_name", "file_block_start"]
-    lines = materialize(
-        spark.read.text(path).selectExpr(
-            "value AS line_text",
-            *(f"_metadata.{name}" for name in split),
-            "monotonically_increasing_id() AS id",
-        )
+    lines = _with_fixed_splits(spark).read.text(path).selectExpr(
+        "value AS line_text",
+        *(f"_metadata.{name}" for name in split),
+        "monotonically_increasing_id() AS id",
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("id").alias("last_id"))
     # One row per split, which is no more than Spark itself keeps in order to schedule the scan.
     splits = splits.toArrow().sort_by([(name, "ascending") for name in split])
     splits = splits.append_column("last_line", pc.cumulative_sum(splits["n_lines"]))
-    return lines.join(broadcast_if_small(spark.createDataFrame(splits)), split).selectExpr(
+    return broadcast_if_small(spark.createDataFrame(splits)).join(lines, split).selectExpr(
         "last_line - (last_id - id) AS line_no", "line_text"
     )
+
+
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that splits files alike however executors and settings change later."""
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    fewest = "spark.sql.files.minPartitionNum"
+    copy.conf.set(fewest, spark.conf.get(fewest, None) or spark.sparkContext.defaultParallelism)
+    return copy
