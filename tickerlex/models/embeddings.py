@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickerlex.models.features import SEED
 from tickerlex.operators.cosine_buckets import approximate_neighbours
 from tickerlex.operators.ranking import number_rows
+from tickerlex.runtime.partitioning import shuffles_sized_for
 from tickerlex.runtime.scratch import materialize
 
 VECTOR_SIZE = 32
@@ -28,11 +29,13 @@ def word_vectors(headlines: DataFrame) -> DataFrame:
         .groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
         .count()
     )
-    pairs = materialize(following).selectExpr("stack(2, low, high, high, low) AS (a, b)", "count")
-    n_pairs, total = pairs.selectExpr("count(*)", "sum(count)").first()
+    with shuffles_sized_for(headlines, growth=WINDOW):
+        following = materialize(following)
+    pairs = following.selectExpr("stack(2, low, high, high, low) AS (a, b)", "count")
+    totals = materialize(pairs.groupBy("a").agg(F.expr("sum(count) n_a"), F.expr("count(*) n")))
+    n_pairs, total = totals.selectExpr("nvl(sum(n), 0)", "sum(n_a)").first()
     if n_pairs == 0:
         return headlines.sparkSession.createDataFrame([], "id string, vector array<float>")
-    totals = pairs.groupBy("a").agg(F.sum("count").alias("n_a"))
     words = materialize(number_rows(totals, ["a"]).selectExpr("a", "n_a", "int(rank_no) AS user"))
     association = f"ln(1 + count) * ln(1 + count * {total}D / n_a / n_b)"
     ratings = (

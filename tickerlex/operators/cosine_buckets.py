@@ -48,7 +48,7 @@ def approximate_neighbours(
         placed = _signature_orders(vectors, n_tables, seed + step).selectExpr(
             "id", "table", f"(rank_no - 1) * {n_buckets} div {n_vectors} AS bucket"
         )
-        found = _closest_in_buckets(vectors, placed, k)
+        found = _closest_in_buckets(vectors, placed, k, earlier)
         return _best(found if earlier is None else found.unionByName(earlier.drop("rank_no")), k)
 
     best = search(vectors, 0, None)
@@ -58,7 +58,7 @@ def approximate_neighbours(
     n_blocks, step = 2 * n_buckets, 1
     while _recall_bound(best, truth) < min_recall:
         if step * n_tables >= n_blocks:
-            return _best(_closest_in_buckets(vectors, _block_pairs(vectors, n_blocks), k), k)
+            return _best(_closest_in_buckets(vectors, _block_pairs(vectors, n_blocks), k, None), k)
         best, step = search(vectors, step, best), step + 1
     return best
 
@@ -88,21 +88,35 @@ def _block_pairs(vectors: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
-def _closest_in_buckets(vectors: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+def _closest_in_buckets(
+    vectors: DataFrame, placed: DataFrame, k: int, earlier: DataFrame | None
+) -> DataFrame:
+    """Each vector's `k` closest in each of its buckets, but none that `k` `earlier` ones beat."""
+
     def closest_in_bucket(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("id")
         matrix = _unit_rows(bucket["vector"].combine_chunks())
-        cosines = (matrix @ matrix.T).round(TIE_DECIMALS)
+        cosines = matrix @ matrix.T
         np.fill_diagonal(cosines, -np.inf)
-        rows, found = np.arange(len(bucket)), []
+        floors = bucket["floor"].fill_null(np.finfo(float).min).to_numpy()
+        rows = np.flatnonzero(cosines.max(axis=1).round(TIE_DECIMALS) >= floors)
+        cosines, ids, found = cosines[rows], bucket["id"].take(rows), []
+        cosines.round(TIE_DECIMALS, out=cosines)
         for _ in range(k):
-            peers = cosines.argmax(axis=1)
-            columns = [bucket["id"], bucket["id"].take(peers), cosines[rows, peers]]
-            found.append(pa.table(columns, ["id", "peer", "cosine"]).filter(columns[2] > -np.inf))
-            cosines[rows, peers] = -np.inf
-        return pa.concat_tables(found)
+            closest = np.arange(len(rows)), cosines.argmax(axis=1)
+            columns = [ids, bucket["id"].take(closest[1]), cosines[closest]]
+            is_contender = columns[2] >= floors[rows]
+            found.append(pa.table(columns, ["id", "peer", "cosine"]).filter(is_contender))
+            cosines[closest] = -np.inf
+        return pa.concat_tables(found).combine_chunks()
 
     id_type = vectors.schema["id"].dataType.simpleString()
+    vectors = vectors.select("id", "vector")
+    if earlier is None:
+        vectors = vectors.selectExpr("*", "double(NULL) AS floor")
+    else:
+        last = earlier.where(f"rank_no = {k:d}").selectExpr("id", "cosine AS floor")
+        vectors = vectors.join(last, "id", "left")
     return (
         fan_out(placed.join(vectors, "id"), "table", "bucket")
         .groupBy("table", "bucket")

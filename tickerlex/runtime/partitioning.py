@@ -1,6 +1,8 @@
 """Deciding where rows go: to every executor, or evenly over the cores."""
 
+import contextlib
 import math
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 TEXT_BYTES_PER_TASK = 16 * 2**20
 
 _MEASURED_FILES = 64
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def is_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
@@ -59,5 +62,31 @@ def subdivide(df: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
 
 def fan_out(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` into a fixed number of partitions, which Spark will not merge by size."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(df.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
     return df.repartition(partitions, *keys)
+
+
+@contextlib.contextmanager
+def shuffles_sized_for(df: DataFrame, growth: int = 1) -> Iterator[None]:
+    """Size the shuffles that run inside the block by `tasks_for`, and merge only tiny partitions.
+
+    Unlike a `repartition` ahead of a grouping, this keeps the partial sums that tame hot keys.
+    The session's settings are restored at the end of the block.
+    """
+    conf = df.sparkSession.conf
+    settings = {
+        _SHUFFLE_PARTITIONS: max(int(conf.get(_SHUFFLE_PARTITIONS)), tasks_for(df, growth)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TEXT_BYTES_PER_TASK // 2,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": TEXT_BYTES_PER_TASK // 16,
+    }
+    previous = {key: conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
