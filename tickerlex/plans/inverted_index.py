@@ -7,6 +7,7 @@ from tickerlex.functions.text import lower_case_words
 from tickerlex.operators.postings import collect_postings, sort_postings
 from tickerlex.operators.records import Cleaning, parse_news
 from tickerlex.operators.segmenter import Segmenter, flagged_occurrences, occurrences
+from tickerlex.runtime.partitioning import shuffles_sized_for
 from tickerlex.runtime.scratch import materialize
 
 
@@ -27,12 +28,22 @@ def inverted_index(lines: DataFrame, segmenter: Segmenter, clean: Cleaning = "li
 
 
 def stock_term_counts(headlines: DataFrame) -> DataFrame:
-    """The occurrences, records and distinct URLs of each word and stock, without the lists."""
-    return flagged_occurrences(headlines).groupBy("term", "stock_code").agg(
-        F.count("*").alias("freq"),
-        F.count_if("first_in_row").alias("n_records"),
-        F.count_distinct("url").alias("n_urls"),
-    )
+    """The occurrences, records and distinct URLs of each word and stock, without the lists.
+
+    The different titles of an article meet in one task, so no URL is shuffled with each word.
+    """
+    with shuffles_sized_for(headlines, growth=4):
+        titles = headlines.groupBy("stock_code", "url", "terms").agg(F.count("*").alias("copies"))
+        words = flagged_occurrences(titles.repartition("stock_code", "url"))
+        per_url = words.groupBy("term", "stock_code", "url").agg(
+            F.sum("copies").alias("freq"), F.expr("sum(if(first_in_row, copies, 0)) AS n_records")
+        )
+        counts = per_url.groupBy("term", "stock_code").agg(
+            F.sum("freq").alias("freq"),
+            F.sum("n_records").alias("n_records"),
+            F.count("url").alias("n_urls"),
+        )
+        return materialize(counts)
 
 
 def page_title_index(pages: DataFrame) -> DataFrame:
