@@ -12,14 +12,17 @@ from tickerlex.functions.times import month_label
 from tickerlex.operators.counts import net_counts
 from tickerlex.operators.ranking import number_rows
 from tickerlex.operators.segmenter import Segmenter, occurrences
+from tickerlex.runtime.partitioning import shuffles_sized_for, subdivide
 from tickerlex.runtime.scratch import materialize
 from tickerlex.search.scoring import search_terms
-from tickerlex.sources.store import Table
+from tickerlex.sources.store import Store, Table
 
 DEPTH = 3
 WIDTH = 2**20
 
 _STOCKS_PER_PAGE = 1000
+# Stored alone, cut titles hold some four times as many words to the byte as whole lines do.
+_GROWTH = 4 * DEPTH
 
 FREQUENCY_SKETCHES = Table(
     "frequency_sketches",
@@ -31,20 +34,29 @@ FREQUENCY_SKETCHES = Table(
 
 def frequency_sketches(headlines: DataFrame) -> DataFrame:
     """The rows of FREQUENCY_SKETCHES for these headlines. Counters at zero are left out."""
-    words = occurrences(headlines.withColumn("fetch_month", month_label("fetched_at")))
+    titles = headlines.select(month_label("fetched_at").alias("fetch_month"), "stock_code", "terms")
+    words = occurrences(subdivide(materialize(titles), growth=_GROWTH))
     return _with_counters(words).groupBy("fetch_month", "counter").agg(F.count("*").alias("freq"))
 
 
+def store_frequency_sketches(headlines: DataFrame, store: Store) -> None:
+    """Replace FREQUENCY_SKETCHES. However full the months are, no task sums or sorts one whole."""
+    sketches = frequency_sketches(headlines)
+    with shuffles_sized_for(sketches, _GROWTH):
+        store.commit(replace={FREQUENCY_SKETCHES: sketches})
+
+
 def estimate_frequencies(sketches: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add `est_freq` over all months of `sketches` to distinct (`term`, `stock_code`) lookups."""
     probes = materialize(_with_counters(lookups))
     probed = sketches.join(probes, "counter", "left_semi")
-    combined = materialize(net_counts(probed.select("counter", "freq")))
-    return (
-        probes.join(combined, "counter", "left")
-        .groupBy("term", "stock_code")
-        .agg(F.expr("min(coalesce(freq, 0)) AS est_freq"))
-    )
+    with shuffles_sized_for(probed, DEPTH):
+        combined = materialize(net_counts(probed.select("counter", "freq")))
+        return materialize(
+            probes.join(combined, "counter", "left")
+            .groupBy("term", "stock_code")
+            .agg(F.expr("min(coalesce(freq, 0)) AS est_freq"))
+        )
 
 
 def searched_pairs(searches: DataFrame, segmenter: Segmenter) -> DataFrame:

@@ -23,7 +23,7 @@ def approx_posting_frequency_lookup(spark: SparkSession, data_dir: str) -> DataF
     """Estimated counts of every searched word for every searched stock, from stored sketches."""
     corpus, store = Corpus(spark, data_dir), scratch_store(spark)
     table = posting_frequency.FREQUENCY_SKETCHES
-    store.commit(replace={table: posting_frequency.frequency_sketches(corpus.headlines)})
+    posting_frequency.store_frequency_sketches(corpus.headlines, store)
     lookups = posting_frequency.searched_pairs(corpus.table("saved_searches"), corpus.segmenter)
     return posting_frequency.estimate_frequencies(store.read(table), lookups)
 
