@@ -68,15 +68,18 @@ class ToxicityModel:
             slots[others] = len(self.terms) + hashes[others] % n_shared
         return slots
 
-    def log_odds(self, text: np.ndarray, term: np.ndarray, n_texts: int) -> tuple[np.ndarray, ...]:
+    def log_odds(
+        self, text: np.ndarray, term: np.ndarray, n_texts: int, sizes: np.ndarray | None = None
+    ) -> tuple[np.ndarray, ...]:
         """For pairs of text and term numbers: (log-odds, sums of factors, pair scale) by text.
 
         The sum over all pairs is half the square of the sum less the sum of squares. It is scaled
         down with the number of terms, since two words of a long text are less likely related.
+        Where terms are hidden, `sizes` gives the whole numbers, so training scales as scoring does.
         """
         sums = np.array([np.bincount(text, factor[term], n_texts) for factor in self.factors])
         squares = np.bincount(text, np.square(self.factors).sum(axis=0)[term], n_texts)
-        scale = 1 / np.bincount(text, minlength=n_texts).clip(min=1)
+        scale = 1 / (np.bincount(text, minlength=n_texts) if sizes is None else sizes).clip(min=1)
         pairs = scale * (np.square(sums).sum(axis=0) - squares) / 2
         return self.bias + np.bincount(text, self.weights[term], n_texts) + pairs, sums, scale
 
@@ -123,7 +126,7 @@ def fit_toxicity(
         shown = (term >= 0) & (random.random(len(term)) >= _DROPOUT)
         text, term = owners(bounds_of(sizes))[shown], term[shown]
         model.weights = evidence * multiples
-        log_odds, sums, scale = model.log_odds(text, term, len(batch))
+        log_odds, sums, scale = model.log_odds(text, term, len(batch), sizes)
         error = (sigmoid(log_odds) - toxic[batch]) * len(toxic) / len(batch)
 
         def by_term(values: np.ndarray) -> np.ndarray:
